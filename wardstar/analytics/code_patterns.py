@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.operators.itemsets import frequent_itemsets
-from wardstar.operators.pairs import count_pairs, count_support, item_pairs
+from wardstar.operators.pairs import Pairs, common_items
 from wardstar.operators.relational import union_all
+from wardstar.reports.code_pairs import CODES
 from wardstar.reports.joins import encounter_codes
 from wardstar.session import run_together
 from wardstar.sources.files import materialize
@@ -19,27 +20,31 @@ from wardstar.warehouse.schema import BRIDGES, DIAGNOSES, PROCEDURES
 
 ITEM_PREFIXES = {DIAGNOSES: "D:", PROCEDURES: "P:"}
 
-# A frequent-items sketch with m counters is off by at most this many times its input, divided by m.
-SKETCH_ERROR_FACTOR = 3.5
+# Pairs are spread over this many frequent-items sketches of this many counters each.
+SKETCHES = 64
+COUNTERS = 8_192
+
+# A sketch's counts are too high by at most this many times its number of pairs per counter.
+SKETCH_ERROR = 3.5
 
 
 def diagnosis_pair_lift(spark: SparkSession, source: Source, min_encounters: int = 5) -> DataFrame:
     """Pairs of diagnoses that share encounters, and how many times more often than chance would have it."""
     codes = encounter_codes(open_source(spark, source), DIAGNOSES)
     encounters = codes.agg(F.count_distinct("encounter_id")).scalar()
+    support = codes.groupBy("icd10_code").agg(F.count_distinct("encounter_id").alias("support"))
     # A pair is no more common than either of its codes, so rare codes need not be paired at all.
-    common = count_support(codes, "encounter_id", "icd10_code").where(F.col("support") >= min_encounters)
-    common = materialize(common, "common-diagnoses")
+    common = materialize(support.where(F.col("support") >= min_encounters), "common-diagnoses")
     codes = codes.join(common, "icd10_code", "left_semi")
 
     sides = [codes.withColumnRenamed("icd10_code", name) for name in ("code_a", "code_b")]
     chance = F.col("encounters_a").cast("double") * F.col("encounters_b") / encounters
     return (
-        count_pairs(*sides, "encounter_id", "encounters_both")
-        .where((F.col("code_a") < F.col("code_b")) & (F.col("encounters_both") >= min_encounters))
+        Pairs(*sides, "encounter_id", keep=F.col("code_a") < F.col("code_b"))
+        .frequent(min_encounters)
         .join(common.toDF("code_a", "encounters_a"), "code_a")
         .join(common.toDF("code_b", "encounters_b"), "code_b")
-        .select("code_a", "code_b", "encounters_both", "encounters_a", "encounters_b")
+        .select("code_a", "code_b", F.col("groups").alias("encounters_both"), "encounters_a", "encounters_b")
         .withColumn("lift", F.col("encounters_both") / chance)
     )
 
@@ -66,33 +71,31 @@ def frequent_code_sets(
 def approx_frequent_pairs(spark: SparkSession, source: Source, share: float = 0.002) -> DataFrame:
     """All diagnosis and procedure pairs on at least `share` of the encounters that have both kinds of code.
 
-    Pairs flow into fixed-size sketches instead of a shuffle, so rare pairs are never counted. The
-    sketches are sized so that no count is off by more than a quarter of the threshold.
+    Pairs of common codes flow into sketches of a fixed size, which forget the rare ones. Every count
+    is within half the threshold of the truth. Should the sketches be too small to promise that, the
+    pairs of common codes are counted exactly instead.
     """
     tables = open_source(spark, source)
-    sides = {bridge.dimension.label: encounter_codes(tables, bridge) for bridge in BRIDGES}
-    diagnoses, procedures = (
-        codes.groupBy("encounter_id").agg(F.count_distinct(code).alias(code)) for code, codes in sides.items()
-    )
-    coded = diagnoses.join(procedures, "encounter_id")
-    encounters, pair_count = coded.agg(F.count("*"), F.sum(F.col("icd10_code") * F.col("cpt_code"))).first()
-    threshold = share * max(encounters, 1)
-
-    def without_rare_codes(code: str) -> DataFrame:
-        frequent = sides[code].groupBy(code).count().where(F.col("count") >= math.floor(threshold))
-        return sides[code].join(materialize(frequent, "frequent-codes"), code, "left_semi")
-
-    candidates = run_together(spark, [partial(without_rare_codes, code) for code in sides])
-    pairs = item_pairs(*candidates, "encounter_id").select(F.to_json(F.struct(*sides)).alias("pair"))
-    counters = max(math.ceil(SKETCH_ERROR_FACTOR * (pair_count or 0) / (threshold / 4)), 1)
-    sketch = F.call_function("approx_top_k", F.col("pair"), F.lit(counters), F.lit(counters))
-    return (
-        pairs.agg(sketch.alias("sketch"))
-        .select(F.inline("sketch"))
-        .where(F.col("count") >= threshold * 0.75)
-        .select(
-            F.json_tuple("item", *sides).alias(*sides),
-            F.col("count").alias("approx_encounters"),
-            F.lit(encounters).cast("long").alias("total_encounters"),
-        )
+    diagnoses, procedures = (encounter_codes(tables, bridge) for bridge in BRIDGES)
+    encounters = diagnoses.select("encounter_id").distinct().intersect(procedures.select("encounter_id").distinct())
+    total = encounters.count()
+    threshold = share * total
+
+    pruned = [partial(common_items, side, code, int(threshold)) for side, code in zip((diagnoses, procedures), CODES)]
+    pairs = Pairs(*run_together(spark, pruned), "encounter_id")
+    counts, error = _sketch(pairs.each())
+    if error > threshold / 2:
+        counts = pairs.frequent(int(threshold))
+    return counts.where(F.col("groups") / max(total, 1) >= share).select(
+        *CODES, F.col("groups").alias("approx_encounters"), F.lit(total).cast("long").alias("total_encounters")
     )
+
+
+def _sketch(pairs: DataFrame) -> tuple[DataFrame, float]:
+    """The estimated `groups` of each pair that the sketches remember, and the most that an estimate is off."""
+    top = F.call_function("approx_top_k", F.to_json(F.struct(*CODES)), F.lit(COUNTERS), F.lit(COUNTERS))
+    sketches = pairs.groupBy(F.pmod(F.hash(*CODES), F.lit(SKETCHES)).alias("sketch"))
+    sketches = materialize(sketches.agg(top.alias("top"), F.count("*").alias("pairs")), "pair-sketches")
+    fullest = sketches.agg(F.zeroifnull(F.max("pairs"))).first()[0]
+    estimates = sketches.select(F.inline("top")).select(F.json_tuple("item", *CODES), "count")
+    return estimates.toDF(*CODES, "groups"), SKETCH_ERROR * fullest / COUNTERS

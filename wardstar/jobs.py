@@ -5,6 +5,7 @@ from __future__ import annotations
 from wardstar.analytics import code_patterns, networks, sketches
 from wardstar.models import forecast, outcomes, segments
 from wardstar.plans import (
+    backfill,
     full_load,
     housekeeping,
     incremental,
@@ -22,6 +23,7 @@ from wardstar.streaming import claims, encounters, loads
 _JOBS = (
     generate.generate_parent_tables,
     generate.generate_encounter_tables,
+    backfill.late_children_backfill,
     full_load.warehouse_full_load,
     full_load.warehouse_strict_load,
     full_load.warehouse_load_restart,
@@ -43,6 +45,10 @@ _JOBS = (
     table_loads.dim_provider,
     table_loads.dim_encounter_type,
     table_loads.dim_claim_status,
+    table_loads.dim_specialty,
+    table_loads.dim_department,
+    table_loads.dim_diagnosis,
+    table_loads.dim_procedure,
     table_loads.dim_lookup_tables,
     table_loads.encounter_rollups,
     table_loads.fact_encounters,
@@ -64,6 +70,7 @@ _JOBS = (
     readmissions.readmission_chains,
     revenue.monthly_revenue_source,
     revenue.monthly_revenue_star,
+    revenue.monthly_revenue_by_claim_date,
     revenue.revenue_calendar_rollup,
     revenue.monthly_revenue_trend,
     revenue.claim_status_summary,
@@ -78,6 +85,8 @@ _JOBS = (
     volume.department_slice,
     volume.weekly_procedure_volume,
     volume.utilization_by_age_group,
+    audits.warehouse_row_counts,
+    audits.quarantine_summary,
     audits.dropped_encounters_audit,
     audits.duplicate_claims,
     audits.overlapping_stays,

@@ -1,4 +1,4 @@
-"""Sets of items that many groups share, found level by level (Agrawal and Srikant's Apriori).
+"""Sets of items that many groups share, found level by level as in Agrawal and Srikant's Apriori.
 
 Unlike Spark's FP-growth, this stops at a given set size, so that a long list of items which many
 groups share does not turn into all of its subsets.
@@ -9,52 +9,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.operators.pairs import count_support
-from wardstar.operators.relational import summarize, union_all
+from wardstar.operators.pairs import common_items
+from wardstar.operators.relational import union_all
 from wardstar.sources.files import materialize
 
 
 def frequent_itemsets(items: DataFrame, min_support: int, max_size: int) -> DataFrame:
     """From rows of `group` and `item`: each sorted `itemset` of 2 to `max_size` items with enough `support`.
 
-    Only frequent sets are extended, and only by an item that ends another frequent set with the same
-    beginning, so the combinations within a group are never listed in full.
+    A group's basket holds only common items, once each, and equal baskets are counted together. Only
+    frequent sets grow by another item, so the combinations within a basket are never listed in full.
     """
-    frequent = count_support(items, "group", "item").where(F.col("support") >= min_support)
-    frequent = materialize(frequent, "frequent-items")
-    # A basket holds each frequent item at most once, and equal baskets are counted together.
     baskets = (
-        items.join(frequent, "item", "left_semi")
+        common_items(items, "item", min_support)
         .groupBy("group")
-        .agg(F.sort_array(F.collect_set("item")).alias("basket"))
-        .where(F.size("basket") > 1)
-        .groupBy("basket")
+        .agg(F.sort_array(F.collect_set("item")).alias("rest"))
+        .where(F.size("rest") > 1)
+        .groupBy("rest")
         .agg(F.count("*").alias("groups"))
     )
-    occurrences = materialize(baskets, "baskets").withColumn("item", F.explode("basket"))
-    occurrences = occurrences.select("basket", "groups", F.array("item").alias("itemset"))
-
-    levels = [frequent.select(F.array("item").alias("itemset"), "support")]
-    for size in range(1, max_size):
-        occurrences = (
-            occurrences.join(_extensions(levels[-1], size), "itemset")
-            .withColumn("item", F.explode(F.array_intersect("extensions", "basket")))
-            .select("basket", "groups", F.array_append("itemset", F.col("item")).alias("itemset"))
-        )
-        counted = occurrences.groupBy("itemset").agg(F.sum("groups").alias("support"))
-        levels.append(materialize(counted.where(F.col("support") >= min_support), "frequent-itemsets"))
-    return union_all(levels[1:])
-
-
-def _extensions(itemsets: DataFrame, size: int) -> DataFrame:
-    """For each set, the later items that end another of the sets with the same beginning."""
-    split = itemsets.select(F.slice("itemset", 1, size - 1), F.element_at("itemset", size)).toDF("prefix", "item")
-    families = summarize(split, ["prefix"], F.sort_array(F.collect_list("item")).alias("endings"))
+    members = [f"item_{position}" for position in range(max_size)]
+    occurrences, levels = _grow(materialize(baskets, "baskets"), members[0]), []
+    for size in range(2, max_size + 1):
+        occurrences = _grow(occurrences, members[size - 1])
+        counted = occurrences.groupBy(*members[:size]).agg(F.sum("groups").alias("support"))
+        frequent = materialize(counted.where(F.col("support") >= min_support), "frequent-itemsets")
+        levels.append(frequent.select(F.array(*members[:size]).alias("itemset"), "support"))
+        occurrences = occurrences.join(frequent, members[:size], "left_semi")
+    return union_all(levels)
+
+
+def _grow(occurrences: DataFrame, member: str) -> DataFrame:
+    """Take each item of the `rest` of a basket as the next member, leaving the items after it as the rest."""
     return (
-        families.select("*", F.posexplode("endings").alias("position", "item"))
-        .select(
-            F.array_append("prefix", F.col("item")).alias("itemset"),
-            F.slice("endings", F.col("position") + 2, F.size("endings")).alias("extensions"),
-        )
-        .where(F.size("extensions") > 0)
+        occurrences.select("*", F.posexplode("rest").alias("position", member))
+        .withColumn("rest", F.slice("rest", F.col("position") + 2, F.size("rest")))
+        .drop("position")
     )

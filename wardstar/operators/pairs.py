@@ -1,59 +1,143 @@
-"""Which items occur together in a group, such as the codes of one encounter.
+"""Which items occur together in a group, such as the diagnoses and procedures of one encounter.
 
-Rows are never paired with rows. Each side first shrinks to its distinct items per group, so the
-length of the item lists bounds a group however many rows it has. A group that is still wide after
-that is cut into tiles, which different tasks join.
+Nearly all groups are narrow, and cost one shuffle and a handful of pairs each. The few wide ones are
+found first and take another path. They shrink to their distinct items before any shuffle, and when
+only common pairs are wanted, they are asked about those pairs instead of listing all of theirs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ITEMS_PER_TILE = 128
-MAX_TILES = 64
+from wardstar.operators.relational import join_null_safe, present, union_all
+from wardstar.sources.files import materialize
+
+# A group is wide if its two sides together have more rows than this.
+NARROW_ROWS = 256
+
+# Bounds the list of wide groups. Any beyond the widest take the narrow path, which is just as exact.
+MAX_WIDE_GROUPS = 10_000
 
-# Bounds the broadcast list of wide groups. Any beyond the widest ones are joined as a single tile.
-MAX_TILED_GROUPS = 100_000
+# When a wide group must list all its pairs, this many tasks share the work.
+TILES = 32
 
 
-def item_pairs(left: DataFrame, right: DataFrame, group: str) -> DataFrame:
-    """One row per group, left item and right item. A side's item is all its columns but the group.
+class Pairs:
+    """The pairs of a left and a right item in each group.
 
-    `pair_rows` is the number of row pairs that a plain join on the group would have given.
+    The group is an integer column, and a side's item is all its other columns. `keep` restricts the
+    pairs. Counts have `pair_rows`, the number of rows that a plain join on the group would give,
+    and `groups`, the number of groups that hold both items.
     """
-    wide = (
-        left.where(F.col(group).isNotNull())
-        .groupBy(group)
-        .agg(F.least(F.ceil(F.count("*") / ITEMS_PER_TILE), F.lit(MAX_TILES)).cast("int").alias("_tiles"))
-        .where(F.col("_tiles") > 1)
-        .orderBy(F.desc("_tiles"), group)
-        .limit(MAX_TILED_GROUPS)
-    )
 
-    def distinct_items(side: DataFrame, count: str) -> DataFrame:
-        counted = side.groupBy(*side.columns).agg(F.count("*").alias(count))
-        return counted.join(F.broadcast(wide), group, "left")
+    def __init__(self, left: DataFrame, right: DataFrame, group: str, keep: Column | None = None):
+        self._sides = [side.where(present(group)) for side in (left, right)]
+        self._group = group
+        self._keep = F.lit(True) if keep is None else keep
+        self._left_items, self._right_items = (side.drop(group).columns for side in (left, right))
+        self._items = [*self._left_items, *self._right_items]
 
-    tiles = F.coalesce("_tiles", F.lit(1))
-    spread = distinct_items(left, "_left_rows").withColumn("_tile", F.pmod(F.hash(*left.columns), tiles))
-    copied = distinct_items(right, "_right_rows").withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    return spread.join(copied, [group, "_tile"]).select(
-        *dict.fromkeys([*left.columns, *right.columns]),
-        (F.col("_left_rows") * F.col("_right_rows")).alias("pair_rows"),
-    )
+        sizes = union_all(side.select(group) for side in self._sides).groupBy(group).count()
+        widest = sizes.where(F.col("count") > NARROW_ROWS).orderBy(F.desc("count")).limit(MAX_WIDE_GROUPS)
+        self._wide_groups = [row[group] for row in widest.collect()]
+
+    def each(self) -> DataFrame:
+        """One row per group and pair of its distinct items."""
+        narrow = self._narrow_pairs()
+        return narrow.unionByName(self._all_wide_pairs()) if self._wide_groups else narrow
+
+    def counts(self) -> DataFrame:
+        """The counts of every pair."""
+        return self._count(self.each())
+
+    def frequent(self, min_groups: int) -> DataFrame:
+        """The counts of the pairs that at least `min_groups` groups hold."""
+        counts = self._count(self._narrow_pairs())
+        if self._wide_groups:
+            counts = self._add_wide_groups(materialize(counts, "narrow-pairs"), min_groups)
+        return counts.where(F.col("groups") >= min_groups)
+
+    def most_common(self, top: int, per: Sequence[str] = ()) -> DataFrame:
+        """The counts of the first `top` pairs by groups, pair rows and then items, in that order.
+
+        With `per`, some columns of the right item, each of their values has its own list with a `rank`.
+        """
+        counts = self._count(self._narrow_pairs())
+        if self._wide_groups:
+            counts = materialize(counts, "narrow-pairs")
+            counts = self._add_wide_groups(counts, self._groups_to_qualify(counts, top, per))
+        return self._first(counts, top, per)
+
+    def _first(self, counts: DataFrame, top: int, per: Sequence[str]) -> DataFrame:
+        order = [F.desc("groups"), F.desc("pair_rows"), *map(F.asc_nulls_last, self._items)]
+        if not per:
+            return counts.orderBy(*order).limit(top)
+        # Spark applies a rank limit in every task before the shuffle, so a long list is no bottleneck.
+        ranked = counts.withColumn("rank", F.row_number().over(Window.partitionBy(*per).orderBy(*order)))
+        return ranked.where(F.col("rank") <= top)
 
+    def _groups_to_qualify(self, narrow_counts: DataFrame, top: int, per: Sequence[str]) -> int:
+        """A number of groups below which a pair cannot enter any of the lists that wide groups count for."""
+        wide_lists = self._sides[1].where(self._is_wide()).select(*per, F.lit(True).alias("_has_wide"))
+        lists = union_all([self._first(narrow_counts, top, per), wide_lists]).groupBy(*per)
+        last_place = F.when(F.count("groups") == top, F.min("groups")).otherwise(0)
+        bars = lists.agg(F.when(F.bool_or("_has_wide"), last_place).alias("bar"))
+        return bars.agg(F.min("bar")).first()[0] or 0
 
-def count_pairs(left: DataFrame, right: DataFrame, group: str, name: str) -> DataFrame:
-    """Per left and right item: `pair_rows`, and under `name` the number of groups that hold both."""
-    items = [column for column in (*left.columns, *right.columns) if column != group]
+    def _add_wide_groups(self, narrow_counts: DataFrame, min_groups: int) -> DataFrame:
+        """Exact counts over all groups, of at least every pair that can reach `min_groups`."""
+        needed_from_narrow = min_groups - len(self._wide_groups)
+        if needed_from_narrow <= 0:
+            return self._count(union_all([narrow_counts, self._all_wide_pairs()]))
+        contenders = narrow_counts.where(F.col("groups") >= needed_from_narrow)
+        left, right = self._wide_sides()
+        held_left = join_null_safe(contenders.select(*self._items), left, self._left_items)
+        held = join_null_safe(held_left, right, [self._group, *self._right_items])
+        return self._count(union_all([contenders, self._weigh(held)]))
+
+    def _narrow_pairs(self) -> DataFrame:
+        sides = (side.where(~self._is_wide()).repartition(self._group) for side in self._sides)
+        left, right = _distinct_items(*sides)
+        return self._weigh(left.join(right, self._group))
+
+    def _all_wide_pairs(self) -> DataFrame:
+        left, right = self._wide_sides()
+        spread = left.withColumn("_tile", F.pmod(F.hash(*self._left_items), F.lit(TILES)))
+        copied = right.withColumn("_tile", F.explode(F.sequence(F.lit(0), F.lit(TILES - 1))))
+        # The input is small and the output large, so Spark must not merge these tasks by input size.
+        tasks = max(TILES, int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        return self._weigh(spread.repartition(tasks, self._group, "_tile").join(copied, [self._group, "_tile"]))
+
+    def _wide_sides(self) -> tuple[DataFrame, DataFrame]:
+        return _distinct_items(*(side.where(self._is_wide()) for side in self._sides))
+
+    def _is_wide(self) -> Column:
+        return F.col(self._group).isin(self._wide_groups)
+
+    def _weigh(self, joined: DataFrame) -> DataFrame:
+        weights = ("_left_rows * _right_rows AS pair_rows", "1L AS groups")
+        return joined.where(self._keep).selectExpr(self._group, *self._items, *weights)
+
+    def _count(self, pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy(*self._items).agg(F.sum("pair_rows").alias("pair_rows"), F.sum("groups").alias("groups"))
+
+
+def _distinct_items(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
     return (
-        item_pairs(left, right, group)
-        .groupBy(*items)
-        .agg(F.sum("pair_rows").alias("pair_rows"), F.count("*").alias(name))
+        left.groupBy(*left.columns).agg(F.count("*").alias("_left_rows")),
+        right.groupBy(*right.columns).agg(F.count("*").alias("_right_rows")),
     )
 
 
-def count_support(items: DataFrame, group: str, item: str) -> DataFrame:
-    """Each item's `support`: the number of different groups that hold it."""
-    return items.groupBy(item).agg(F.count_distinct(group).alias("support"))
+def common_items(rows: DataFrame, item: str, min_rows: int) -> DataFrame:
+    """The rows whose item has at least `min_rows` rows.
+
+    An item is in no more groups than it has rows, and a set of items in no more groups than any of
+    its members, so the other rows cannot be part of anything frequent. Counting rows and not groups
+    needs no shuffle by group.
+    """
+    common = rows.groupBy(item).count().where(F.col("count") >= min_rows)
+    return rows.join(materialize(common, "common-items"), item, "left_semi")

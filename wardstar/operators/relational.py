@@ -21,7 +21,7 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 def present(*columns: str) -> Column:
     """Whether none of the columns is null. Unlike `dropna`, as a filter it reaches the file scan."""
-    return reduce(operator.and_, (F.col(name).isNotNull() for name in columns))
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
 
 
 def summarize(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -34,6 +34,16 @@ def summarize(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> Data
     return rows.groupBy(*keys, F.hash(*keys).alias("_key_hash")).agg(*aggregates).drop("_key_hash")
 
 
+def matching(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs in `others`. The key may be hot on either side."""
+    return rows.join(summarize(others, [key], F.count("*")), key, "left_semi")
+
+
+def not_matching(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is null or does not occur in `others`. The key may be hot on either side."""
+    return rows.join(summarize(others, [key], F.count("*")), key, "left_anti")
+
+
 def join_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add counts and sums that have at most one row per key, as 0 where a row has none."""
     measures = [name for name in totals.columns if name not in keys]

@@ -11,7 +11,8 @@ from wardstar.functions.dates import month_from_key
 from wardstar.functions.numbers import exceeds_money, total
 from wardstar.functions.rows import each_of, record
 from wardstar.operators.constraints import repeated_values
-from wardstar.operators.relational import any_of, join_totals, present, union_all
+from wardstar.operators.relational import any_of, join_totals, present
+from wardstar.quality.audits import row_counts
 from wardstar.session import run_together
 from wardstar.sources.catalog import register_tables
 from wardstar.sources.hospital import BILLING, PATIENTS
@@ -74,14 +75,6 @@ def strict_violations(source: Tables) -> dict[str, int]:
     return dict(zip(rules, run_together(source.spark, [offenders.count for offenders in rules.values()])))
 
 
-def row_counts(warehouse: Snapshot) -> DataFrame:
-    """The `row_count` of each star table, by `table_name`."""
-    return union_all(
-        warehouse.read(table).agg(F.lit(table.name).alias("table_name"), F.count("*").alias("row_count"))
-        for table in LoadOptions.of(warehouse).star_tables
-    )
-
-
 def warehouse_full_load(
     spark: SparkSession,
     source: Source,
@@ -93,7 +86,7 @@ def warehouse_full_load(
     options = LoadOptions(load_date)
     published = load_warehouse(spark, source, warehouse, options)
     register_tables(published, options.star_tables, namespace)
-    return row_counts(published)
+    return row_counts(published, options.star_tables)
 
 
 def warehouse_strict_load(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:

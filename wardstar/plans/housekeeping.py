@@ -1,4 +1,4 @@
-"""Corrections to a stored warehouse that need no new source rows: ageing patients and deleting encounters."""
+"""Upkeep of a stored warehouse that needs no new source rows: ageing, deleting and compacting."""
 
 from __future__ import annotations
 
@@ -91,3 +91,11 @@ def encounter_cascade_delete(spark: SparkSession, source: Source, warehouse: str
         )
 
     return union_all(map(losses, (schema.FACT_ENCOUNTERS, schema.BRIDGE_DIAGNOSES, schema.BRIDGE_PROCEDURES)))
+
+
+def compact_warehouse(spark: SparkSession, warehouse: str) -> Snapshot:
+    """Merge the small files that increments and streams have appended to the star tables."""
+    draft = open_store(spark, warehouse).edit()
+    tables = filter(draft.has, LoadOptions.of(draft).star_tables)
+    run_together(spark, [partial(draft.compact, table) for table in tables])
+    return draft.publish()

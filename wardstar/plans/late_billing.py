@@ -21,6 +21,7 @@ from wardstar.warehouse.claims import (
     REVENUE_MEASURES,
     apply_messages,
     claim_revisions,
+    load_claim_fact,
 )
 from wardstar.warehouse.encounters import with_limited_totals
 from wardstar.warehouse.load import stage_load
@@ -47,6 +48,11 @@ def apply_billing_feed(spark: SparkSession, source: Source, warehouse: str) -> S
     return draft.publish()
 
 
+def rebuild_claim_fact(spark: SparkSession, source: Source, warehouse: str) -> Snapshot:
+    """Add the claim-grain fact to a warehouse, or bring it up to date after increments and corrections."""
+    return load_claim_fact(open_store(spark, warehouse).edit(), open_source(spark, source)).publish()
+
+
 def late_billing_upsert(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
     """Load the fact from billing, apply the feed, and show each encounter's totals and whether they moved."""
     before = stage_load(spark, source, replace(REVENUE_ONLY, limit_totals=True), warehouse).publish()
@@ -81,7 +87,8 @@ def refresh_revenue_summary(spark: SparkSession, source: Source, location: str)
         .agg(F.sum("claims").alias("claims"), total("allowed").alias("allowed"))
         .where(F.col("claims") != 0)
     )
-    run_together(spark, [lambda: draft.replace(REVENUE_SUMMARY, summary), lambda: draft.append(CLAIM_CORRECTIONS, new)])
+    writes = [lambda: draft.replace(REVENUE_SUMMARY, summary), lambda: draft.append(CLAIM_CORRECTIONS, new)]
+    run_together(spark, writes)
     return draft.publish()
 
 

@@ -4,7 +4,8 @@ WITH facts AS (
 )
 SELECT load_date,
        count(DISTINCT encounter_id) FILTER (encounter_date::DATE = load_date) AS inserted_rows,
-       count(DISTINCT encounter_id) FILTER (encounter_date::DATE < load_date AND claim_date = load_date) AS updated_rows,
+       count(DISTINCT encounter_id) FILTER (encounter_date::DATE < load_date AND claim_date = load_date)
+           AS updated_rows,
        count(DISTINCT encounter_id) AS fact_rows,
        count(billing_id) FILTER (claim_date IS NULL OR claim_date <= load_date) AS total_claims,
        ifnull(sum(allowed_amount) FILTER (claim_date IS NULL OR claim_date <= load_date), 0) AS total_allowed_amount

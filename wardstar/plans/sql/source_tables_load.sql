@@ -1,4 +1,5 @@
-WITH good_specialties AS (FROM specialties WHERE (length(specialty_name) > 100 OR length(specialty_code) > 10) IS NOT TRUE),
+WITH
+good_specialties AS (FROM specialties WHERE (length(specialty_name) > 100 OR length(specialty_code) > 10) IS NOT TRUE),
 good_departments AS (FROM departments WHERE (length(department_name) > 100) IS NOT TRUE),
 good_diagnoses AS (FROM diagnosis_codes WHERE (length(icd10_code) > 10 OR length(icd10_description) > 200) IS NOT TRUE),
 good_procedures AS (FROM procedure_codes WHERE (length(cpt_code) > 10 OR length(cpt_description) > 200) IS NOT TRUE),

@@ -93,6 +93,26 @@ def dim_claim_status(spark: SparkSession, source: Source, warehouse: str | None
     return load_dimensions(spark, source, [schema.CLAIM_STATUS], warehouse).read(schema.DIM_CLAIM_STATUS)
 
 
+def dim_specialty(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
+    """The specialty dimension. Specialties without a name are quarantined."""
+    return load_dimensions(spark, source, [schema.SPECIALTY], warehouse).read(schema.DIM_SPECIALTY)
+
+
+def dim_department(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
+    """The department dimension. Departments without a name are quarantined."""
+    return load_dimensions(spark, source, [schema.DEPARTMENT], warehouse).read(schema.DIM_DEPARTMENT)
+
+
+def dim_diagnosis(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
+    """The diagnosis dimension. Diagnoses without a code are quarantined."""
+    return load_dimensions(spark, source, [schema.DIAGNOSIS], warehouse).read(schema.DIM_DIAGNOSIS)
+
+
+def dim_procedure(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
+    """The procedure dimension. Procedures without a code are quarantined."""
+    return load_dimensions(spark, source, [schema.PROCEDURE], warehouse).read(schema.DIM_PROCEDURE)
+
+
 def dim_lookup_tables(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
     """The specialty, department, diagnosis and procedure dimensions, stacked into one list of members."""
     star = load_dimensions(spark, source, list(LOOKUP_DETAILS), warehouse)
@@ -141,8 +161,7 @@ def fact_with_unknown_members(spark: SparkSession, source: Source, warehouse: st
 def fact_claims(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
     """The claim-grain fact, which lets the warehouse report revenue by claim date and status."""
     draft = stage_load(spark, source, ENCOUNTERS_ONLY, warehouse)
-    load_claim_fact(draft, open_source(spark, source))
-    star = draft.publish()
+    star = load_claim_fact(draft, open_source(spark, source)).publish()
     claims = with_natural_keys(star.read(schema.FACT_CLAIMS), star, schema.SPECIALTY, schema.CLAIM_STATUS)
     return _with_encounter_id(claims, star).select(
         "billing_id",

@@ -1,24 +1,56 @@
-"""Rows that pass every constraint of the source and still make the figures wrong."""
+"""What a load keeps and loses, and rows that pass every constraint but still make the figures wrong."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.functions.clinical import is_inpatient
-from wardstar.operators.relational import later_copies, present
+from wardstar.operators.relational import later_copies, present, union_all
 from wardstar.operators.temporal import Timed, count_overlaps
-from wardstar.sources.hospital import BILLING, ENCOUNTERS
+from wardstar.sources.hospital import BILLING, ENCOUNTERS, SOURCE_TABLES
 from wardstar.sources.readers import Source, open_source
+from wardstar.sources.table import Table, Tables
 from wardstar.warehouse.encounters import COUNTS, loads, look_up_keys, refusal_reason, with_measures
-from wardstar.warehouse.options import ENCOUNTERS_ONLY
-from wardstar.warehouse.schema import CHILD_TABLES
-from wardstar.warehouse.star import StarView
+from wardstar.warehouse.load import stage_load
+from wardstar.warehouse.options import BRIDGES_ONLY, ENCOUNTERS_ONLY
+from wardstar.warehouse.schema import BRIDGES, CHILD_TABLES, FACT_ENCOUNTERS
+from wardstar.warehouse.star import StarView, open_star
 
 # Claims that agree in all of these are one claim, sent in more than once.
 SAME_CLAIM = ("encounter_id", "claim_date", "claim_amount")
 
 
+def row_counts(source: Tables, tables: Iterable[Table]) -> DataFrame:
+    """Each `table_name` with its `row_count`."""
+    counts = {table.name: source.read(table).agg(F.count("*").alias("row_count")) for table in tables}
+    return union_all(count.select(F.lit(name).alias("table_name"), "row_count") for name, count in counts.items())
+
+
+def warehouse_row_counts(spark: SparkSession, source: Source) -> DataFrame:
+    """The rows of the fact and both bridges: as stored in a warehouse, or as a load of the source would have them.
+
+    The two should agree, which makes this the quickest check of a load.
+    """
+    tables = (FACT_ENCOUNTERS, *(bridge.table for bridge in BRIDGES))
+    return row_counts(open_star(spark, source, BRIDGES_ONLY), tables)
+
+
+def quarantine_summary(spark: SparkSession, source: Source) -> DataFrame:
+    """How many rows of each source table a warehouse has set aside, by reason. Loads one if `source` is not."""
+    star = open_star(spark, source, BRIDGES_ONLY)
+    if isinstance(star, StarView):
+        star = stage_load(spark, source, BRIDGES_ONLY).publish()
+    refused = union_all(
+        star.read(table.quarantine).select(F.lit(table.name).alias("table_name"), "reason")
+        for table in SOURCE_TABLES
+        if star.has(table.quarantine)
+    )
+    return refused.groupBy("table_name", "reason").agg(F.count("*").alias("row_count"))
+
+
 def dropped_encounters_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Each encounter that a load leaves out, the first reason why, and what is lost with it."""
     tables = open_source(spark, source)

@@ -12,7 +12,7 @@ from wardstar.functions.dates import month_from_key, month_start
 from wardstar.functions.numbers import total
 from wardstar.functions.rows import each_of, record
 from wardstar.operators.relational import differences
-from wardstar.reports.code_pairs import CODES, source_pair_counts, star_pair_counts
+from wardstar.reports.code_pairs import CODES, PAIR_TABLES, source_pairs, star_pairs
 from wardstar.reports.joins import claims_by_specialty, with_specialty
 from wardstar.reports.readmissions import flag_facts, flag_stays
 from wardstar.reports.volume import MONTHLY_GROUP, monthly_encounters_source, monthly_facts
@@ -20,7 +20,7 @@ from wardstar.sources.hospital import BILLING, ENCOUNTERS
 from wardstar.sources.readers import Source, open_source
 from wardstar.warehouse.options import BRIDGES_ONLY, ENCOUNTERS_ONLY
 from wardstar.warehouse.schema import FACT_ENCOUNTERS
-from wardstar.warehouse.star import open_star
+from wardstar.warehouse.star import open_mart, open_star
 
 
 def reconcile_monthly_encounters(spark: SparkSession, source: Source, warehouse: Source | None = None) -> DataFrame:
@@ -35,10 +35,10 @@ def reconcile_monthly_encounters(spark: SparkSession, source: Source, warehouse:
 
 def reconcile_code_pairs(spark: SparkSession, source: Source, warehouse: Source | None = None) -> DataFrame:
     """Every pair of codes, common or not, whose counts differ between the link tables and the bridges."""
-    star = open_star(spark, warehouse or source, BRIDGES_ONLY)
+    star = open_mart(spark, warehouse or source, BRIDGES_ONLY, *PAIR_TABLES)
     return differences(
-        source_pair_counts(open_source(spark, source)).toDF(*CODES, "source_pair_rows", "source_encounters"),
-        star_pair_counts(star).toDF(*CODES, "star_pair_rows", "star_encounters"),
+        source_pairs(open_source(spark, source)).counts().toDF(*CODES, "source_pair_rows", "source_encounters"),
+        star_pairs(star).counts().toDF(*CODES, "star_pair_rows", "star_encounters"),
         CODES,
     )
 

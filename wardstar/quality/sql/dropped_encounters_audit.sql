@@ -1,14 +1,2 @@
-SELECT encounter_id,
-       CASE WHEN patients.patient_id IS NULL THEN 'patient'
-            WHEN providers.provider_id IS NULL THEN 'provider'
-            WHEN specialty_name IS NULL THEN 'specialty'
-            WHEN department_name IS NULL THEN 'department'
-            WHEN encounter_type IS NULL THEN 'encounter_type'
-            ELSE 'encounter_date' END AS reason,
-       diagnosis_count, procedure_count, claim_count, total_allowed_amount AS lost_allowed_amount
-FROM encounters ANTI JOIN $loaded_encounters USING (encounter_id)
-JOIN $encounter_measures USING (encounter_id)
-LEFT JOIN departments USING (department_id)
-LEFT JOIN patients USING (patient_id)
-LEFT JOIN providers USING (provider_id)
-LEFT JOIN specialties USING (specialty_id)
+SELECT encounter_id, reason, diagnosis_count, procedure_count, claim_count, total_allowed_amount AS lost_allowed_amount
+FROM $refused_encounters JOIN $encounter_measures USING (encounter_id)

@@ -1,61 +1,56 @@
-"""Which diagnoses and procedures are recorded on the same encounters."""
+"""Which diagnoses and procedures are recorded on the same encounters.
+
+Ids that share a code merge. `pair_rows` counts pairs of links, and `encounter_count` the different
+encounters behind them, which decides the ranking.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from wardstar.operators.pairs import count_pairs
+from wardstar.operators.pairs import Pairs
 from wardstar.reports.joins import links_with_code
 from wardstar.sources.readers import Source, open_source
 from wardstar.sources.table import Tables
 from wardstar.warehouse.dimensions import with_label
 from wardstar.warehouse.options import BRIDGES_ONLY
-from wardstar.warehouse.schema import BRIDGES, DIAGNOSES, FACT_ENCOUNTERS, PROCEDURES, SPECIALTY, Bridge
-from wardstar.warehouse.star import open_mart, open_star
+from wardstar.warehouse.schema import BRIDGES, DIAGNOSES, DIM_SPECIALTY, FACT_ENCOUNTERS, PROCEDURES, SPECIALTY, Bridge
+from wardstar.warehouse.star import open_mart
 
 CODES = ("icd10_code", "cpt_code")
+PAIR_TABLES = tuple(table for bridge in BRIDGES for table in (bridge.table, bridge.dimension.table))
 
 
 def top_pairs_source(spark: SparkSession, source: Source, top: int = 20) -> DataFrame:
     """The most common pairs of a diagnosis code and a procedure code, from the normalized link tables."""
-    return source_pair_counts(open_source(spark, source)).orderBy(*_most_common_first()).limit(top)
+    return source_pairs(open_source(spark, source)).most_common(top).withColumnRenamed("groups", "encounter_count")
 
 
 def top_pairs_star(spark: SparkSession, source: Source, top: int = 20) -> DataFrame:
     """The most common pairs of a diagnosis code and a procedure code, from the stored bridges."""
-    needed = [table for bridge in BRIDGES for table in (bridge.table, bridge.dimension.table)]
-    star = open_mart(spark, source, BRIDGES_ONLY, *needed)
-    return star_pair_counts(star).orderBy(*_most_common_first()).limit(top)
+    star = open_mart(spark, source, BRIDGES_ONLY, *PAIR_TABLES)
+    return star_pairs(star).most_common(top).withColumnRenamed("groups", "encounter_count")
 
 
 def top_pairs_by_specialty(spark: SparkSession, source: Source, top: int = 20) -> DataFrame:
     """Each specialty's most common pairs of a diagnosis code and a procedure code."""
-    star = open_star(spark, source, BRIDGES_ONLY)
+    star = open_mart(spark, source, BRIDGES_ONLY, *PAIR_TABLES, FACT_ENCOUNTERS, DIM_SPECIALTY)
     specialties = with_label(star.read(FACT_ENCOUNTERS), star, SPECIALTY).select("encounter_key", "specialty_name")
     procedures = _bridge_codes(star, PROCEDURES).join(specialties, "encounter_key")
-    pairs = count_pairs(_bridge_codes(star, DIAGNOSES), procedures, "encounter_key", "encounter_count")
-    # Spark applies the rank limit in every task before the shuffle, so a large specialty is no bottleneck.
-    rank = F.row_number().over(Window.partitionBy("specialty_name").orderBy(*_most_common_first()))
-    ranked = pairs.select("specialty_name", rank.alias("pair_rank"), *CODES, "pair_rows", "encounter_count")
-    return ranked.where(F.col("pair_rank") <= top)
+    ranked = Pairs(_bridge_codes(star, DIAGNOSES), procedures, "encounter_key").most_common(top, ["specialty_name"])
+    return ranked.selectExpr("specialty_name", "rank AS pair_rank", *CODES, "pair_rows", "groups AS encounter_count")
 
 
-def source_pair_counts(source: Tables) -> DataFrame:
-    """Every code pair in the link tables. Repeated links add to `pair_rows` but not to `encounter_count`."""
+def source_pairs(source: Tables) -> Pairs:
     sides = (links_with_code(source, bridge).select("encounter_id", bridge.dimension.label) for bridge in BRIDGES)
-    return count_pairs(*sides, "encounter_id", "encounter_count")
+    return Pairs(*sides, "encounter_id")
 
 
-def star_pair_counts(star: Tables) -> DataFrame:
-    """Every code pair in the bridges. Both hold the encounter's key, so the fact is not needed."""
-    return count_pairs(*(_bridge_codes(star, bridge) for bridge in BRIDGES), "encounter_key", "encounter_count")
+def star_pairs(star: Tables) -> Pairs:
+    """Both bridges hold the encounter's key, so the fact is not needed."""
+    return Pairs(*(_bridge_codes(star, bridge) for bridge in BRIDGES), "encounter_key")
 
 
 def _bridge_codes(star: Tables, bridge: Bridge) -> DataFrame:
     links = with_label(star.read(bridge.table), star, bridge.dimension)
     return links.select("encounter_key", bridge.dimension.label)
-
-
-def _most_common_first() -> list[Column]:
-    return [F.desc("encounter_count"), F.desc("pair_rows"), *map(F.asc_nulls_last, CODES)]

@@ -14,9 +14,11 @@ from wardstar.sources.hospital import BILLING, ENCOUNTERS
 from wardstar.sources.readers import Source, open_source
 from wardstar.warehouse import schema
 from wardstar.warehouse.calendar import date_span, with_span
-from wardstar.warehouse.dimensions import with_label
-from wardstar.warehouse.options import REVENUE_ONLY, LoadOptions
-from wardstar.warehouse.star import open_mart, open_star
+from wardstar.warehouse.claims import load_claim_fact
+from wardstar.warehouse.dimensions import with_label, with_natural_keys
+from wardstar.warehouse.load import stage_load
+from wardstar.warehouse.options import ENCOUNTERS_ONLY, REVENUE_ONLY, LoadOptions
+from wardstar.warehouse.star import StarView, open_mart, open_star
 
 
 def monthly_revenue_source(spark: SparkSession, source: Source) -> DataFrame:
@@ -39,6 +41,23 @@ def monthly_revenue_star(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def monthly_revenue_by_claim_date(spark: SparkSession, source: Source) -> DataFrame:
+    """Revenue and claims by specialty, status and the month of the claim, from the warehouse's claim fact.
+
+    This gives the star schema the same months as the normalized report. If `source` is not a
+    warehouse, the claim fact is loaded first.
+    """
+    star = open_star(spark, source, ENCOUNTERS_ONLY)
+    if isinstance(star, StarView):
+        star = load_claim_fact(stage_load(spark, source, ENCOUNTERS_ONLY), star.source).publish()
+    claims = with_label(star.read(schema.FACT_CLAIMS), star, schema.SPECIALTY)
+    return _highest_first_by_month(
+        with_natural_keys(claims, star, schema.CLAIM_STATUS)
+        .groupBy(month_from_key("claim_date_key").alias("month_start"), "specialty_name", "claim_status")
+        .agg(total("allowed_amount").alias("total_allowed_amount"), F.count("*").alias("total_claims"))
+    )
+
+
 def _highest_first_by_month(revenue: DataFrame) -> DataFrame:
     return revenue.orderBy(F.asc_nulls_last("month_start"), F.desc_nulls_first("total_allowed_amount"))
 

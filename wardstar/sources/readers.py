@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardstar.sources.files import Folder
 from wardstar.sources.store import open_store
 from wardstar.sources.table import Table, Tables
 
@@ -45,7 +46,9 @@ class Export:
 
     def stream(self, table: Table) -> DataFrame:
         """The table's files as they arrive, at most `files_per_batch` in each micro-batch."""
-        # As a pattern, the path may name a single file as well as a folder.
+        if not Folder(self.spark, self.folder).names(""):
+            raise FileNotFoundError(f"There is no export at {self.folder}")
+        # As a pattern, the path may name a single file as well as a folder, or one that is yet to come.
         path = f"{self.folder}/{{{table.name}.{self.format}}}"
         limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
         options = {**FORMAT_OPTIONS[self.format], **limit}

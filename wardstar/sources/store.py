@@ -14,6 +14,7 @@ from __future__ import annotations
 import copy
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection
 from dataclasses import dataclass, field
 from typing import Any
@@ -60,8 +61,26 @@ class Snapshot:
             return table.empty(self.spark)
         return self.spark.read.schema(table.schema).parquet(*paths)
 
-    def partitions(self, table: Table) -> set[int]:
-        return {_partition_of(folder) for folder in self.folders[table.name]}
+    def partitions(self, table: Table) -> Counter[int]:
+        """The table's partitions, each with its number of folders."""
+        return Counter(_partition_of(folder) for folder in self.folders[table.name])
+
+    def unused_folders(self) -> list[str]:
+        """What older versions and unfinished runs wrote and this version does not use.
+
+        Deleting them is left to the operator, who knows when no reader or writer needs them any more.
+        """
+        unused = []
+        for table in (name for name in self.root.names("") if not name.startswith("_")):
+            in_use = set(self.folders.get(table, ()))
+            partly_in_use = {folder.partition("/")[0] for folder in in_use} - in_use
+            for write in (name for name in self.root.names(table) if name.startswith(f"{WRITE_ID}=")):
+                folders = self._partition_folders(table, write) if write in partly_in_use else [write]
+                unused += [self.root.uri(table, folder) for folder in folders if folder not in in_use]
+        return unused
+
+    def _partition_folders(self, table: str, write: str) -> list[str]:
+        return [f"{write}/{name}" for name in self.root.names(f"{table}/{write}") if "=" in name]
 
     def edit(self) -> Draft:
         """A draft that starts from this version's tables and properties."""
@@ -82,6 +101,12 @@ class Draft(Snapshot):
             self.folders.setdefault(table.name, [])
         return self
 
+    def clear(self, *tables: Table) -> Draft:
+        """Leave the tables without rows."""
+        for table in tables:
+            self.folders[table.name] = []
+        return self
+
     def replace(self, table: Table, rows: DataFrame) -> Draft:
         self.folders[table.name] = self._write(table, rows)
         return self
@@ -98,7 +123,7 @@ class Draft(Snapshot):
         return self
 
     def merge(self, table: Table, changes: DataFrame, *, delete_when: str | None = None) -> Draft:
-        """Upsert whole rows by primary key, rewriting only the partitions that they fall in.
+        """Upsert whole rows into a partitioned table by primary key, rewriting only the partitions they fall in.
 
         A change whose `delete_when` column is true removes its row instead. A change must not move a
         row to another partition, and `changes` is read several times.
@@ -110,6 +135,15 @@ class Draft(Snapshot):
         rows = stored.join(changed, same_key, "left_anti").unionByName(table.conform(upserts))
         return self.replace_partitions(table, partitions, rows)
 
+    def compact(self, table: Table) -> Draft:
+        """Rewrite what appends have spread over several folders, leaving the rows as they are."""
+        if table.partitioning:
+            scattered = {partition for partition, folders in self.partitions(table).items() if folders > 1}
+            return self.replace_partitions(table, scattered, self.read(table, scattered))
+        if len(self.folders[table.name]) > 1:
+            return self.replace(table, self.read(table).hint("rebalance"))
+        return self
+
     def save_progress(self, run_id: str) -> None:
         """Record the draft, so that `start_over` with the same run id continues from here."""
         folder = _progress_folder(self.version, run_id)
@@ -135,8 +169,7 @@ class Draft(Snapshot):
         # Rebalancing gives files of an even size: it merges small partitions and splits large ones.
         rows = rows.select("*", table.partitioning.value()).hint("rebalance", column)
         rows.sortWithinPartitions(column, *table.sorted_by).write.partitionBy(column).parquet(path)
-        names = self.root.names(f"{table.name}/{folder}")
-        return [f"{folder}/{name}" for name in names if name.startswith(f"{column}=")]
+        return self._partition_folders(table.name, folder)
 
 
 def open_store(spark: SparkSession, location: str | None = None) -> Snapshot:

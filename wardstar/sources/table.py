@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Field:
-    """One column. Every non-null value of a field with a `parent` must be a key of that table."""
+    """One column. Its `default` is a SQL literal, and its non-null values must be keys of its `parent`."""
 
     name: str
     type: str
     required: bool = False
     unique: bool = False
     max_length: int | None = None
-    default: int | bool | None = None
+    default: str | None = None
     parent: Table | None = None
 
 
@@ -110,8 +110,8 @@ class Table:
         needed = [f.name for f in self.fields if (f.required or f.name in self.key) and f.default is None]
         if missing := [name for name in needed if name not in given]:
             raise ValueError(f"{self.name} needs a value for {', '.join(missing)}")
-        values = {f: F.col(f.name) if f.name in given else F.lit(f.default) for f in self.fields}
-        return rows.select(*(value.cast(f.type).alias(f.name) for f, value in values.items()))
+        values = {f: f"`{f.name}`" if f.name in given else f.default or "NULL" for f in self.fields}
+        return rows.selectExpr(*(f"CAST({value} AS {f.type}) AS `{f.name}`" for f, value in values.items()))
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """No rows, in a form that lets the optimizer drop joins and unions with them."""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.functions.clinical import READMISSION_DAYS, is_discharged_stay
-from wardstar.operators.relational import join_null_safe, present, union_all
+from wardstar.operators.relational import join_null_safe, matching, present, union_all
 from wardstar.operators.temporal import next_event
 from wardstar.reports.readmissions import discharges, starts
 from wardstar.reports.volume import MONTHLY_GROUP, with_monthly_group
@@ -113,11 +113,10 @@ def _raise_alerts(draft: Draft, encounters: DataFrame) -> None:
             partial(draft.append, POSSIBLE_RETURNS, _first_and_last_per_period(dated)),
         ],
     )
-    patients = encounters.select("patient_id").distinct()
     waiting = draft.read(WAITING_STAYS, return_periods | {period - 1 for period in return_periods})
     returns = draft.read(POSSIBLE_RETURNS, return_periods | stay_periods | {period + 1 for period in stay_periods})
-    stays = new_stays.unionByName(waiting.join(patients, "patient_id", "left_semi"))
-    returns = returns.join(patients, "patient_id", "left_semi")
+    stays = new_stays.unionByName(matching(waiting, encounters, "patient_id"))
+    returns = matching(returns, encounters, "patient_id")
 
     matched = next_event(discharges(stays), starts(returns), "patient_id", READMISSION_DAYS, "return")
     outcome = {"return_encounter_id": F.col("return.encounter_id"), "alerted": present("return")}

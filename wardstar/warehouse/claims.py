@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.functions.dates import date_key, day_literal
-from wardstar.operators.relational import any_of, join_totals, latest_per_key, present, union_all
+from wardstar.operators.relational import latest_per_key, matching, not_matching, present, union_all
 from wardstar.session import run_together
 from wardstar.sources.files import materialize
 from wardstar.sources.hospital import BILLING, BILLING_FEED
@@ -17,7 +17,7 @@ from wardstar.sources.store import Draft, Snapshot
 from wardstar.sources.table import Table, Tables
 from wardstar.warehouse.calendar import date_span, extend_calendar
 from wardstar.warehouse.dimensions import add_members, key_map
-from wardstar.warehouse.encounters import COUNTS, TOTALS, roll_up, with_limited_totals
+from wardstar.warehouse.encounters import COUNTS, TOTALS, restate_measures, roll_up
 from wardstar.warehouse.options import LoadOptions
 from wardstar.warehouse.schema import CLAIM_STATUS, FACT_CLAIMS, FACT_ENCOUNTERS
 
@@ -34,14 +34,10 @@ HELD_CLAIMS = Table(
 )
 
 
-def newest_messages(messages: DataFrame) -> DataFrame:
-    return latest_per_key(messages, ["billing_id"], MESSAGE_ORDER)
-
-
 def current_claims(billing: DataFrame, messages: DataFrame) -> DataFrame:
     """Every claim once, as its newest feed message states it, or else as billed."""
-    uncorrected = billing.join(messages.select("billing_id").distinct(), "billing_id", "left_anti")
-    return uncorrected.unionByName(newest_messages(messages).select(*BILLING.columns))
+    newest = latest_per_key(messages, ["billing_id"], MESSAGE_ORDER)
+    return not_matching(billing, messages, "billing_id").unionByName(newest.select(*BILLING.columns))
 
 
 def claims_before(claims: DataFrame, cutoff: date | None) -> DataFrame:
@@ -58,22 +54,10 @@ def claims_in_force(warehouse: Snapshot, source: Tables) -> DataFrame:
 
 
 def refresh_totals(draft: Draft, source: Tables, touched: DataFrame) -> DataFrame:
-    """Recompute the revenue of the fact rows whose `encounter_id` is in `touched`. Returns those that changed.
-
-    Totals are recomputed rather than adjusted, so doing it twice is harmless. Only the months that
-    hold a changed row are rewritten.
-    """
+    """Recompute the revenue of the fact rows whose `encounter_id` is in `touched`. Returns those that changed."""
     ids = materialize(touched.select("encounter_id").distinct(), "touched-encounters")
-    totals = roll_up(claims_in_force(draft, source).join(ids, "encounter_id", "left_semi"), BILLING)
-    facts = draft.read(FACT_ENCOUNTERS).join(ids, "encounter_id", "left_semi")
-    facts = facts.withColumn("before", F.struct(*REVENUE_MEASURES)).drop(*REVENUE_MEASURES)
-    differs = any_of(F.col(name) != F.col(f"before.{name}") for name in REVENUE_MEASURES)
-    changed = join_totals(facts, totals, ["encounter_id"]).where(differs)
-    if LoadOptions.of(draft).limit_totals:
-        changed = with_limited_totals(changed)
-    changed = materialize(FACT_ENCOUNTERS.conform(changed), "changed-totals")
-    draft.merge(FACT_ENCOUNTERS, changed)
-    return changed
+    totals = roll_up(claims_in_force(draft, source), BILLING).join(ids, "encounter_id", "left_semi")
+    return restate_measures(draft, draft.read(FACT_ENCOUNTERS).join(ids, "encounter_id", "left_semi"), [totals])
 
 
 def claim_revisions(draft: Draft, source: Tables, messages: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -81,8 +65,7 @@ def claim_revisions(draft: Draft, source: Tables, messages: DataFrame) -> tuple[
 
     A message that repeats an applied one, or is older than it, changes nothing.
     """
-    mentioned = messages.select("billing_id").distinct()
-    applied = draft.create(CLAIM_CORRECTIONS).read(CLAIM_CORRECTIONS).join(mentioned, "billing_id", "left_semi")
+    applied = matching(draft.create(CLAIM_CORRECTIONS).read(CLAIM_CORRECTIONS), messages, "billing_id")
     contenders = union_all([messages, applied.withColumn("applied", F.lit(True))])
     winners = latest_per_key(contenders, ["billing_id"], [*MESSAGE_ORDER, "applied"])
     new = materialize(winners.where(~present("applied")).drop("applied"), "claim-versions")
@@ -112,13 +95,11 @@ def hold_unmatched(draft: Draft, messages: DataFrame) -> None:
 
 
 def not_in_fact(rows: DataFrame, warehouse: Snapshot) -> DataFrame:
-    """The rows whose `encounter_id` the fact lacks. The fact is narrowed to their ids before any shuffle."""
-    ids = rows.select("encounter_id").distinct()
-    loaded = warehouse.read(FACT_ENCOUNTERS).join(ids, "encounter_id", "left_semi")
-    return rows.join(loaded, "encounter_id", "left_anti")
+    """The rows whose `encounter_id` the fact lacks. If they are few, the fact is scanned but not shuffled."""
+    return not_matching(rows, matching(warehouse.read(FACT_ENCOUNTERS), rows, "encounter_id"), "encounter_id")
 
 
-def load_claim_fact(draft: Draft, source: Tables) -> None:
+def load_claim_fact(draft: Draft, source: Tables) -> Draft:
     """Rebuild the claim-grain fact from the claims in force, with its status dimension and calendar days."""
     claims = claims_in_force(draft, source)
     steps = [
@@ -131,4 +112,4 @@ def load_claim_fact(draft: Draft, source: Tables) -> None:
         .join(key_map(draft, CLAIM_STATUS), "claim_status", "left")
         .withColumn("claim_date_key", date_key("claim_date"))
     )
-    draft.replace(FACT_CLAIMS, facts)
+    return draft.replace(FACT_CLAIMS, facts)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +12,11 @@ from wardstar.functions.clinical import is_inpatient, stay_days
 from wardstar.functions.dates import date_key
 from wardstar.functions.numbers import checked_money, total
 from wardstar.functions.rows import first_match
-from wardstar.operators.relational import join_totals, present
+from wardstar.operators.relational import any_of, join_totals, present
 from wardstar.session import run_together
 from wardstar.sources.files import materialize
 from wardstar.sources.hospital import BILLING, ENCOUNTER_DIAGNOSES, ENCOUNTER_PROCEDURES, ENCOUNTERS
-from wardstar.sources.store import Draft
+from wardstar.sources.store import Draft, Snapshot
 from wardstar.sources.table import Table, Tables
 from wardstar.warehouse.dimensions import key_map, with_new_keys
 from wardstar.warehouse.options import LoadOptions
@@ -104,6 +105,13 @@ def with_limited_totals(facts: DataFrame) -> DataFrame:
     return facts.withColumns({name: checked_money(name) for name in TOTALS})
 
 
+def facts_between(warehouse: Snapshot, first_day: date, last_day: date) -> DataFrame:
+    """The fact rows of a range of encounter days, both included. Files of other months are not even listed."""
+    first, last = (int(day.strftime("%Y%m%d")) for day in (first_day, last_day))
+    months = range(first // 100, last // 100 + 1)
+    return warehouse.read(FACT_ENCOUNTERS, months).where(F.col("encounter_date_key").between(first, last))
+
+
 def add_encounters(draft: Draft, source: Tables, *, with_children: bool = True) -> int:
     """Append the source's encounters to the fact and set aside those with missing keys.
 
@@ -120,8 +128,26 @@ def add_encounters(draft: Draft, source: Tables, *, with_children: bool = True)
 
     def append_facts() -> int:
         facts, count = with_new_keys(draft, FACT_ENCOUNTERS, accepted, ["encounter_id"])
-        facts = with_measures(facts, source, options.measures if with_children else ())
+        facts = FACT_ENCOUNTERS.conform(with_measures(facts, source, options.measures if with_children else ()))
         draft.append(FACT_ENCOUNTERS, with_limited_totals(facts) if options.limit_totals else facts)
         return count
 
     return run_together(draft.spark, [append_facts, lambda: draft.append(set_aside, incomplete)])[0]
+
+
+def restate_measures(draft: Draft, facts: DataFrame, rollups: Sequence[DataFrame]) -> DataFrame:
+    """Give stored fact rows the measures in the rollups, 0 where those have none. Returns the rows that changed.
+
+    Measures are replaced rather than adjusted, so doing it twice is harmless. Only the months that
+    hold a changed row are rewritten.
+    """
+    measures = [name for rollup in rollups for name in rollup.columns if name != "encounter_id"]
+    facts = facts.withColumn("before", F.struct(*measures)).drop(*measures)
+    for rollup in rollups:
+        facts = join_totals(facts, rollup, ["encounter_id"])
+    changed = facts.where(any_of(F.col(name) != F.col(f"before.{name}") for name in measures))
+    if LoadOptions.of(draft).limit_totals:
+        changed = with_limited_totals(changed)
+    changed = materialize(FACT_ENCOUNTERS.conform(changed), "restated-facts")
+    draft.merge(FACT_ENCOUNTERS, changed)
+    return changed

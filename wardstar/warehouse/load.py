@@ -41,7 +41,7 @@ def add_dimensions(draft: Draft, source: Tables, more_days: Iterable[DataFrame]
     """Add the source's new members to every dimension, and its dates and `more_days` to the calendar."""
     options = LoadOptions.of(draft)
     spans = [*table_spans(source, options.activity_tables), *more_days]
-    labelled = [dim for dim in options.dimensions if dim.label and not draft.has(dim.source.quarantine)]
+    labelled = [dimension for dimension in options.dimensions if dimension.label]
     steps = [
         *(partial(add_members, draft, source, dimension) for dimension in options.dimensions),
         partial(extend_calendar, draft, spans),

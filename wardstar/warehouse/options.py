@@ -18,7 +18,7 @@ from wardstar.warehouse.schema import (
     Dimension,
 )
 
-# Jobs never read the clock, so that a rerun gives the same tables. The command line passes today.
+# Jobs never read the clock, so that a rerun gives the same tables. The `load` command passes today.
 DEFAULT_LOAD_DATE = date(2026, 2, 28)
 
 

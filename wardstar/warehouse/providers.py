@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.operators.relational import join_null_safe, latest_per_key, present, union_all
+from wardstar.operators.relational import join_null_safe, latest_per_key, matching, not_matching, present, union_all
 from wardstar.operators.slowly_changing import build_versions, overwrite_members
 from wardstar.session import run_together
 from wardstar.sources.files import materialize
@@ -23,11 +23,11 @@ PROVIDER_HISTORY = Table(
     (
         Field("provider_key", "bigint"),
         Field("provider_id", "bigint", required=True),
-        Field("version_no", "int", required=True, default=1),
+        Field("version_no", "int", required=True, default="1"),
         *DIM_PROVIDER.fields[2:],
         Field("valid_from", "timestamp_ntz"),
         Field("valid_to", "timestamp_ntz"),
-        Field("is_current", "boolean", required=True, default=True),
+        Field("is_current", "boolean", required=True, default="true"),
     ),
 )
 
@@ -61,8 +61,7 @@ def extend_history(draft: Draft, changes: DataFrame) -> None:
     each provider concerned is therefore derived again from all their records. A version that starts
     when a stored one did keeps that one's key.
     """
-    concerned = changes.select("provider_id").distinct()
-    earlier = draft.read(PROVIDER_RECORDS).join(concerned, "provider_id", "left_semi")
+    earlier = matching(draft.read(PROVIDER_RECORDS), changes, "provider_id")
     contenders = union_all([changes, earlier.withColumn("stored", F.lit(True))])
     records = latest_per_key(contenders, ["provider_id", "changed_at"], ["change_id", "stored"])
     records = materialize(records, "provider-records")
@@ -73,7 +72,8 @@ def extend_history(draft: Draft, changes: DataFrame) -> None:
         versions = join_null_safe(versions, history.select(*identity, "provider_key"), identity, "left")
         versions = materialize(versions, "provider-versions")
         opened, _ = with_new_keys(draft, PROVIDER_HISTORY, versions.where(~present("provider_key")), identity)
-        others = history.join(concerned, "provider_id", "left_anti")
+        others = not_matching(history, records, "provider_id")
         draft.replace(PROVIDER_HISTORY, union_all([others, versions.where(present("provider_key")), opened]))
 
-    run_together(draft.spark, [rewrite_history, lambda: draft.append(PROVIDER_RECORDS, records.where(~present("stored")))])
+    new_records = records.where(~present("stored"))
+    run_together(draft.spark, [rewrite_history, lambda: draft.append(PROVIDER_RECORDS, new_records)])

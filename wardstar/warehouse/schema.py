@@ -117,13 +117,13 @@ FACT_ENCOUNTERS = Table(
         foreign_key(DIM_ENCOUNTER_TYPE, required=True),
         foreign_key(DIM_DATE, "encounter_date_key", required=True),
         foreign_key(DIM_DATE, "discharge_date_key"),
-        Field("diagnosis_count", "int", required=True, default=0),
-        Field("procedure_count", "int", required=True, default=0),
-        Field("claim_count", "int", required=True, default=0),
-        Field("total_claim_amount", ENCOUNTER_TOTAL, required=True, default=0),
-        Field("total_allowed_amount", ENCOUNTER_TOTAL, required=True, default=0),
+        Field("diagnosis_count", "int", required=True, default="0"),
+        Field("procedure_count", "int", required=True, default="0"),
+        Field("claim_count", "int", required=True, default="0"),
+        Field("total_claim_amount", ENCOUNTER_TOTAL, required=True, default="0"),
+        Field("total_allowed_amount", ENCOUNTER_TOTAL, required=True, default="0"),
         Field("length_of_stay_days", "int"),
-        Field("is_inpatient_flag", "boolean", required=True, default=False),
+        Field("is_inpatient_flag", "boolean", required=True, default="false"),
     ),
     partitioning=Partitioning("encounter_month", "encounter_date_key div 100"),
     sorted_by=("encounter_date_key", "encounter_key"),

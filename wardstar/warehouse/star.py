@@ -62,7 +62,8 @@ def _number_types(types: DataFrame) -> DataFrame:
     names = F.sort_array(F.collect_list("type_name"))
     checked = F.when(F.size(names) > most, F.raise_error("Too many encounter types")).otherwise(names)
     numbered = types.limit(most + 1).agg(checked.alias("names")).select(F.posexplode("names"))
-    return numbered.select((F.col("pos") + 1).alias(ENCOUNTER_TYPE.key), F.col("col").alias("type_name"))
+    # Grouping shows the optimizer that names are unique, so it drops the lookup where the key goes unused.
+    return numbered.groupBy(F.col("col").alias("type_name")).agg((F.min("pos") + 1).alias(ENCOUNTER_TYPE.key))
 
 
 def open_star(spark: SparkSession, source: Source, needs: LoadOptions) -> Tables:
