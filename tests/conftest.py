@@ -19,11 +19,9 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.showConsoleProgress": "false",
-        # On tables this small, compiling and describing plans takes longer than running them.
-        "spark.sql.codegen.cache.maxEntries": "5000",
+        # On tables this small, describing plans for listeners takes longer than running them.
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.ui.retainedExecutions": "10",
-        "spark.sql.artifact.isolation.enabled": "false",
         "spark.driver.memory": "6g",
     }
     session = build_session("local[*]", settings)

@@ -87,9 +87,9 @@ def test_validation_finds_broken_keys_references_and_required_columns(spark, cli
     with pytest.raises(LoadRefused) as refusal:
         load.validate(draft.replace(schema.DIM_SPECIALTY, nameless))
     assert refusal.value.violations == {
-        "bridge_encounter_diagnoses: primary key": 2,
+        "bridge_encounter_diagnoses: primary key": 1,
         "bridge_encounter_diagnoses: encounter_key is in fact_encounters": 1,
-        "dim_specialty: specialty_id is unique": 2,
+        "dim_specialty: specialty_id is unique": 1,
         "dim_specialty: specialty_name is required": 2,
     }
 

@@ -6,10 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows_of, sql_rows
+from tests.support import assert_same_rows, frame, rows_of, sql_rows
 from wardstar.models.forecast import encounter_volume_forecast
 from wardstar.models.outcomes import claim_denial_model, length_of_stay_model, readmission_risk_model
-from wardstar.models.segments import patient_segments
+from wardstar.models.segments import fill_empty_segments, patient_segments
 from wardstar.session import run_together
 from wardstar.sources.hospital import BILLING, ENCOUNTERS
 from wardstar.sources.readers import Export, Frames
@@ -114,6 +114,13 @@ def test_segments_are_tight_and_equal_points_share_one(realistic):
     assert within <= 0.35 * points.var(axis=0).sum() * len(points)
 
 
+def test_empty_segments_get_points_without_emptying_others(spark):
+    columns = "outpatient_count bigint, inpatient_count bigint, er_count bigint, count bigint, segment int"
+    points = frame(spark, columns, [(0, 0, 0, 9, 0), (1, 0, 0, 5, 0), (2, 0, 0, 3, 0), (9, 9, 9, 7, 2)])
+    segment = fill_empty_segments(points, [1, 3, 4])
+    assert rows_of(points, "outpatient_count", segment) == [(0, 0), (1, 1), (2, 3), (9, 2)]
+
+
 def test_later_outcomes_do_not_change_predictions(spark, messy_export, hostile):
     export = Export(spark, messy_export)
     later_claim, later_stay = F.expr("claim_date >= '2025-07-01'"), F.expr("encounter_date >= '2025-07-01'")

@@ -37,7 +37,7 @@ def test_scans_match_brute_force(request, session, has_cuts):
     rows, value = skewed_rows(1), F.col("value")
     groups = OrderedGroups.of(frame(request.getfixturevalue(session), SCHEMA, rows), ["key"], ["time", "id"])
     scanned = groups.sum_before(total=value).last_before(last=value).first_after(next=value)
-    assert groups.has_cuts == has_cuts
+    assert bool(groups.cut_groups) == has_cuts
     assert rows_of(scanned.rows, "id", "total", "last", "next") == list(brute_force(rows))
 
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardstar.functions.clinical import EMERGENCY, INPATIENT, OUTPATIENT
@@ -37,5 +38,20 @@ def patient_segments(spark: SparkSession, source: Source, segments: int = 5, sta
     points = points.withColumn("features", position)
     fits = [KMeans(k=segments, weightCol="count", predictionCol="segment", seed=seed).fit for seed in range(starts)]
     models = run_together(spark, [partial(fit, points) for fit in fits])
-    best = min(models, key=lambda model: (model.summary.clusterSizes.count(0), model.summary.trainingCost))
-    return best.transform(usage.withColumn("features", position)).drop("features")
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    used = {label for label, size in enumerate(best.summary.clusterSizes) if size}
+    segment = fill_empty_segments(best.transform(points), sorted(set(range(segments)) - used))
+    return best.transform(usage.withColumn("features", position)).withColumn("segment", segment).drop("features")
+
+
+def fill_empty_segments(points: DataFrame, empty: Sequence[int]) -> Column:
+    """The segment, once each empty one has been given a point that its own segment can spare."""
+    segment = F.col("segment")
+    if empty:
+        heaviest_first = [F.desc("count"), *COUNTED_TYPES]
+        ranked = points.withColumn("rank", F.row_number().over(Window.partitionBy(segment).orderBy(*heaviest_first)))
+        spares = ranked.where(F.col("rank").between(2, len(empty) + 1)).orderBy(*heaviest_first).take(len(empty))
+        for label, spare in zip(empty, spares):
+            is_spare = F.array(*COUNTED_TYPES) == F.lit([spare[name] for name in COUNTED_TYPES]).cast("array<bigint>")
+            segment = F.when(is_spare, label).otherwise(segment)
+    return segment

@@ -22,6 +22,9 @@ from wardstar.sources.files import materialize, scratch_folder
 HASHED_FEATURES = 2**15
 MAX_ITERATIONS = 30
 
+# Numbers are cut to this many steps per unit, which makes many examples equal.
+STEPS = 10
+
 
 @dataclass(frozen=True)
 class Examples:
@@ -60,18 +63,20 @@ def _fit_and_score(
     examples: Examples, estimator: Estimator, penalty: float, location: str | None, score: Column
 ) -> DataFrame:
     """The kept columns and a `score`, which is null if there are no training rows."""
+    numbers = {name: F.floor(F.zeroifnull(value) * STEPS) / STEPS for name, value in examples.numbers.items()}
     features = {
-        **{f"{name}_value": F.zeroifnull(value).cast("double") for name, value in examples.numbers.items()},
+        **{f"{name}_value": value for name, value in numbers.items()},
         **{f"{name}_kind": F.coalesce(value.cast("string"), F.lit("")) for name, value in examples.categories.items()},
     }
     columns = {"label": examples.label.cast("double"), **features}
     rows = materialize(examples.rows.withColumns(columns).select(*examples.keep, *columns), "examples")
-    training = rows.where(F.col("data_split") == "train")
-    if not (count := training.count()):
+    # Equal examples become one weighted row, so the optimizer's many passes do not each read them all.
+    training = materialize(rows.where(F.col("data_split") == "train").groupBy(*columns).count(), "training")
+    if not (count := training.agg(F.sum("count")).first()[0]):
         return rows.withColumn("score", F.lit(None).cast("double"))
 
     # A fixed total penalty holds back rare categories, and matters less the more data there is.
-    estimator.setParams(regParam=penalty / count, standardization=False, maxIter=MAX_ITERATIONS)
+    estimator.setParams(regParam=penalty / count, weightCol="count", standardization=False, maxIter=MAX_ITERATIONS)
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
     location = location or f"{scratch_folder(rows.sparkSession, 'model')}/pipeline"
     Pipeline(stages=[hasher, estimator]).fit(training).save(location)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.functions.rows import record
+from wardstar.operators import bitmaps
 from wardstar.operators.relational import any_of, present, union_all
 from wardstar.sources.table import Field, Table, Tables
 
@@ -76,20 +77,30 @@ def overlong_texts(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def broken_constraints(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
-    """Each declared key, required column or reference that the rows break: `constraint` and `violations`."""
+    """Each declared key, required column or reference that the rows break: `constraint` and `violations`.
 
-    def named(found: DataFrame, constraint: Column | str, violations: str = "row_count") -> DataFrame:
-        label = F.concat(F.lit(f"{table.name}: "), F.lit(constraint)).alias("constraint")
-        return found.select(label, F.col(violations).alias("violations"))
+    This says how many rows are surplus or null and how many ids lack a parent, but not which. That
+    lets it compare bitmaps, and makes it cheap enough to run before every publication.
+    """
 
-    checks = [named(broken_keys(rows, table.key), "primary key")]
+    def named(counts: DataFrame, constraint: str) -> DataFrame:
+        return counts.toDF("violations").withColumn("constraint", F.lit(constraint))
+
+    def surplus(columns: Sequence[str]) -> DataFrame:
+        if len(columns) == 1 and table.field(columns[0]).type in bitmaps.INTEGER_TYPES:
+            return bitmaps.surplus_rows(rows, columns[0])
+        return repeated_values(rows, columns).selectExpr("row_count - 1")
+
+    checks = [named(surplus(table.key), "primary key")]
     for field in table.fields:
         if field.unique:
-            checks.append(named(repeated_values(rows, [field.name]), f"{field.name} is unique"))
+            checks.append(named(surplus([field.name]), f"{field.name} is unique"))
         if field.parent:
-            orphans = missing_parents(rows, field.name, parents.read(field.parent), field.parent.id)
+            orphans = bitmaps.unknown_ids(rows, field.name, parents.read(field.parent), field.parent.id)
             checks.append(named(orphans, f"{field.name} is in {field.parent.name}"))
-    if required := [field.name for field in table.fields if field.required]:
-        nulls = null_counts(rows, table.id, required).where(F.col("null_count") > 0)
-        checks.append(named(nulls, F.concat("column_name", F.lit(" is required")), "null_count"))
-    return union_all(checks).groupBy("constraint").agg(F.sum("violations").alias("violations"))
+
+    # File statistics usually prove that there are no nulls, so this filter leaves nothing to read.
+    incomplete = rows.where(~present(*table.required))
+    nulls = incomplete.selectExpr(*(f"int(`{name}` IS NULL) AS `{name} is required`" for name in table.required))
+    checks.append(nulls.unpivot([], None, "constraint", "violations"))
+    return union_all(checks).where("violations > 0").groupBy("constraint").agg(F.sum("violations").alias("violations"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -40,16 +40,17 @@ class OrderedGroups:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     input_rows: int
-    has_cuts: bool
+    cut_groups: tuple[int, ...]
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Counts and samples the rows, so materialize them first if they are expensive to compute."""
-        count = rows.count()
-        slice_number = _slice_number(rows, keys, order, count)
-        has_cuts = slice_number is not None
-        sliced = rows.withColumn(_SLICE, slice_number) if has_cuts else rows
-        return cls(sliced, tuple(keys), tuple(order), count, has_cuts)
+        count, group, position = rows.count(), _group_id(keys), F.struct(*keys, *order)
+        cuts = _choose_cuts(rows.select(group.alias("group"), position.alias("position")), count)
+        cut_groups = tuple({cut.group for cut in cuts})
+        if cuts:
+            rows = _number_slices(rows, group.isin(*cut_groups), position, [cut.position for cut in cuts])
+        return cls(rows, tuple(keys), tuple(order), count, cut_groups)
 
     @property
     def rows(self) -> DataFrame:
@@ -83,20 +84,20 @@ class OrderedGroups:
     ) -> OrderedGroups:
         """Apply `running` to the rows passed in `direction`, within the slice and across slice summaries."""
 
-        def passed(partition: Sequence[str], order: Sequence[str]):
+        def passed(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
             window = Window.partitionBy(*partition).orderBy(*map(direction, order))
             return window.rowsBetween(Window.unboundedPreceding, -1)
 
-        in_slice = passed([*self.keys, _SLICE] if self.has_cuts else self.keys, self.order)
+        in_slice = passed([*self.keys, _SLICE] if self.cut_groups else self.keys, self.order)
         near = {name: running(value).over(in_slice) for name, value in values.items()}
-        if not self.has_cuts:
+        if not self.cut_groups:
             return replace(self, sliced=self.sliced.withColumns({name: combine(near[name]) for name in near}))
 
         far = {name: f"_far_{name}" for name in values}
         other_slices = passed(self.keys, [_SLICE])
         slice_id = F.struct(_SLICE, *self.keys)
         carried = (
-            self.sliced.where(F.col(_SLICE).isNotNull())
+            self.sliced.where(_group_id(self.keys).isin(*self.cut_groups))
             .groupBy(*self.keys, _SLICE)
             .agg(*(of_slice(value).alias(name) for name, value in values.items()))
             .select(
@@ -135,45 +136,39 @@ def _last_value(value: Column) -> Column:
     return F.last(value, ignorenulls=True)
 
 
-def _slice_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> Column | None:
-    """A number that rises along each large group and is null in the others. None if no group is large."""
-    rows_per_slice = int(rows.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
-    if count <= rows_per_slice:
-        return None
+def _group_id(keys: Sequence[str]) -> Column:
+    """One number for any kind of key, null or none at all. It only marks which groups are cut."""
+    return F.xxhash64(F.lit(0), *keys)
+
 
-    group, position = F.xxhash64(F.lit(0), *keys), F.struct(*keys, *order)
-    share = SAMPLES_PER_SLICE / max(rows_per_slice, count / MAX_CUTS)
-    sample = (
-        rows.select(group.alias("group"), position.alias("position"), uniform(0, "cut", position).alias("draw"))
-        .where(F.col("draw") < share)
+def _choose_cuts(positions: DataFrame, count: int) -> list[Row]:
+    """Evenly spaced rows of the large groups, ascending: each one's `group`, and its `position` as JSON."""
+    rows_per_slice = int(positions.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
+    if count <= rows_per_slice:
+        return []
+    return (
+        positions.withColumn("draw", uniform(0, "cut", "position"))
+        .where(F.col("draw") < SAMPLES_PER_SLICE / max(rows_per_slice, count / MAX_CUTS))
         .orderBy("draw")
         .limit(MAX_CUTS * SAMPLES_PER_SLICE)
-    )
-    found = (
-        sample.withColumn("rank", F.row_number().over(Window.partitionBy("group").orderBy("position")))
+        .withColumn("rank", F.row_number().over(Window.partitionBy("group").orderBy("position")))
         .where(F.col("rank") % SAMPLES_PER_SLICE == 0)
-        .agg(
-            F.count("*").alias("cut_count"),
-            F.collect_set("group").alias("groups"),
-            F.to_json(F.collect_list("position"), _JSON_OPTIONS).alias("cuts"),
-        )
-        .first()
-    )
-    if not found.cut_count:
-        return None
-
-    # One constant array, parsed once when the plan is optimized, whatever the columns' types.
-    cuts = F.from_json(F.lit(found.cuts), ArrayType(sample.schema["position"].dataType), _JSON_OPTIONS)
-    return F.when(group.isin(found.groups), _count_up_to(F.sort_array(cuts), found.cut_count, position))
-
-
-def _count_up_to(ascending: Column, length: int, value: Column) -> Column:
-    """How many elements of a sorted array are at most `value`, by binary search."""
-    steps = F.lit([1 << power for power in reversed(range(length.bit_length()))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda below, step: F.when(F.try_element_at(ascending, below + step) <= value, below + step).otherwise(
-            below
-        ),
+        .orderBy("position")
+        .select("group", F.to_json("position", _JSON_OPTIONS).alias("position"))
+        .collect()
     )
+
+
+def _number_slices(rows: DataFrame, is_cut: Column, position: Column, cuts: Sequence[str]) -> DataFrame:
+    """Add the number of cuts at or before each row's position, or null in a group that is not cut.
+
+    This is a binary search with one projection per halving, which keeps it in generated code. Each
+    step adds a bit to the number, and holds only the cuts that it can land on.
+    """
+    rows = rows.withColumns({"_position": position, _SLICE: F.when(is_cut, 0)})
+    array_type = ArrayType(rows.schema["_position"].dataType)
+    for bit in reversed(range(len(cuts).bit_length())):
+        midpoints = F.from_json(F.lit(f"[{','.join(cuts[2**bit - 1 :: 2 * 2**bit])}]"), array_type, _JSON_OPTIONS)
+        beyond = F.when(F.get(midpoints, _SLICE) <= F.col("_position"), 1).otherwise(0)
+        rows = rows.withColumn(_SLICE, 2 * F.col(_SLICE) + beyond)
+    return rows.drop("_position")

@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardstar.operators import bitmaps
 from wardstar.operators.relational import union_all
 
 
@@ -36,23 +37,35 @@ def _profile_type(frames: Mapping[str, DataFrame], columns: Mapping[str, list[st
 
     table_name, column_name = (F.get(F.lit(list(values)), "place") for values in zip(*places))
     return (
-        union_all(stacks)
-        .groupBy("place", "value")
-        .agg(F.sum("weight").alias("weight"))
+        _cells(union_all(stacks), data_type)
         .groupBy("place")
         .agg(
             table_name.alias("table_name"),
             column_name.alias("column_name"),
             F.sum("weight").alias("row_count"),
-            F.sum(F.when(F.col("value").isNull(), F.col("weight"))).alias("null_count"),
-            F.count("value").alias("distinct_count"),
-            _as_text(F.min("value"), data_type).alias("min_value"),
-            _as_text(F.max("value"), data_type).alias("max_value"),
+            F.sum(F.when(F.col("lowest").isNull(), F.col("weight"))).alias("null_count"),
+            F.zeroifnull(F.sum("values")).alias("distinct_count"),
+            _as_text(F.min("lowest"), data_type).alias("min_value"),
+            _as_text(F.max("highest"), data_type).alias("max_value"),
         )
         .drop("place")
     )
 
 
+def _cells(stacked: DataFrame, data_type: str) -> DataFrame:
+    """Disjoint sets of each column's values: their rows' `weight`, their number of `values` and their extremes.
+
+    A set is a single value, or for integers a bitmap word, which shrinks runs of ids up to 64-fold.
+    """
+    weight, value = F.sum("weight").alias("weight"), F.col("value")
+    if data_type in bitmaps.INTEGER_TYPES:
+        extremes = F.min(value).alias("lowest"), F.max(value).alias("highest")
+        values = F.bit_count(bitmaps.bits("value")).alias("values")
+        return stacked.groupBy("place", bitmaps.word("value")).agg(weight, values, *extremes)
+    singles = {"values": value.isNotNull().cast("int"), "lowest": value, "highest": value}
+    return stacked.groupBy("place", value).agg(weight).withColumns(singles)
+
+
 def _as_text(value: Column, data_type: str) -> Column:
     text = value.cast("string")
     if not data_type.startswith("timestamp"):

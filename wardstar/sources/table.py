@@ -89,6 +89,11 @@ class Table:
     def key(self) -> list[str]:
         return self.columns[: self.key_width]
 
+    @property
+    def required(self) -> list[str]:
+        """The columns that may not be null."""
+        return [f.name for f in self.fields if f.required or f.name in self.key]
+
     @property
     def foreign_keys(self) -> list[Field]:
         return [f for f in self.fields if f.parent]
@@ -107,7 +112,7 @@ class Table:
         that the table does not have are left out.
         """
         given = set(rows.columns)
-        needed = [f.name for f in self.fields if (f.required or f.name in self.key) and f.default is None]
+        needed = [name for name in self.required if self.field(name).default is None]
         if missing := [name for name in needed if name not in given]:
             raise ValueError(f"{self.name} needs a value for {', '.join(missing)}")
         values = {f: f"`{f.name}`" if f.name in given else f.default or "NULL" for f in self.fields}

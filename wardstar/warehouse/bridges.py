@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardstar.functions.dates import date_key
 from wardstar.functions.rows import first_match
-from wardstar.operators.relational import join_null_safe, present
+from wardstar.operators.relational import join_null_safe, present, union_all
 from wardstar.session import run_together
 from wardstar.sources.files import materialize
 from wardstar.sources.store import Draft
@@ -17,22 +17,18 @@ from wardstar.warehouse.schema import FACT_ENCOUNTERS, PROCEDURES, Bridge
 
 
 def resolve_links(links: DataFrame, bridge: Bridge, star: Tables) -> DataFrame:
-    """One row per encounter id and code id, with the keys they resolve to, null where they do not load.
+    """The lowest link of each encounter id and code id, and the number of `copies` that it stands for.
 
-    Of repeated links the lowest id, `first_link`, supplies the values, and `copies` counts them all.
+    It comes with the bridge's keys, which are null where the encounter or the code did not load.
     """
-    link_id, code_id = bridge.links.id, bridge.dimension.natural_key
-    detail = date_key("procedure_date") if bridge is PROCEDURES else F.col("diagnosis_sequence")
-    return (
-        links.groupBy("encounter_id", code_id)
-        .agg(
-            F.min_by(detail, link_id).alias(bridge.table.columns[-1]),
-            F.min(link_id).alias("first_link"),
-            F.count("*").alias("copies"),
-        )
-        .join(star.read(FACT_ENCOUNTERS).select("encounter_id", "encounter_key"), "encounter_id", "left")
+    link_id, encounter_id, code_id, detail = bridge.links.columns
+    firsts = (
+        links.groupBy(encounter_id, code_id)
+        .agg(F.min(link_id).alias(link_id), F.min_by(detail, link_id).alias(detail), F.count("*").alias("copies"))
+        .join(star.read(FACT_ENCOUNTERS).select(encounter_id, "encounter_key"), encounter_id, "left")
         .join(key_map(star, bridge.dimension), code_id, "left")
     )
+    return firsts.withColumn("procedure_date_key", date_key(detail)) if bridge is PROCEDURES else firsts
 
 
 def link_loads(bridge: Bridge) -> Column:
@@ -42,17 +38,12 @@ def link_loads(bridge: Bridge) -> Column:
 
 def refused_links(links: DataFrame, resolved: DataFrame, bridge: Bridge) -> DataFrame:
     """The links that are not in the bridge, each with its `reason`."""
-    doubtful = resolved.where(~link_loads(bridge) | (F.col("copies") > 1)).drop(bridge.table.columns[-1])
-    reasons = {
-        "encounter": F.col("encounter_key").isNull(),
-        "code": F.col(bridge.dimension.key).isNull(),
-        "repeated_link": F.col(bridge.links.id) != F.col("first_link"),
-    }
-    return (
-        join_null_safe(links, doubtful, ["encounter_id", bridge.dimension.natural_key])
-        .withColumn("reason", first_match(reasons))
-        .where(present("reason"))
-    )
+    link_id, *identity, detail = bridge.links.columns
+    repeated = resolved.where(F.col("copies") > 1).withColumnRenamed(link_id, "first_link").drop(detail)
+    repeats = join_null_safe(links, repeated, identity).where(F.col(link_id) != F.col("first_link"))
+    missing = {"encounter": ~present("encounter_key"), "code": ~present(bridge.dimension.key)}
+    refused = union_all([resolved.where(~link_loads(bridge)), repeats])
+    return refused.withColumn("reason", first_match(missing, "repeated_link"))
 
 
 def add_links(draft: Draft, source: Tables, bridge: Bridge) -> None:

@@ -95,7 +95,8 @@ def validate(warehouse: Snapshot) -> None:
         rows = warehouse.read(table)
         if options.keep_unknown:
             rows = rows.where(~F.col(table.id).eqNullSafe(UNKNOWN_KEY))
-        return broken_constraints(rows, table, warehouse).collect()
+        counts = broken_constraints(rows, table, warehouse).collect()
+        return [(f"{table.name}: {constraint}", count) for constraint, count in counts]
 
     found = run_together(warehouse.spark, [partial(broken, table) for table in reversed(options.star_tables)])
     if violations := {name: count for per_table in found for name, count in per_table}:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,7 +82,12 @@ def open_mart(spark: SparkSession, source: Source, needs: LoadOptions, *tables:
     if not isinstance(star, StarView):
         return star
     mart = needs.record_in(open_store(spark).start_over())
-    run_together(spark, [partial(mart.replace, table, star.read(table)) for table in tables])
+
+    def write(table: Table) -> None:
+        # A mart is read whole and never updated, so it does without the shuffle that partitions it.
+        mart.replace(replace(table, partitioning=None), star.read(table))
+
+    run_together(spark, [partial(write, table) for table in tables])
     return mart.publish()
 
 
