@@ -7,7 +7,7 @@ import pytest
 from tests import hospitals
 from tests.support import copy_of, frame, rows_of, write_export
 from wardstar.plans import housekeeping, incremental, late_billing, provider_changes
-from wardstar.plans.backfill import backfill_children
+from wardstar.plans.backfill import backfill_children, backfill_encounters
 from wardstar.sources import hospital
 from wardstar.warehouse import schema
 from wardstar.warehouse.claims import HELD_CLAIMS
@@ -126,6 +126,24 @@ def test_backfill_picks_up_a_late_link(spark, export, warehouse):
     assert rows_of(after.read(schema.BRIDGE_PROCEDURES)) == [*links, (4, 2, 20240501)]
 
 
+def test_backfill_loads_late_and_quarantined_encounters_but_not_deleted_ones(spark, export):
+    write_export(export, {hospital.ENCOUNTER_DIAGNOSES: [(8, 9, 1, 1), (9, 10, 3, 1)]})
+    location = stage_load(spark, export, LoadOptions(measures=(), bridges=(schema.DIAGNOSES,))).publish().location
+    housekeeping.delete_encounters(spark, location, frame(spark, "encounter_id bigint", [(8,)]))
+    late_rows = {
+        hospital.ENCOUNTERS: [(11, 1, 1, "ER", "2023-12-24 20:00", None, 1)],
+        hospital.PROVIDER_CHANGES: [(1, 3, "C", "Six", "NP", 2, 1, "2024-05-01 00:00")],
+    }
+    provider_changes.apply_provider_changes(spark, write_export(export, late_rows), location)
+    after = backfill_encounters(spark, export, location)
+    validate(after)
+
+    assert rows_of(after.read(FACT_ENCOUNTERS), "encounter_key", "encounter_id")[6:] == [(7, 7), (9, 10), (10, 11)]
+    assert (9, 3, 1) in rows_of(after.read(schema.BRIDGE_DIAGNOSES))
+    for table in (hospital.ENCOUNTERS, hospital.ENCOUNTER_DIAGNOSES):
+        assert rows_of(after.read(table.quarantine), "encounter_id") == [(9,)]
+
+
 def test_a_backdated_change_gives_effect_to_one_that_had_none(spark, export, warehouse):
     def history(*change):
         write_export(export, {hospital.PROVIDER_CHANGES: [change]})

@@ -40,7 +40,9 @@ def sides(spark):
 @pytest.mark.parametrize("wide_groups_listed", [0, 1, 2])
 def test_counts_are_exact_whichever_path_a_group_takes(sides, monkeypatch, wide_groups_listed):
     monkeypatch.setattr(pairs, "MAX_WIDE_GROUPS", wide_groups_listed)
-    assert rows_of(Pairs(*sides, "group").counts()) == sort_rows(brute_force())
+    paired = Pairs(*sides, "group")
+    assert len(paired.wide_groups) == wide_groups_listed
+    assert rows_of(paired.counts()) == sort_rows(brute_force())
 
 
 @pytest.mark.parametrize("min_groups", [2, 3, 8])

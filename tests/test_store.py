@@ -6,9 +6,10 @@ from pathlib import Path
 import pytest
 
 from tests.support import frame, rows_of
+from wardstar.session import run_together
 from wardstar.sources import hospital
 from wardstar.sources.catalog import register_tables
-from wardstar.sources.files import scratch_folder
+from wardstar.sources.files import scratch_folder, scratch_scope
 from wardstar.sources.readers import FORMAT_OPTIONS, Export, Namespace, open_source
 from wardstar.sources.store import open_store
 from wardstar.sources.table import Field, Partitioning, Table
@@ -108,3 +109,14 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     folder = Path(scratch_folder(spark, "test").removeprefix("file:"))
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert folder.is_dir() and folder.parent == Path(shared.removeprefix("file:"))
+
+
+def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
+    def make():
+        return Path(scratch_folder(spark, "test").removeprefix("file:"))
+
+    before = make()
+    with scratch_scope():
+        inside = [make(), *run_together(spark, [make])]
+        assert all(folder.is_dir() for folder in inside)
+    assert before.is_dir() and make().is_dir() and not any(folder.exists() for folder in inside)

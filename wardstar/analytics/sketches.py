@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from wardstar.functions.dates import day_of, each_day, each_period, month_start
 from wardstar.functions.numbers import MONEY
 from wardstar.operators.relational import present
+from wardstar.operators.temporal import date_span, with_span
 from wardstar.reports.joins import claims_by_specialty, with_specialty
 from wardstar.sources.hospital import BILLING, ENCOUNTERS
 from wardstar.sources.readers import Source, open_source
 from wardstar.sources.store import Snapshot, open_store
 from wardstar.sources.table import Field, Table
-from wardstar.warehouse.calendar import date_span, with_span
 
 # 2^14 registers: at most 16 KB per sketch and a standard error of 0.8%, a sixth of the 5% promised.
 PATIENT_SKETCH_BITS = 14

@@ -66,6 +66,7 @@ OPERATIONS = (
     register,
     incremental.load_increment,
     incremental.load_days,
+    backfill.backfill_encounters,
     backfill.backfill_children,
     late_billing.apply_billing_feed,
     late_billing.rebuild_claim_fact,

@@ -23,6 +23,7 @@ from wardstar.streaming import claims, encounters, loads
 _JOBS = (
     generate.generate_parent_tables,
     generate.generate_encounter_tables,
+    backfill.quarantine_replay,
     backfill.late_children_backfill,
     full_load.warehouse_full_load,
     full_load.warehouse_strict_load,

@@ -31,10 +31,12 @@ def patient_segments(spark: SparkSession, source: Source, segments: int = 5, sta
     per_patient = tables.read(ENCOUNTERS).groupBy("patient_id").agg(*counts)
     usage = materialize(join_totals(tables.read(PATIENTS).select("patient_id"), per_patient, ["patient_id"]), "usage")
 
-    position = array_to_vector(F.array(*map(F.log1p, COUNTED_TYPES)))
     points = materialize(usage.groupBy(*COUNTED_TYPES).count().orderBy(*COUNTED_TYPES), "usage-points")
-    if points.isEmpty():
-        return usage.withColumn("segment", F.lit(0))
+    if points.count() <= segments:
+        own_segment = fill_empty_segments(points.withColumn("segment", F.lit(0)), range(1, segments))
+        return usage.withColumn("segment", F.lit(0)).withColumn("segment", own_segment)
+
+    position = array_to_vector(F.array(*map(F.log1p, COUNTED_TYPES)))
     points = points.withColumn("features", position)
     fits = [KMeans(k=segments, weightCol="count", predictionCol="segment", seed=seed).fit for seed in range(starts)]
     models = run_together(spark, [partial(fit, points) for fit in fits])

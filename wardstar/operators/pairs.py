@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from wardstar.operators.relational import join_null_safe, present, union_all
 from wardstar.sources.files import materialize
 
-# A group is wide if its two sides together have more rows than this.
+# A group is wide if its two sides together have more rows than this, as estimated from this share of them.
 NARROW_ROWS = 256
+SIZE_ESTIMATE_SHARE = 1 / 16
 
 # Bounds the list of wide groups. Any beyond the widest take the narrow path, which is just as exact.
 MAX_WIDE_GROUPS = 10_000
@@ -39,15 +40,12 @@ class Pairs:
         self._keep = F.lit(True) if keep is None else keep
         self._left_items, self._right_items = (side.drop(group).columns for side in (left, right))
         self._items = [*self._left_items, *self._right_items]
-
-        sizes = union_all(side.select(group) for side in self._sides).groupBy(group).count()
-        widest = sizes.where(F.col("count") > NARROW_ROWS).orderBy(F.desc("count")).limit(MAX_WIDE_GROUPS)
-        self._wide_groups = [row[group] for row in widest.collect()]
+        self.wide_groups = _find_wide_groups(union_all(side.select(group) for side in self._sides), group)
 
     def each(self) -> DataFrame:
         """One row per group and pair of its distinct items."""
         narrow = self._narrow_pairs()
-        return narrow.unionByName(self._all_wide_pairs()) if self._wide_groups else narrow
+        return narrow.unionByName(self._all_wide_pairs()) if self.wide_groups else narrow
 
     def counts(self) -> DataFrame:
         """The counts of every pair."""
@@ -56,7 +54,7 @@ class Pairs:
     def frequent(self, min_groups: int) -> DataFrame:
         """The counts of the pairs that at least `min_groups` groups hold."""
         counts = self._count(self._narrow_pairs())
-        if self._wide_groups:
+        if self.wide_groups:
             counts = self._add_wide_groups(materialize(counts, "narrow-pairs"), min_groups)
         return counts.where(F.col("groups") >= min_groups)
 
@@ -66,7 +64,7 @@ class Pairs:
         With `per`, some columns of the right item, each of their values has its own list with a `rank`.
         """
         counts = self._count(self._narrow_pairs())
-        if self._wide_groups:
+        if self.wide_groups:
             counts = materialize(counts, "narrow-pairs")
             counts = self._add_wide_groups(counts, self._groups_to_qualify(counts, top, per))
         return self._first(counts, top, per)
@@ -89,7 +87,7 @@ class Pairs:
 
     def _add_wide_groups(self, narrow_counts: DataFrame, min_groups: int) -> DataFrame:
         """Exact counts over all groups, of at least every pair that can reach `min_groups`."""
-        needed_from_narrow = min_groups - len(self._wide_groups)
+        needed_from_narrow = min_groups - len(self.wide_groups)
         if needed_from_narrow <= 0:
             return self._count(union_all([narrow_counts, self._all_wide_pairs()]))
         contenders = narrow_counts.where(F.col("groups") >= needed_from_narrow)
@@ -115,7 +113,7 @@ class Pairs:
         return _distinct_items(*(side.where(self._is_wide()) for side in self._sides))
 
     def _is_wide(self) -> Column:
-        return F.col(self._group).isin(self._wide_groups)
+        return F.col(self._group).isin(self.wide_groups)
 
     def _weigh(self, joined: DataFrame) -> DataFrame:
         weights = ("_left_rows * _right_rows AS pair_rows", "1L AS groups")
@@ -125,6 +123,13 @@ class Pairs:
         return pairs.groupBy(*self._items).agg(F.sum("pair_rows").alias("pair_rows"), F.sum("groups").alias("groups"))
 
 
+def _find_wide_groups(rows: DataFrame, group: str) -> list[int]:
+    """An estimate is enough, because it only chooses between two paths that both count every row."""
+    sizes = rows.sample(SIZE_ESTIMATE_SHARE, seed=0).groupBy(group).count()
+    wide = sizes.where(F.col("count") > NARROW_ROWS * SIZE_ESTIMATE_SHARE)
+    return [row[group] for row in wide.orderBy(F.desc("count")).limit(MAX_WIDE_GROUPS).collect()]
+
+
 def _distinct_items(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
     return (
         left.groupBy(*left.columns).agg(F.count("*").alias("_left_rows")),

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardstar.functions.dates import period_number, plus_days
+from wardstar.functions.dates import day_of, period_number, plus_days
 from wardstar.functions.rows import each_of, record
 from wardstar.operators.ordered import OrderedGroups
 from wardstar.operators.relational import present, summarize, union_all
@@ -23,6 +23,20 @@ class Timed:
     id: str
 
 
+def date_span(rows: DataFrame, *columns: str) -> DataFrame:
+    """One row with the `first_day` and `last_day` in the columns, both null if there is no date."""
+    nothing = F.lit(None).cast("date")
+    return rows.agg(
+        F.least(nothing, *(day_of(F.min(name)) for name in columns)).alias("first_day"),
+        F.greatest(nothing, *(day_of(F.max(name)) for name in columns)).alias("last_day"),
+    )
+
+
+def with_span(rows: DataFrame, span: DataFrame) -> DataFrame:
+    """Add a one-row span's `first_day` and `last_day` to every row, as a scalar subquery."""
+    return rows.withColumn("_span", span.select(F.struct("*")).scalar()).select(*rows.columns, "_span.*")
+
+
 def exists_within(probes: Timed, events: Timed, key: str, days: int, name: str) -> DataFrame:
     """Flag each probe that has an event of its key strictly later and at most `days` days later.
 

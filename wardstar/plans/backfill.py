@@ -1,4 +1,4 @@
-"""Complete encounters that were loaded ahead of their diagnoses, procedures and claims."""
+"""Catch up on rows that reached the source after the load that should have had them."""
 
 from __future__ import annotations
 
@@ -7,18 +7,51 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardstar.operators.relational import not_matching
 from wardstar.plans.full_load import monthly_control_totals
+from wardstar.plans.provider_changes import apply_provider_changes
 from wardstar.session import run_together
-from wardstar.sources.hospital import BILLING
+from wardstar.sources.hospital import BILLING, ENCOUNTERS
 from wardstar.sources.readers import Frames, Source, open_source
 from wardstar.sources.store import Snapshot, open_store
-from wardstar.warehouse.claims import claims_in_force
-from wardstar.warehouse.encounters import restate_measures, roll_up
-from wardstar.warehouse.load import add_bridges, add_dimensions, stage_load
-from wardstar.warehouse.options import ENCOUNTERS_ONLY, LoadOptions
+from wardstar.sources.table import Table
+from wardstar.warehouse.claims import claims_in_force, release_held_claims
+from wardstar.warehouse.encounters import add_encounters, restate_measures, roll_up
+from wardstar.warehouse.load import add_bridges, add_dimensions, new_arrivals, stage_load, up_to_cutoff
+from wardstar.warehouse.options import ENCOUNTERS_ONLY, REVENUE_ONLY, LoadOptions
 from wardstar.warehouse.schema import BRIDGES, CHILD_TABLES, FACT_ENCOUNTERS
 
 
+def backfill_encounters(spark: SparkSession, source: Source, warehouse: str) -> Snapshot:
+    """Publish the encounters before the cutoff that the fact lacks, with their links and claims.
+
+    These were entered after their day was loaded, or were quarantined for want of a patient or
+    provider who has since arrived. Whatever still cannot load is quarantined again.
+    """
+    draft = open_store(spark, warehouse).edit()
+    options = LoadOptions.of(draft)
+    tables = up_to_cutoff(open_source(spark, source), options.cutoff)
+    arrivals = new_arrivals(draft, tables, tables.read(ENCOUNTERS))
+
+    def release(quarantine: Table) -> None:
+        draft.replace(quarantine, not_matching(draft.read(quarantine), arrivals.read(ENCOUNTERS), "encounter_id"))
+
+    quarantines = filter(draft.has, (table.quarantine for table in options.activity_tables))
+    run_together(spark, [partial(add_dimensions, draft, arrivals), *(partial(release, table) for table in quarantines)])
+    add_encounters(draft, arrivals)
+    run_together(spark, [partial(add_bridges, draft, arrivals), partial(release_held_claims, draft)])
+    return draft.publish()
+
+
+def quarantine_replay(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
+    """Load the fact, apply the provider feed, retry what was quarantined, and list the encounters recovered."""
+    before = stage_load(spark, source, REVENUE_ONLY, warehouse).publish()
+    apply_provider_changes(spark, source, before.location)
+    after = backfill_encounters(spark, source, before.location)
+    recovered = after.read(FACT_ENCOUNTERS).join(before.read(ENCOUNTERS.quarantine), "encounter_id")
+    return recovered.select("encounter_id", "encounter_key", "reason", "claim_count", "total_allowed_amount")
+
+
 def backfill_children(spark: SparkSession, source: Source, warehouse: str) -> Snapshot:
     """Publish the fact's measures and both bridges as the source's child rows stand now, keeping all keys.
 

@@ -20,6 +20,7 @@ from wardstar.sources.store import Snapshot, open_store
 from wardstar.sources.table import Table
 from wardstar.warehouse import schema
 from wardstar.warehouse.dimensions import age_on
+from wardstar.warehouse.encounters import DELETED_ENCOUNTERS
 from wardstar.warehouse.load import stage_load
 from wardstar.warehouse.options import BRIDGES_ONLY, DEFAULT_LOAD_DATE, LoadOptions
 
@@ -67,6 +68,7 @@ def delete_encounters(spark: SparkSession, warehouse: str, encounters: DataFrame
 
     steps = [
         partial(draft.merge, schema.FACT_ENCOUNTERS, doomed, delete_when="delete"),
+        partial(draft.append, DELETED_ENCOUNTERS, doomed),
         *(partial(cascade, table) for table in DEPENDENT_TABLES if draft.has(table)),
     ]
     run_together(spark, steps)

@@ -16,21 +16,14 @@ from pyspark.sql import functions as F
 from wardstar.functions.dates import day_literal, midnight
 from wardstar.functions.numbers import MONEY_TOTAL, total
 from wardstar.session import run_together
-from wardstar.sources.files import materialize
+from wardstar.sources.files import scratch_scope
 from wardstar.sources.hospital import BILLING, ENCOUNTERS
-from wardstar.sources.readers import Frames, Source, open_source
+from wardstar.sources.readers import Source, open_source
 from wardstar.sources.store import Draft, Snapshot, open_store
 from wardstar.sources.table import Field, Table, Tables
-from wardstar.warehouse.claims import (
-    HELD_CLAIMS,
-    REVENUE_MEASURES,
-    claims_in_force,
-    hold_unmatched,
-    not_in_fact,
-    refresh_totals,
-)
+from wardstar.warehouse.claims import REVENUE_MEASURES, claims_in_force, refresh_totals, release_held_claims
 from wardstar.warehouse.encounters import add_encounters, with_limited_totals
-from wardstar.warehouse.load import add_bridges, add_dimensions, stage_load
+from wardstar.warehouse.load import add_bridges, add_dimensions, new_arrivals, stage_load
 from wardstar.warehouse.options import REVENUE_ONLY, LoadOptions
 from wardstar.warehouse.schema import FACT_ENCOUNTERS
 
@@ -67,6 +60,7 @@ def load_days(spark: SparkSession, source: Source, warehouse: str, last_day: dat
     return current
 
 
+@scratch_scope()
 def stage_increment(current: Snapshot, source: Tables, end: date) -> Draft:
     """Write, without publishing, everything between the warehouse's cutoff and `end`.
 
@@ -77,7 +71,8 @@ def stage_increment(current: Snapshot, source: Tables, end: date) -> Draft:
     draft = options.record_in(current.edit())
 
     def prepare_arrivals() -> Tables:
-        arrivals = _arrivals(draft, source, start, end)
+        in_period = (F.col("encounter_date") >= midnight(start)) & (F.col("encounter_date") < midnight(end))
+        arrivals = new_arrivals(draft, source, source.read(ENCOUNTERS).where(in_period))
         period = draft.spark.range(1).select(day_literal(start), day_literal(end - ONE_DAY))
         add_dimensions(draft, arrivals, more_days=[period.toDF("first_day", "last_day")])
         return arrivals
@@ -90,27 +85,15 @@ def stage_increment(current: Snapshot, source: Tables, end: date) -> Draft:
 
     arrivals, updated = run_together(draft.spark, [prepare_arrivals, update_older_encounters])
     inserted = add_encounters(draft, arrivals)
-    steps = [partial(add_bridges, draft, arrivals), partial(_log_increment, draft, start, inserted, updated)]
-    if draft.has(HELD_CLAIMS):
-        steps.append(partial(hold_unmatched, draft, draft.read(HELD_CLAIMS)))
+    steps = [
+        partial(add_bridges, draft, arrivals),
+        partial(release_held_claims, draft),
+        partial(_log_increment, draft, start, inserted, updated),
+    ]
     run_together(draft.spark, steps)
     return draft
 
 
-def _arrivals(draft: Draft, source: Tables, start: date, end: date) -> Tables:
-    """The source narrowed to the period's new encounters and their child rows, each table scanned once."""
-    started = F.col("encounter_date")
-    in_period = source.read(ENCOUNTERS).where((started >= midnight(start)) & (started < midnight(end)))
-    encounters = materialize(not_in_fact(in_period, draft), "new-encounters")
-
-    def rows_of(child: Table) -> tuple[str, DataFrame]:
-        rows = claims_in_force(draft, source) if child is BILLING else source.read(child)
-        return child.name, materialize(rows.join(encounters, "encounter_id", "left_semi"), child.name)
-
-    children = run_together(draft.spark, [partial(rows_of, child) for child in LoadOptions.of(draft).child_tables])
-    return Frames(draft.spark, {ENCOUNTERS.name: encounters, **dict(children)}, fallback=source)
-
-
 def _log_increment(draft: Draft, start: date, inserted: int, updated: int) -> None:
     entry = draft.read(FACT_ENCOUNTERS).agg(
         day_literal(start).alias("load_date"),

@@ -64,10 +64,9 @@ def _ingest_table(draft: Draft, raw: Tables, table: Table) -> None:
 def source_tables_load(
     spark: SparkSession, source: Source, location: str | None = None, namespace: str | None = None
 ) -> DataFrame:
-    """Ingest the raw tables, list them in a catalog `namespace` if one is named, and account for every row."""
+    """Ingest the raw tables, list them in the catalog, and account for every row."""
     stored = ingest(spark, source, location)
-    if namespace:
-        register_tables(stored, SOURCE_TABLES, namespace)
+    register_tables(stored, SOURCE_TABLES, namespace, analyze=False)
 
     def account(table: Table) -> DataFrame:
         return union_all([stored.read(table), stored.read(table.quarantine)]).agg(

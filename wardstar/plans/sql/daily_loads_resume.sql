@@ -1,7 +1,3 @@
-WITH facts AS (
-    SELECT *, unnest([DATE '2025-12-29', DATE '2025-12-30', DATE '2025-12-31']) AS load_date
-    FROM $loaded_encounters LEFT JOIN billing USING (encounter_id)
-)
 SELECT load_date,
        count(DISTINCT encounter_id) FILTER (encounter_date::DATE = load_date) AS inserted_rows,
        count(DISTINCT encounter_id) FILTER (encounter_date::DATE < load_date AND claim_date = load_date)
@@ -9,6 +5,7 @@ SELECT load_date,
        count(DISTINCT encounter_id) AS fact_rows,
        count(billing_id) FILTER (claim_date IS NULL OR claim_date <= load_date) AS total_claims,
        ifnull(sum(allowed_amount) FILTER (claim_date IS NULL OR claim_date <= load_date), 0) AS total_allowed_amount
-FROM facts
-WHERE encounter_date::DATE <= load_date
+FROM (VALUES (DATE '2025-12-29'), (DATE '2025-12-30'), (DATE '2025-12-31')) AS days (load_date)
+LEFT JOIN $loaded_encounters ON encounter_date::DATE <= load_date
+LEFT JOIN billing USING (encounter_id)
 GROUP BY load_date

@@ -3,11 +3,11 @@ WITH facts AS (
            encounter_id > min(encounter_id) OVER (PARTITION BY patient_id, provider_id, encounter_type, encounter_date)
                AS deleted
     FROM $loaded_encounters
+), counts (table_name, rows_before, rows_deleted) AS (
+    SELECT 'fact_encounters', count(*), count(*) FILTER (deleted) FROM facts
+    UNION ALL SELECT 'bridge_encounter_diagnoses', count(*), count(*) FILTER (deleted)
+              FROM facts JOIN $loaded_diagnoses USING (encounter_id)
+    UNION ALL SELECT 'bridge_encounter_procedures', count(*), count(*) FILTER (deleted)
+              FROM facts JOIN $loaded_procedures USING (encounter_id)
 )
-SELECT table_name, count(*) AS rows_before, count(*) FILTER (deleted) AS rows_deleted,
-       count(*) FILTER (NOT deleted) AS rows_after
-FROM facts
-JOIN (SELECT 'fact_encounters' AS table_name, encounter_id FROM facts
-      UNION ALL SELECT 'bridge_encounter_diagnoses', encounter_id FROM $loaded_diagnoses
-      UNION ALL SELECT 'bridge_encounter_procedures', encounter_id FROM $loaded_procedures) USING (encounter_id)
-GROUP BY table_name
+SELECT *, rows_before - rows_deleted AS rows_after FROM counts

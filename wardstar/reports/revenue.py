@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from wardstar.functions.dates import each_month, each_period, month_from_key, month_start
 from wardstar.functions.numbers import MONEY_TOTAL, div, percent, total
 from wardstar.operators.relational import join_null_safe, present
+from wardstar.operators.temporal import date_span, with_span
 from wardstar.reports.joins import claims_by_specialty, corrected_claims
 from wardstar.sources.files import materialize
 from wardstar.sources.hospital import BILLING, ENCOUNTERS
 from wardstar.sources.readers import Source, open_source
 from wardstar.warehouse import schema
-from wardstar.warehouse.calendar import date_span, with_span
 from wardstar.warehouse.claims import load_claim_fact
 from wardstar.warehouse.dimensions import with_label, with_natural_keys
 from wardstar.warehouse.load import stage_load

@@ -10,10 +10,9 @@ from wardstar.functions.dates import day_from_key, day_of, each_day
 from wardstar.functions.numbers import MONEY_TOTAL
 from wardstar.functions.rows import each_of, record
 from wardstar.operators.relational import join_totals, present
-from wardstar.operators.temporal import sessionize
+from wardstar.operators.temporal import date_span, sessionize, with_span
 from wardstar.sources.hospital import BILLING, DEPARTMENTS, ENCOUNTERS
 from wardstar.sources.readers import Source, open_source
-from wardstar.warehouse.calendar import date_span, with_span
 from wardstar.warehouse.dimensions import with_label
 from wardstar.warehouse.encounters import with_measures
 from wardstar.warehouse.options import ENCOUNTERS_ONLY

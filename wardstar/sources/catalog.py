@@ -11,7 +11,9 @@ from wardstar.sources.store import WRITE_ID, Snapshot
 from wardstar.sources.table import Table
 
 
-def register_tables(snapshot: Snapshot, tables: Iterable[Table], namespace: str | None = None) -> str:
+def register_tables(
+    snapshot: Snapshot, tables: Iterable[Table], namespace: str | None = None, *, analyze: bool = True
+) -> str:
     """Point a namespace's commented tables at a published version, and refresh their statistics.
 
     The tables are external, so replacing an entry touches no data and a rerun is safe. A catalog
@@ -20,12 +22,13 @@ def register_tables(snapshot: Snapshot, tables: Iterable[Table], namespace: str
     """
     spark = snapshot.spark
     namespace = namespace or f"wardstar_{hashlib.sha256(snapshot.location.encode()).hexdigest()[:12]}"
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_name(namespace)} LOCATION {_text(snapshot.location)}")
-    run_together(spark, [partial(_register, snapshot, table, namespace) for table in tables])
+    # Dropping a namespace deletes its folder, so it gets an empty one of its own.
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_name(namespace)} LOCATION {_text(snapshot.root.uri('_namespace'))}")
+    run_together(spark, [partial(_register, snapshot, table, namespace, analyze) for table in tables])
     return namespace
 
 
-def _register(snapshot: Snapshot, table: Table, namespace: str) -> None:
+def _register(snapshot: Snapshot, table: Table, namespace: str, analyze: bool) -> None:
     # Each write is a partition, so the entry shows the folders of this version and no others.
     spark, name = snapshot.spark, _name(f"{namespace}.{table.name}")
     layout = [f"{WRITE_ID} string", *([f"{table.partitioning.column} int"] if table.partitioning else [])]
@@ -36,8 +39,9 @@ def _register(snapshot: Snapshot, table: Table, namespace: str) -> None:
     )
     if folders := snapshot.folders[table.name]:
         spark.sql(f"ALTER TABLE {name} ADD {' '.join(map(_partition_clause, folders))}")
-    join_columns = dict.fromkeys([table.id, *(f.name for f in table.foreign_keys)])
-    spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR COLUMNS {', '.join(join_columns)}")
+    if analyze:
+        join_columns = dict.fromkeys([table.id, *(f.name for f in table.foreign_keys)])
+        spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR COLUMNS {', '.join(join_columns)}")
 
 
 def _partition_clause(folder: str) -> str:

@@ -1,12 +1,17 @@
-"""Folder listings and small text files on any file system that the cluster can reach."""
+"""Folders on any file system that the cluster can reach, and scratch space in the one that it shares."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 class Folder:
     """A folder seen through Hadoop's file system API, with the session's settings and credentials."""
@@ -48,14 +53,25 @@ class Folder:
             raise FileExistsError(self.uri(name))
 
     def temporary_subfolder(self, label: str) -> str:
-        """Make a new subfolder under a random name, which is removed when the application ends."""
+        """Make a new subfolder under a random name, removed with its `scratch_scope` or the application."""
         uri = self.uri(f"wardstar-{label}-{uuid.uuid4().hex}")
         path = self._path_class(uri)
         self._fs.mkdirs(path)
-        self._fs.deleteOnExit(path)
+        if scope := _cleanup.get():
+            scope.callback(self._fs.delete, path, True)
+        else:
+            self._fs.deleteOnExit(path)
         return uri
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, so that long runs do not pile them up."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder for this application's working data, inside the cluster's `spark.checkpoint.dir`."""
     context = spark.sparkContext

@@ -14,9 +14,9 @@ from wardstar.sources.store import Draft, open_store
 from wardstar.streaming.sink import run_stream
 from wardstar.warehouse import schema
 from wardstar.warehouse.calendar import extend_calendar, table_spans
-from wardstar.warehouse.claims import REVENUE_MEASURES, apply_messages, not_in_fact
+from wardstar.warehouse.claims import REVENUE_MEASURES, apply_messages
 from wardstar.warehouse.dimensions import add_members, with_natural_keys
-from wardstar.warehouse.encounters import COUNTS, TOTALS, add_encounters, with_limited_totals
+from wardstar.warehouse.encounters import COUNTS, TOTALS, add_encounters, never_loaded, with_limited_totals
 from wardstar.warehouse.load import stage_load
 from wardstar.warehouse.options import ENCOUNTERS_ONLY, REVENUE_ONLY
 from wardstar.warehouse.providers import PROVIDER_HISTORY, extend_history
@@ -43,7 +43,7 @@ def stream_fact_append(
             partial(extend_calendar, draft, table_spans(arrived, [ENCOUNTERS])),
         ]
         run_together(spark, steps)
-        add_encounters(draft, Frames(spark, {ENCOUNTERS.name: not_in_fact(encounters, draft)}), with_children=False)
+        add_encounters(draft, Frames(spark, {ENCOUNTERS.name: never_loaded(encounters, draft)}), with_children=False)
 
     star = run_stream(export.stream(ENCOUNTERS), start.publish(), "encounters", append, every)
     facts = with_natural_keys(star.read(schema.FACT_ENCOUNTERS), star, *FIXED_DIMENSIONS)

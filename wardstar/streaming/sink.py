@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from wardstar.sources.files import scratch_scope
 from wardstar.sources.store import Draft, Snapshot, open_store
 from wardstar.sources.table import Table
 
@@ -32,7 +33,8 @@ def run_stream(
             # Running the batch is what commits the state of any aggregate in the stream.
             batch.write.format("noop").mode("append").save()
             return
-        apply(draft, batch)
+        with scratch_scope():
+            apply(draft, batch)
         draft.properties[position] = batch_id
         draft.publish()
 

@@ -7,8 +7,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.functions.dates import date_key, day_of, each_day, iso_weekday
+from wardstar.functions.dates import date_key, each_day, iso_weekday
 from wardstar.operators.relational import union_all
+from wardstar.operators.temporal import date_span
 from wardstar.sources.store import Draft
 from wardstar.sources.table import Table, Tables
 from wardstar.warehouse.dimensions import unknown_member
@@ -18,20 +19,6 @@ from wardstar.warehouse.schema import DIM_DATE
 WEEKEND = (6, 7)
 
 
-def date_span(rows: DataFrame, *columns: str) -> DataFrame:
-    """One row with the `first_day` and `last_day` in the columns, both null if there is no date."""
-    nothing = F.lit(None).cast("date")
-    return rows.agg(
-        F.least(nothing, *(day_of(F.min(name)) for name in columns)).alias("first_day"),
-        F.greatest(nothing, *(day_of(F.max(name)) for name in columns)).alias("last_day"),
-    )
-
-
-def with_span(rows: DataFrame, span: DataFrame) -> DataFrame:
-    """Add a one-row span's `first_day` and `last_day` to every row, as a scalar subquery."""
-    return rows.withColumn("_span", span.select(F.struct("*")).scalar()).select(*rows.columns, "_span.*")
-
-
 def table_spans(source: Tables, tables: Iterable[Table]) -> list[DataFrame]:
     """The span of each table that has date or timestamp columns."""
     dated = {table: [f.name for f in table.fields if f.type in ("date", "timestamp_ntz")] for table in tables}

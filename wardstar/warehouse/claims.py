@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from wardstar.functions.dates import date_key, day_literal
 from wardstar.operators.relational import latest_per_key, matching, not_matching, present, union_all
+from wardstar.operators.temporal import date_span
 from wardstar.session import run_together
 from wardstar.sources.files import materialize
 from wardstar.sources.hospital import BILLING, BILLING_FEED
 from wardstar.sources.readers import Frames
 from wardstar.sources.store import Draft, Snapshot
 from wardstar.sources.table import Table, Tables
-from wardstar.warehouse.calendar import date_span, extend_calendar
+from wardstar.warehouse.calendar import extend_calendar
 from wardstar.warehouse.dimensions import add_members, key_map
-from wardstar.warehouse.encounters import COUNTS, TOTALS, restate_measures, roll_up
+from wardstar.warehouse.encounters import COUNTS, TOTALS, not_in_fact, restate_measures, roll_up
 from wardstar.warehouse.options import LoadOptions
 from wardstar.warehouse.schema import CLAIM_STATUS, FACT_CLAIMS, FACT_ENCOUNTERS
 
@@ -94,9 +95,10 @@ def hold_unmatched(draft: Draft, messages: DataFrame) -> None:
     draft.replace(HELD_CLAIMS, not_in_fact(messages, draft))
 
 
-def not_in_fact(rows: DataFrame, warehouse: Snapshot) -> DataFrame:
-    """The rows whose `encounter_id` the fact lacks. If they are few, the fact is scanned but not shuffled."""
-    return not_matching(rows, matching(warehouse.read(FACT_ENCOUNTERS), rows, "encounter_id"), "encounter_id")
+def release_held_claims(draft: Draft) -> None:
+    """Stop holding the claims whose encounter has just been loaded, since its totals include them."""
+    if draft.has(HELD_CLAIMS):
+        hold_unmatched(draft, draft.read(HELD_CLAIMS))
 
 
 def load_claim_fact(draft: Draft, source: Tables) -> Draft:

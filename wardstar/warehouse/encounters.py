@@ -12,7 +12,7 @@ from wardstar.functions.clinical import is_inpatient, stay_days
 from wardstar.functions.dates import date_key
 from wardstar.functions.numbers import checked_money, total
 from wardstar.functions.rows import first_match
-from wardstar.operators.relational import any_of, join_totals, present
+from wardstar.operators.relational import any_of, join_totals, matching, not_matching, present
 from wardstar.session import run_together
 from wardstar.sources.files import materialize
 from wardstar.sources.hospital import BILLING, ENCOUNTER_DIAGNOSES, ENCOUNTER_PROCEDURES, ENCOUNTERS
@@ -47,6 +47,9 @@ REQUIRED_KEYS = [field.name for field in FACT_ENCOUNTERS.foreign_keys if field.r
 UNRESOLVED_ENCOUNTERS = ENCOUNTERS.set_aside(
     "unresolved_encounters", "The source rows of encounters that were loaded with an Unknown key."
 )
+DELETED_ENCOUNTERS = Table(
+    "deleted_encounters", "Encounters that were deleted, and must not be loaded again.", FACT_ENCOUNTERS.fields[:2]
+)
 
 
 def loads() -> Column:
@@ -112,6 +115,19 @@ def facts_between(warehouse: Snapshot, first_day: date, last_day: date) -> DataF
     return warehouse.read(FACT_ENCOUNTERS, months).where(F.col("encounter_date_key").between(first, last))
 
 
+def not_in_fact(rows: DataFrame, warehouse: Snapshot) -> DataFrame:
+    """The rows whose `encounter_id` the fact lacks. If they are few, the fact is scanned but not shuffled."""
+    return not_matching(rows, matching(warehouse.read(FACT_ENCOUNTERS), rows, "encounter_id"), "encounter_id")
+
+
+def never_loaded(encounters: DataFrame, warehouse: Snapshot) -> DataFrame:
+    """The encounters that are neither in the fact nor were deleted from it."""
+    missing = not_in_fact(encounters, warehouse)
+    if warehouse.has(DELETED_ENCOUNTERS):
+        return missing.join(warehouse.read(DELETED_ENCOUNTERS), "encounter_id", "left_anti")
+    return missing
+
+
 def add_encounters(draft: Draft, source: Tables, *, with_children: bool = True) -> int:
     """Append the source's encounters to the fact and set aside those with missing keys.
 

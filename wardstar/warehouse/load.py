@@ -16,15 +16,16 @@ from wardstar.functions.dates import midnight
 from wardstar.operators.constraints import broken_constraints
 from wardstar.operators.relational import present
 from wardstar.session import run_together
+from wardstar.sources.files import materialize, scratch_scope
 from wardstar.sources.hospital import BILLING, ENCOUNTERS
 from wardstar.sources.readers import Frames, Source, open_source
 from wardstar.sources.store import Draft, Snapshot, open_store
 from wardstar.sources.table import Table, Tables
 from wardstar.warehouse.bridges import add_links
 from wardstar.warehouse.calendar import extend_calendar, table_spans
-from wardstar.warehouse.claims import claims_before
+from wardstar.warehouse.claims import claims_before, claims_in_force
 from wardstar.warehouse.dimensions import add_members, quarantine_unlabelled
-from wardstar.warehouse.encounters import add_encounters
+from wardstar.warehouse.encounters import add_encounters, never_loaded
 from wardstar.warehouse.options import LoadOptions
 from wardstar.warehouse.schema import UNKNOWN_KEY
 
@@ -78,9 +79,10 @@ def stage_load(
         raise ValueError(f"Run {run_id} was started with other options")
     options.record_in(draft)
 
-    tables = _up_to_cutoff(open_source(spark, source), options.cutoff)
+    tables = up_to_cutoff(open_source(spark, source), options.cutoff)
     for name in list(STAGES)[len(finished) : list(STAGES).index(last_stage) + 1]:
-        STAGES[name](draft, tables)
+        with scratch_scope():
+            STAGES[name](draft, tables)
         finished.append(name)
         if run_id:
             draft.save_progress(run_id)
@@ -103,7 +105,20 @@ def validate(warehouse: Snapshot) -> None:
         raise LoadRefused(violations)
 
 
-def _up_to_cutoff(source: Tables, cutoff: date | None) -> Tables:
+def new_arrivals(draft: Draft, source: Tables, encounters: DataFrame) -> Tables:
+    """The source narrowed to those of the encounters that are new, and their child rows, in one scan per table."""
+    new = materialize(never_loaded(encounters, draft), "new-encounters")
+
+    def rows_of(child: Table) -> tuple[str, DataFrame]:
+        rows = claims_in_force(draft, source) if child is BILLING else source.read(child)
+        return child.name, materialize(rows.join(new, "encounter_id", "left_semi"), child.name)
+
+    children = run_together(draft.spark, [partial(rows_of, child) for child in LoadOptions.of(draft).child_tables])
+    return Frames(draft.spark, {ENCOUNTERS.name: new, **dict(children)}, fallback=source)
+
+
+def up_to_cutoff(source: Tables, cutoff: date | None) -> Tables:
+    """The source without the encounters and claims dated on or after the cutoff."""
     if cutoff is None:
         return source
     due = ~present("encounter_date") | (F.col("encounter_date") < midnight(cutoff))
