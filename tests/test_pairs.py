@@ -61,10 +61,17 @@ def test_wide_groups_do_not_list_their_pairs_for_a_short_ranking(sides, monkeypa
     assert in_order(Pairs(*sides, "group").most_common(3)) == brute_force()[:3]
 
 
-def test_most_common_per_list(sides):
+@pytest.mark.parametrize("groups_per_list", [1, 5, 140], ids=["only wide groups", "low bar", "high bar"])
+def test_most_common_per_list(sides, groups_per_list):
+    """The first list has the wide groups. What it takes to enter that list must not affect the others."""
     left, right = sides
-    ranked = Pairs(left, right.withColumn("list", right.group % 3), "group").most_common(4, ["list"])
-    expected = [(n, rank, *row) for n in range(3) for rank, row in enumerate(brute_force(range(n, 150, 3))[:4], 1)]
+    lists = right.withColumn("list", right.group - right.group % groups_per_list)
+    ranked = Pairs(left, lists, "group").most_common(4, ["list"])
+    expected = [
+        (first, rank, *row)
+        for first in range(0, 150, groups_per_list)
+        for rank, row in enumerate(brute_force(range(first, first + groups_per_list))[:4], 1)
+    ]
     assert rows_of(ranked, "list", "rank", "left", "right", "pair_rows", "groups") == expected
 
 

@@ -86,7 +86,7 @@ class Pairs:
         return bars.agg(F.min("bar")).first()[0] or 0
 
     def _add_wide_groups(self, narrow_counts: DataFrame, min_groups: int) -> DataFrame:
-        """Exact counts over all groups, of at least every pair that can reach `min_groups`."""
+        """Complete the counts of every pair that can reach `min_groups`. The others may keep their narrow counts."""
         needed_from_narrow = min_groups - len(self.wide_groups)
         if needed_from_narrow <= 0:
             return self._count(union_all([narrow_counts, self._all_wide_pairs()]))
@@ -94,7 +94,7 @@ class Pairs:
         left, right = self._wide_sides()
         held_left = join_null_safe(contenders.select(*self._items), left, self._left_items)
         held = join_null_safe(held_left, right, [self._group, *self._right_items])
-        return self._count(union_all([contenders, self._weigh(held)]))
+        return self._count(union_all([narrow_counts, self._weigh(held)]))
 
     def _narrow_pairs(self) -> DataFrame:
         sides = (side.where(~self._is_wide()).repartition(self._group) for side in self._sides)
