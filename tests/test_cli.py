@@ -1,8 +1,12 @@
 """The command line, from generated tables to a saved report."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from wardstar.cli import COMMANDS, build_parser, main
+from wardstar.jobs import JOBS
 
 
 def test_every_command_explains_itself(capsys):
@@ -12,6 +16,11 @@ def test_every_command_explains_itself(capsys):
     assert all(name in listing for name in COMMANDS)
 
 
+def test_the_job_list_names_every_job():
+    listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert sorted(re.findall(r"^- `(\w+)`", listing, re.MULTILINE)) == sorted(JOBS)
+
+
 def test_generate_load_and_report(spark, tmp_path, capsys):
     source, warehouse, report = (str(tmp_path / name) for name in ("source", "warehouse", "report"))
     assert main(["generate", source, "--rows", "70"], spark) == 0
@@ -19,9 +28,12 @@ def test_generate_load_and_report(spark, tmp_path, capsys):
     assert main(["monthly_encounters_star", warehouse, "--save", report], spark) == 0
     assert spark.read.parquet(report).count() == 59
 
-    assert main(["encounters_per_month", source, "--months", "2"], spark) == 0
+    assert main(["read_table", warehouse, "dim_encounter_type"], spark) == 0
+    assert "Outpatient" in capsys.readouterr().out
+
+    assert main(["encounters_per_month", source, "--months", "2", "--explain"], spark) == 0
     printed = capsys.readouterr().out
-    assert "2023-02-01" in printed and "2023-03-01" not in printed
+    assert "2023-02-01" in printed and "2023-03-01" not in printed and "Physical Plan" in printed
 
 
 def test_a_refused_load_exits_with_its_reasons(spark, messy_export, tmp_path, capsys):

@@ -67,11 +67,17 @@ def test_an_increment_adds_members_rows_and_links_and_keeps_old_keys(spark, expo
     assert rows_of(after.read(incremental.LOAD_LOG)) == [(FEBRUARY, 3, 1, 9, 3, 120)]
     assert incremental.load_increment(spark, export, after.location, FEBRUARY, MARCH).version == after.version
 
-    compacted = housekeeping.compact_warehouse(spark, after.location)
+    compacted = housekeeping.compact(spark, after.location)
     assert len(compacted.folders["dim_patient"]) == 1
     assert rows_of(compacted.read(schema.DIM_PATIENT)) == rows_of(after.read(schema.DIM_PATIENT))
 
 
+def test_links_of_later_encounters_wait_for_their_increment_and_are_not_quarantined(spark, export):
+    write_export(export, {hospital.ENCOUNTER_DIAGNOSES: [(8, 4, 1, 1), (9, 404, 1, 1)]})
+    early = stage_load(spark, export, LoadOptions(measures=(), bridges=(schema.DIAGNOSES,), cutoff=FEBRUARY))
+    assert rows_of(early.read(hospital.ENCOUNTER_DIAGNOSES.quarantine), "encounter_id") == [(404,)]
+
+
 def test_an_increment_needs_a_cutoff_and_may_leave_no_gap(spark, export, january, warehouse):
     with pytest.raises(ValueError, match="gap"):
         incremental.load_increment(spark, export, january.location, MARCH, APRIL)

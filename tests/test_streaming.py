@@ -85,10 +85,11 @@ def test_every_readmitted_stay_gets_one_alert_with_a_true_return(results, messy_
     assert {(alert[0], alert[3]) for alert in alerts} <= returns
 
 
-def test_a_batch_that_fails_after_writing_is_hidden_and_then_applied_once(spark, clinic_export, tmp_path):
-    def append(draft, batch):
-        draft.append(BILLING, batch)
+def append(draft, batch):
+    draft.append(BILLING, batch)
+
 
+def test_a_batch_that_fails_after_writing_is_hidden_and_then_applied_once(spark, clinic_export, tmp_path):
     def append_and_fail(draft, batch):
         append(draft, batch)
         raise ConnectionError("the cluster went away")
@@ -100,6 +101,27 @@ def test_a_batch_that_fails_after_writing_is_hidden_and_then_applied_once(spark,
     assert run_stream(stream, store, "claims", append, None).read(BILLING).count() == 3
 
 
+def test_a_stream_starts_over_after_a_full_reload(spark, clinic_export, tmp_path):
+    stream = Export(spark, clinic_export).stream(BILLING)
+    first = run_stream(stream, open_store(spark, str(tmp_path)), "claims", append, None)
+    assert run_stream(stream, first, "claims", append, None).version == first.version
+    assert run_stream(stream, first.start_over().publish(), "claims", append, None).read(BILLING).count() == 3
+
+
+def test_a_continuous_stream_takes_files_that_arrive_while_it_runs(spark, tmp_path):
+    undelivered = hospitals.clinic()[BILLING]
+    export = Export(spark, write_export(tmp_path / "export", {BILLING: [undelivered.pop()]}))
+
+    def append_and_deliver_more(draft, batch):
+        append(draft, batch)
+        write_export(export.folder, {BILLING: [undelivered.pop()]})
+
+    store = open_store(spark, str(tmp_path / "store"))
+    with pytest.raises(Exception, match="pop from empty list"):
+        run_stream(export.stream(BILLING), store, "claims", append_and_deliver_more, every="100 milliseconds")
+    assert rows_of(open_store(spark, store.location).read(BILLING), "billing_id") == [(2,), (3,)]
+
+
 def test_a_missing_export_is_an_error_and_not_an_empty_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Export(spark, str(tmp_path / "mistyped")).stream(BILLING)

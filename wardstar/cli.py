@@ -55,6 +55,14 @@ def register(spark: SparkSession, warehouse: str, namespace: str) -> Snapshot:
     return current
 
 
+def read_table(spark: SparkSession, location: str, table: str) -> DataFrame:
+    """The current rows of any table at a location, such as a quarantine or a saved report."""
+    store = open_store(spark, location)
+    if table not in store.tables:
+        raise LookupError(f"The tables at {location} are: {', '.join(sorted(store.tables)) or 'none'}")
+    return store.read(store.tables[table])
+
+
 def unused_folders(spark: SparkSession, location: str) -> list[str]:
     """List the folders of a store that its newest version does not use."""
     return open_store(spark, location).unused_folders()
@@ -75,7 +83,8 @@ OPERATIONS = (
     provider_changes.apply_provider_changes,
     provider_changes.record_provider_history,
     housekeeping.refresh_age_groups,
-    housekeeping.compact_warehouse,
+    housekeeping.compact,
+    read_table,
     unused_folders,
 )
 
@@ -89,9 +98,10 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(function)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         _add_parameters(command, function)
-        if name in JOBS:
+        if inspect.signature(function).return_annotation == "DataFrame":
             command.add_argument("--save", metavar="FOLDER", help="write the result as Parquet to a new folder")
             command.add_argument("--show", metavar="ROWS", type=int, default=50, help="rows to print otherwise")
+            command.add_argument("--explain", action="store_true", help="also print the plan of the result")
     return parser
 
 
@@ -111,7 +121,8 @@ def _add_parameters(command: argparse.ArgumentParser, function: Callable) -> Non
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     values = vars(build_parser().parse_args(arguments))
-    command, source_format, save, show = (values.pop(name, None) for name in ("command", "format", "save", "show"))
+    command, source_format = values.pop("command"), values.pop("format", None)
+    output = {name: values.pop(name) for name in ("save", "show", "explain") if name in values}
     spark = spark or build_session()
     if source_format == "catalog":
         values["source"] = Namespace(spark, values["source"])
@@ -124,12 +135,19 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         print(f"Load refused: {refusal}", file=sys.stderr)
         return 1
 
-    if isinstance(result, Snapshot):
+    if isinstance(result, DataFrame):
+        _deliver(result, **output)
+    elif isinstance(result, Snapshot):
         print(f"{result.location} is at version {result.version}")
-    elif not isinstance(result, DataFrame):
+    else:
         print(*result, sep="\n")
-    elif save:
+    return 0
+
+
+def _deliver(result: DataFrame, save: str | None, show: int, explain: bool) -> None:
+    if explain:
+        result.explain("formatted")
+    if save:
         result.write.parquet(save)
     else:
         result.show(show, truncate=False)
-    return 0

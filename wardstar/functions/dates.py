@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardstar.functions.numbers import div
 from wardstar.functions.rows import each_of, record
 
 
@@ -48,9 +47,9 @@ def iso_weekday(moment: Column | str) -> Column:
     return F.weekday(day_of(moment)) + 1
 
 
-def period_number(moment: Column | str, days: int) -> Column:
+def period_number(moment: str, days: int) -> Column:
     """Which of the consecutive periods of `days` days, counted from 1970, holds the moment."""
-    return F.floor(F.unix_date(day_of(moment)) / days).cast("int")
+    return F.expr(f"int(floor(unix_date(date(`{moment}`)) / {days:d}))")
 
 
 def date_key(moment: Column | str) -> Column:
@@ -61,14 +60,12 @@ def date_key(moment: Column | str) -> Column:
 
 def day_from_key(key: str) -> Column:
     """The date behind a YYYYMMDD column, without a calendar join; null for the Unknown key."""
-    number = F.col(key)
-    return F.when(number > 0, F.make_date(div(number, 10_000), div(number, 100) % 100, number % 100))
+    return F.expr(f"if({key} > 0, make_date({key} div 10000, {key} div 100 % 100, {key} % 100), NULL)")
 
 
 def month_from_key(key: str) -> Column:
     """The first day of the month of a YYYYMMDD column; null for the Unknown key."""
-    number = F.col(key)
-    return F.when(number > 0, F.make_date(div(number, 10_000), div(number, 100) % 100, F.lit(1)))
+    return F.expr(f"if({key} > 0, make_date({key} div 10000, {key} div 100 % 100, 1), NULL)")
 
 
 def each_day(first: Column | str, last: Column | str) -> Column:

@@ -47,24 +47,17 @@ def exists_within(probes: Timed, events: Timed, key: str, days: int, name: str)
     periods = summarize(
         events.rows.where(present(key, events.time)).withColumn("_period", period_number(events.time, days)),
         [key, "_period"],
-        F.min(events.time).alias("_first"),
-        F.max(events.time).alias("_last"),
+        F.array(F.min(events.time), F.max(events.time)),
     )
-    time = F.col(probes.time)
-
-    def in_range(event: str) -> Column:
-        return F.coalesce((F.col(event) > time) & (F.col(event) <= plus_days(time, days)), F.lit(False))
-
-    flagged = probes.rows.withColumn(name, F.lit(False))
-    for periods_ahead in (0, 1):
-        # Both joins use both times, which lets them share one computation of the periods.
-        flagged = (
-            flagged.withColumn("_period", period_number(time, days) + periods_ahead)
-            .join(periods, [key, "_period"], "left")
-            .withColumn(name, F.col(name) | in_range("_first") | in_range("_last"))
-            .select(*probes.rows.columns, name)
-        )
-    return flagged
+    time, own_period = F.col(probes.time), period_number(probes.time, days)
+    # Both lookups read the same columns of the summary, which lets them share one computation of it.
+    looked_up = (
+        probes.rows.withColumns({"_own_period": own_period, "_next_period": own_period + 1})
+        .join(periods.toDF(key, "_own_period", "_own"), [key, "_own_period"], "left")
+        .join(periods.toDF(key, "_next_period", "_next"), [key, "_next_period"], "left")
+    )
+    found = (F.array_max("_own") > time) | (F.array_min("_next") <= plus_days(time, days))
+    return looked_up.select(*probes.rows.columns, F.coalesce(found, F.lit(False)).alias(name))
 
 
 def latest_event(probes: Timed, events: Timed, key: str, name: str) -> DataFrame:

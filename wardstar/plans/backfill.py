@@ -30,7 +30,7 @@ def backfill_encounters(spark: SparkSession, source: Source, warehouse: str) ->
     """
     draft = open_store(spark, warehouse).edit()
     options = LoadOptions.of(draft)
-    tables = up_to_cutoff(open_source(spark, source), options.cutoff)
+    tables = up_to_cutoff(open_source(spark, source), options)
     arrivals = new_arrivals(draft, tables, tables.read(ENCOUNTERS))
 
     def release(quarantine: Table) -> None:
@@ -58,8 +58,10 @@ def backfill_children(spark: SparkSession, source: Source, warehouse: str) -> Sn
     This catches what a stream left at its defaults, and links or claims entered too late for the
     increment of their date. Only months whose measures changed are rewritten.
     """
-    draft, tables = open_store(spark, warehouse).edit(), open_source(spark, source)
-    replace(LoadOptions.of(draft), measures=CHILD_TABLES, bridges=BRIDGES).record_in(draft)
+    draft = open_store(spark, warehouse).edit()
+    options = replace(LoadOptions.of(draft), measures=CHILD_TABLES, bridges=BRIDGES)
+    options.record_in(draft)
+    tables = up_to_cutoff(open_source(spark, source), options)
     tables = Frames(spark, {BILLING.name: claims_in_force(draft, tables)}, fallback=tables)
     rollups = [roll_up(tables.read(child), child) for child in CHILD_TABLES]
 

@@ -95,9 +95,10 @@ def encounter_cascade_delete(spark: SparkSession, source: Source, warehouse: str
     return union_all(map(losses, (schema.FACT_ENCOUNTERS, schema.BRIDGE_DIAGNOSES, schema.BRIDGE_PROCEDURES)))
 
 
-def compact_warehouse(spark: SparkSession, warehouse: str) -> Snapshot:
-    """Merge the small files that increments and streams have appended to the star tables."""
-    draft = open_store(spark, warehouse).edit()
-    tables = filter(draft.has, LoadOptions.of(draft).star_tables)
-    run_together(spark, [partial(draft.compact, table) for table in tables])
+def compact(spark: SparkSession, location: str) -> Snapshot:
+    """Merge the small files that increments and streams have appended to the tables at a location."""
+    draft = open_store(spark, location).edit()
+    if not draft.version:
+        raise LookupError(f"Nothing has been published at {location}")
+    run_together(spark, [partial(draft.compact, table) for table in draft.tables.values()])
     return draft.publish()

@@ -14,7 +14,7 @@ from wardstar.sources.readers import Source, open_source
 from wardstar.sources.table import Tables
 from wardstar.warehouse.dimensions import with_label
 from wardstar.warehouse.options import BRIDGES_ONLY
-from wardstar.warehouse.schema import BRIDGES, DIAGNOSES, DIM_SPECIALTY, FACT_ENCOUNTERS, PROCEDURES, SPECIALTY, Bridge
+from wardstar.warehouse.schema import BRIDGES, DIM_SPECIALTY, FACT_ENCOUNTERS, SPECIALTY
 from wardstar.warehouse.star import open_mart
 
 CODES = ("icd10_code", "cpt_code")
@@ -36,21 +36,22 @@ def top_pairs_by_specialty(spark: SparkSession, source: Source, top: int = 20) -
     """Each specialty's most common pairs of a diagnosis code and a procedure code."""
     star = open_mart(spark, source, BRIDGES_ONLY, *PAIR_TABLES, FACT_ENCOUNTERS, DIM_SPECIALTY)
     specialties = with_label(star.read(FACT_ENCOUNTERS), star, SPECIALTY).select("encounter_key", "specialty_name")
-    procedures = _bridge_codes(star, PROCEDURES).join(specialties, "encounter_key")
-    ranked = Pairs(_bridge_codes(star, DIAGNOSES), procedures, "encounter_key").most_common(top, ["specialty_name"])
+    ranked = star_pairs(star, specialties).most_common(top, ["specialty_name"])
     return ranked.selectExpr("specialty_name", "rank AS pair_rank", *CODES, "pair_rows", "groups AS encounter_count")
 
 
 def source_pairs(source: Tables) -> Pairs:
     sides = (links_with_code(source, bridge).select("encounter_id", bridge.dimension.label) for bridge in BRIDGES)
-    return Pairs(*sides, "encounter_id")
-
-
-def star_pairs(star: Tables) -> Pairs:
-    """Both bridges hold the encounter's key, so the fact is not needed."""
-    return Pairs(*(_bridge_codes(star, bridge) for bridge in BRIDGES), "encounter_key")
-
-
-def _bridge_codes(star: Tables, bridge: Bridge) -> DataFrame:
-    links = with_label(star.read(bridge.table), star, bridge.dimension)
-    return links.select("encounter_key", bridge.dimension.label)
+    return Pairs(*sides, "encounter_id", sized_by=[source.read(bridge.links) for bridge in BRIDGES])
+
+
+def star_pairs(star: Tables, details: DataFrame | None = None) -> Pairs:
+    """Both bridges hold the encounter's key, so the fact is needed only for `details` that split the counts."""
+    bridges = [star.read(bridge.table) for bridge in BRIDGES]
+    diagnoses, procedures = (
+        with_label(links, star, bridge.dimension).select("encounter_key", bridge.dimension.label)
+        for links, bridge in zip(bridges, BRIDGES)
+    )
+    if details is not None:
+        procedures = procedures.join(details, "encounter_key")
+    return Pairs(diagnoses, procedures, "encounter_key", sized_by=bridges)

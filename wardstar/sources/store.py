@@ -39,12 +39,18 @@ class Snapshot:
     root: Folder
     version: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
+    layouts: dict[str, dict[str, Any]] = field(default_factory=dict)
     properties: dict[str, Any] = field(default_factory=dict)
 
     @property
     def location(self) -> str:
         return self.root.uri()
 
+    @property
+    def tables(self) -> dict[str, Table]:
+        """Every table by name, for callers that do not have its declaration."""
+        return {name: Table.from_layout(name, layout) for name, layout in self.layouts.items()}
+
     def has(self, table: Table) -> bool:
         return table.name in self.folders
 
@@ -79,12 +85,15 @@ class Snapshot:
                 unused += [self.root.uri(table, folder) for folder in folders if folder not in in_use]
         return unused
 
+    def _content(self) -> dict[str, Any]:
+        return copy.deepcopy({"folders": self.folders, "layouts": self.layouts, "properties": self.properties})
+
     def _partition_folders(self, table: str, write: str) -> list[str]:
         return [f"{write}/{name}" for name in self.root.names(f"{table}/{write}") if "=" in name]
 
     def edit(self) -> Draft:
         """A draft that starts from this version's tables and properties."""
-        return Draft(self.spark, self.root, self.version, *copy.deepcopy((self.folders, self.properties)))
+        return Draft(self.spark, self.root, self.version, **self._content())
 
     def start_over(self, run_id: str | None = None) -> Draft:
         """A draft that replaces everything, holding only what a stopped run of that id had saved."""
@@ -97,30 +106,24 @@ class Draft(Snapshot):
 
     def create(self, *tables: Table) -> Draft:
         """Add the tables that do not exist yet, without rows."""
-        for table in tables:
-            self.folders.setdefault(table.name, [])
-        return self
+        return self.clear(*(table for table in tables if not self.has(table)))
 
     def clear(self, *tables: Table) -> Draft:
         """Leave the tables without rows."""
         for table in tables:
-            self.folders[table.name] = []
+            self._assign(table, [])
         return self
 
     def replace(self, table: Table, rows: DataFrame) -> Draft:
-        self.folders[table.name] = self._write(table, rows)
-        return self
+        return self._assign(table, self._write(table, rows))
 
     def append(self, table: Table, rows: DataFrame) -> Draft:
-        self.folders[table.name] = self.folders.get(table.name, []) + self._write(table, rows)
-        return self
+        return self._assign(table, self.folders.get(table.name, []) + self._write(table, rows))
 
     def replace_partitions(self, table: Table, partitions: Collection[int], rows: DataFrame) -> Draft:
         """Swap the given partitions for `rows`. The files of all others stay in use."""
-        if partitions:
-            kept = [folder for folder in self.folders[table.name] if _partition_of(folder) not in partitions]
-            self.folders[table.name] = kept + self._write(table, rows)
-        return self
+        kept = [folder for folder in self.folders[table.name] if _partition_of(folder) not in partitions]
+        return self._assign(table, kept + self._write(table, rows)) if partitions else self
 
     def merge(self, table: Table, changes: DataFrame, *, delete_when: str | None = None) -> Draft:
         """Upsert whole rows into a partitioned table by primary key, rewriting only the partitions they fall in.
@@ -152,11 +155,14 @@ class Draft(Snapshot):
     def publish(self) -> Snapshot:
         """Show all changes to readers at once."""
         self._record(_VERSIONS, self.version + 1)
-        return Snapshot(self.spark, self.root, self.version + 1, self.folders, self.properties)
+        return Snapshot(self.spark, self.root, self.version + 1, **self._content())
+
+    def _assign(self, table: Table, folders: list[str]) -> Draft:
+        self.folders[table.name], self.layouts[table.name] = folders, table.layout
+        return self
 
     def _record(self, folder: str, number: int) -> None:
-        content = json.dumps({"folders": self.folders, "properties": self.properties}, indent=1)
-        self.root.create_text(f"{folder}/{number:010d}.json", content)
+        self.root.create_text(f"{folder}/{number:010d}.json", json.dumps(self._content(), indent=1))
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         folder = f"{WRITE_ID}=v{self.version + 1}-{uuid.uuid4().hex[:12]}"

@@ -6,8 +6,9 @@ quality checks work from these declarations.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from typing import Protocol
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass
+from typing import Any, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,6 +77,22 @@ class Table:
         fields = tuple(Field(column, data_type) for column, data_type in rows.dtypes)
         return cls(name, f"The result of {name}.", fields, key_width=0)
 
+    @classmethod
+    def from_layout(cls, name: str, layout: Mapping[str, Any]) -> Table:
+        """A stored table as `layout` describes it: enough to read or rewrite it, but without constraints."""
+        fields = tuple(Field(column, data_type) for column, data_type in layout["columns"].items())
+        partitioning = layout["partitioning"] and Partitioning(**layout["partitioning"])
+        return cls(name, layout["comment"], fields, 0, partitioning, tuple(layout["sorted_by"]))
+
+    @property
+    def layout(self) -> dict[str, Any]:
+        return {
+            "comment": self.comment,
+            "columns": {f.name: f.type for f in self.fields},
+            "partitioning": self.partitioning and asdict(self.partitioning),
+            "sorted_by": list(self.sorted_by),
+        }
+
     @property
     def columns(self) -> list[str]:
         return [f.name for f in self.fields]

@@ -22,25 +22,26 @@ def run_stream(
     """Publish what `apply` makes of each micro-batch as one version of the store, and return the last.
 
     The batch's number is published with its effects. If the job stops before Spark has recorded the
-    batch, Spark delivers it again and it is recognized. The checkpoint lives inside the store, so
-    the two cannot be separated.
+    batch, Spark delivers it again and it is recognized. The store also names the checkpoint, so after
+    a full reload, which forgets every batch, the stream starts over as well.
     """
-    position = f"last_batch.{name}"
+    position = f"stream.{name}"
+    start = store.properties.get(position, {"checkpoint": f"{name}-v{store.version}", "last_batch": -1})
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
         draft = open_store(store.spark, store.location).edit()
-        if batch_id <= draft.properties.get(position, -1):
+        if batch_id <= draft.properties.get(position, start)["last_batch"]:
             # Running the batch is what commits the state of any aggregate in the stream.
             batch.write.format("noop").mode("append").save()
             return
         with scratch_scope():
             apply(draft, batch)
-        draft.properties[position] = batch_id
+        draft.properties[position] = {**start, "last_batch": batch_id}
         draft.publish()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(publish_batch).outputMode("update").trigger(**trigger)
-    query = writer.start(checkpointLocation=store.root.uri("_checkpoints", name))
+    query = writer.start(checkpointLocation=store.root.uri("_checkpoints", start["checkpoint"]))
     try:
         query.awaitTermination()
     finally:

@@ -6,7 +6,6 @@ Every stage adds to what a draft already holds, so a full load is an increment t
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,7 +78,7 @@ def stage_load(
         raise ValueError(f"Run {run_id} was started with other options")
     options.record_in(draft)
 
-    tables = up_to_cutoff(open_source(spark, source), options.cutoff)
+    tables = up_to_cutoff(open_source(spark, source), options)
     for name in list(STAGES)[len(finished) : list(STAGES).index(last_stage) + 1]:
         with scratch_scope():
             STAGES[name](draft, tables)
@@ -117,13 +116,17 @@ def new_arrivals(draft: Draft, source: Tables, encounters: DataFrame) -> Tables:
     return Frames(draft.spark, {ENCOUNTERS.name: new, **dict(children)}, fallback=source)
 
 
-def up_to_cutoff(source: Tables, cutoff: date | None) -> Tables:
-    """The source without the encounters and claims dated on or after the cutoff."""
-    if cutoff is None:
+def up_to_cutoff(source: Tables, options: LoadOptions) -> Tables:
+    """The source without what is not due yet: encounters from the cutoff on with their links, and later claims."""
+    if options.cutoff is None:
         return source
-    due = ~present("encounter_date") | (F.col("encounter_date") < midnight(cutoff))
-    frames = {
-        ENCOUNTERS.name: source.read(ENCOUNTERS).where(due),
-        BILLING.name: claims_before(source.read(BILLING), cutoff),
-    }
+    encounters, is_later = source.read(ENCOUNTERS), F.col("encounter_date") >= midnight(options.cutoff)
+
+    def due_rows(child: Table) -> DataFrame:
+        if child is BILLING:
+            return claims_before(source.read(child), options.cutoff)
+        return source.read(child).join(encounters.where(is_later), "encounter_id", "left_anti")
+
+    frames = {child.name: due_rows(child) for child in options.child_tables}
+    frames[ENCOUNTERS.name] = encounters.where(~present("encounter_date") | ~is_later)
     return Frames(source.spark, frames, fallback=source)
