@@ -25,7 +25,7 @@ def results(request, setups):
         return result.columns, result.collect()
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {(case["name"], case["data"]): pool.submit(run, case["name"], case["data"]) for case in selected}
     pool.shutdown(cancel_futures=True)
 

@@ -21,7 +21,7 @@ from wardstar.sources.hospital import BILLING, ENCOUNTERS
 from wardstar.sources.readers import Source, open_source
 from wardstar.sources.store import Draft, Snapshot, open_store
 from wardstar.sources.table import Field, Table, Tables
-from wardstar.warehouse.claims import REVENUE_MEASURES, claims_in_force, refresh_totals, release_held_claims
+from wardstar.warehouse.claims import REVENUE_MEASURES, claim_versions, refresh_totals, release_held_claims
 from wardstar.warehouse.encounters import add_encounters, with_limited_totals
 from wardstar.warehouse.load import add_bridges, add_dimensions, new_arrivals, stage_load
 from wardstar.warehouse.options import REVENUE_ONLY, LoadOptions
@@ -80,8 +80,8 @@ def stage_increment(current: Snapshot, source: Tables, end: date) -> Draft:
     def update_older_encounters() -> int:
         if BILLING not in options.measures:
             return 0
-        new_claims = claims_in_force(draft, source).where(F.col("claim_date") >= day_literal(start))
-        return refresh_totals(draft, source, new_claims).count()
+        in_period = (F.col("claim_date") >= day_literal(start)) & (F.col("claim_date") < day_literal(end))
+        return refresh_totals(draft, source, claim_versions(draft, source).where(in_period)).count()
 
     arrivals, updated = run_together(draft.spark, [prepare_arrivals, update_older_encounters])
     inserted = add_encounters(draft, arrivals)

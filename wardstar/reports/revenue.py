@@ -18,7 +18,7 @@ from wardstar.warehouse.claims import load_claim_fact
 from wardstar.warehouse.dimensions import with_label, with_natural_keys
 from wardstar.warehouse.load import stage_load
 from wardstar.warehouse.options import ENCOUNTERS_ONLY, REVENUE_ONLY, LoadOptions
-from wardstar.warehouse.star import StarView, open_mart, open_star
+from wardstar.warehouse.star import StarView, links_to_join, open_mart, open_star
 
 
 def monthly_revenue_source(spark: SparkSession, source: Source) -> DataFrame:
@@ -161,7 +161,7 @@ def revenue_by_diagnosis(spark: SparkSession, source: Source) -> DataFrame:
     encounter = Window.partitionBy("encounter_key")
     by_sequence = encounter.orderBy(F.asc_nulls_last("diagnosis_sequence"), "diagnosis_id")
     links = (
-        star.read(schema.BRIDGE_DIAGNOSES)
+        links_to_join(star, schema.DIAGNOSES)
         .join(star.read(schema.DIM_DIAGNOSIS), "diagnosis_key")
         .withColumns({"links": F.count("*").over(encounter), "position": F.row_number().over(by_sequence)})
     )

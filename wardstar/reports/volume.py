@@ -21,7 +21,7 @@ from wardstar.warehouse.calendar import WEEKEND
 from wardstar.warehouse.dimensions import with_label, with_natural_keys
 from wardstar.warehouse.encounters import COUNTS, TOTALS
 from wardstar.warehouse.options import ALL_MEASURES, DEFAULT_LOAD_DATE, ENCOUNTERS_ONLY, REVENUE_ONLY
-from wardstar.warehouse.star import open_mart, open_star
+from wardstar.warehouse.star import links_to_join, open_mart, open_star
 
 MONTHLY_GROUP = ("month_start", "specialty_name", "encounter_type")
 
@@ -92,7 +92,7 @@ def department_slice(spark: SparkSession, source: Source) -> DataFrame:
 def weekly_procedure_volume(spark: SparkSession, source: Source) -> DataFrame:
     """Procedures, weekend procedures and unique patients by code and ISO week, through the procedure bridge."""
     star = open_star(spark, source, replace(ENCOUNTERS_ONLY, bridges=(schema.PROCEDURES,)))
-    dated = star.read(schema.BRIDGE_PROCEDURES).where(present("procedure_date_key"))
+    dated = links_to_join(star, schema.PROCEDURES).where(present("procedure_date_key"))
     day = day_from_key("procedure_date_key")
     return (
         with_label(dated, star, schema.PROCEDURE)

@@ -71,7 +71,7 @@ def stream_monthly_encounters(
     def count(draft: Draft, encounters: DataFrame) -> None:
         visits = with_monthly_group(encounters, export).groupBy(*MONTHLY_PATIENTS.key)
         visits = materialize(visits.agg(F.count("*").alias("total_encounters")), "monthly-visits")
-        counted = draft.read(MONTHLY_PATIENTS, partitions_of(MONTHLY_PATIENTS, visits))
+        counted = matching(draft.read(MONTHLY_PATIENTS, partitions_of(MONTHLY_PATIENTS, visits)), visits, "patient_id")
         visits = join_null_safe(visits, counted.withColumn("counted", F.lit(True)), MONTHLY_PATIENTS.key, "left")
         is_new = present("patient_id") & ~present("counted")
         report = (

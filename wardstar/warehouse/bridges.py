@@ -16,21 +16,26 @@ from wardstar.warehouse.dimensions import key_map
 from wardstar.warehouse.schema import FACT_ENCOUNTERS, PROCEDURES, Bridge
 
 
-def resolve_links(links: DataFrame, bridge: Bridge, star: Tables) -> DataFrame:
+def first_links(links: DataFrame, bridge: Bridge, star: Tables) -> DataFrame:
     """The lowest link of each encounter id and code id, and the number of `copies` that it stands for.
 
-    It comes with the bridge's keys, which are null where the encounter or the code did not load.
+    It comes with the code's key, which is null if the code did not load.
     """
     link_id, encounter_id, code_id, detail = bridge.links.columns
     firsts = (
         links.groupBy(encounter_id, code_id)
         .agg(F.min(link_id).alias(link_id), F.min_by(detail, link_id).alias(detail), F.count("*").alias("copies"))
-        .join(star.read(FACT_ENCOUNTERS).select(encounter_id, "encounter_key"), encounter_id, "left")
         .join(key_map(star, bridge.dimension), code_id, "left")
     )
     return firsts.withColumn("procedure_date_key", date_key(detail)) if bridge is PROCEDURES else firsts
 
 
+def resolve_links(links: DataFrame, bridge: Bridge, star: Tables) -> DataFrame:
+    """The first links with their encounter's key, which is null if the encounter did not load."""
+    keys = star.read(FACT_ENCOUNTERS).select("encounter_id", "encounter_key")
+    return first_links(links, bridge, star).join(keys, "encounter_id", "left")
+
+
 def link_loads(bridge: Bridge) -> Column:
     """Whether a row of `resolve_links` belongs in the bridge."""
     return present(*bridge.table.key)

@@ -46,19 +46,36 @@ def claims_before(claims: DataFrame, cutoff: date | None) -> DataFrame:
     return claims.where(~present("claim_date") | (F.col("claim_date") < day_literal(cutoff))) if cutoff else claims
 
 
-def claims_in_force(warehouse: Snapshot, source: Tables) -> DataFrame:
-    """The claims that the warehouse's totals stand for: billing with its corrections, up to its cutoff."""
-    claims = source.read(BILLING)
+def claims_in_force(warehouse: Snapshot, source: Tables, encounters: DataFrame | None = None) -> DataFrame:
+    """The claims that the warehouse's totals stand for: billing with its corrections, up to its cutoff.
+
+    Given `encounters`, only theirs. Billing is then narrowed first, so for a few encounters it is
+    scanned but not shuffled.
+    """
+
+    def narrowed(rows: DataFrame) -> DataFrame:
+        return rows if encounters is None else rows.join(encounters, "encounter_id", "left_semi")
+
+    claims = narrowed(source.read(BILLING))
     if warehouse.has(CLAIM_CORRECTIONS):
-        claims = current_claims(claims, warehouse.read(CLAIM_CORRECTIONS))
+        corrections = warehouse.read(CLAIM_CORRECTIONS)
+        if encounters is not None:
+            corrections = matching(corrections, union_all([claims, narrowed(corrections)]), "billing_id")
+        claims = narrowed(current_claims(claims, corrections))
     return claims_before(claims, LoadOptions.of(warehouse).cutoff)
 
 
+def claim_versions(warehouse: Snapshot, source: Tables) -> DataFrame:
+    """Every version of every claim, current or not."""
+    corrections = [warehouse.read(CLAIM_CORRECTIONS)] if warehouse.has(CLAIM_CORRECTIONS) else []
+    return union_all([source.read(BILLING), *corrections])
+
+
 def refresh_totals(draft: Draft, source: Tables, touched: DataFrame) -> DataFrame:
     """Recompute the revenue of the fact rows whose `encounter_id` is in `touched`. Returns those that changed."""
     ids = materialize(touched.select("encounter_id").distinct(), "touched-encounters")
-    totals = roll_up(claims_in_force(draft, source), BILLING).join(ids, "encounter_id", "left_semi")
-    return restate_measures(draft, draft.read(FACT_ENCOUNTERS).join(ids, "encounter_id", "left_semi"), [totals])
+    facts = draft.read(FACT_ENCOUNTERS).join(ids, "encounter_id", "left_semi")
+    return restate_measures(draft, facts, [roll_up(claims_in_force(draft, source, ids), BILLING)])
 
 
 def claim_revisions(draft: Draft, source: Tables, messages: DataFrame) -> tuple[DataFrame, DataFrame]:

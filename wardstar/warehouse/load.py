@@ -109,8 +109,9 @@ def new_arrivals(draft: Draft, source: Tables, encounters: DataFrame) -> Tables:
     new = materialize(never_loaded(encounters, draft), "new-encounters")
 
     def rows_of(child: Table) -> tuple[str, DataFrame]:
-        rows = claims_in_force(draft, source) if child is BILLING else source.read(child)
-        return child.name, materialize(rows.join(new, "encounter_id", "left_semi"), child.name)
+        if child is BILLING:
+            return child.name, materialize(claims_in_force(draft, source, new), child.name)
+        return child.name, materialize(source.read(child).join(new, "encounter_id", "left_semi"), child.name)
 
     children = run_together(draft.spark, [partial(rows_of, child) for child in LoadOptions.of(draft).child_tables])
     return Frames(draft.spark, {ENCOUNTERS.name: new, **dict(children)}, fallback=source)

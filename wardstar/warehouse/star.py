@@ -13,7 +13,7 @@ from wardstar.sources.hospital import ENCOUNTERS
 from wardstar.sources.readers import Source, open_source
 from wardstar.sources.store import Snapshot, open_store
 from wardstar.sources.table import Table, Tables
-from wardstar.warehouse.bridges import link_loads, resolve_links
+from wardstar.warehouse.bridges import first_links, link_loads, resolve_links
 from wardstar.warehouse.calendar import calendar_over, table_spans
 from wardstar.warehouse.dimensions import LARGEST_KEY, members
 from wardstar.warehouse.encounters import loads, look_up_keys, with_measures
@@ -91,5 +91,17 @@ def open_mart(spark: SparkSession, source: Source, needs: LoadOptions, *tables:
     return mart.publish()
 
 
+def links_to_join(star: Tables, bridge: Bridge) -> DataFrame:
+    """A bridge's rows, for a caller that joins them to the fact.
+
+    A view leaves it to that join to drop the links of encounters that do not load, so that it need
+    not work out which those are twice.
+    """
+    if not isinstance(star, StarView):
+        return star.read(bridge.table)
+    links = first_links(star.source.read(bridge.links), bridge, star).withColumnRenamed("encounter_id", "encounter_key")
+    return bridge.table.conform(links.where(link_loads(bridge)))
+
+
 def has_unknown_members(star: Tables) -> bool:
     return isinstance(star, Snapshot) and LoadOptions.of(star).keep_unknown
