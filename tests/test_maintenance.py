@@ -5,12 +5,13 @@ from datetime import date, datetime
 import pytest
 
 from tests import hospitals
-from tests.support import copy_of, frame, rows_of, write_export
+from tests.support import assert_same_rows, copy_of, defined_rows, frame, rows_of, sql_rows, write_export
 from wardstar.plans import housekeeping, incremental, late_billing, provider_changes
 from wardstar.plans.backfill import backfill_children, backfill_encounters
+from wardstar.quality.audits import warehouse_row_counts
 from wardstar.sources import hospital
 from wardstar.warehouse import schema
-from wardstar.warehouse.claims import HELD_CLAIMS
+from wardstar.warehouse.claims import HELD_CLAIMS, REVENUE_MEASURES
 from wardstar.warehouse.dimensions import last_key
 from wardstar.warehouse.load import stage_load, validate
 from wardstar.warehouse.options import LoadOptions
@@ -110,6 +111,26 @@ def test_a_held_claim_counts_once_its_encounter_is_loaded(spark, export, january
     assert after.read(HELD_CLAIMS).isEmpty()
 
 
+def test_increments_and_feed_deliveries_in_turn_end_where_one_load_would(spark, tmp_path):
+    tables = hospitals.messy_hospital(seed=11)
+    feed = tables.pop(hospital.BILLING_FEED)
+    export, cutoffs = write_export(tmp_path, tables), [date(2025, 5, 1), date(2025, 9, 20), date(2026, 6, 1)]
+    star = stage_load(spark, export, LoadOptions(cutoff=cutoffs[0])).publish()
+    for half, (start, end) in enumerate(zip(cutoffs, cutoffs[1:])):
+        write_export(export, {hospital.BILLING_FEED: feed[half::2]})
+        late_billing.apply_billing_feed(spark, export, star.location)
+        star = incremental.load_increment(spark, export, star.location, start, end)
+
+    totals = rows_of(star.read(FACT_ENCOUNTERS), "encounter_id", *REVENUE_MEASURES)
+    assert_same_rows(totals, sql_rows(export, "FROM $corrected_totals"))
+    assert_same_rows(warehouse_row_counts(spark, star).collect(), defined_rows(warehouse_row_counts, export))
+    held = """
+        SELECT billing_id FROM $current_claims
+        SEMI JOIN billing_feed USING (billing_id) ANTI JOIN $loaded_encounters USING (encounter_id)
+    """
+    assert_same_rows(rows_of(star.read(HELD_CLAIMS), "billing_id"), sql_rows(export, held))
+
+
 def test_the_revenue_summary_takes_each_version_of_a_claim_once(spark, export):
     location = late_billing.store_revenue_summary(spark, export).location
 

@@ -114,6 +114,11 @@ def test_segments_are_tight_and_equal_points_share_one(realistic):
     assert within <= 0.35 * points.var(axis=0).sum() * len(points)
 
 
+def test_patients_without_any_encounters_form_one_segment(spark, clinic_export):
+    source = Frames(spark, {ENCOUNTERS.name: ENCOUNTERS.empty(spark)}, fallback=Export(spark, clinic_export))
+    assert rows_of(patient_segments(spark, source), "segment") == [(0,)] * 6
+
+
 def test_empty_segments_get_points_without_emptying_others(spark):
     columns = "outpatient_count bigint, inpatient_count bigint, er_count bigint, count bigint, segment int"
     points = frame(spark, columns, [(0, 0, 0, 9, 0), (1, 0, 0, 5, 0), (2, 0, 0, 3, 0), (9, 9, 9, 7, 2)])

@@ -11,6 +11,7 @@ from wardstar.definitions import sql_definition
 from wardstar.plans.report_suite import REPORTS, report_suite_run, report_timing_comparison
 from wardstar.quality import checks, reconcile
 from wardstar.reports import code_pairs, readmissions, revenue, stays, volume
+from wardstar.sources.hospital import SOURCE_TABLES
 from wardstar.warehouse.load import stage_load
 from wardstar.warehouse.options import LoadOptions
 
@@ -118,7 +119,7 @@ def test_table_profile(strained, messy_export):
         return f"{value:.2f}" if isinstance(value, Decimal) else str(value)
 
     expected = []
-    for table in checks.hospital.SOURCE_TABLES:
+    for table in SOURCE_TABLES:
         for name, column in zip(table.columns, zip(*hospitals.messy_hospital()[table])):
             values = {value for value in column if value is not None}
             extremes = (as_text(min(values)), as_text(max(values))) if values else (None, None)

@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -111,6 +112,14 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     assert folder.is_dir() and folder.parent == Path(shared.removeprefix("file:"))
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_on_a_local_folder(master):
+    session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    session.sparkContext.master = master
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch_folder(session, "test")
+
+
 def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
     def make():
         return Path(scratch_folder(spark, "test").removeprefix("file:"))

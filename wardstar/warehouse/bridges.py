@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.functions.dates import date_key
+from wardstar.functions.dates import date_key, midnight
 from wardstar.functions.rows import first_match
 from wardstar.operators.relational import join_null_safe, present, union_all
 from wardstar.session import run_together
 from wardstar.sources.files import materialize
+from wardstar.sources.hospital import ENCOUNTERS
 from wardstar.sources.store import Draft
 from wardstar.sources.table import Tables
 from wardstar.warehouse.dimensions import key_map
+from wardstar.warehouse.options import LoadOptions
 from wardstar.warehouse.schema import FACT_ENCOUNTERS, PROCEDURES, Bridge
 
 
@@ -52,9 +54,16 @@ def refused_links(links: DataFrame, resolved: DataFrame, bridge: Bridge) -> Data
 
 
 def add_links(draft: Draft, source: Tables, bridge: Bridge) -> None:
-    """Append the source's links to a bridge, and quarantine the rest. Their encounters must be loaded."""
+    """Append the source's links to a bridge, and quarantine the rest. Their encounters must be loaded.
+
+    Links of encounters beyond the cutoff are neither: they wait for their encounter's increment.
+    """
     links = source.read(bridge.links)
-    resolved = materialize(resolve_links(links, bridge, draft), "resolved-links")
+    resolved = resolve_links(links, bridge, draft)
+    if cutoff := LoadOptions.of(draft).cutoff:
+        later = source.read(ENCOUNTERS).where(F.col("encounter_date") >= midnight(cutoff))
+        resolved = resolved.join(later, "encounter_id", "left_anti")
+    resolved = materialize(resolved, "resolved-links")
     writes = [
         lambda: draft.append(bridge.table, resolved.where(link_loads(bridge))),
         lambda: draft.append(bridge.links.quarantine, refused_links(links, resolved, bridge)),

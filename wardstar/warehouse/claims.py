@@ -35,10 +35,13 @@ HELD_CLAIMS = Table(
 )
 
 
+def newest_versions(messages: DataFrame) -> DataFrame:
+    return latest_per_key(messages, ["billing_id"], MESSAGE_ORDER).select(*BILLING.columns)
+
+
 def current_claims(billing: DataFrame, messages: DataFrame) -> DataFrame:
     """Every claim once, as its newest feed message states it, or else as billed."""
-    newest = latest_per_key(messages, ["billing_id"], MESSAGE_ORDER)
-    return not_matching(billing, messages, "billing_id").unionByName(newest.select(*BILLING.columns))
+    return not_matching(billing, messages, "billing_id").unionByName(newest_versions(messages))
 
 
 def claims_before(claims: DataFrame, cutoff: date | None) -> DataFrame:
@@ -61,7 +64,7 @@ def claims_in_force(warehouse: Snapshot, source: Tables, encounters: DataFrame |
         corrections = warehouse.read(CLAIM_CORRECTIONS)
         if encounters is not None:
             corrections = matching(corrections, union_all([claims, narrowed(corrections)]), "billing_id")
-        claims = narrowed(current_claims(claims, corrections))
+        claims = not_matching(claims, corrections, "billing_id").unionByName(narrowed(newest_versions(corrections)))
     return claims_before(claims, LoadOptions.of(warehouse).cutoff)
 
 

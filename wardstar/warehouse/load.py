@@ -40,6 +40,7 @@ class LoadRefused(Exception):
 def add_dimensions(draft: Draft, source: Tables, more_days: Iterable[DataFrame] = ()) -> None:
     """Add the source's new members to every dimension, and its dates and `more_days` to the calendar."""
     options = LoadOptions.of(draft)
+    source = up_to_cutoff(source, options)
     spans = [*table_spans(source, options.activity_tables), *more_days]
     labelled = [dimension for dimension in options.dimensions if dimension.label]
     steps = [
@@ -50,12 +51,16 @@ def add_dimensions(draft: Draft, source: Tables, more_days: Iterable[DataFrame]
     run_together(draft.spark, steps)
 
 
+def add_facts(draft: Draft, source: Tables) -> None:
+    add_encounters(draft, up_to_cutoff(source, LoadOptions.of(draft)))
+
+
 def add_bridges(draft: Draft, source: Tables) -> None:
     bridges = LoadOptions.of(draft).bridges
     run_together(draft.spark, [partial(add_links, draft, source, bridge) for bridge in bridges])
 
 
-STAGES = {"dimensions": add_dimensions, "fact": add_encounters, "bridges": add_bridges}
+STAGES = {"dimensions": add_dimensions, "fact": add_facts, "bridges": add_bridges}
 
 
 def stage_load(
@@ -78,7 +83,7 @@ def stage_load(
         raise ValueError(f"Run {run_id} was started with other options")
     options.record_in(draft)
 
-    tables = up_to_cutoff(open_source(spark, source), options)
+    tables = open_source(spark, source)
     for name in list(STAGES)[len(finished) : list(STAGES).index(last_stage) + 1]:
         with scratch_scope():
             STAGES[name](draft, tables)
@@ -118,16 +123,11 @@ def new_arrivals(draft: Draft, source: Tables, encounters: DataFrame) -> Tables:
 
 
 def up_to_cutoff(source: Tables, options: LoadOptions) -> Tables:
-    """The source without what is not due yet: encounters from the cutoff on with their links, and later claims."""
+    """The source without the encounters and claims that are not due yet."""
     if options.cutoff is None:
         return source
-    encounters, is_later = source.read(ENCOUNTERS), F.col("encounter_date") >= midnight(options.cutoff)
-
-    def due_rows(child: Table) -> DataFrame:
-        if child is BILLING:
-            return claims_before(source.read(child), options.cutoff)
-        return source.read(child).join(encounters.where(is_later), "encounter_id", "left_anti")
-
-    frames = {child.name: due_rows(child) for child in options.child_tables}
-    frames[ENCOUNTERS.name] = encounters.where(~present("encounter_date") | ~is_later)
+    due = ~present("encounter_date") | (F.col("encounter_date") < midnight(options.cutoff))
+    frames = {ENCOUNTERS.name: source.read(ENCOUNTERS).where(due)}
+    if BILLING in options.measures:
+        frames[BILLING.name] = claims_before(source.read(BILLING), options.cutoff)
     return Frames(source.spark, frames, fallback=source)
