@@ -10,7 +10,7 @@ from tests import hospitals
 from tests.support import copy_of, frame, rows_of, write_export
 from wardstar.plans.full_load import load_warehouse, warehouse_strict_load
 from wardstar.plans.ingest import screen
-from wardstar.plans.table_loads import fact_encounters
+from wardstar.plans.table_loads import dim_patient, fact_encounters
 from wardstar.sources import hospital
 from wardstar.sources.readers import Export
 from wardstar.sources.store import open_store
@@ -80,6 +80,11 @@ def test_a_huge_total_is_kept_exactly_unless_totals_are_limited(spark, tmp_path)
     assert open_store(spark, location).version == 0
 
 
+def test_a_dimension_is_not_rekeyed_under_its_fact(spark, clinic_export, clinic_warehouse):
+    with pytest.raises(ValueError, match="holds a warehouse"):
+        dim_patient(spark, clinic_export, clinic_warehouse.location)
+
+
 def test_validation_finds_broken_keys_references_and_required_columns(spark, clinic_warehouse, tmp_path):
     draft = copy_of(clinic_warehouse, tmp_path).edit()
     draft.append(schema.BRIDGE_DIAGNOSES, frame(spark, schema.BRIDGE_DIAGNOSES.schema, [(1, 1, 9), (99, 1, 1)]))

@@ -24,7 +24,7 @@ from wardstar.warehouse.claims import (
     load_claim_fact,
 )
 from wardstar.warehouse.encounters import with_limited_totals
-from wardstar.warehouse.load import stage_load
+from wardstar.warehouse.load import stage_load, start_apart
 from wardstar.warehouse.options import REVENUE_ONLY
 from wardstar.warehouse.schema import FACT_ENCOUNTERS
 
@@ -69,7 +69,7 @@ def store_revenue_summary(spark: SparkSession, source: Source, location: str | N
     """Publish revenue by claim month and specialty, from billing alone."""
     tables = open_source(spark, source)
     summary = _summarize(tables.read(BILLING).withColumn("sign", F.lit(1)), tables)
-    return open_store(spark, location).start_over().replace(REVENUE_SUMMARY, summary).publish()
+    return start_apart(spark, location).replace(REVENUE_SUMMARY, summary).publish()
 
 
 def refresh_revenue_summary(spark: SparkSession, source: Source, location: str) -> Snapshot:

@@ -16,13 +16,13 @@ from wardstar.operators.relational import union_all
 from wardstar.session import run_together
 from wardstar.sources.hospital import ENCOUNTERS
 from wardstar.sources.readers import Source, open_source
-from wardstar.sources.store import Snapshot, open_store
+from wardstar.sources.store import Snapshot
 from wardstar.warehouse import schema
 from wardstar.warehouse.calendar import extend_calendar, overall_span, table_spans
 from wardstar.warehouse.claims import load_claim_fact
 from wardstar.warehouse.dimensions import add_members, quarantine_unlabelled, with_natural_keys
 from wardstar.warehouse.encounters import REQUIRED_KEYS, with_limited_totals, with_measures
-from wardstar.warehouse.load import stage_load
+from wardstar.warehouse.load import stage_load, start_apart
 from wardstar.warehouse.options import (
     ALL_MEASURES,
     DEFAULT_LOAD_DATE,
@@ -48,7 +48,7 @@ def date_bounds(spark: SparkSession, source: Source) -> DataFrame:
 
 def dim_date(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
     """The calendar, without gaps, over every encounter, discharge, claim and procedure date."""
-    draft = EVERYTHING.record_in(open_store(spark, warehouse).start_over())
+    draft = EVERYTHING.record_in(start_apart(spark, warehouse))
     extend_calendar(draft, table_spans(open_source(spark, source), EVERYTHING.activity_tables))
     return draft.publish().read(schema.DIM_DATE)
 
@@ -62,7 +62,7 @@ def load_dimensions(
 ) -> Snapshot:
     """Publish just these dimensions, keyed from 1 in the order of their natural keys."""
     tables = open_source(spark, source)
-    draft = LoadOptions(load_date).record_in(open_store(spark, warehouse).start_over())
+    draft = LoadOptions(load_date).record_in(start_apart(spark, warehouse))
     steps = [
         *(partial(add_members, draft, tables, dimension) for dimension in dimensions),
         *(partial(quarantine_unlabelled, draft, tables, dimension) for dimension in dimensions if dimension.label),

@@ -26,7 +26,7 @@ from wardstar.warehouse.claims import claims_before, claims_in_force
 from wardstar.warehouse.dimensions import add_members, quarantine_unlabelled
 from wardstar.warehouse.encounters import add_encounters, never_loaded
 from wardstar.warehouse.options import LoadOptions
-from wardstar.warehouse.schema import UNKNOWN_KEY
+from wardstar.warehouse.schema import FACT_ENCOUNTERS, UNKNOWN_KEY
 
 
 class LoadRefused(Exception):
@@ -93,6 +93,14 @@ def stage_load(
     return draft
 
 
+def start_apart(spark: SparkSession, location: str | None) -> Draft:
+    """An empty draft for tables that stand on their own, which must not take the place of a warehouse."""
+    current = open_store(spark, location)
+    if current.has(FACT_ENCOUNTERS):
+        raise ValueError(f"{current.location} holds a warehouse, which only a full load may replace")
+    return current.start_over()
+
+
 def validate(warehouse: Snapshot) -> None:
     """Raise `LoadRefused` unless the stored tables meet their keys, required columns and references."""
     options = LoadOptions.of(warehouse)
