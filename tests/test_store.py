@@ -56,7 +56,9 @@ def test_the_second_of_two_writers_fails(spark, store):
     assert open_store(spark, store.location).folders == first.folders
 
 
-def test_merge_rewrites_only_the_partitions_it_touches(spark, store):
+@pytest.mark.parametrize("broadcast_keys", [2, 3], ids=["shuffled", "broadcast"])
+def test_merge_rewrites_only_the_partitions_it_touches(spark, store, monkeypatch, broadcast_keys):
+    monkeypatch.setattr("wardstar.sources.store.MAX_BROADCAST_KEYS", broadcast_keys)
     changes = [(2, FEBRUARY, "new", False), (3, FEBRUARY, None, True), (5, FEBRUARY, "e", False)]
     changes = frame(spark, f"{VISITS.schema}, gone boolean", changes)
     merged = store.edit().merge(VISITS, changes, delete_when="gone").publish()

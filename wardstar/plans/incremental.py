@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from wardstar.functions.dates import day_literal, midnight
 from wardstar.functions.numbers import MONEY_TOTAL, total
 from wardstar.session import run_together
-from wardstar.sources.files import scratch_scope
+from wardstar.sources.files import materialize, scratch_scope
 from wardstar.sources.hospital import BILLING, ENCOUNTERS
 from wardstar.sources.readers import Source, open_source
 from wardstar.sources.store import Draft, Snapshot, open_store
 from wardstar.sources.table import Field, Table, Tables
 from wardstar.warehouse.claims import REVENUE_MEASURES, claim_versions, refresh_totals, release_held_claims
+from wardstar.warehouse.dimensions import last_key
 from wardstar.warehouse.encounters import add_encounters, with_limited_totals
 from wardstar.warehouse.load import add_bridges, add_dimensions, new_arrivals, stage_load
 from wardstar.warehouse.options import REVENUE_ONLY, LoadOptions
@@ -72,7 +73,8 @@ def stage_increment(current: Snapshot, source: Tables, end: date) -> Draft:
 
     def prepare_arrivals() -> Tables:
         in_period = (F.col("encounter_date") >= midnight(start)) & (F.col("encounter_date") < midnight(end))
-        arrivals = new_arrivals(draft, source, source.read(ENCOUNTERS).where(in_period))
+        # Once written, the period's size is known, so Spark can look it up in the fact without a shuffle.
+        arrivals = new_arrivals(draft, source, materialize(source.read(ENCOUNTERS).where(in_period), "period"))
         period = draft.spark.range(1).select(day_literal(start), day_literal(end - ONE_DAY))
         add_dimensions(draft, arrivals, more_days=[period.toDF("first_day", "last_day")])
         return arrivals
@@ -86,7 +88,7 @@ def stage_increment(current: Snapshot, source: Tables, end: date) -> Draft:
     arrivals, updated = run_together(draft.spark, [prepare_arrivals, update_older_encounters])
     inserted = add_encounters(draft, arrivals)
     steps = [
-        partial(add_bridges, draft, arrivals),
+        partial(add_bridges, draft, arrivals, after_key=last_key(current, FACT_ENCOUNTERS)),
         partial(release_held_claims, draft),
         partial(_log_increment, draft, start, inserted, updated),
     ]

@@ -27,6 +27,9 @@ from wardstar.sources.table import Table
 
 WRITE_ID = "write_id"
 
+# A merge broadcasts the keys of at most this many changes.
+MAX_BROADCAST_KEYS = 1_000_000
+
 _VERSIONS = "_versions"
 _UNFINISHED = "_unfinished"
 
@@ -85,12 +88,6 @@ class Snapshot:
                 unused += [self.root.uri(table, folder) for folder in folders if folder not in in_use]
         return unused
 
-    def _content(self) -> dict[str, Any]:
-        return copy.deepcopy({"folders": self.folders, "layouts": self.layouts, "properties": self.properties})
-
-    def _partition_folders(self, table: str, write: str) -> list[str]:
-        return [f"{write}/{name}" for name in self.root.names(f"{table}/{write}") if "=" in name]
-
     def edit(self) -> Draft:
         """A draft that starts from this version's tables and properties."""
         return Draft(self.spark, self.root, self.version, **self._content())
@@ -100,6 +97,12 @@ class Snapshot:
         saved = _newest(self.root, _progress_folder(self.version, run_id))[1] if run_id else {}
         return Draft(self.spark, self.root, self.version, **saved)
 
+    def _content(self) -> dict[str, Any]:
+        return copy.deepcopy({"folders": self.folders, "layouts": self.layouts, "properties": self.properties})
+
+    def _partition_folders(self, table: str, write: str) -> list[str]:
+        return [f"{write}/{name}" for name in self.root.names(f"{table}/{write}") if "=" in name]
+
 
 class Draft(Snapshot):
     """Changes that readers cannot see yet. Different tables may be written from different threads."""
@@ -115,15 +118,10 @@ class Draft(Snapshot):
         return self
 
     def replace(self, table: Table, rows: DataFrame) -> Draft:
-        return self._assign(table, self._write(table, rows))
+        return self._assign(table, self._write(table, _arranged(table, rows)))
 
     def append(self, table: Table, rows: DataFrame) -> Draft:
-        return self._assign(table, self.folders.get(table.name, []) + self._write(table, rows))
-
-    def replace_partitions(self, table: Table, partitions: Collection[int], rows: DataFrame) -> Draft:
-        """Swap the given partitions for `rows`. The files of all others stay in use."""
-        kept = [folder for folder in self.folders[table.name] if _partition_of(folder) not in partitions]
-        return self._assign(table, kept + self._write(table, rows)) if partitions else self
+        return self._assign(table, self.folders.get(table.name, []) + self._write(table, _arranged(table, rows)))
 
     def merge(self, table: Table, changes: DataFrame, *, delete_when: str | None = None) -> Draft:
         """Upsert whole rows into a partitioned table by primary key, rewriting only the partitions they fall in.
@@ -131,18 +129,21 @@ class Draft(Snapshot):
         A change whose `delete_when` column is true removes its row instead. A change must not move a
         row to another partition, and `changes` is read several times.
         """
-        partitions = partitions_of(table, changes)
-        stored, changed = self.read(table, partitions).alias("stored"), changes.alias("changed")
-        same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"changed.{name}")) for name in table.key]
-        upserts = changes.where(~F.col(delete_when)) if delete_when else changes
-        rows = stored.join(changed, same_key, "left_anti").unionByName(table.conform(upserts))
-        return self.replace_partitions(table, partitions, rows)
+        touched = dict(changes.groupBy(table.partitioning.value()).count().collect())
+        stored, keys = self.read(table, touched), changes.select(*table.key)
+        upserts = table.conform(changes.where(~F.col(delete_when)) if delete_when else changes)
+        if sum(touched.values()) <= MAX_BROADCAST_KEYS:
+            # The rows that stay go straight from their old files to new ones, without a shuffle.
+            rows = stored.join(F.broadcast(keys), table.key, "left_anti").unionByName(_arranged(table, upserts))
+        else:
+            rows = _arranged(table, stored.join(keys, table.key, "left_anti").unionByName(upserts))
+        return self._replace_partitions(table, touched, rows)
 
     def compact(self, table: Table) -> Draft:
         """Rewrite what appends have spread over several folders, leaving the rows as they are."""
         if table.partitioning:
             scattered = {partition for partition, folders in self.partitions(table).items() if folders > 1}
-            return self.replace_partitions(table, scattered, self.read(table, scattered))
+            return self._replace_partitions(table, scattered, _arranged(table, self.read(table, scattered)))
         if len(self.folders[table.name]) > 1:
             return self.replace(table, self.read(table).hint("rebalance"))
         return self
@@ -157,6 +158,10 @@ class Draft(Snapshot):
         self._record(_VERSIONS, self.version + 1)
         return Snapshot(self.spark, self.root, self.version + 1, **self._content())
 
+    def _replace_partitions(self, table: Table, partitions: Collection[int], rows: DataFrame) -> Draft:
+        kept = [folder for folder in self.folders[table.name] if _partition_of(folder) not in partitions]
+        return self._assign(table, kept + self._write(table, rows)) if partitions else self
+
     def _assign(self, table: Table, folders: list[str]) -> Draft:
         self.folders[table.name], self.layouts[table.name] = folders, table.layout
         return self
@@ -167,13 +172,11 @@ class Draft(Snapshot):
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         folder = f"{WRITE_ID}=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
         path = self.root.uri(table.name, folder)
-        rows = table.conform(rows)
         if not table.partitioning:
             rows.write.parquet(path)
             return [folder]
         column = table.partitioning.column
-        # Rebalancing gives files of an even size: it merges small partitions and splits large ones.
-        rows = rows.select("*", table.partitioning.value()).hint("rebalance", column)
+        rows = rows.select("*", table.partitioning.value())
         rows.sortWithinPartitions(column, *table.sorted_by).write.partitionBy(column).parquet(path)
         return self._partition_folders(table.name, folder)
 
@@ -190,6 +193,15 @@ def partitions_of(table: Table, rows: DataFrame) -> set[int]:
     return {value for (value,) in rows.select(table.partitioning.value()).distinct().collect()}
 
 
+def _arranged(table: Table, rows: DataFrame) -> DataFrame:
+    """The rows under the table's schema, with small partitions merged and large ones split for even files."""
+    rows = table.conform(rows)
+    if not table.partitioning:
+        return rows
+    column = table.partitioning.column
+    return rows.select("*", table.partitioning.value()).hint("rebalance", column).drop(column)
+
+
 def _partition_of(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 

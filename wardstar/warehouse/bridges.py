@@ -15,7 +15,7 @@ from wardstar.sources.store import Draft
 from wardstar.sources.table import Tables
 from wardstar.warehouse.dimensions import key_map
 from wardstar.warehouse.options import LoadOptions
-from wardstar.warehouse.schema import FACT_ENCOUNTERS, PROCEDURES, Bridge
+from wardstar.warehouse.schema import PROCEDURES, Bridge
 
 
 def first_links(links: DataFrame, bridge: Bridge, star: Tables) -> DataFrame:
@@ -32,10 +32,9 @@ def first_links(links: DataFrame, bridge: Bridge, star: Tables) -> DataFrame:
     return firsts.withColumn("procedure_date_key", date_key(detail)) if bridge is PROCEDURES else firsts
 
 
-def resolve_links(links: DataFrame, bridge: Bridge, star: Tables) -> DataFrame:
-    """The first links with their encounter's key, which is null if the encounter did not load."""
-    keys = star.read(FACT_ENCOUNTERS).select("encounter_id", "encounter_key")
-    return first_links(links, bridge, star).join(keys, "encounter_id", "left")
+def resolve_links(links: DataFrame, bridge: Bridge, star: Tables, facts: DataFrame) -> DataFrame:
+    """The first links with their encounter's key, which is null if the encounter is not among the `facts`."""
+    return first_links(links, bridge, star).join(facts.select("encounter_id", "encounter_key"), "encounter_id", "left")
 
 
 def link_loads(bridge: Bridge) -> Column:
@@ -53,13 +52,13 @@ def refused_links(links: DataFrame, resolved: DataFrame, bridge: Bridge) -> Data
     return refused.withColumn("reason", first_match(missing, "repeated_link"))
 
 
-def add_links(draft: Draft, source: Tables, bridge: Bridge) -> None:
-    """Append the source's links to a bridge, and quarantine the rest. Their encounters must be loaded.
+def add_links(draft: Draft, source: Tables, bridge: Bridge, facts: DataFrame) -> None:
+    """Append to a bridge the source's links to these fact rows, and quarantine the rest.
 
     Links of encounters beyond the cutoff are neither: they wait for their encounter's increment.
     """
     links = source.read(bridge.links)
-    resolved = resolve_links(links, bridge, draft)
+    resolved = resolve_links(links, bridge, draft, facts)
     if cutoff := LoadOptions.of(draft).cutoff:
         later = source.read(ENCOUNTERS).where(F.col("encounter_date") >= midnight(cutoff))
         resolved = resolved.join(later, "encounter_id", "left_anti")

@@ -55,9 +55,11 @@ def add_facts(draft: Draft, source: Tables) -> None:
     add_encounters(draft, up_to_cutoff(source, LoadOptions.of(draft)))
 
 
-def add_bridges(draft: Draft, source: Tables) -> None:
+def add_bridges(draft: Draft, source: Tables, after_key: int = 0) -> None:
+    """Add the source's links to the fact rows with a key after `after_key`."""
+    facts = draft.read(FACT_ENCOUNTERS).where(F.col("encounter_key") > after_key)
     bridges = LoadOptions.of(draft).bridges
-    run_together(draft.spark, [partial(add_links, draft, source, bridge) for bridge in bridges])
+    run_together(draft.spark, [partial(add_links, draft, source, bridge, facts) for bridge in bridges])
 
 
 STAGES = {"dimensions": add_dimensions, "fact": add_facts, "bridges": add_bridges}

@@ -53,7 +53,8 @@ class StarView:
         return facts.withColumn("encounter_key", F.col("encounter_id"))
 
     def _links(self, bridge: Bridge) -> DataFrame:
-        return resolve_links(self.source.read(bridge.links), bridge, self).where(link_loads(bridge))
+        links = self.source.read(bridge.links)
+        return resolve_links(links, bridge, self, self._facts()).where(link_loads(bridge))
 
 
 def _number_types(types: DataFrame) -> DataFrame:
