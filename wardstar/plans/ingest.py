@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.functions.rows import first_match
+from wardstar.operators.bitmaps import surplus_rows
 from wardstar.operators.constraints import repeated_values, too_long
 from wardstar.operators.relational import present, union_all
 from wardstar.session import run_together
@@ -28,7 +29,8 @@ def screen(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
     marked = rows
     for field in table.fields:
         name, marker = field.name, f"_matched_{field.name}"
-        if field.unique or name == table.id:
+        # Keys seldom repeat, and a bitmap proves that for far less than shuffling the table by its key.
+        if field.unique or (name == table.id and surplus_rows(rows, name).count()):
             shared = repeated_values(rows, [name]).select(name, F.lit(True).alias(marker))
             marked = marked.join(shared, name, "left")
             faults[f"{name} is repeated"] = present(marker)
