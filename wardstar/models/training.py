@@ -78,6 +78,6 @@ def _fit_and_score(
     # A fixed total penalty holds back rare categories, and matters less the more data there is.
     estimator.setParams(regParam=penalty / count, weightCol="count", standardization=False, maxIter=MAX_ITERATIONS)
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
-    location = location or f"{scratch_folder(rows.sparkSession, 'model')}/pipeline"
+    location = location or f"{scratch_folder(rows.sparkSession, 'model')}/fitted"
     Pipeline(stages=[hasher, estimator]).fit(training).save(location)
     return PipelineModel.load(location).transform(rows).withColumn("score", score)
