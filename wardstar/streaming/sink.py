@@ -6,10 +6,23 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from wardstar.session import using_settings
 from wardstar.sources.files import scratch_scope
 from wardstar.sources.store import Draft, Snapshot, open_store
 from wardstar.sources.table import Table
 
+# State that never expires grows with the data, so it lives on disk, behind a cache of a fixed size.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
+    # Otherwise every partition reserves megabytes of disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+
 
 def with_tables(store: Snapshot, *tables: Table) -> Snapshot:
     """The store, after publishing as empty any of the tables that it lacks."""
@@ -41,7 +54,8 @@ def run_stream(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(publish_batch).outputMode("update").trigger(**trigger)
-    query = writer.start(checkpointLocation=store.root.uri("_checkpoints", start["checkpoint"]))
+    with using_settings(stream.sparkSession, STATE_ON_DISK):
+        query = writer.start(checkpointLocation=store.root.uri("_checkpoints", start["checkpoint"]))
     try:
         query.awaitTermination()
     finally:
