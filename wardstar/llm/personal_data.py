@@ -7,18 +7,20 @@ information as a share of the entity's information content:
 
     log(P(entity | term) / P(entity)) / -log P(entity)
 
-It is 0 for a term that says nothing about the entity, and 1 for a term that only ever occurs beside it.
+It is 0 for a term that says nothing about the entity, and nears 1 for one that only ever occurs beside it.
 """
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.llm.words import text_or_empty, text_sha256
+from wardstar.functions.rows import record
+from wardstar.llm.words import text_or_empty
 from wardstar.operators.relational import summarize
 from wardstar.sources.files import materialize
 
@@ -34,15 +36,16 @@ _SPANS = "array<struct<kind:string,start:int,end:int,value:string,replacement:st
 class Disclosure:
     """Which terms give an entity away.
 
-    A term occurs with an entity if it stands within `context_characters` of it, and this must happen in at
-    least `min_texts` different texts. From a disclosure of `generalise_from` the term is generalised to its
-    initial, and from `remove_from` it is removed.
+    A term occurs with an entity if it stands within `context_characters` of it. Every term is also credited
+    with `unseen_documents` documents without the entity, so that one meeting is weaker evidence than several.
+    From a disclosure of `generalise_from` the term is generalised to its initial, and from `remove_from` it
+    is removed.
     """
 
     generalise_from: float = 0.8
     remove_from: float = 0.95
     context_characters: int = 100
-    min_texts: int = 2
+    unseen_documents: float = 1.0
 
 
 @dataclass(frozen=True)
@@ -115,24 +118,26 @@ def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFram
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     # A generator, unlike a projection, is not computed a second time for the filters on it.
     found = texts.select("*", F.explode(F.array(entity_spans(F.col("text")))).alias("spans"))
-    holders = materialize(found.where(F.size("spans") > 0).withColumn("digest", text_sha256()), "entity-holders")
-
-    risky = disclosing_terms(texts, holders, disclosure)
-    held = holders.select("digest", F.explode(F.array_distinct(F.transform("spans", _entity_id))).alias("entity"))
-    per_term = held.distinct().join(risky, "entity").groupBy("digest", "term").agg(F.max("disclosure").alias("most"))
+    holders = found.where(F.size("spans") > 0).withColumn("row", F.monotonically_increasing_id())
+    holders = materialize(holders, "entity-holders")
+
+    # A term can disclose only a few entities, so texts look up their terms and not their entities' terms.
+    risky = materialize(disclosing_terms(texts, holders, disclosure), "disclosing-terms")
+    per_term = (
+        holders.select("row", F.explode(_distinct_terms(F.col("text"), _TERM)).alias("term"))
+        .join(risky, "term")
+        .join(_held_entities(holders), ["row", "entity"], "left_semi")
+        .groupBy("row", "term")
+        .agg(F.max("disclosure").alias("most"))
+    )
     generalised = F.concat(F.upper(F.left("term", F.lit(1))), F.lit("."))
     replacement = F.when(F.col("most") >= disclosure.remove_from, "[REMOVED]").otherwise(generalised)
-    # Only terms that a text contains are gathered, so its map is never larger than the text itself.
-    contained = holders.select("digest", F.explode(_distinct_terms(F.col("text"), _TERM)).alias("term"))
-    replacements = (
-        per_term.join(contained, ["digest", "term"], "left_semi")
-        .groupBy("digest", F.hash("digest"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("term", replacement))).alias("replacements"))
-    )
+    entries = F.collect_list(F.struct("term", replacement))
+    replacements = per_term.groupBy("row").agg(F.map_from_entries(entries).alias("replacements"))
 
     terms = _spans(F.col("text"), _TERM, TERM_KIND, lambda value: F.try_element_at("replacements", F.lower(value)))
     spans = F.when(F.isnull("replacements"), F.col("spans")).otherwise(F.concat("spans", terms))
-    marked = holders.join(replacements, "digest", "left").select("doc_id", "text", spans.alias("spans"))
+    marked = holders.join(replacements, "row", "left").select("doc_id", "text", spans.alias("spans"))
     rewritten = marked.select("doc_id", "spans", replace_spans(F.col("text"), F.col("spans")).alias("sanitised_text"))
     return rewritten.union(found.where(F.size("spans") == 0).select("doc_id", "spans", "text"))
 
@@ -140,7 +145,7 @@ def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFram
 def disclosing_terms(texts: DataFrame, holders: DataFrame, disclosure: Disclosure) -> DataFrame:
     """`entity`, `term` and `disclosure` where that reaches the threshold, from document counts over all `texts`.
 
-    `holders` are the rows that have entities, with their `text`, its `digest` and the `spans`.
+    `holders` are the rows that have entities, with a unique `row` number, their `text` and the `spans`.
     """
     reach = disclosure.context_characters
 
@@ -149,26 +154,23 @@ def disclosing_terms(texts: DataFrame, holders: DataFrame, disclosure: Disclosur
         before = _between(points, span["start"], span["start"] + reach + 1)
         after = _between(points, span["end"] + reach + 1, span["end"] + 2 * reach + 2)
         terms = F.concat(_distinct_terms(before, _WHOLE_TERM), _distinct_terms(after, _WHOLE_TERM))
-        return _let(_entity_id(span), lambda e: F.transform(terms, lambda t: F.struct(e.alias("entity"), t.alias("term"))))
+        return F.struct(_entity_id(span).alias("entity"), terms.alias("terms"))
 
     padding = F.lit(" " * (reach + 1))
     padded = _code_points(F.concat(padding, "text", padding))
-    pairs = _let(padded, lambda points: F.flatten(F.transform("spans", lambda span: neighbours(points, span))))
-
-    copies = holders.groupBy("digest").agg(F.first("text").alias("text"), F.first("spans").alias("spans"), F.count("*").alias("copies"))
+    mentions = _let(padded, lambda points: F.transform("spans", lambda span: neighbours(points, span)))
     together = (
-        copies.select("digest", "copies", F.inline(pairs))
-        .distinct()
+        holders.select("row", F.inline(mentions))
+        .select("row", "entity", F.explode("terms").alias("term"))
         .groupBy("entity", "term")
-        .agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
-        .where(F.col("texts") >= disclosure.min_texts)
+        .agg(F.count_distinct("row").alias("together"))
     )
-    entities = holders.select(F.explode(F.array_distinct(F.transform("spans", _entity_id))).alias("entity"))
     terms = texts.select(F.explode(_distinct_terms(F.col("text"), _TERM)).alias("term"))
     information = F.log(texts.count() / F.col("with_entity"))
-    share = 1 + F.try_divide(F.log(F.col("together") / F.col("with_term")), information)
+    given_term = F.col("together") / (F.col("with_term") + disclosure.unseen_documents)
+    share = 1 + F.try_divide(F.log(given_term), information)
     return (
-        together.join(summarize(entities, ["entity"], F.count("*").alias("with_entity")), "entity")
+        together.join(summarize(_held_entities(holders), ["entity"], F.count("*").alias("with_entity")), "entity")
         .join(summarize(terms, ["term"], F.count("*").alias("with_term")), "term")
         .select("entity", "term", share.alias("disclosure"))
         .where(F.col("disclosure") >= disclosure.generalise_from)
@@ -202,11 +204,10 @@ def _spans(text: Column, pattern: str, kind: str, replacement: Callable[[Column]
     def locate(values: Column) -> Column:
         def span(end: Column, number: Column) -> Column:
             value = F.get(values, number)
-            fields = {"kind": F.lit(kind), "start": end - F.length(value), "end": end, "value": value}
-            return F.struct(*(field.alias(name) for name, field in fields.items()), replacement(value).alias("replacement"))
+            return record(kind=kind, start=end - F.length(value), end=end, value=value, replacement=replacement(value))
 
         gaps = F.slice(F.split(text, pattern), 1, F.size(values))
-        ends = _running(F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value)), lambda a, b: a + b)
+        ends = _running(F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value)), operator.add)
         spans = F.filter(F.transform(ends, span), lambda found: found["replacement"].isNotNull())
         return F.when(F.size(values) > 0, spans).otherwise(_no_spans())
 
@@ -222,6 +223,10 @@ def _entity_id(span: Column) -> Column:
     return F.concat(span["kind"], F.lit(":"), F.coalesce(*identities))
 
 
+def _held_entities(holders: DataFrame) -> DataFrame:
+    return holders.select("row", F.explode(F.array_distinct(F.transform("spans", _entity_id))).alias("entity"))
+
+
 def _distinct_terms(text: Column, pattern: str) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(pattern), 0))
 
@@ -238,7 +243,10 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
         distance = F.pow(2, step).cast("int")
         return F.transform(scanned, lambda value, at: combine(value, F.zeroifnull(F.get(scanned, at - distance))))
 
-    return _let(values, lambda start: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(start) + 1))), start, double))
+    def scan(start: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(start) + 1))), start, double)
+
+    return _let(values, scan)
 
 
 def _code_points(text: Column) -> Column:
