@@ -89,9 +89,12 @@ class BenchmarkIndex:
     def candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
         """(passage, item passage, cosine) of the close pairs that also share enough of their terms."""
         at_once = max(_COSINES_AT_ONCE // len(self.directions), 1)
+        # An item that can fill only part of a passage has a lower cosine with it, even if quoted whole.
+        filled = np.minimum(np.diff(self.items.text_starts)[self.items.text] / (2 * STRIDE), 1)
+        needed = (self.search.min_cosine * np.sqrt(filled)).astype(np.float32)
         for start in range(0, len(passages.text), at_once):
             cosines = self.space.directions(passages, slice(start, start + at_once)) @ self.directions.T
-            close = np.flatnonzero(cosines >= self.search.min_cosine)
+            close = np.flatnonzero(cosines >= needed)
             ours, theirs = np.divmod(close, len(self.directions))
             item_terms, present = self.items.terms(theirs), np.zeros((len(close), 2 * STRIDE), bool)
             for terms in passages.terms(start + ours).T:
