@@ -27,7 +27,9 @@ TEXT_BLOCKS = HEADINGS | frozenset(
 )
 CONTAINERS = frozenset("article body center div fieldset html main section td".split())
 FURNITURE = frozenset("aside dialog footer form header menu nav".split())
-UNREAD = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+UNREAD = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = TEXT_BLOCKS | CONTAINERS | FURNITURE
 

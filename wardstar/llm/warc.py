@@ -85,15 +85,15 @@ def page_chunks(
     id is the smallest, and rows that tie for the largest are all responses. A null url is `about:blank`.
     A record's id is derived from its row, so rows that are equal in all three columns give equal records.
     """
-    payload = text_or_empty("html").cast("binary")
+    payload = text_or_empty("html").cast("binary").alias("payload")
     url = F.coalesce("url", F.lit("about:blank")).alias("url")
-    rows = pages.select(F.col("page_id").cast("long"), url, payload.alias("payload"), F.sha2(payload, 256).alias("sha256"))
+    rows = pages.select(F.col("page_id").cast("long"), url, payload).withColumn("sha256", F.sha2("payload", 256))
     rows = rows.withColumn("record_id", _record_id(F.to_json(F.struct("page_id", "url", "sha256"))))
 
     large = materialize(rows.where(F.length("payload") >= min_revisit_bytes).drop("url", "payload"), "payloads")
     responses = summarize(large, ["sha256"], F.max(F.struct("page_id", "record_id")).alias("response"))
     revisits = large.join(responses, "sha256").where("NOT page_id <=> response.page_id")
-    revisits = materialize(revisits.select("record_id", F.col("response.record_id").alias("refers_to")).distinct(), "revisits")
+    revisits = materialize(revisits.selectExpr("record_id", "response.record_id AS refers_to").distinct(), "revisits")
 
     is_revisit = F.col("refers_to").isNotNull()
     http_header = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
@@ -138,7 +138,8 @@ def write_archives(chunks: DataFrame, folder: str, compression_level: int = 3) -
             files.delete_file(pending)
         yield pa.record_batch({"records": [records]})
 
-    chunks.select(*CHUNKS.names).mapInArrow(write_partition, "records bigint").write.format("noop").mode("append").save()
+    written = chunks.select(*CHUNKS.names).mapInArrow(write_partition, "records bigint")
+    written.write.format("noop").mode("append").save()
     target.create_text("_SUCCESS", "")
 
 
@@ -236,7 +237,7 @@ def _warc_header(record: Chunk) -> bytes:
     if record["record_type"] == "revisit":
         fields["WARC-Profile"] = REVISIT_PROFILE
     message = "request" if record["record_type"] == "request" else "response"
-    fields["Content-Type"] = f"application/http; msgtype={message}" if record["http_header"] else "application/octet-stream"
+    fields["Content-Type"] = "application/" + (f"http; msgtype={message}" if record["http_header"] else "octet-stream")
     fields["Content-Length"] = str(len(record["http_header"]) + record["payload_bytes"])
     return "".join(["WARC/1.1\r\n", *(f"{name}: {value}\r\n" for name, value in fields.items()), "\r\n"]).encode()
 
