@@ -22,10 +22,10 @@ def test_the_linear_time_score_equals_the_sum_over_all_pairs():
 
 
 def test_it_learns_an_interaction_that_no_linear_model_can(spark):
-    rows = [(number, ("recipe", "invoice")[number % 2], None, ("blog", "shop")[number // 2 % 2]) for number in range(80)]
+    rows = [(n, ("recipe", "invoice")[n % 2], None, ("blog", "shop")[n // 2 % 2]) for n in range(80)]
     good = {number: int(number % 4 in (0, 3)) for number in range(80)}
     docs, metadata = documents(spark, rows), [F.col("source")]
-    model = fit_quality_model(docs, frame(spark, LABELS.schema, good.items()), metadata, rate=0.05)
+    model = fit_quality_model(docs, frame(spark, LABELS.schema, good.items()), metadata)
     scores = in_order(docs.select("doc_id", quality_score(model, "text", metadata)))
     assert {number: round(score) for number, score in scores} == good
 

@@ -38,6 +38,10 @@ _IS_OF_KIND = np.array([[chr(byte) in kind for byte in range(256)] for kind in _
 # A small sample is repeated until the model has made this many updates.
 _MIN_UPDATES = 5000
 
+# The squared gradient that every feature starts with, and how fast factors move compared with weights.
+_DAMPING = 0.01
+_FACTOR_RATE = 0.1
+
 
 @dataclass(frozen=True)
 class Features:
@@ -68,14 +72,10 @@ class QualityModel:
         interactions = (np.square(scaled.sum(axis=0)).sum() - np.square(scaled).sum()) / 2
         return (1 + np.tanh((self.bias + self.weights[rows] @ values + interactions) / 2)) / 2
 
-    def learn(self, rows: np.ndarray, values: np.ndarray, label: float, rate: float, penalty: float) -> None:
-        """One step down the gradient of the logistic loss with an L2 penalty."""
-        error = self.probability(rows, values) - label
-        factors = self.factors[rows]
-        scaled = factors * values[:, None]
-        self.bias -= rate * error
-        self.weights[rows] -= rate * (error * values + penalty * self.weights[rows])
-        self.factors[rows] -= rate * (error * values[:, None] * (scaled.sum(axis=0) - scaled) + penalty * factors)
+    def gradients(self, rows: np.ndarray, values: np.ndarray, label: float) -> tuple[float, np.ndarray, np.ndarray]:
+        """The logistic loss's gradient in the bias, and in the rows' weights and factors."""
+        error, scaled = self.probability(rows, values) - label, self.factors[rows] * values[:, None]
+        return error, error * values, error * values[:, None] * (scaled.sum(axis=0) - scaled)
 
 
 def fit_quality_model(
@@ -86,7 +86,7 @@ def fit_quality_model(
     max_training_rows: int = 10_000,
     rank: int = 8,
     epochs: int = 4,
-    rate: float = 0.02,
+    rate: float = 0.3,
     penalty: float = 1e-3,
     seed: int = 0,
 ) -> QualityModel:
@@ -141,14 +141,22 @@ def _train(
     penalty: float,
     random: np.random.Generator,
 ) -> None:
-    """Stochastic gradient descent, at a rate that falls to zero."""
+    """AdaGrad with one step size per feature, so that a rare word learns as fast as a statistic."""
     statistics = np.array([example.statistics for example in examples])
     model.centre, model.spread = np.median(statistics, axis=0), statistics.std(axis=0) + 0.01
     model.factors = random.normal(0, 0.02, model.factors.shape)
     passes = max(epochs, _MIN_UPDATES // len(examples))
     order = np.concatenate([random.permutation(len(examples)) for _ in range(passes)])
-    for step, example in enumerate(order):
-        model.learn(*model.vector(examples[example]), labels[example], rate * (1 - step / len(order)), penalty)
+    squared, bias_squared = np.full(len(model.weights), _DAMPING), 1.0
+    for example in order:
+        rows, values = model.vector(examples[example])
+        in_bias, in_weights, in_factors = model.gradients(rows, values, labels[example])
+        bias_squared += in_bias**2
+        squared[rows] += in_weights**2
+        steps = rate / np.sqrt(squared[rows])
+        model.bias -= rate / np.sqrt(bias_squared) * in_bias
+        model.weights[rows] -= steps * (in_weights + penalty * model.weights[rows])
+        model.factors[rows] -= _FACTOR_RATE * steps[:, None] * (in_factors + penalty * model.factors[rows])
 
 
 def _metadata_buckets(metadata: Sequence[Column]) -> Column:
