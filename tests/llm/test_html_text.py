@@ -27,10 +27,12 @@ LAYOUTS = {
     f"<footer>{ADVERT}</footer></article><section>{REPLIES}</section></main><aside><p>{NOTICE}</aside>",
     "named": f'<div class="page has-sidebar"><div id="topNav">{MENU}</div><div class="post">{HEADING}{BODY}</div>'
     f'<div id="comments">{REPLIES}</div></div><div class="cookie-bar">{NOTICE}</div>',
-    "anonymous": f"<div>{MENU}</div><div><p>{NOTICE}</p></div><div><div>{HEADING}{BODY}</div><div>{REPLIES}</div></div>",
+    "anonymous": f"<div>{MENU}</div><div><p>{NOTICE}</div><div><div>{HEADING}{BODY}</div><div>{REPLIES}</div></div>",
     "replies inside": f"<div>{MENU}</div><div>{HEADING}{BODY}<div><h3>Replies</h3>{REPLIES}</div></div>",
     "title apart": f"<div>{MENU}</div><div>{HEADING}<div>{BODY}</div></div><div>{ADVERT}</div>",
-    "sections": f'{MENU}<main>{HEADING}<section>{BODY.replace("Brief.</p>", "Brief.</p></section><section>")}</section></main>',
+    "sections": f"{MENU}<main>{HEADING}<section>{BODY.replace('Brief.', 'Brief.</section><section>')}</section></main>",
+    "pieces": f"{MENU}<div>{HEADING}<div>{BODY.replace('Brief.', 'Brief.</div><div>')}</div>{REPLIES}</div>",
+    "nested replies": f'<div id="header"><h1>Site</h1></div><article>{HEADING}{BODY}<article>{NOTICE}</article>',
     "table": f"<table><tr><td>{MENU}<td>{HEADING}{'<br><br>'.join(PARAGRAPHS)}<td><p>{ADVERT}<tr><td>{NOTICE}</table>",
     "divs as paragraphs": f"{MENU}<div>{HEADING}{BODY.replace('p>', 'div>')}</div><div><p>{NOTICE}</div>",
     "wrapped in a form": f"<form>{MENU}<div>{HEADING}{BODY}</div></form><form><label>{NOTICE}</label><input></form>",

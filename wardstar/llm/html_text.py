@@ -13,6 +13,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,8 @@ FURNITURE_NAMES = frozenset(
     "navigation newsletter notice pagination popup promo related replies reply share sharing sidebar signup social "
     "sponsor sponsored subscribe toolbar widget".split()
 )
+# A header is the site's, unless it is also named by one of these.
+ARTICLE_NAMES = frozenset("article content entry post section story".split())
 
 # As in browsers, elements that are nested deeper than this are laid flat. Their text is kept.
 MAX_DEPTH = 256
@@ -190,10 +193,12 @@ def content_threshold(values: np.ndarray) -> float:
 def _new_element(tag: str, attributes: dict[str, str], parent: _Element) -> _Element:
     element = _Element(tag, parent, unread=parent.unread or tag in UNREAD, in_link=parent.in_link)
     if attributes:
-        names = _NAME_PARTS.findall(" ".join(attributes.get(name, "") for name in ("class", "id", "role")))
+        naming = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
+        names = set(map(str.lower, _NAME_PARTS.findall(naming)))
         element.css_class = attributes.get("class", "")
         if tag not in HEADINGS and tag not in ("body", "html", "main"):
-            element.named_as_furniture = not FURNITURE_NAMES.isdisjoint(map(str.lower, names))
+            site_header = "header" in names and tag != "header" and not names & ARTICLE_NAMES
+            element.named_as_furniture = site_header or bool(names & FURNITURE_NAMES)
             element.unread |= "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
         element.in_link |= tag == "a" and "href" in attributes
     return element
@@ -211,7 +216,7 @@ def _in_furniture(line: _Line, page_prose: int) -> bool:
         elif element.tag in FURNITURE and element.tag != "form":
             return True
         elif element.tag == "form" or element.named_as_furniture:
-            if not (element.holds_title and element.lines > 2 and 2 * element.prose > page_prose):
+            if not (element.holds_title and element.lines > 2 and 4 * element.prose > page_prose):
                 return True
     return False
 
@@ -222,37 +227,57 @@ def _container(line: _Line) -> _Element:
     return next(e for e in line.block.lineage() if e.tag in CONTAINERS and not (is_paragraph and e is line.block))
 
 
+def _declared_article(element: _Element) -> _Element | None:
+    return next((e for e in element.lineage() if e.tag in ("article", "main")), None)
+
+
 def _article(lines: list[_Line], is_content: list[bool]) -> list[_Line]:
     """The lines of the region around the container with the most content."""
-    containers = [_container(line) for line in lines]
-    content = Counter()
-    for line, container in ((line, c) for line, c, chosen in zip(lines, containers, is_content) if chosen):
+    containers, content = [_container(line) for line in lines], Counter()
+    for line, container in compress(zip(lines, containers), is_content):
         content[container] += line.prose
+    core = max(content, key=lambda e: content[e] * (4 if e.holds_title or _declared_article(e) else 1))
+    region = _declared_article(core) or core
+
+    if region.tag == "article":
+        # An article within an article is a reader's comment on it.
+        inside = [i for i, line in enumerate(lines) if _declared_article(line.block) is region]
+    elif region.tag in ("body", "html"):
+        prose = [i for i, line in enumerate(lines) if containers[i] is core and not line.mostly_links]
+        inside = _spanned([i for i in prose if is_content[i] or lines[i].block.tag in TEXT_BLOCKS])
+    else:
+        parts = _parts_of_one_text(core, lines, containers, content)
+        inside = _spanned([i for i, container in enumerate(containers) if container in parts])
+        if not core.holds_title:
+            inside[:0] = [i for i in range(max(inside[0] - 3, 0), inside[0]) if lines[i].block.tag == "h1"][-1:]
 
-    def declared_article(element: _Element) -> _Element | None:
-        return next((e for e in element.lineage() if e.tag in ("article", "main")), None)
+    def belongs(line: _Line, container: _Element) -> bool:
+        if line.mostly_links:
+            return line.block.tag in HEADINGS or (line.block.tag == "p" and container in content)
+        return region.tag == "article" or container in content or line.block.tag != "div"
+
+    return [lines[i] for i in inside if belongs(lines[i], containers[i])]
 
-    core = max(content, key=lambda e: content[e] * (4 if e.holds_title or declared_article(e) else 1))
-    region = declared_article(core) or core
-    if region.tag in ("body", "html"):
-        inside = [i for i, chosen in enumerate(is_content) if chosen or lines[i].block.tag in TEXT_BLOCKS]
-        inside = [i for i in inside if containers[i] is core and (is_content[i] or not lines[i].mostly_links)]
-    elif region.tag == "article":
-        inside = [i for i, line in enumerate(lines) if region in line.block.lineage()]
-    else:
-        inside = [i for i, container in enumerate(containers) if _continues(container, core)]
-        before = range(inside[0] - 1, max(inside[0] - 4, -1), -1)
-        inside += [i for i in before if lines[i].block.tag == "h1" and not core.holds_title][:1]
 
-    def belongs(i: int) -> bool:
-        if lines[i].mostly_links:
-            return lines[i].block.tag in HEADINGS or (lines[i].block.tag == "p" and containers[i] in content)
-        return region.tag == "article" or containers[i] in content or lines[i].block.tag != "div"
+def _spanned(positions: list[int]) -> list[int]:
+    return list(range(positions[0], positions[-1] + 1)) if positions else []
 
-    return [lines[i] for i in range(min(inside), max(inside) + 1) if belongs(i)]
 
+def _parts_of_one_text(
+    core: _Element, lines: list[_Line], containers: list[_Element], content: Counter[_Element]
+) -> set[_Element]:
+    """The core and the siblings that continue it.
 
-def _continues(container: _Element, core: _Element) -> bool:
-    """Whether a container is the core, or a sibling of its kind, as the sections of one text are."""
-    alike = (container.parent, container.tag, container.css_class) == (core.parent, core.tag, core.css_class)
-    return container is core or (alike and (core.tag == "section" or bool(core.css_class)))
+    Siblings of its own kind always do. Others that are nothing but paragraphs do if they share the core's
+    title, or if they hold more content than the core, which is then just one piece among them.
+    """
+    siblings = {container for container in containers if container.parent is core.parent}
+    has_kind = core.tag == "section" or core.css_class
+    parts = {core} | {e for e in siblings if has_kind and (e.tag, e.css_class) == (core.tag, core.css_class)}
+
+    placed = list(zip(lines, containers))
+    mixed = {container for line, container in placed if line.mostly_links or line.block.tag not in TEXT_BLOCKS}
+    others = (siblings & content.keys()) - parts - mixed
+    shared_title = any(line.block.tag == "h1" and c is core.parent and c.tag != "body" for line, c in placed)
+    scattered = not core.holds_title and sum(content[e] for e in others) > sum(content[e] for e in parts)
+    return parts | others if shared_title or scattered else parts
