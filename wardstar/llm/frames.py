@@ -10,14 +10,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 1 << 25
 
+_ROW_OVERHEAD_BYTES = 48
 _STRIP = 1024
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Count written rows of a fixed, narrow width, and broadcast them in joins only if they are few."""
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+    """Measure written, narrow rows, and broadcast them in joins only if they are small. Otherwise they shuffle."""
+    (size,) = rows.agg(F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES))).first()
+    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
 
 
 def first_documents(docs: DataFrame, ranked: DataFrame, rank: Column, limit: int) -> DataFrame:
