@@ -2,11 +2,10 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tests.llm.texts import ODD_TEXTS, documents, words_of
 from tests.support import in_order, rows_of
-from wardstar.llm.frames import first_documents, sum_over_rows
+from wardstar.llm.frames import sample_documents, sum_over_rows
 from wardstar.llm.words import SLICE_BYTES, slices, texts_with_words, word_count
 
 
@@ -40,5 +39,7 @@ def test_arrays_are_summed_over_all_partitions(spark):
 
 def test_a_sample_stays_within_its_bound_when_ids_repeat(spark):
     docs = documents(spark, [(1, "a"), (1, "b"), (None, "c"), (2, "d"), (3, "e")])
-    chosen = first_documents(docs, docs.select("doc_id").distinct(), F.col("doc_id"), 2)
-    assert sorted(in_order(chosen, "doc_id", "text")) == [(1, "b"), (2, "d")]
+    everything = in_order(sample_documents(docs, docs.select("doc_id"), 9, seed=0), "doc_id", "text")
+    assert sorted(everything) == [(1, "b"), (2, "d"), (3, "e")]
+    many = spark.range(3000).selectExpr("id div 3 AS doc_id")
+    assert sample_documents(many, many, 50, seed=0).count() in range(20, 51)

@@ -18,8 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.functions.numbers import uniform
-from wardstar.llm.frames import first_documents
+from wardstar.llm.frames import sample_documents
 from wardstar.llm.latent_index import (
     PADDING,
     STRIDE,
@@ -140,8 +139,8 @@ def index_benchmark(docs: DataFrame, benchmark: DataFrame, search: Search = Sear
     blocks = math.ceil(size / search.block_bytes)
 
     idf = inverse_document_frequencies(docs)
-    docs, draw = docs.select("doc_id", "text"), uniform(search.seed, "index", "doc_id")
-    sample = first_documents(docs, docs.select("doc_id"), draw, search.max_fitted_documents)
+    docs = docs.select("doc_id", "text")
+    sample = sample_documents(docs, docs.select("doc_id"), search.max_fitted_documents, search.seed)
     sample = materialize(sample.select("text").coalesce(math.ceil(search.max_fitted_documents / 256)), "fitted")
     tables = (items.where(F.pmod(F.xxhash64("text"), blocks) == block).toArrow() for block in range(blocks))
     return [index for table in tables if (index := _index_block(table, sample, idf, search))]

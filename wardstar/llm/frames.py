@@ -10,6 +10,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardstar.functions.numbers import uniform
+from wardstar.llm.words import text_sha256
+from wardstar.sources.files import materialize
+
 MAX_BROADCAST_BYTES = 1 << 25
 
 _ROW_OVERHEAD_BYTES = 48
@@ -22,13 +26,26 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
 
 
-def first_documents(docs: DataFrame, ranked: DataFrame, rank: Column, limit: int) -> DataFrame:
-    """At most `limit` rows of `docs`: those whose `doc_id` comes first in `ranked` by `rank`.
+def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents, with all their columns, that `dropped` does not name by `doc_id` and `text_sha256`."""
+    dropped = materialize(dropped.select("doc_id", "text_sha256"), "dropped")
+    same_row = docs["doc_id"].eqNullSafe(dropped["doc_id"]) & (text_sha256(docs["text"]) == dropped["text_sha256"])
+    return docs.join(broadcast_if_small(dropped), same_row, "left_anti")
+
+
+def sample_documents(
+    docs: DataFrame, eligible: DataFrame, limit: int, seed: int, class_size: Column | None = None
+) -> DataFrame:
+    """At most `limit` of the documents that `eligible` names, chosen by a hash of `doc_id`, with its other columns.
 
-    The columns of `ranked` are added. Only ids are sorted, and only the chosen texts are shuffled.
-    Rows that share an id count once, and rows without an id are never chosen.
+    Given each eligible row's `class_size`, the classes share the sample evenly. Only the ids that have a
+    chance are sorted, and only the chosen texts are shuffled. Rows that share an id count once, and rows
+    without an id are never chosen.
     """
-    chosen = ranked.where(F.col("doc_id").isNotNull()).orderBy(rank, *ranked.columns).limit(limit)
+    eligible = eligible.where(F.col("doc_id").isNotNull())
+    expected_rank = uniform(seed, "sample", "doc_id") * (eligible.count() if class_size is None else class_size)
+    chosen = eligible.where(expected_rank < 2 * limit + 20).distinct().orderBy(expected_rank, *eligible.columns)
+    chosen = chosen.limit(limit).drop(*(name for name in docs.columns if name != "doc_id"))
     rows = docs.join(F.broadcast(chosen), "doc_id")
     return rows.groupBy("doc_id").agg(F.max(F.struct(*rows.columns)).alias("row")).select("row.*")
 

@@ -16,8 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.functions.numbers import uniform
-from wardstar.llm.frames import first_documents, list_array, numpy_rows, sum_over_rows
+from wardstar.llm.frames import list_array, numpy_rows, sample_documents, sum_over_rows
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
@@ -78,8 +77,8 @@ def fit_language_model(
     idf = _inverse_document_frequencies(labelled, sum(size for _, size in sizes))
 
     size_of = F.create_map(*(F.lit(value) for row in sizes for value in row)).cast("map<string,bigint>")
-    ranked = labelled.select("doc_id", (uniform(seed, "language", "doc_id") * size_of[F.col("lang")]).alias("rank"))
-    table = _examples(first_documents(labelled, ranked, F.col("rank"), max_training_rows), idf)
+    eligible = labelled.select("doc_id", "lang")
+    table = _examples(sample_documents(labelled, eligible, max_training_rows, seed, size_of[F.col("lang")]), idf)
     languages, labels = np.unique(np.array(table["lang"].to_pylist(), object), return_inverse=True)
     examples = list(zip(numpy_rows(table["buckets"]), numpy_rows(table["values"]), labels))
 

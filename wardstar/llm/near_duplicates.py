@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.llm.frames import broadcast_if_small, list_array
+from wardstar.llm.frames import broadcast_if_small, list_array, without_rows
 from wardstar.llm.words import scramble, text_sha256, texts_with_words
 from wardstar.operators.graph import connected_components
 from wardstar.operators.relational import later_copies, summarize
@@ -114,10 +114,7 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that `near_duplicate_groups` keeps, with all their columns."""
-    dropped = near_duplicate_groups(docs, similarity).where("NOT kept").select("doc_id", "text_sha256")
-    dropped = materialize(dropped, "near-duplicates")
-    same_row = docs["doc_id"].eqNullSafe(dropped["doc_id"]) & (text_sha256(docs["text"]) == dropped["text_sha256"])
-    return docs.join(broadcast_if_small(dropped), same_row, "left_anti")
+    return without_rows(docs, near_duplicate_groups(docs, similarity).where("NOT kept"))
 
 
 def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:

@@ -16,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.functions.numbers import uniform
-from wardstar.llm.frames import first_documents, list_array, numpy_rows
+from wardstar.llm.frames import list_array, numpy_rows, sample_documents
 from wardstar.llm.words import texts_with_words
+from wardstar.operators.relational import matching
+from wardstar.sources.files import materialize
 
 WORD_BUCKETS = 1 << 15
 METADATA_BUCKETS = 1 << 10
@@ -106,8 +107,7 @@ def fit_quality_model(
 
     inputs = docs.select(F.col("doc_id").cast("long"), "text", _metadata_buckets(metadata).alias("metadata"))
     known = labels.groupBy("doc_id").agg(F.avg("quality").alias("label")).where("label IS NOT NULL")
-    known = known.join(inputs.select("doc_id").distinct(), "doc_id", "left_semi")
-    sample = first_documents(inputs, known, uniform(seed, "quality", "doc_id"), max_training_rows)
+    sample = sample_documents(inputs, materialize(matching(known, inputs, "doc_id"), "labels"), max_training_rows, seed)
     schema = "doc_id bigint, label double, statistics array<double>, buckets array<int>, values array<float>"
     table = sample.mapInArrow(featurise, schema).toArrow().sort_by("doc_id")
     examples = list(map(Features, *(numpy_rows(table[name]) for name in ("statistics", "buckets", "values"))))
