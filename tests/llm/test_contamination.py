@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.texts import ODD_TEXTS, documents, edited, prose, with_clashing_columns
-from tests.support import frame, in_order
+from tests.support import frame, in_order, rows_of
 from wardstar.llm.contamination import Search, benchmark_matches, common_subsequence_weight, index_benchmark
 from wardstar.llm.corpus import BENCHMARK, DOCUMENTS, read
 from wardstar.llm.jobs import benchmark_contamination
@@ -40,18 +40,19 @@ def search(spark):
     docs = with_clashing_columns(documents(spark, [*TEXTS.items(), (0, TEXTS[0]), (None, TEXTS[0])]))
     items = [(number, item, None) for number, item in enumerate(ITEMS)]
     items += [items[0], (50, QUESTION, "Silver Tarn"), (51, None, None), (52, "one", None), (None, prose(7777), None)]
-    indexes = index_benchmark(docs, frame(spark, BENCHMARK.schema, items), Search(rank=64, block_bytes=8000))
-    return indexes, in_order(docs.select("doc_id", benchmark_matches(indexes)))
+    benchmark = frame(spark, BENCHMARK.schema, items)
+    indexes = list(index_benchmark(docs, benchmark, Search(rank=64, block_bytes=8000)))
+    return indexes, rows_of(benchmark_matches(docs, indexes), "doc_id", "item_id")
 
 
 def items_found(search):
-    return {doc_id: sorted(match.item_id for match in matches) for doc_id, matches in search[1]}
+    return {wanted: [item for doc_id, item in search[1] if doc_id == wanted] for wanted in [*TEXTS, None]}
 
 
 def test_planted_items_are_found_in_every_block_and_clean_or_odd_texts_are_left_alone(search):
     found = items_found(search)
-    assert len(search[0]) == 2 and len(search[1]) == len(TEXTS) + 2
-    assert all(found[number] == [number] for number in range(30)) and found[None] == [0] and found[402] == [0, 1]
+    assert len(search[0]) == 2 and found[0] == [0, 0] and found[None] == [0] and found[402] == [0, 1]
+    assert all(found[number] == [number] for number in range(1, 30))
     assert not any(found[number] for number in TEXTS if 200 <= number < 400)
 
 

@@ -9,16 +9,17 @@ so that a run of function words proves nothing.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from wardstar.llm.frames import sample_documents
+from wardstar.llm.frames import sample_documents, without_rows
 from wardstar.llm.latent_index import (
     PADDING,
     STRIDE,
@@ -29,19 +30,21 @@ from wardstar.llm.latent_index import (
     passages_of,
     terms_of,
 )
-from wardstar.llm.words import slices
+from wardstar.llm.words import slices, text_sha256
+from wardstar.operators.relational import union_all
 from wardstar.sources.files import materialize
 
-_MATCH = pa.struct(
+MATCHES = pa.schema(
     [
-        ("overlap", pa.float64()),
+        ("doc_id", pa.int64()),
+        ("text_sha256", pa.string()),
         ("item_id", pa.int64()),
-        ("cosine", pa.float64()),
+        ("overlap", pa.float64()),
         ("answer_found", pa.bool_()),
+        ("cosine", pa.float64()),
         ("word_offset", pa.int64()),
     ]
 )
-_MATCHES = "array<struct<overlap:double,item_id:bigint,cosine:double,answer_found:boolean,word_offset:bigint>>"
 
 # Cosines are computed for about this many pairs of passages at a time.
 _COSINES_AT_ONCE = 1 << 19
@@ -55,9 +58,9 @@ class Search:
     and its answer is nearby. An item without an answer has its last `closing_words` words as one. Items of
     fewer than `min_item_words` words occur by chance, and are not searched for.
 
-    The benchmark is indexed in blocks of about `block_bytes` of text, which bounds what is broadcast. Each
-    block's space is fitted on its items and on at most `max_fitted_documents` documents, over the items'
-    terms and the corpus's `common_terms` commonest.
+    The benchmark is searched for in blocks of about `block_bytes` of text, one pass over the documents each,
+    which bounds what is broadcast. A block's space is fitted on its items and on at most
+    `max_fitted_documents` documents, over the items' terms and the corpus's `common_terms` commonest.
     """
 
     min_cosine: float = 0.45
@@ -112,24 +115,32 @@ class BenchmarkIndex:
         needed = self.search.min_overlap_with_answer if answer_found else self.search.min_overlap
         return (overlap, answer_found) if overlap >= needed else None
 
-    def matches(self, passages: Passages) -> Iterator[tuple[int, tuple]]:
+    def matches(self, passages: Passages) -> Iterator[tuple[int, dict]]:
         """Each text's best match with every item that it holds."""
         best = {}
         for ours, theirs, cosine in self.candidates(passages):
             text, item = passages.text[ours], self.items.text[theirs]
-            best_overlap = best.get((text, item), (0,))[0]
+            best_overlap = best[text, item]["overlap"] if (text, item) in best else 0
             if best_overlap == 1:
                 continue
             length, begins = len(self.items.words_of(item)), passages.start[ours] - self.items.start[theirs]
             slack = 2 * STRIDE + length // 2 + len(self.answers[item])
             verdict = self.check(item, passages.words_of(text)[max(begins - slack, 0) : begins + length + slack])
             if verdict and verdict[0] > best_overlap:
-                best[text, item] = verdict[0], self.item_ids[item], round(cosine, 3), verdict[1], passages.start[ours]
+                evidence = {"overlap": verdict[0], "answer_found": verdict[1], "cosine": round(cosine, 3)}
+                best[text, item] = {"item_id": self.item_ids[item], "word_offset": passages.start[ours], **evidence}
         return ((text, match) for (text, _), match in best.items())
 
+    def search_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for before, passages in passages_of(batch["text"]):
+                rows = batch.select(["doc_id", "text_sha256"]).slice(before)
+                found = [rows.slice(text, 1).to_pylist()[0] | match for text, match in self.matches(passages)]
+                yield pa.RecordBatch.from_pylist(found, MATCHES)
 
-def index_benchmark(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> list[BenchmarkIndex]:
-    """Index the items (`item_id`, `text` and optionally `answer`) for a search of (`doc_id`, `text`).
+
+def index_benchmark(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> Iterator[BenchmarkIndex]:
+    """Index the items (`item_id`, `text` and optionally `answer`) for (`doc_id`, `text`), a block at a time.
 
     Term weights are counted over all documents. Repeated items count once, and null texts not at all.
     """
@@ -143,33 +154,24 @@ def index_benchmark(docs: DataFrame, benchmark: DataFrame, search: Search = Sear
     sample = sample_documents(docs, docs.select("doc_id"), search.max_fitted_documents, search.seed)
     sample = materialize(sample.select("text").coalesce(math.ceil(search.max_fitted_documents / 256)), "fitted")
     tables = (items.where(F.pmod(F.xxhash64("text"), blocks) == block).toArrow() for block in range(blocks))
-    return [index for table in tables if (index := _index_block(table, sample, idf, search))]
+    return filter(None, (_index_block(table, sample, idf, search) for table in tables))
 
 
-def benchmark_matches(indexes: list[BenchmarkIndex], text: Column | str = "text") -> Column:
-    """The items that a whole text holds, best first. A null or empty text holds none.
+def benchmark_matches(docs: DataFrame, indexes: Iterable[BenchmarkIndex]) -> DataFrame:
+    """One row for each row of (`doc_id`, `text`) and item that its whole text holds. A null text holds none.
 
-    A match has the `overlap`, the `item_id`, the `cosine` and the `word_offset` of the passage that led
-    to it, and `answer_found`.
+    A match names its row by `doc_id` and `text_sha256`, so ids may be null or repeat. It has the `item_id`,
+    the `overlap`, `answer_found`, and the `cosine` and `word_offset` of the passage that led to it.
     """
-
-    def search_block(index: BenchmarkIndex) -> Column:
-        @F.arrow_udf(_MATCHES)
-        def search(texts: pa.Array) -> pa.Array:
-            found = [[] for _ in texts]
-            for before, passages in passages_of(texts):
-                for number, match in index.matches(passages):
-                    found[before + number].append(match)
-            return pa.array(found, pa.list_(_MATCH))
-
-        return search(text)
-
-    return F.sort_array(F.concat(F.array().cast(_MATCHES), *map(search_block, indexes)), asc=False)
+    rows = docs.select(F.col("doc_id").cast("long"), text_sha256().alias("text_sha256"), "text")
+    schema = from_arrow_schema(MATCHES)
+    found = [materialize(rows.mapInArrow(index.search_batches, schema), "matches") for index in indexes]
+    return union_all(found) if found else docs.sparkSession.createDataFrame(MATCHES.empty_table())
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
     """The rows that hold no benchmark item, with all their columns."""
-    return docs.where(F.size(benchmark_matches(index_benchmark(docs, benchmark, search))) == 0)
+    return without_rows(docs, benchmark_matches(docs, index_benchmark(docs, benchmark, search)))
 
 
 def common_subsequence_weight(words: np.ndarray, weights: np.ndarray, others: np.ndarray) -> float:

@@ -9,6 +9,8 @@ from wardstar.llm import contamination, exact_duplicates, language, mixing, pers
 from wardstar.llm.corpus import BENCHMARK, DOCUMENTS, LABELS, PAGES, held_out, read
 from wardstar.llm.html_text import main_text
 from wardstar.llm.near_duplicates import Similarity, near_duplicate_groups
+from wardstar.llm.words import text_sha256
+from wardstar.operators.relational import join_null_safe
 from wardstar.sources.files import scratch_folder
 from wardstar.sources.readers import Export, Source, open_export
 
@@ -73,16 +75,22 @@ def near_duplicates(spark: SparkSession, corpus: Source, percent: int = 85) -> D
 def benchmark_contamination(spark: SparkSession, corpus: Source) -> DataFrame:
     """Whether each document holds benchmark items, which ones, and the evidence for the best match."""
     docs = read(spark, corpus, DOCUMENTS)
-    matches = contamination.benchmark_matches(contamination.index_benchmark(docs, read(spark, corpus, BENCHMARK)))
-    best = F.get("matches", 0)
-    return docs.select("doc_id", matches.alias("matches")).select(
+    indexes = contamination.index_benchmark(docs, read(spark, corpus, BENCHMARK))
+    per_row = contamination.benchmark_matches(docs, indexes).distinct().groupBy("doc_id", "text_sha256")
+    found = per_row.agg(
+        F.count("*").alias("n_items"),
+        F.sort_array(F.collect_list("item_id")).cast("array<string>").alias("items"),
+        F.max(F.struct("overlap", "cosine", "answer_found")).alias("best"),
+    )
+    rows = docs.select("doc_id", text_sha256().alias("text_sha256"))
+    return join_null_safe(rows, found, rows.columns, "left").select(
         "doc_id",
-        (F.size("matches") > 0).alias("contaminated"),
-        F.size("matches").cast("long").alias("n_items"),
-        F.array_join(F.sort_array("matches.item_id").cast("array<string>"), ",").alias("items"),
-        F.zeroifnull(best["overlap"]).alias("overlap"),
-        best["cosine"].alias("cosine"),
-        best["answer_found"].alias("answer_found"),
+        F.isnotnull("best").alias("contaminated"),
+        F.zeroifnull("n_items").alias("n_items"),
+        F.concat_ws(",", "items").alias("items"),
+        F.zeroifnull("best.overlap").alias("overlap"),
+        "best.cosine",
+        "best.answer_found",
     )
 
 
