@@ -1,9 +1,12 @@
 """Estimates stay within their stated errors of the exact answers."""
 
+import random
+
 import pytest
 
-from tests.support import rows_of, sql_rows
+from tests.support import rows_of, sql_rows, write_export
 from wardstar.analytics import code_patterns, sketches
+from wardstar.warehouse.schema import BRIDGES
 
 
 @pytest.fixture(params=["larger_export", "messy_export"])
@@ -59,10 +62,23 @@ def test_claim_quantiles(spark, export):
             assert estimate in [amount for at, amount in enumerate(amounts, 1) if abs(at - q * n) <= 0.005 * n + 1]
 
 
-@pytest.mark.parametrize("sketch_count, counters", [(64, 8_192), (64, 2_048), (1, 8)])
-def test_frequent_pairs_keep_their_promise_at_any_sketch_size(spark, export, monkeypatch, sketch_count, counters):
-    monkeypatch.setattr(code_patterns, "SKETCHES", sketch_count)
+@pytest.mark.parametrize("counters", [8_192, 256])
+def test_frequent_pairs_keep_their_promise_at_any_sketch_size(spark, export, monkeypatch, counters):
     monkeypatch.setattr(code_patterns, "COUNTERS", counters)
+    assert_frequent_pairs_keep_their_promise(spark, export)
+
+
+def test_frequent_pairs_keep_their_promise_with_hundreds_of_pairs_per_encounter(spark, tmp_path):
+    draw, codes = random.Random(3), range(1, 1201)
+    tables = {}
+    for bridge in BRIDGES:
+        chosen = draw.choices(codes, [code**-0.5 for code in codes], k=3000 * 16)
+        tables[bridge.dimension.source] = [(code, f"C{code}", None) for code in codes]
+        tables[bridge.links] = [(link, link % 3000, code, None) for link, code in enumerate(chosen)]
+    assert_frequent_pairs_keep_their_promise(spark, write_export(tmp_path, tables))
+
+
+def assert_frequent_pairs_keep_their_promise(spark, export):
     exact = """
         SELECT icd10_code, cpt_code, count(DISTINCT encounter_id)
         FROM (encounter_diagnoses JOIN diagnosis_codes USING (diagnosis_id))

@@ -20,12 +20,13 @@ from wardstar.warehouse.schema import BRIDGES, DIAGNOSES, PROCEDURES
 
 ITEM_PREFIXES = {DIAGNOSES: "D:", PROCEDURES: "P:"}
 
-# Pairs are spread over this many frequent-items sketches of this many counters each.
-SKETCHES = 64
+# The size of one frequent-items sketch.
 COUNTERS = 8_192
 
-# A sketch's counts are too high by at most this many times its number of pairs per counter.
+# A sketch's counts are off by at most this many times its number of pairs per counter. Its commonest
+# pairs do not count towards that number, so hashing spreads what does count evenly over the sketches.
 SKETCH_ERROR = 3.5
+HEADROOM = 2
 
 
 def diagnosis_pair_lift(spark: SparkSession, source: Source, min_encounters: int = 5) -> DataFrame:
@@ -71,31 +72,36 @@ def frequent_code_sets(
 def approx_frequent_pairs(spark: SparkSession, source: Source, share: float = 0.002) -> DataFrame:
     """All diagnosis and procedure pairs on at least `share` of the encounters that have both kinds of code.
 
-    Pairs of common codes flow into sketches of a fixed size, which forget the rare ones. Every count
-    is within half the threshold of the truth. Should the sketches be too small to promise that, the
-    pairs of common codes are counted exactly instead.
+    Pairs of common codes flow into sketches that forget the rare ones. There are as many sketches as it
+    takes to keep every count within half the threshold of the truth, and at least one per partition.
     """
     tables = open_source(spark, source)
     diagnoses, procedures = (encounter_codes(tables, bridge) for bridge in BRIDGES)
     encounters = diagnoses.select("encounter_id").distinct().intersect(procedures.select("encounter_id").distinct())
     total = encounters.count()
-    threshold = share * total
+    threshold, tolerance = share * total, max(share * total / 2, 1)
 
     pruned = [partial(common_items, side, code, int(threshold)) for side, code in zip((diagnoses, procedures), CODES)]
-    pairs = Pairs(*run_together(spark, pruned), "encounter_id")
-    counts, error = _sketch(pairs.each())
-    if error > threshold / 2:
-        counts = pairs.frequent(int(threshold))
+    sides = run_together(spark, pruned)
+    needed = math.ceil(HEADROOM * SKETCH_ERROR * _pair_count(*sides) / (COUNTERS * tolerance))
+    sketches = max(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    counts = _sketch(Pairs(*sides, "encounter_id").each(), sketches)
     return counts.where(F.col("groups") / max(total, 1) >= share).select(
         *CODES, F.col("groups").alias("approx_encounters"), F.lit(total).cast("long").alias("total_encounters")
     )
 
 
-def _sketch(pairs: DataFrame) -> tuple[DataFrame, float]:
-    """The estimated `groups` of each pair that the sketches remember, and the most that an estimate is off."""
+def _pair_count(diagnoses: DataFrame, procedures: DataFrame) -> int:
+    """How many pairs of distinct codes the encounters have between them, without listing any."""
+    left, right = (
+        side.groupBy("encounter_id").agg(F.count_distinct(code).alias(code))
+        for side, code in zip((diagnoses, procedures), CODES)
+    )
+    return left.join(right, "encounter_id").agg(F.zeroifnull(F.sum(F.col(CODES[0]) * F.col(CODES[1])))).first()[0]
+
+
+def _sketch(pairs: DataFrame, sketches: int) -> DataFrame:
+    """The estimated `groups` of each pair that its sketch remembers."""
     top = F.call_function("approx_top_k", F.to_json(F.struct(*CODES)), F.lit(COUNTERS), F.lit(COUNTERS))
-    sketches = pairs.groupBy(F.pmod(F.hash(*CODES), F.lit(SKETCHES)).alias("sketch"))
-    sketches = materialize(sketches.agg(top.alias("top"), F.count("*").alias("pairs")), "pair-sketches")
-    fullest = sketches.agg(F.zeroifnull(F.max("pairs"))).first()[0]
-    estimates = sketches.select(F.inline("top")).select(F.json_tuple("item", *CODES), "count")
-    return estimates.toDF(*CODES, "groups"), SKETCH_ERROR * fullest / COUNTERS
+    remembered = pairs.groupBy(F.pmod(F.xxhash64(*CODES), F.lit(sketches))).agg(top.alias("top"))
+    return remembered.select(F.inline("top")).select(F.json_tuple("item", *CODES), "count").toDF(*CODES, "groups")
