@@ -10,6 +10,7 @@ from tests.support import assert_same_rows, frame, rows_of, sql_rows
 from wardstar.models.forecast import encounter_volume_forecast
 from wardstar.models.outcomes import claim_denial_model, length_of_stay_model, readmission_risk_model
 from wardstar.models.segments import fill_empty_segments, patient_segments
+from wardstar.models.training import NotConverged
 from wardstar.session import run_together
 from wardstar.sources.hospital import BILLING, ENCOUNTERS
 from wardstar.sources.readers import Export, Frames
@@ -143,6 +144,23 @@ def test_later_outcomes_do_not_change_predictions(spark, messy_export, hostile):
         assert predictions == pytest.approx([row[-1] for row in hostile[model]], rel=1e-4)
 
 
+def test_encounters_after_a_discharge_do_not_change_its_risk(spark, larger_export):
+    export = Export(spark, larger_export)
+    # The returns of all training stays come before this day, and those of some later stays do not.
+    so_far = export.read(ENCOUNTERS).where("least(encounter_date, discharge_date) < '2025-09-01'")
+    known = {row[0] for row in rows_of(so_far.where("discharge_date < '2025-09-01'"), "encounter_id")}
+    sources = (Frames(spark, {ENCOUNTERS.name: so_far}, fallback=export), export)
+    risks = run_together(spark, [partial(readmission_risk_model, spark, source) for source in sources])
+    early, late = ([row for row in rows_of(rows) if row[0] in known] for rows in risks)
+    assert [row[2] for row in early] != [row[2] for row in late]
+    assert [row[-1] for row in early] == pytest.approx([row[-1] for row in late], rel=1e-4)
+
+
+def test_a_fit_that_runs_out_of_iterations_says_so(spark, messy_export):
+    with pytest.warns(NotConverged, match="after 2 iterations"):
+        claim_denial_model(spark, messy_export, max_iterations=2)
+
+
 def test_models_cope_with_a_handful_of_rows(spark, clinic_export):
     for model, rows in run_models(spark, clinic_export).items():
         assert_same_rows([row[:-1] for row in rows], sql_rows(clinic_export, FIXED_COLUMNS[model]))

@@ -1,7 +1,8 @@
 """Risk of readmission, length of stay and risk of denial.
 
 Each model learns from rows before `split_day` and scores all rows, using only what is known at the
-moment of prediction. It is saved at `model_location`, which must not exist yet.
+moment of prediction. It is saved at `model_location`, which must not exist yet. A fit that has not
+converged after `max_iterations` is used as it is, with a `NotConverged` warning.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from wardstar.functions.clinical import age_years, is_discharged_stay, is_inpati
 from wardstar.functions.dates import day_literal, day_of, days_between, iso_weekday
 from wardstar.functions.numbers import div
 from wardstar.functions.rows import first_match
-from wardstar.models.training import Examples, predict_probability, predict_typical
+from wardstar.models.training import MAX_ITERATIONS, Examples, Fit, predict_probability, predict_typical
 from wardstar.operators.relational import present
 from wardstar.operators.temporal import count_events
 from wardstar.reports.joins import primary_diagnoses
@@ -36,6 +37,7 @@ def readmission_risk_model(
     model_location: str | None = None,
     split_day: date = SPLIT_DAY,
     recent_day: date = date(2025, 12, 1),
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """At discharge, each inpatient stay's risk of a return within 30 days.
 
@@ -68,11 +70,15 @@ def readmission_risk_model(
         },
         categories={"decade": div(age, 10), "specialty": F.col("specialty_id"), "diagnosis": F.col("icd10_code")},
     )
-    return predict_probability(examples, "risk", model_location, penalty=10)
+    return predict_probability(examples, "risk", Fit(model_location, 10, max_iterations))
 
 
 def length_of_stay_model(
-    spark: SparkSession, source: Source, model_location: str | None = None, split_day: date = SPLIT_DAY
+    spark: SparkSession,
+    source: Source,
+    model_location: str | None = None,
+    split_day: date = SPLIT_DAY,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """At admission, the number of days that each inpatient is expected to stay, open stays included."""
     tables = open_source(spark, source)
@@ -93,11 +99,15 @@ def length_of_stay_model(
             "shift": div(F.hour("encounter_date"), 4),
         },
     )
-    return predict_typical(examples, "predicted_days", model_location, penalty=3)
+    return predict_typical(examples, "predicted_days", Fit(model_location, 3, max_iterations))
 
 
 def claim_denial_model(
-    spark: SparkSession, source: Source, model_location: str | None = None, split_day: date = SPLIT_DAY
+    spark: SparkSession,
+    source: Source,
+    model_location: str | None = None,
+    split_day: date = SPLIT_DAY,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Every claim's risk of denial, learned from decided claims, so that pending revenue can be weighed."""
     tables = open_source(spark, source)
@@ -124,7 +134,7 @@ def claim_denial_model(
             "type": F.col("encounter_type"),
         },
     )
-    return predict_probability(examples, "denial_risk", model_location, penalty=5)
+    return predict_probability(examples, "denial_risk", Fit(model_location, 5, max_iterations))
 
 
 def _before(moment: str, day: date) -> Column:

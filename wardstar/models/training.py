@@ -6,6 +6,7 @@ vocabulary is collected and a value never seen in training needs no special care
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -20,10 +21,20 @@ from pyspark.sql import functions as F
 from wardstar.sources.files import materialize, scratch_folder
 
 HASHED_FEATURES = 2**15
-MAX_ITERATIONS = 30
+MAX_ITERATIONS = 200
 
-# Numbers are cut to this many steps per unit, which makes many examples equal.
-STEPS = 10
+
+class NotConverged(UserWarning):
+    """A fit was stopped by its iteration limit, so its scores depend on that limit."""
+
+
+@dataclass(frozen=True)
+class Fit:
+    """Where the model is saved, the total penalty on its weights, and when to give up on convergence."""
+
+    location: str | None
+    penalty: float
+    max_iterations: int
 
 
 @dataclass(frozen=True)
@@ -41,31 +52,28 @@ class Examples:
     categories: Mapping[str, Column]
 
 
-def predict_probability(examples: Examples, name: str, model_location: str | None, penalty: float) -> DataFrame:
+def predict_probability(examples: Examples, name: str, fit: Fit) -> DataFrame:
     """The kept columns and the probability that the boolean label is true, 0.5 if there is nothing to learn."""
     estimator = LogisticRegression(family="binomial")
-    scored = _fit_and_score(examples, estimator, penalty, model_location, vector_to_array("probability")[1])
+    scored = _fit_and_score(examples, estimator, fit, vector_to_array("probability")[1])
     return scored.select(*examples.keep, F.coalesce("score", F.lit(0.5)).alias(name))
 
 
-def predict_typical(examples: Examples, name: str, model_location: str | None, penalty: float) -> DataFrame:
+def predict_typical(examples: Examples, name: str, fit: Fit) -> DataFrame:
     """The kept columns and a typical value of the non-negative label, 0 if there is nothing to learn.
 
     The fit is on the logarithm, where effects multiply and a long tail has little pull, so the
     prediction lies near the median.
     """
     logged = replace(examples, label=F.log1p(examples.label))
-    scored = _fit_and_score(logged, LinearRegression(solver="l-bfgs"), penalty, model_location, F.col("prediction"))
+    scored = _fit_and_score(logged, LinearRegression(solver="l-bfgs"), fit, F.col("prediction"))
     return scored.select(*examples.keep, F.greatest(F.expm1("score"), F.lit(0.0)).alias(name))
 
 
-def _fit_and_score(
-    examples: Examples, estimator: Estimator, penalty: float, location: str | None, score: Column
-) -> DataFrame:
+def _fit_and_score(examples: Examples, estimator: Estimator, fit: Fit, score: Column) -> DataFrame:
     """The kept columns and a `score`, which is null if there are no training rows."""
-    numbers = {name: F.floor(F.zeroifnull(value) * STEPS) / STEPS for name, value in examples.numbers.items()}
     features = {
-        **{f"{name}_value": value for name, value in numbers.items()},
+        **{f"{name}_value": F.zeroifnull(value).cast("double") for name, value in examples.numbers.items()},
         **{f"{name}_kind": F.coalesce(value.cast("string"), F.lit("")) for name, value in examples.categories.items()},
     }
     columns = {"label": examples.label.cast("double"), **features}
@@ -76,8 +84,13 @@ def _fit_and_score(
         return rows.withColumn("score", F.lit(None).cast("double"))
 
     # A fixed total penalty holds back rare categories, and matters less the more data there is.
-    estimator.setParams(regParam=penalty / count, weightCol="count", standardization=False, maxIter=MAX_ITERATIONS)
+    estimator.setParams(
+        regParam=fit.penalty / count, weightCol="count", standardization=False, maxIter=fit.max_iterations
+    )
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
-    location = location or f"{scratch_folder(rows.sparkSession, 'model')}/fitted"
-    Pipeline(stages=[hasher, estimator]).fit(training).save(location)
+    model = Pipeline(stages=[hasher, estimator]).fit(training)
+    if model.stages[-1].summary.totalIterations >= fit.max_iterations:
+        warnings.warn(f"The fit had not converged after {fit.max_iterations} iterations", NotConverged, stacklevel=4)
+    location = fit.location or f"{scratch_folder(rows.sparkSession, 'model')}/fitted"
+    model.save(location)
     return PipelineModel.load(location).transform(rows).withColumn("score", score)
