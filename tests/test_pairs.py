@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from tests.support import frame, in_order, rows_of, sort_rows
-from wardstar.operators import pairs
+from wardstar.operators import itemsets, pairs
 from wardstar.operators.itemsets import frequent_itemsets
 from wardstar.operators.pairs import Pairs
 
@@ -83,3 +83,15 @@ def test_frequent_itemsets_stop_at_the_size_limit(spark):
 
     found = frequent_itemsets(frame(spark, "group bigint, item string", rows), min_support=7, max_size=3)
     assert {tuple(items): n for items, n in found.collect()} == {items: n for items, n in support.items() if n >= 7}
+
+
+def test_wide_baskets_are_shared_among_tasks_and_still_counted_once(spark):
+    baskets = [range(100), range(100), range(30, 140), *(range(start, start + 4) for start in range(0, 140, 3))]
+    support = Counter(subset for basket in baskets for size in (2, 3) for subset in combinations(basket, size))
+    rows = [(group, item) for group, basket in enumerate(baskets) for item in basket]
+    found = frequent_itemsets(frame(spark, "group bigint, item int", rows), min_support=4, max_size=3)
+    assert {tuple(items): n for items, n in found.collect()} == {items: n for items, n in support.items() if n >= 4}
+
+    started = itemsets._first_members(spark.range(1).selectExpr("sequence(1, 900) AS rest"), "first")
+    per_task = Counter(task for (task,) in in_order(started.selectExpr("spark_partition_id()")))
+    assert per_task.total() == 900 and max(per_task.values()) < 600

@@ -13,6 +13,9 @@ from wardstar.operators.pairs import common_items
 from wardstar.operators.relational import union_all
 from wardstar.sources.files import materialize
 
+# A wider basket is copied to several tasks, each of which starts sets from this many of its items.
+ITEMS_PER_TILE = 32
+
 
 def frequent_itemsets(items: DataFrame, min_support: int, max_size: int) -> DataFrame:
     """From rows of `group` and `item`: each sorted `itemset` of 2 to `max_size` items with enough `support`.
@@ -29,7 +32,7 @@ def frequent_itemsets(items: DataFrame, min_support: int, max_size: int) -> Data
         .agg(F.count("*").alias("groups"))
     )
     members = [f"item_{position}" for position in range(max_size)]
-    occurrences, levels = _grow(materialize(baskets, "baskets"), members[0]), []
+    occurrences, levels = _first_members(materialize(baskets, "baskets"), members[0]), []
     for size in range(2, max_size + 1):
         occurrences = _grow(occurrences, members[size - 1])
         counted = occurrences.groupBy(*members[:size]).agg(F.sum("groups").alias("support"))
@@ -39,10 +42,21 @@ def frequent_itemsets(items: DataFrame, min_support: int, max_size: int) -> Data
     return union_all(levels)
 
 
-def _grow(occurrences: DataFrame, member: str) -> DataFrame:
+def _first_members(baskets: DataFrame, member: str) -> DataFrame:
+    """Start a set from every item of every basket, with wide baskets spread over the cluster."""
+    baskets = baskets.withColumn("tiles", F.ceil(F.size("rest") / ITEMS_PER_TILE))
+    tiles = baskets.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    # The tiles are few and their work is large, so Spark must not merge these tasks by input size.
+    tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiles = tiles.where("tiles = 1").union(tiles.where("tiles > 1").repartition(tasks, "rest", "tile"))
+    return _grow(tiles, member, only="position % tiles = tile").drop("tiles", "tile")
+
+
+def _grow(occurrences: DataFrame, member: str, only: str = "true") -> DataFrame:
     """Take each item of the `rest` of a basket as the next member, leaving the items after it as the rest."""
     return (
         occurrences.select("*", F.posexplode("rest").alias("position", member))
+        .where(only)
         .withColumn("rest", F.slice("rest", F.col("position") + 2, F.size("rest")))
         .drop("position")
     )
