@@ -1,12 +1,16 @@
 """The command line, from generated tables to a saved report."""
 
 import re
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from wardstar.cli import COMMANDS, build_parser, main
 from wardstar.jobs import JOBS
+from wardstar.sources.store import open_store
+from wardstar.warehouse.load import stage_load
+from wardstar.warehouse.options import LoadOptions
 
 
 def test_every_command_explains_itself(capsys):
@@ -39,3 +43,11 @@ def test_generate_load_and_report(spark, tmp_path, capsys):
 def test_a_refused_load_exits_with_its_reasons(spark, messy_export, tmp_path, capsys):
     assert main(["load", messy_export, str(tmp_path), "--strict"], spark) == 1
     assert "null_specialty_name (1)" in capsys.readouterr().err
+
+
+def test_a_run_resumed_on_a_later_day_keeps_its_load_date(spark, clinic_export, tmp_path):
+    options = LoadOptions(date(2020, 1, 1))
+    stage_load(spark, clinic_export, options, str(tmp_path), run_id="nightly", last_stage="dimensions")
+    assert main(["load", clinic_export, str(tmp_path), "--run-id", "nightly", "--namespace", "resumed"], spark) == 0
+    assert LoadOptions.of(open_store(spark, str(tmp_path))) == options
+    assert spark.table("resumed.fact_encounters").count() == 8

@@ -11,13 +11,14 @@ from tests.support import copy_of, frame, rows_of, write_export
 from wardstar.plans.full_load import load_warehouse, warehouse_strict_load
 from wardstar.plans.ingest import screen
 from wardstar.plans.table_loads import dim_patient, fact_encounters
+from wardstar.quality.audits import quarantine_summary
 from wardstar.sources import hospital
 from wardstar.sources.readers import Export
 from wardstar.sources.store import open_store
 from wardstar.warehouse import load, schema
-from wardstar.warehouse.encounters import facts_between
 from wardstar.warehouse.load import LoadRefused
 from wardstar.warehouse.options import EVERYTHING, REVENUE_ONLY, LoadOptions
+from wardstar.warehouse.star import rows_between
 
 LARGEST_CLAIMS = [(i, 5, "9999999999.99", None, None, None) for i in (8, 9)]
 
@@ -34,17 +35,46 @@ def test_the_clinic_loads_as_worked_out_by_hand(clinic_warehouse):
     facts = sorted(read(schema.FACT_ENCOUNTERS).collect())
     assert [fact.length_of_stay_days for fact in facts] == [4, 0, 4, 0, 2, 0, None, 1]
     assert facts[0][7:] == (20240101, 20240105, 2, 2, 2, 150, 120, 4, True)
-    assert rows_of(read(schema.BRIDGE_PROCEDURES)) == [(1, 1, 20240102), (1, 2, None), (3, 1, 20240102)]
+    links = [(1, 1, 20240102), (1, 2, None), (3, 1, 20240102)]
+    assert rows_of(read(schema.BRIDGE_PROCEDURES)) == [(*link, 20240101) for link in links]
     refused = read(hospital.ENCOUNTERS.quarantine)
     assert rows_of(refused, "encounter_id", "reason") == [(9, "department"), (10, "specialty")]
 
 
 def test_a_range_of_days_is_read_alone(clinic_warehouse):
-    facts = facts_between(clinic_warehouse, date(2024, 2, 5), date(2025, 1, 1))
+    facts = rows_between(clinic_warehouse, schema.FACT_ENCOUNTERS, date(2024, 2, 5), date(2025, 1, 1))
     assert rows_of(facts, "encounter_id") == [(6,)]
     assert all("encounter_month=202402" in path for path in facts.inputFiles())
 
 
+def test_every_claim_is_in_a_total_or_in_the_quarantine(spark, messy_export):
+    star = load.stage_load(spark, messy_export, REVENUE_ONLY).publish()
+    of_claims = ("count(*)", "sum(claim_amount)", "sum(allowed_amount)")
+    of_facts = ("sum(claim_count)", "sum(total_claim_amount)", "sum(total_allowed_amount)")
+    billed = Export(spark, messy_export).read(hospital.BILLING).selectExpr(*of_claims).first()
+    counted = star.read(schema.FACT_ENCOUNTERS).selectExpr(*of_facts).first()
+    refused = star.read(hospital.BILLING.quarantine).selectExpr(*of_claims).first()
+    assert list(billed) == [sum(parts) for parts in zip(counted, refused)]
+    assert ("billing", "encounter", refused[0]) in rows_of(quarantine_summary(spark, star))
+
+
+def test_an_overlong_name_refuses_only_a_load_that_checks_lengths(spark, tmp_path):
+    export = clinic_with(tmp_path / "export", {hospital.PATIENTS: [(7, "😀" * 100, "x" * 101, None, None, None)]})
+    location, options = str(tmp_path / "warehouse"), LoadOptions(measures=(), bridges=())
+    with pytest.raises(LoadRefused) as refusal:
+        load_warehouse(spark, export, location, options, check_lengths=True, run_id="lengths")
+    assert refusal.value.violations == {"dim_patient: last_name fits 100": 1}
+    assert load_warehouse(spark, export, location, options, run_id="lengths").version == 1
+
+
+def test_a_stopped_run_starts_over_if_its_source_has_changed(spark, tmp_path):
+    export = write_export(tmp_path, hospitals.clinic())
+    stopped = load.stage_load(spark, export, REVENUE_ONLY, run_id="nightly", last_stage="fact")
+    write_export(export, {hospital.ENCOUNTERS: [(11, 1, 1, "ER", "2024-01-09 20:00", None, 1)]})
+    resumed = load.stage_load(spark, export, REVENUE_ONLY, stopped.location, run_id="nightly")
+    assert resumed.read(schema.FACT_ENCOUNTERS).count() == 9
+
+
 def test_a_strict_load_names_every_violation_and_changes_nothing(spark, clinic_warehouse, tmp_path):
     bad_rows = {
         hospital.ENCOUNTERS: [(11, 1, 1, None, "2024-01-01 10:00", None, 1)],
@@ -87,7 +117,8 @@ def test_a_dimension_is_not_rekeyed_under_its_fact(spark, clinic_export, clinic_
 
 def test_validation_finds_broken_keys_references_and_required_columns(spark, clinic_warehouse, tmp_path):
     draft = copy_of(clinic_warehouse, tmp_path).edit()
-    draft.append(schema.BRIDGE_DIAGNOSES, frame(spark, schema.BRIDGE_DIAGNOSES.schema, [(1, 1, 9), (99, 1, 1)]))
+    links = [(1, 1, 9, 20240101), (99, 1, 1, 20240101)]
+    draft.append(schema.BRIDGE_DIAGNOSES, frame(spark, schema.BRIDGE_DIAGNOSES.schema, links))
     nameless = draft.read(schema.DIM_SPECIALTY).withColumns({"specialty_name": F.lit(None), "specialty_id": F.lit(1)})
     with pytest.raises(LoadRefused) as refusal:
         load.validate(draft.replace(schema.DIM_SPECIALTY, nameless))

@@ -1,6 +1,7 @@
 """Keeping a stored warehouse current: keys stay, replays change nothing, and the jobs work together."""
 
 from datetime import date, datetime
+from unittest.mock import Mock
 
 import pytest
 
@@ -8,9 +9,14 @@ from tests import hospitals
 from tests.support import assert_same_rows, copy_of, defined_rows, frame, rows_of, sql_rows, write_export
 from wardstar.plans import housekeeping, incremental, late_billing, provider_changes
 from wardstar.plans.backfill import backfill_children, backfill_encounters
+from wardstar.plans.full_load import load_warehouse
 from wardstar.quality.audits import warehouse_row_counts
+from wardstar.quality.reconcile import reconcile_monthly_revenue
+from wardstar.reports.revenue import monthly_revenue_by_claim_date
 from wardstar.sources import hospital
-from wardstar.warehouse import schema
+from wardstar.sources.catalog import register_tables
+from wardstar.sources.store import Snapshot
+from wardstar.warehouse import claims, schema
 from wardstar.warehouse.claims import HELD_CLAIMS, REVENUE_MEASURES
 from wardstar.warehouse.dimensions import last_key
 from wardstar.warehouse.load import stage_load, validate
@@ -33,7 +39,7 @@ def warehouse(clinic_warehouse, tmp_path):
 
 @pytest.fixture(scope="module")
 def loaded_january(spark, clinic_export):
-    return stage_load(spark, clinic_export, LoadOptions(cutoff=FEBRUARY)).publish()
+    return load_warehouse(spark, clinic_export, options=LoadOptions(cutoff=FEBRUARY))
 
 
 @pytest.fixture
@@ -41,6 +47,24 @@ def january(loaded_january, tmp_path):
     return copy_of(loaded_january, tmp_path / "january")
 
 
+@pytest.fixture
+def fact_reads(monkeypatch):
+    """The months asked for by each read of the encounter fact, or None for a read of all of it."""
+    reads, read = [], Snapshot.read
+
+    def recording(store, table, partitions=None):
+        if table is FACT_ENCOUNTERS:
+            reads.append(None if partitions is None else set(partitions))
+        return read(store, table, partitions)
+
+    monkeypatch.setattr(Snapshot, "read", recording)
+    return reads
+
+
+def changed_partitions(before, after, table):
+    return {folder.rpartition("=")[2] for folder in set(before.folders[table.name]) ^ set(after.folders[table.name])}
+
+
 def message(message_id, billing_id, encounter_id, allowed, posted_day):
     return message_id, billing_id, encounter_id, "100.00", allowed, "2024-01-25", "Paid", datetime(2024, 3, posted_day)
 
@@ -64,7 +88,7 @@ def test_an_increment_adds_members_rows_and_links_and_keeps_old_keys(spark, expo
     old = rows_of(january.read(FACT_ENCOUNTERS), *keys)
     assert rows_of(after.read(FACT_ENCOUNTERS), *keys) == [*old, (7, 0, 7, 4), (8, 4, 2, 3), (9, 6, 3, 3)]
     assert (revenue(january)[1], revenue(after)[1]) == ((1, 80), (2, 120))
-    assert (7, 3, 1) in rows_of(after.read(schema.BRIDGE_DIAGNOSES))
+    assert (7, 3, 1, 20240220) in rows_of(after.read(schema.BRIDGE_DIAGNOSES))
     assert rows_of(after.read(incremental.LOAD_LOG)) == [(FEBRUARY, 3, 1, 9, 3, 120)]
     assert incremental.load_increment(spark, export, after.location, FEBRUARY, MARCH).version == after.version
 
@@ -97,8 +121,9 @@ def test_corrections_move_claims_and_stale_or_repeated_ones_do_nothing(spark, ex
     replayed = late_billing.apply_billing_feed(spark, export, warehouse.location)
     assert replayed.folders["fact_encounters"] == corrected.folders["fact_encounters"]
 
-    claims = late_billing.rebuild_claim_fact(spark, export, warehouse.location).read(schema.FACT_CLAIMS)
-    assert rows_of(claims, "billing_id", "encounter_key", "allowed_amount") == [(1, 2, 75), (2, 1, 40)]
+    for star in (replayed, late_billing.rebuild_claim_fact(spark, export, warehouse.location)):
+        stored = star.read(schema.FACT_CLAIMS)
+        assert rows_of(stored, "billing_id", "encounter_key", "allowed_amount") == [(1, 2, 75), (2, 1, 40)]
 
 
 def test_a_held_claim_counts_once_its_encounter_is_loaded(spark, export, january):
@@ -129,6 +154,56 @@ def test_increments_and_feed_deliveries_in_turn_end_where_one_load_would(spark,
         SEMI JOIN billing_feed USING (billing_id) ANTI JOIN $loaded_encounters USING (encounter_id)
     """
     assert_same_rows(rows_of(star.read(HELD_CLAIMS), "billing_id"), sql_rows(export, held))
+    refused = rows_of(claims.quarantined(star, hospital.BILLING), "billing_id")
+    assert_same_rows(refused, sql_rows(export, held.replace("SEMI JOIN", "ANTI JOIN")))
+    ((*_, fact_rows, total_claims, allowed),) = rows_of(star.read(incremental.LOAD_LOG))[-1:]
+    assert (fact_rows, total_claims, allowed) == (len(totals), *(sum(row[at] for row in totals) for at in (1, 3)))
+
+
+def test_sql_readers_the_claim_fact_and_the_reconciliation_follow_every_update(spark, export, january):
+    namespace = register_tables(january, [FACT_ENCOUNTERS])
+
+    def revenue_everywhere(star):
+        totals = [
+            spark.table(f"{namespace}.fact_encounters").selectExpr("sum(total_allowed_amount)"),
+            monthly_revenue_by_claim_date(spark, star.location).selectExpr("sum(total_allowed_amount)"),
+            reconcile_monthly_revenue(spark, export, star).selectExpr("sum(star_amount)", "sum(source_amount)"),
+        ]
+        return [amount for total in totals for amount in total.first()]
+
+    write_export(export, {hospital.BILLING_FEED: [message(1, 1, 1, "75.00", 1)]})
+    assert revenue_everywhere(late_billing.apply_billing_feed(spark, export, january.location)) == [75] * 4
+    after = incremental.load_increment(spark, export, january.location, FEBRUARY, MARCH)
+    assert revenue_everywhere(after) == [115] * 4
+    write_export(export, {hospital.BILLING: [(9, 1, "9.00", "9.00", "2024-01-09", "Paid")]})
+    assert revenue_everywhere(after) == [115, 115, 115, 124]
+
+
+def test_backfill_releases_the_claims_of_an_encounter_that_arrives_late(spark, export):
+    write_export(export, {hospital.BILLING: [(8, 11, None, "5.00", None, None), (9, None, None, "6.00", None, None)]})
+    before = stage_load(spark, export, LoadOptions(bridges=())).publish()
+    assert rows_of(before.read(hospital.BILLING.quarantine), "billing_id") == [(8,), (9,)]
+    write_export(export, {hospital.ENCOUNTERS: [(11, 1, 1, "ER", "2024-01-09 20:00", None, 1)]})
+    after = backfill_encounters(spark, export, before.location)
+    assert revenue(after)[11] == (1, 5) and rows_of(after.read(hospital.BILLING.quarantine), "billing_id") == [(9,)]
+
+
+def test_new_encounters_and_the_log_open_only_the_months_of_the_increment(spark, export, fact_reads):
+    before = stage_load(spark, export, LoadOptions(measures=(), cutoff=FEBRUARY)).publish()
+    fact_reads.clear()
+    after = incremental.load_increment(spark, export, before.location, FEBRUARY, MARCH)
+    assert fact_reads and all(months == {202402} for months in fact_reads)
+    assert rows_of(after.read(incremental.LOAD_LOG)) == [(FEBRUARY, 2, 0, 8, 0, 0)]
+
+
+def test_a_claim_batch_looks_up_billing_and_the_fact_once(spark, export, warehouse, fact_reads, monkeypatch):
+    lookups = Mock(wraps=claims.within_span)
+    monkeypatch.setattr(claims, "within_span", lookups)
+    write_export(export, {hospital.BILLING_FEED: [message(1, 1, 1, "75.00", 1), message(2, 50, 2, "5.00", 1)]})
+    after = late_billing.apply_billing_feed(spark, export, warehouse.location)
+    assert fact_reads == [None, {202401}]
+    assert sum("billing.parquet" in str(call.args[0].inputFiles()) for call in lookups.call_args_list) == 1
+    assert revenue(after) == {1: (2, 115), 2: (1, 5), 3: (1, 0)}
 
 
 def test_the_revenue_summary_takes_each_version_of_a_claim_once(spark, export):
@@ -150,7 +225,7 @@ def test_backfill_picks_up_a_late_link(spark, export, warehouse):
     validate(after)
     assert (4, 4, 1) in rows_of(after.read(FACT_ENCOUNTERS), "encounter_key", "encounter_id", "procedure_count")
     links = rows_of(warehouse.read(schema.BRIDGE_PROCEDURES))
-    assert rows_of(after.read(schema.BRIDGE_PROCEDURES)) == [*links, (4, 2, 20240501)]
+    assert rows_of(after.read(schema.BRIDGE_PROCEDURES)) == [*links, (4, 2, 20240501, 20240204)]
 
 
 def test_backfill_loads_late_and_quarantined_encounters_but_not_deleted_ones(spark, export):
@@ -166,7 +241,7 @@ def test_backfill_loads_late_and_quarantined_encounters_but_not_deleted_ones(spa
     validate(after)
 
     assert rows_of(after.read(FACT_ENCOUNTERS), "encounter_key", "encounter_id")[6:] == [(7, 7), (9, 10), (10, 11)]
-    assert (9, 3, 1) in rows_of(after.read(schema.BRIDGE_DIAGNOSES))
+    assert (9, 3, 1, 20240115) in rows_of(after.read(schema.BRIDGE_DIAGNOSES))
     for table in (hospital.ENCOUNTERS, hospital.ENCOUNTER_DIAGNOSES):
         assert rows_of(after.read(table.quarantine), "encounter_id") == [(9,)]
 
@@ -184,16 +259,32 @@ def test_a_backdated_change_gives_effect_to_one_that_had_none(spark, export, war
     assert history(2, 1, "A", "One", None, 1, 1, may) == expected
 
 
+def test_one_providers_change_rewrites_one_bucket_of_the_history(spark, export):
+    before = provider_changes.record_provider_history(spark, export)
+    write_export(export, {hospital.PROVIDER_CHANGES: [(1, 1, "A", "New", "MD", 1, 1, "2024-05-01 00:00")]})
+    after = provider_changes.record_provider_history(spark, export, before.location)
+    assert len(changed_partitions(before, after, PROVIDER_HISTORY)) == 1 < len(after.partitions(PROVIDER_HISTORY))
+
+
+def test_an_older_change_delivered_on_its_own_overwrites_nothing(spark, warehouse, tmp_path):
+    for number, (name, month) in enumerate([("June", 6), ("January", 1)]):
+        change = (number, 1, "A", name, "MD", 1, 1, datetime(2024, month, 1))
+        delivery = write_export(tmp_path / name, {hospital.PROVIDER_CHANGES: [change]})
+        after = provider_changes.apply_provider_changes(spark, delivery, warehouse.location)
+    assert rows_of(after.read(schema.DIM_PROVIDER), "provider_id", "last_name")[0] == (1, "June")
+
+
 def test_repair_fills_unknown_keys_once_and_leaves_known_ones(spark, export):
     changes = [(1, 3, "C", "Six", "NP", 2, 1, "2024-05-01 00:00"), (2, 1, "A", "One", "MD", 2, 1, "2024-05-01 00:00")]
-    write_export(export, {hospital.PROVIDER_CHANGES: changes})
-    before = stage_load(spark, export, LoadOptions(measures=(), bridges=(), keep_unknown=True)).publish()
+    write_export(export, {hospital.PROVIDER_CHANGES: changes, hospital.BILLING: [(9, 10, None, None, None, None)]})
+    before = load_warehouse(spark, export, options=LoadOptions(bridges=(), keep_unknown=True))
     repaired = provider_changes.apply_provider_changes(spark, export, before.location)
     validate(repaired)
 
     columns = ("encounter_id", "specialty_key")
     old, new = (dict(rows_of(star.read(FACT_ENCOUNTERS), *columns)) for star in (before, repaired))
     assert old[10] == schema.UNKNOWN_KEY and new == {**old, 10: 2}
+    assert rows_of(repaired.read(schema.FACT_CLAIMS), "billing_id", "specialty_key") == [(1, 1), (2, 1), (3, 2), (9, 2)]
     again = provider_changes.apply_provider_changes(spark, export, before.location)
     assert again.folders["fact_encounters"] == repaired.folders["fact_encounters"]
     assert rows_of(again.read(schema.DIM_PROVIDER)) == rows_of(repaired.read(schema.DIM_PROVIDER))
@@ -212,3 +303,13 @@ def test_deleting_encounters_takes_their_links_and_retires_their_keys(spark, war
     for bridge in schema.BRIDGES:
         assert set(rows_of(after.read(bridge.table), "encounter_key")) == {(3,)}
     assert last_key(after, FACT_ENCOUNTERS) == 8
+
+
+def test_deleting_an_encounter_leaves_the_other_months_of_every_table_alone(spark, export):
+    write_export(export, {hospital.ENCOUNTER_DIAGNOSES: [(8, 4, 1, 1), (9, 6, 1, 1)]})
+    write_export(export, {hospital.ENCOUNTER_PROCEDURES: [(9, 4, 1, None)]})
+    before = stage_load(spark, export, LoadOptions(measures=())).publish()
+    after = housekeeping.delete_encounters(spark, before.location, frame(spark, "encounter_id bigint", [(4,)]))
+    for table in (FACT_ENCOUNTERS, schema.BRIDGE_DIAGNOSES, schema.BRIDGE_PROCEDURES):
+        assert changed_partitions(before, after, table) == {"202402"}
+    assert rows_of(after.read(schema.BRIDGE_DIAGNOSES, [202402]), "encounter_key") == [(6,)]

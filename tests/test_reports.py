@@ -1,7 +1,9 @@
 """The standard reports on a clinic small enough to work them out by hand, row order included."""
 
+import re
 from datetime import date, datetime
 from decimal import Decimal
+from unittest.mock import Mock
 
 import pytest
 
@@ -10,8 +12,9 @@ from tests.support import assert_same_rows, defined_rows, in_order, rows_of, run
 from wardstar.definitions import sql_definition
 from wardstar.plans.report_suite import REPORTS, report_suite_run, report_timing_comparison
 from wardstar.quality import checks, reconcile
-from wardstar.reports import code_pairs, readmissions, revenue, stays, volume
-from wardstar.sources.hospital import SOURCE_TABLES
+from wardstar.reports import code_pairs, joins, readmissions, revenue, stays, volume
+from wardstar.sources.hospital import BILLING, SOURCE_TABLES
+from wardstar.sources.readers import Export, Frames
 from wardstar.warehouse.load import stage_load
 from wardstar.warehouse.options import LoadOptions
 
@@ -103,7 +106,36 @@ def test_the_suite_saves_every_report_and_a_rerun_replaces_them(spark, clinic_ex
     for export in (clinic_export, messy_export):
         summary = report_suite_run(spark, export, str(tmp_path / "warehouse"), str(tmp_path / "reports")).collect()
         assert_same_rows(summary, expected(export))
-    assert all((tmp_path / "reports" / row.report_name).is_dir() for row in summary)
+    for row in summary:
+        assert spark.read.parquet(str(tmp_path / "reports" / row.report_name)).count() == row.row_count
+
+
+def test_star_reports_with_date_bounds_open_only_those_months(spark, clinic_warehouse):
+    def months_opened(result):
+        return set(re.findall(r"encounter_month=(\d+)", " ".join(result.inputFiles())))
+
+    volumes = volume.monthly_encounters_star(spark, clinic_warehouse, first_day=date(2024, 2, 5))
+    assert in_order(volumes) == [(2024, 2, FEBRUARY, "Cardiology", "Outpatient", 1, 1)]
+    revenues = revenue.monthly_revenue_star(spark, clinic_warehouse, last_day=date(2024, 1, 31))
+    assert in_order(revenues) == [(JANUARY, "Cardiology", 120, 2), (JANUARY, "Oncology", 0, 1)]
+    pairs = code_pairs.top_pairs_star(spark, clinic_warehouse, first_day=FEBRUARY)
+    assert in_order(pairs) == []
+    assert list(map(months_opened, (volumes, revenues, pairs))) == [{"202402"}, {"202401"}, set()]
+
+    day = date(2024, 1, 10)
+    rates = readmissions.readmission_rate_star(spark, clinic_warehouse, first_day=day, last_day=day)
+    assert in_order(rates) == [("Cardiology", 1, 1, 100)]
+
+
+def test_an_encounter_with_a_third_of_the_claims_reaches_the_join_as_a_few_rows(strained, clinic_export, monkeypatch):
+    encounter, day = "if(id % 3 = 0, 1, id + 100) AS encounter_id", "date'2024-01-31' + int(id % 2) AS claim_date"
+    claims = strained.range(30_000).selectExpr("id AS billing_id", encounter, day, "1.5 AS allowed_amount")
+    join = Mock(wraps=joins.claims_by_specialty)
+    monkeypatch.setattr(joins, "claims_by_specialty", join)
+    source = Frames(strained, {BILLING.name: claims}, fallback=Export(strained, clinic_export))
+    expected = [(month, "Cardiology", 7500, 5000) for month in (JANUARY, FEBRUARY)]
+    assert in_order(revenue.monthly_revenue_source(strained, source)) == expected
+    assert join.call_args.args[0].where("encounter_id = 1").count() == 2
 
 
 def test_timing_comparison(spark, clinic_export):

@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import frame, rows_of
 from wardstar.session import run_together
-from wardstar.sources import hospital
+from wardstar.sources import catalog, hospital
 from wardstar.sources.catalog import register_tables
 from wardstar.sources.files import scratch_folder, scratch_scope
 from wardstar.sources.readers import FORMAT_OPTIONS, Export, Namespace, open_source
@@ -82,13 +82,36 @@ def test_the_catalog_shows_one_version_with_comments_and_statistics(spark, store
     assert register_tables(newer, [NOTES, VISITS]) == namespace
 
     assert rows_of(Namespace(spark, namespace).read(VISITS)) == rows_of(newer.read(VISITS))
-    details = dict(rows_of(spark.sql(f"DESCRIBE EXTENDED {namespace}.notes"), "col_name", "data_type"))
+    version, (notes_entry, _) = spark.table(f"{namespace}.current_version").first()
+    details = dict(rows_of(spark.sql(f"DESCRIBE EXTENDED {namespace}.{notes_entry}"), "col_name", "data_type"))
     assert details["Comment"] == NOTES.comment and details["Statistics"].endswith(" 2 rows")
+    assert spark.catalog.getTable(f"{namespace}.notes").description == NOTES.comment
+    assert version == 2 and spark.sql(f"SHOW TABLES IN {namespace}").count() == 5
     assert store.read(VISITS).count() == 4
 
 
+@pytest.mark.parametrize("step, calls", [("_add_entry", 1), ("_set_view", 1), ("_set_view", 2), ("_set_view", 3)])
+def test_sql_readers_see_one_whole_version_wherever_a_switch_fails(spark, store, monkeypatch, step, calls):
+    namespace, working, allowed = register_tables(store, [NOTES, VISITS]), getattr(catalog, step), iter(range(calls))
+
+    def fail_later(*arguments):
+        if next(allowed, None) is None:
+            raise ConnectionError("the catalog went away")
+        working(*arguments)
+
+    def visible_rows():
+        return [spark.table(f"{namespace}.{table.name}").count() for table in (NOTES, VISITS)]
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(catalog, step, fail_later)
+        store.start_over().replace(NOTES, spark.range(5)).clear(VISITS).publish()
+    assert visible_rows() == ([5, 0] if calls > 1 else [2, 4])
+    open_store(spark, store.location).edit().append(NOTES, spark.range(1)).publish()
+    assert visible_rows() == [6, 0]
+
+
 @pytest.mark.parametrize("file_format", ["csv", "json", "orc"])
-@pytest.mark.parametrize("table", [hospital.DIAGNOSIS_CODES, hospital.BILLING_FEED], ids=lambda table: table.name)
+@pytest.mark.parametrize("table", [hospital.DIAGNOSIS_CODES, hospital.BILLING_FEED, hospital.ENCOUNTER_PROCEDURES])
 def test_exports_in_other_formats_read_back_exactly(strained, messy_export, tmp_path, table, file_format):
     rows = Export(strained, messy_export).read(table)
     exact = {

@@ -85,10 +85,39 @@ def test_every_readmitted_stay_gets_one_alert_with_a_true_return(results, messy_
     assert {(alert[0], alert[3]) for alert in alerts} <= returns
 
 
+def test_the_encounter_and_billing_streams_can_share_a_warehouse(spark, messy_export, tmp_path):
+    tables, location = hospitals.messy_hospital(), str(tmp_path / "store")
+    visits = tables.pop(ENCOUNTERS)
+    export = write_export(tmp_path / "export", {**tables, ENCOUNTERS: visits[::2]})
+    loads.stream_fact_append(spark, export, location)
+    write_export(export, {ENCOUNTERS: visits[1::2]})
+    streams = (loads.stream_fact_append, loads.stream_late_billing_upsert)
+    run_together(spark, [partial(stream, spark, export, location) for stream in streams])
+    totals = rows_of(loads.stream_late_billing_upsert(spark, export, location))
+    assert_same_rows(totals, defined_rows(loads.stream_late_billing_upsert, messy_export))
+
+
+def test_state_is_kept_on_disk_without_changing_the_session(spark, clinic_export, tmp_path):
+    claims.stream_unbilled_encounters(spark, clinic_export, str(tmp_path))
+    assert list(tmp_path.glob("_checkpoints/*/state/0/0/*.changelog"))
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def append(draft, batch):
     draft.append(BILLING, batch)
 
 
+def test_a_batch_that_another_writer_overtakes_is_applied_again(spark, clinic_export):
+    def append_while_another_publishes(draft, batch):
+        append(draft, batch)
+        if not draft.has(ENCOUNTERS):
+            open_store(spark, draft.location).edit().create(ENCOUNTERS).publish()
+
+    stream = Export(spark, clinic_export).stream(BILLING)
+    store = run_stream(stream, open_store(spark), "claims", append_while_another_publishes, None)
+    assert store.version == 2 and store.has(ENCOUNTERS) and store.read(BILLING).count() == 3
+
+
 def test_a_batch_that_fails_after_writing_is_hidden_and_then_applied_once(spark, clinic_export, tmp_path):
     def append_and_fail(draft, batch):
         append(draft, batch)

@@ -64,7 +64,8 @@ def provider_handoff_rank(
     tables = open_source(spark, source)
     providers = tables.read(PROVIDERS).select("provider_id")
     encounters = tables.read(ENCOUNTERS).where(present("patient_id", "encounter_date"))
-    edges = materialize(handoffs(encounters.join(providers, "provider_id", "left_semi"), days), "handoffs")
+    attended = materialize(encounters.join(providers, "provider_id", "left_semi"), "attended-encounters")
+    edges = materialize(handoffs(attended, days), "handoffs")
 
     ranked = page_rank(providers.toDF("node"), edges, iterations, damping).toDF("provider_id", "score")
     for end, name in {"target": "handoffs_in", "source": "handoffs_out"}.items():

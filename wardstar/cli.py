@@ -41,22 +41,30 @@ def load(
     cutoff: date | None = None,
     keep_unknown: bool = False,
     strict: bool = False,
+    check_lengths: bool = False,
     run_id: str | None = None,
+    namespace: str | None = None,
 ) -> Snapshot:
-    """Rebuild, validate and publish the warehouse, with ages as of today unless a load date is given."""
-    options = LoadOptions(load_date or date.today(), cutoff=cutoff, keep_unknown=keep_unknown)
-    return full_load.load_warehouse(spark, source, warehouse, options, strict=strict, run_id=run_id)
+    """Rebuild, validate and publish the warehouse, and list it with fresh statistics in a namespace if it has one.
+
+    Ages are as of the load date, which by default is the day on which the run first started.
+    """
+    stopped = open_store(spark, warehouse).start_over(run_id)
+    started = LoadOptions.of(stopped).load_date if stopped.properties else date.today()
+    options = LoadOptions(load_date or started, cutoff=cutoff, keep_unknown=keep_unknown)
+    checks = {"strict": strict, "check_lengths": check_lengths}
+    return full_load.load_warehouse(spark, source, warehouse, options, run_id=run_id, namespace=namespace, **checks)
 
 
 def register(spark: SparkSession, warehouse: str, namespace: str) -> Snapshot:
-    """Point a catalog namespace at the warehouse's newest version, and refresh its statistics."""
+    """Have a catalog namespace follow the warehouse from its newest version on, and refresh its statistics."""
     current = open_store(spark, warehouse)
     register_tables(current, LoadOptions.of(current).star_tables, namespace)
     return current
 
 
 def read_table(spark: SparkSession, location: str, table: str) -> DataFrame:
-    """The current rows of any table at a location, such as a quarantine or a saved report."""
+    """The current rows of any table at a location, such as a quarantine or the load log."""
     store = open_store(spark, location)
     if table not in store.tables:
         raise LookupError(f"The tables at {location} are: {', '.join(sorted(store.tables)) or 'none'}")

@@ -76,11 +76,12 @@ def overlong_texts(rows: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def broken_constraints(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
+def broken_constraints(rows: DataFrame, table: Table, parents: Tables, *, lengths: bool = False) -> DataFrame:
     """Each declared key, required column or reference that the rows break: `constraint` and `violations`.
 
     This says how many rows are surplus or null and how many ids lack a parent, but not which. That
-    lets it compare bitmaps, and makes it cheap enough to run before every publication.
+    lets it compare bitmaps, and makes it cheap enough to run before every publication. With
+    `lengths`, texts over their declared limits count as well.
     """
 
     def named(counts: DataFrame, constraint: str) -> DataFrame:
@@ -95,6 +96,8 @@ def broken_constraints(rows: DataFrame, table: Table, parents: Tables) -> DataFr
     for field in table.fields:
         if field.unique:
             checks.append(named(surplus([field.name]), f"{field.name} is unique"))
+        if lengths and field.max_length:
+            checks.append(named(rows.where(too_long(field)).selectExpr("1"), f"{field.name} fits {field.max_length}"))
         if field.parent:
             orphans = bitmaps.unknown_ids(rows, field.name, parents.read(field.parent), field.parent.id)
             checks.append(named(orphans, f"{field.name} is in {field.parent.name}"))

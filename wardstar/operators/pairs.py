@@ -30,8 +30,8 @@ class Pairs:
     """The pairs of a left and a right item in each group.
 
     The group is an integer column, and a side's item is all its other columns. `keep` restricts the
-    pairs. If the sides are costly to compute, `sized_by` names cheaper frames with the same groups in
-    about the same sizes. Counts have `pair_rows`, the number of rows that a plain join on the group
+    pairs. If the `wide_groups` are already known, or can be found on cheaper frames, the sides are not
+    searched for them. Counts have `pair_rows`, the number of rows that a plain join on the group
     would give, and `groups`, the number of groups that hold both items.
     """
 
@@ -41,14 +41,14 @@ class Pairs:
         right: DataFrame,
         group: str,
         keep: Column | None = None,
-        sized_by: Sequence[DataFrame] = (),
+        wide_groups: list[int] | None = None,
     ):
         self._sides = [side.where(present(group)) for side in (left, right)]
         self._group = group
         self._keep = F.lit(True) if keep is None else keep
         self._left_items, self._right_items = (side.drop(group).columns for side in (left, right))
         self._items = [*self._left_items, *self._right_items]
-        self.wide_groups = _find_wide_groups(sized_by or (left, right), group)
+        self.wide_groups = find_wide_groups((left, right), group) if wide_groups is None else wide_groups
 
     def each(self) -> DataFrame:
         """One row per group and pair of its distinct items."""
@@ -131,7 +131,7 @@ class Pairs:
         return pairs.groupBy(*self._items).agg(F.sum("pair_rows").alias("pair_rows"), F.sum("groups").alias("groups"))
 
 
-def _find_wide_groups(sides: Sequence[DataFrame], group: str) -> list[int]:
+def find_wide_groups(sides: Sequence[DataFrame], group: str) -> list[int]:
     """An estimate is enough, because it only chooses between two paths that both count every row."""
     rows = union_all(side.select(group) for side in sides).where(present(group))
     sizes = rows.sample(SIZE_ESTIMATE_SHARE, seed=0).groupBy(group).count()

@@ -44,6 +44,23 @@ def not_matching(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return rows.join(summarize(others, [key], F.count("*")), key, "left_anti")
 
 
+def within_span(rows: DataFrame, others: DataFrame, *ids: str) -> DataFrame:
+    """The rows in which one of the id columns lies between its lowest and highest value in `others`.
+
+    Ahead of a join, this filter reaches the scan and skips the files and row groups of other id ranges.
+    """
+    spans = others.agg(*(F.array(F.min(name), F.max(name)) for name in ids)).first()
+    return rows.where(any_of(F.col(name).between(*span) for name, span in zip(ids, spans)))
+
+
+def sort_summary(summary: DataFrame, *order: Column) -> DataFrame:
+    """Sort an aggregate over a few labels, such as months and specialties, in the task that finishes it.
+
+    That task reads one partial row per group and earlier task. A global sort would add a sampling job and a shuffle.
+    """
+    return summary.coalesce(1).sortWithinPartitions(*order)
+
+
 def join_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add counts and sums that have at most one row per key, as 0 where a row has none."""
     measures = [name for name in totals.columns if name not in keys]

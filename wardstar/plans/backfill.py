@@ -7,19 +7,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardstar.operators.relational import not_matching
 from wardstar.plans.full_load import monthly_control_totals
 from wardstar.plans.provider_changes import apply_provider_changes
 from wardstar.session import run_together
 from wardstar.sources.hospital import BILLING, ENCOUNTERS
 from wardstar.sources.readers import Frames, Source, open_source
 from wardstar.sources.store import Snapshot, open_store
-from wardstar.sources.table import Table
-from wardstar.warehouse.claims import claims_in_force, release_held_claims
-from wardstar.warehouse.encounters import add_encounters, restate_measures, roll_up
-from wardstar.warehouse.load import add_bridges, add_dimensions, new_arrivals, stage_load, up_to_cutoff
+from wardstar.warehouse.claims import add_claims, claims_in_force
+from wardstar.warehouse.encounters import restate_measures, roll_up
+from wardstar.warehouse.load import add_arrivals, add_bridges, add_dimensions, new_arrivals, stage_load, up_to_cutoff
 from wardstar.warehouse.options import ENCOUNTERS_ONLY, REVENUE_ONLY, LoadOptions
-from wardstar.warehouse.schema import BRIDGES, CHILD_TABLES, FACT_ENCOUNTERS
+from wardstar.warehouse.schema import BRIDGES, CHILD_TABLES, FACT_CLAIMS, FACT_ENCOUNTERS
 
 
 def backfill_encounters(spark: SparkSession, source: Source, warehouse: str) -> Snapshot:
@@ -29,17 +27,10 @@ def backfill_encounters(spark: SparkSession, source: Source, warehouse: str) ->
     provider who has since arrived. Whatever still cannot load is quarantined again.
     """
     draft = open_store(spark, warehouse).edit()
-    options = LoadOptions.of(draft)
-    tables = up_to_cutoff(open_source(spark, source), options)
+    tables = up_to_cutoff(open_source(spark, source), LoadOptions.of(draft))
     arrivals = new_arrivals(draft, tables, tables.read(ENCOUNTERS))
-
-    def release(quarantine: Table) -> None:
-        draft.replace(quarantine, not_matching(draft.read(quarantine), arrivals.read(ENCOUNTERS), "encounter_id"))
-
-    quarantines = filter(draft.has, (table.quarantine for table in options.activity_tables))
-    run_together(spark, [partial(add_dimensions, draft, arrivals), *(partial(release, table) for table in quarantines)])
-    add_encounters(draft, arrivals)
-    run_together(spark, [partial(add_bridges, draft, arrivals), partial(release_held_claims, draft)])
+    add_dimensions(draft, arrivals)
+    add_arrivals(draft, arrivals)
     return draft.publish()
 
 
@@ -53,7 +44,7 @@ def quarantine_replay(spark: SparkSession, source: Source, warehouse: str | None
 
 
 def backfill_children(spark: SparkSession, source: Source, warehouse: str) -> Snapshot:
-    """Publish the fact's measures and both bridges as the source's child rows stand now, keeping all keys.
+    """Publish the fact's measures, bridges and claims as the source's child rows stand now, keeping all keys.
 
     This catches what a stream left at its defaults, and links or claims entered too late for the
     increment of their date. Only months whose measures changed are rewritten.
@@ -63,13 +54,15 @@ def backfill_children(spark: SparkSession, source: Source, warehouse: str) -> Sn
     tables = open_source(spark, source)
     tables = Frames(spark, {BILLING.name: claims_in_force(draft, tables)}, fallback=tables)
     rollups = [roll_up(tables.read(child), child) for child in CHILD_TABLES]
+    facts = draft.read(FACT_ENCOUNTERS)
 
-    def rebuild_bridges() -> None:
+    def rebuild_dependents() -> None:
         add_dimensions(draft, tables)
-        draft.clear(*(table for bridge in BRIDGES for table in (bridge.table, bridge.links.quarantine)))
-        add_bridges(draft, tables)
+        dependents = [FACT_CLAIMS, *(bridge.table for bridge in BRIDGES), *(t.quarantine for t in CHILD_TABLES)]
+        draft.clear(*filter(draft.has, dependents))
+        run_together(spark, [partial(add, draft, tables, facts) for add in (add_bridges, add_claims)])
 
-    run_together(spark, [rebuild_bridges, partial(restate_measures, draft, draft.read(FACT_ENCOUNTERS), rollups)])
+    run_together(spark, [rebuild_dependents, partial(restate_measures, draft, facts, rollups)])
     return draft.publish()
 
 

@@ -14,12 +14,13 @@ from wardstar.operators.constraints import repeated_values
 from wardstar.operators.relational import any_of, join_totals, present
 from wardstar.quality.audits import row_counts
 from wardstar.session import run_together
-from wardstar.sources.catalog import register_tables
+from wardstar.sources.catalog import default_namespace, keep_listed
 from wardstar.sources.hospital import BILLING, PATIENTS
 from wardstar.sources.readers import Source, open_source
 from wardstar.sources.store import Snapshot, open_store
 from wardstar.sources.table import Tables
 from wardstar.warehouse import schema
+from wardstar.warehouse.claims import load_claim_fact
 from wardstar.warehouse.encounters import TOTALS, roll_up
 from wardstar.warehouse.load import LoadRefused, stage_load, validate
 from wardstar.warehouse.options import DEFAULT_LOAD_DATE, ENCOUNTERS_ONLY, EVERYTHING, LoadOptions
@@ -33,21 +34,28 @@ def load_warehouse(
     options: LoadOptions = EVERYTHING,
     *,
     strict: bool = False,
+    check_lengths: bool = False,
     run_id: str | None = None,
+    namespace: str | None = None,
 ) -> Snapshot:
     """Write every table anew, validate them and publish them as one version.
 
-    Bad source rows are quarantined, unless `strict` makes them refuse the load. After a refusal or
-    a crash, readers still see the previous version, and a rerun with the same `run_id` keeps the
-    stages that had finished.
+    Bad source rows are quarantined, unless `strict` makes them refuse the load. With `check_lengths`, so
+    does a text over its declared limit. After a refusal or a crash, readers still see the previous
+    version, and a rerun with the same `run_id` keeps the stages that had finished. A catalog `namespace`
+    gets the star tables with fresh statistics, and follows every later version.
     """
     if strict:
         violations = strict_violations(open_source(spark, source))
         if any(violations.values()):
             raise LoadRefused(violations)
     draft = stage_load(spark, source, options, warehouse, run_id=run_id)
-    validate(draft)
-    return draft.publish()
+    validate(draft, check_lengths=check_lengths)
+    if BILLING in options.measures:
+        load_claim_fact(draft, open_source(spark, source))
+    if namespace:
+        keep_listed(draft, options.star_tables, namespace)
+    return draft.publish(analyze=True)
 
 
 def strict_rules(source: Tables) -> dict[str, DataFrame]:
@@ -83,9 +91,8 @@ def warehouse_full_load(
     namespace: str | None = None,
 ) -> DataFrame:
     """Load all eleven star tables, list them in the catalog with fresh statistics, and count their rows."""
-    options = LoadOptions(load_date)
-    published = load_warehouse(spark, source, warehouse, options)
-    register_tables(published, options.star_tables, namespace)
+    options, store = LoadOptions(load_date), open_store(spark, warehouse)
+    published = load_warehouse(spark, source, store.location, options, namespace=namespace or default_namespace(store))
     return row_counts(published, options.star_tables)
 
 

@@ -20,7 +20,7 @@ from wardstar.sources.store import Snapshot, open_store
 from wardstar.sources.table import Table
 from wardstar.warehouse import schema
 from wardstar.warehouse.dimensions import age_on
-from wardstar.warehouse.encounters import DELETED_ENCOUNTERS
+from wardstar.warehouse.encounters import DELETED_ENCOUNTERS, adjust_fact_totals
 from wardstar.warehouse.load import stage_load
 from wardstar.warehouse.options import BRIDGES_ONLY, DEFAULT_LOAD_DATE, LoadOptions
 
@@ -64,11 +64,12 @@ def delete_encounters(spark: SparkSession, warehouse: str, encounters: DataFrame
     doomed = materialize(doomed, "deleted-facts").withColumn("delete", F.lit(True))
 
     def cascade(table: Table) -> None:
-        draft.replace(table, draft.read(table).join(doomed, "encounter_key", "left_anti"))
+        draft.replace_rows_of(table, doomed, ["encounter_key"], table.empty(spark))
 
     steps = [
         partial(draft.merge, schema.FACT_ENCOUNTERS, doomed, delete_when="delete"),
         partial(draft.append, DELETED_ENCOUNTERS, doomed),
+        partial(adjust_fact_totals, draft, doomed, -1),
         *(partial(cascade, table) for table in DEPENDENT_TABLES if draft.has(table)),
     ]
     run_together(spark, steps)

@@ -8,23 +8,20 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.functions.dates import day_literal, midnight
-from wardstar.functions.numbers import MONEY_TOTAL, total
-from wardstar.session import run_together
+from wardstar.functions.numbers import MONEY_TOTAL
 from wardstar.sources.files import materialize, scratch_scope
 from wardstar.sources.hospital import BILLING, ENCOUNTERS
 from wardstar.sources.readers import Source, open_source
 from wardstar.sources.store import Draft, Snapshot, open_store
 from wardstar.sources.table import Field, Table, Tables
-from wardstar.warehouse.claims import REVENUE_MEASURES, claim_versions, refresh_totals, release_held_claims
-from wardstar.warehouse.dimensions import last_key
-from wardstar.warehouse.encounters import add_encounters, with_limited_totals
-from wardstar.warehouse.load import add_bridges, add_dimensions, new_arrivals, stage_load
+from wardstar.warehouse.claims import REVENUE_MEASURES, claim_versions, quarantine_claims, refresh_claims
+from wardstar.warehouse.encounters import fact_totals, facts_of, months_of, with_limited_totals
+from wardstar.warehouse.load import add_arrivals, add_dimensions, new_arrivals, stage_load
 from wardstar.warehouse.options import REVENUE_ONLY, LoadOptions
 from wardstar.warehouse.schema import FACT_ENCOUNTERS
 
@@ -70,42 +67,28 @@ def stage_increment(current: Snapshot, source: Tables, end: date) -> Draft:
     """
     start, options = _cutoff_of(current), replace(LoadOptions.of(current), cutoff=end)
     draft = options.record_in(current.edit())
-
-    def prepare_arrivals() -> Tables:
-        in_period = (F.col("encounter_date") >= midnight(start)) & (F.col("encounter_date") < midnight(end))
-        # Once written, the period's size is known, so Spark can look it up in the fact without a shuffle.
-        arrivals = new_arrivals(draft, source, materialize(source.read(ENCOUNTERS).where(in_period), "period"))
-        period = draft.spark.range(1).select(day_literal(start), day_literal(end - ONE_DAY))
-        add_dimensions(draft, arrivals, more_days=[period.toDF("first_day", "last_day")])
-        return arrivals
-
-    def update_older_encounters() -> int:
-        if BILLING not in options.measures:
-            return 0
-        in_period = (F.col("claim_date") >= day_literal(start)) & (F.col("claim_date") < day_literal(end))
-        return refresh_totals(draft, source, claim_versions(draft, source).where(in_period)).count()
-
-    arrivals, updated = run_together(draft.spark, [prepare_arrivals, update_older_encounters])
-    inserted = add_encounters(draft, arrivals)
-    steps = [
-        partial(add_bridges, draft, arrivals, after_key=last_key(current, FACT_ENCOUNTERS)),
-        partial(release_held_claims, draft),
-        partial(_log_increment, draft, start, inserted, updated),
-    ]
-    run_together(draft.spark, steps)
-    return draft
-
-
-def _log_increment(draft: Draft, start: date, inserted: int, updated: int) -> None:
-    entry = draft.read(FACT_ENCOUNTERS).agg(
-        day_literal(start).alias("load_date"),
-        F.lit(inserted).alias("inserted_rows"),
-        F.lit(updated).alias("updated_rows"),
-        F.count("*").alias("fact_rows"),
-        F.zeroifnull(F.sum("claim_count")).alias("total_claims"),
-        total("total_allowed_amount").alias("total_allowed_amount"),
-    )
-    draft.append(LOAD_LOG, entry)
+    updated = _add_period_claims(draft, source, start, end) if BILLING in options.measures else 0
+
+    in_period = (F.col("encounter_date") >= midnight(start)) & (F.col("encounter_date") < midnight(end))
+    # Once written, the period's size is known, so Spark can look it up in the fact without a shuffle.
+    encounters = materialize(source.read(ENCOUNTERS).where(in_period), "period")
+    arrivals = new_arrivals(draft, source, encounters, months_of(encounters))
+    one_row = draft.spark.range(1, numPartitions=1)
+    period = one_row.select(day_literal(start).alias("first_day"), day_literal(end - ONE_DAY).alias("last_day"))
+    add_dimensions(draft, arrivals, more_days=[period])
+    inserted = add_arrivals(draft, arrivals).count()
+
+    entry = {"load_date": day_literal(start), "inserted_rows": inserted, "updated_rows": updated, **fact_totals(draft)}
+    return draft.append(LOAD_LOG, one_row.withColumns({name: F.lit(value) for name, value in entry.items()}))
+
+
+def _add_period_claims(draft: Draft, source: Tables, start: date, end: date) -> int:
+    """Count or quarantine the period's claims on older encounters. Returns the number of fact rows changed."""
+    in_period = (F.col("claim_date") >= day_literal(start)) & (F.col("claim_date") < day_literal(end))
+    claims = materialize(claim_versions(draft, source).where(in_period), "period-claims")
+    facts = materialize(facts_of(draft, claims), "touched-facts")
+    quarantine_claims(draft, source, claims, facts, due=start)
+    return refresh_claims(draft, source, facts).count()
 
 
 def _cutoff_of(warehouse: Snapshot) -> date:

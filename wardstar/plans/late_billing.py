@@ -7,10 +7,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstar.functions.dates import month_start
 from wardstar.functions.numbers import MONEY_TOTAL, total
 from wardstar.operators.relational import join_null_safe, union_all
-from wardstar.reports.joins import claims_by_specialty
+from wardstar.reports.joins import sum_claims_by_month_and_specialty
 from wardstar.session import run_together
 from wardstar.sources.hospital import BILLING, BILLING_FEED
 from wardstar.sources.readers import Source, open_source
@@ -21,6 +20,7 @@ from wardstar.warehouse.claims import (
     REVENUE_MEASURES,
     apply_messages,
     claim_revisions,
+    current_claims,
     load_claim_fact,
 )
 from wardstar.warehouse.encounters import with_limited_totals
@@ -49,7 +49,7 @@ def apply_billing_feed(spark: SparkSession, source: Source, warehouse: str) -> S
 
 
 def rebuild_claim_fact(spark: SparkSession, source: Source, warehouse: str) -> Snapshot:
-    """Add the claim-grain fact to a warehouse, or bring it up to date after increments and corrections."""
+    """Add the claim-grain fact to a warehouse that lacks it, such as one that a stream has filled."""
     return load_claim_fact(open_store(spark, warehouse).edit(), open_source(spark, source)).publish()
 
 
@@ -79,7 +79,8 @@ def refresh_revenue_summary(spark: SparkSession, source: Source, location: str)
     are taken out of the specialty they have now: after a provider moves, store the summary anew.
     """
     tables, draft = open_source(spark, source), open_store(spark, location).edit()
-    new, replaced = claim_revisions(draft, tables, tables.read(BILLING_FEED))
+    new, earlier = claim_revisions(draft, tables.read(BILLING_FEED))
+    replaced = current_claims(tables.read(BILLING).join(new, "billing_id", "left_semi"), earlier)
     movements = union_all([new.withColumn("sign", F.lit(1)), replaced.withColumn("sign", F.lit(-1))])
     summary = (
         union_all([draft.read(REVENUE_SUMMARY), _summarize(movements, tables)])
@@ -93,11 +94,8 @@ def refresh_revenue_summary(spark: SparkSession, source: Source, location: str)
 
 
 def _summarize(signed_claims: DataFrame, source: Tables) -> DataFrame:
-    return (
-        claims_by_specialty(signed_claims, source)
-        .groupBy(month_start("claim_date").alias("month_start"), "specialty_name")
-        .agg(F.sum("sign").alias("claims"), total(F.col("allowed_amount") * F.col("sign")).alias("allowed"))
-    )
+    sums = {"claims": F.col("sign"), "allowed": F.zeroifnull("allowed_amount") * F.col("sign")}
+    return sum_claims_by_month_and_specialty(signed_claims, source, sums)
 
 
 def revenue_summary_refresh(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from wardstar.plans.table_loads import load_dimensions
 from wardstar.sources.files import materialize
 from wardstar.sources.hospital import PROVIDER_CHANGES, PROVIDERS
 from wardstar.sources.readers import Source, open_source
-from wardstar.sources.store import Snapshot, open_store
+from wardstar.sources.store import Snapshot, open_store, partitions_of
 from wardstar.warehouse.dimensions import with_natural_keys
 from wardstar.warehouse.encounters import UNRESOLVED_ENCOUNTERS, provider_keys
 from wardstar.warehouse.load import stage_load
@@ -24,7 +24,7 @@ from wardstar.warehouse.providers import (
     overwrite_providers,
     start_history,
 )
-from wardstar.warehouse.schema import DIM_PROVIDER, FACT_ENCOUNTERS, PROVIDER, SPECIALTY, UNKNOWN_KEY
+from wardstar.warehouse.schema import DIM_PROVIDER, FACT_CLAIMS, FACT_ENCOUNTERS, PROVIDER, SPECIALTY, UNKNOWN_KEY
 
 REPAIRABLE_KEYS = (PROVIDER.key, SPECIALTY.key)
 
@@ -38,7 +38,12 @@ def apply_provider_changes(spark: SparkSession, source: Source, warehouse: str)
     draft = open_store(spark, warehouse).edit()
     overwrite_providers(draft, open_source(spark, source).read(PROVIDER_CHANGES))
     if draft.has(UNRESOLVED_ENCOUNTERS):
-        draft.merge(FACT_ENCOUNTERS, materialize(_repaired_facts(draft), "repaired-facts"))
+        repaired = materialize(_repaired_facts(draft), "repaired-facts")
+        draft.merge(FACT_ENCOUNTERS, repaired)
+        if draft.has(FACT_CLAIMS):
+            claims = draft.read(FACT_CLAIMS, partitions_of(FACT_CLAIMS, repaired)).drop(SPECIALTY.key)
+            claims = claims.join(repaired.select("encounter_key", SPECIALTY.key), "encounter_key")
+            draft.replace_rows_of(FACT_CLAIMS, repaired, ["encounter_key"], claims)
     return draft.publish()
 
 

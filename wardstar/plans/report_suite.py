@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import statistics
 import time
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -16,9 +17,8 @@ from wardstar.operators.relational import union_all
 from wardstar.plans.full_load import load_warehouse
 from wardstar.reports import code_pairs, readmissions, revenue, volume
 from wardstar.session import run_together
+from wardstar.sources.files import Folder, scratch_folder
 from wardstar.sources.readers import Source
-from wardstar.sources.store import open_store
-from wardstar.sources.table import Table
 from wardstar.warehouse.load import stage_load
 from wardstar.warehouse.options import EVERYTHING
 
@@ -50,28 +50,30 @@ def report_suite_run(
 ) -> DataFrame:
     """Run the source reports, load the warehouse, run the star reports, and save all eight results.
 
-    Each result has its own folder in the store at `output`, and together they replace those of the
-    previous run. Returns the row count and control total of each saved result.
+    `<output>/<report>` is plain Parquet with exactly that report's rows. Only when all eight are written do
+    they take the place of the previous run's, which are kept under `<output>/_runs`. Returns the row
+    count and control total of each saved result.
     """
-    results = open_store(spark, output).start_over()
+    folder, run = Folder(spark, output or scratch_folder(spark, "reports")), f"_runs/{uuid.uuid4().hex}"
 
-    def save(query: Query, tables: Source, control_column: str) -> tuple[Table, str]:
-        rows = query(spark, tables)
-        table = Table.like(rows, query.__name__)
-        results.replace(table, rows)
-        return table, control_column
+    def save(query: Query, tables: Source, control_column: str) -> tuple[str, str]:
+        query(spark, tables).write.parquet(folder.uri(run, query.__name__))
+        return query.__name__, control_column
 
     saved = run_together(spark, [partial(save, r.source_form, source, r.control_column) for r in REPORTS])
     star = load_warehouse(spark, source, warehouse)
     saved += run_together(spark, [partial(save, r.star_form, star, r.control_column) for r in REPORTS])
-    published = results.publish()
+    for name, _ in saved:
+        if name in folder.names(""):
+            folder.rename(name, f"{run}/replaced/{name}")
+        folder.rename(f"{run}/{name}", name)
     return union_all(
-        published.read(table).agg(
-            F.lit(table.name).alias("report_name"),
+        spark.read.parquet(folder.uri(name)).agg(
+            F.lit(name).alias("report_name"),
             F.count("*").alias("row_count"),
             total(control_column).alias("control_total"),
         )
-        for table, control_column in saved
+        for name, control_column in saved
     )
 
 

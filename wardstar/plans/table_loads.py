@@ -160,7 +160,7 @@ def fact_with_unknown_members(spark: SparkSession, source: Source, warehouse: st
 
 def fact_claims(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
     """The claim-grain fact, which lets the warehouse report revenue by claim date and status."""
-    draft = stage_load(spark, source, ENCOUNTERS_ONLY, warehouse)
+    draft = stage_load(spark, source, REVENUE_ONLY, warehouse)
     star = load_claim_fact(draft, open_source(spark, source)).publish()
     claims = with_natural_keys(star.read(schema.FACT_CLAIMS), star, schema.SPECIALTY, schema.CLAIM_STATUS)
     return _with_encounter_id(claims, star).select(
@@ -189,7 +189,7 @@ def bridge_encounter_procedures(spark: SparkSession, source: Source, warehouse:
 def _load_bridge(spark: SparkSession, source: Source, bridge: schema.Bridge, warehouse: str | None) -> DataFrame:
     star = stage_load(spark, source, replace(ENCOUNTERS_ONLY, bridges=(bridge,)), warehouse).publish()
     links = with_natural_keys(_with_encounter_id(star.read(bridge.table), star), star, bridge.dimension)
-    return links.select(*bridge.table.key, "encounter_id", bridge.dimension.natural_key, bridge.table.columns[-1])
+    return links.select(*bridge.table.key, "encounter_id", bridge.dimension.natural_key, bridge.detail)
 
 
 def _with_encounter_id(rows: DataFrame, star: Snapshot) -> DataFrame:

@@ -13,9 +13,10 @@ from wardstar.operators.temporal import Timed, count_overlaps
 from wardstar.sources.hospital import BILLING, ENCOUNTERS, SOURCE_TABLES
 from wardstar.sources.readers import Source, open_source
 from wardstar.sources.table import Table, Tables
+from wardstar.warehouse.claims import quarantined
 from wardstar.warehouse.encounters import COUNTS, loads, look_up_keys, refusal_reason, with_measures
 from wardstar.warehouse.load import stage_load
-from wardstar.warehouse.options import BRIDGES_ONLY, ENCOUNTERS_ONLY
+from wardstar.warehouse.options import BRIDGES_ONLY, ENCOUNTERS_ONLY, LoadOptions
 from wardstar.warehouse.schema import BRIDGES, CHILD_TABLES, FACT_ENCOUNTERS
 from wardstar.warehouse.star import StarView, open_star
 
@@ -42,9 +43,9 @@ def quarantine_summary(spark: SparkSession, source: Source) -> DataFrame:
     """How many rows of each source table a warehouse has set aside, by reason. Loads one if `source` is not."""
     star = open_star(spark, source, BRIDGES_ONLY)
     if isinstance(star, StarView):
-        star = stage_load(spark, source, BRIDGES_ONLY).publish()
+        star = stage_load(spark, source, LoadOptions(measures=(BILLING,))).publish()
     refused = union_all(
-        star.read(table.quarantine).select(F.lit(table.name).alias("table_name"), "reason")
+        quarantined(star, table).select(F.lit(table.name).alias("table_name"), "reason")
         for table in SOURCE_TABLES
         if star.has(table.quarantine)
     )

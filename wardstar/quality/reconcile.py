@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 from wardstar.functions.dates import month_from_key, month_start
 from wardstar.functions.numbers import total
 from wardstar.functions.rows import each_of, record
-from wardstar.operators.relational import differences
+from wardstar.operators.relational import differences, union_all
 from wardstar.reports.code_pairs import CODES, PAIR_TABLES, source_pairs, star_pairs
 from wardstar.reports.joins import claims_by_specialty, with_specialty
 from wardstar.reports.readmissions import flag_facts, flag_stays
 from wardstar.reports.volume import MONTHLY_GROUP, monthly_encounters_source, monthly_facts
 from wardstar.sources.hospital import BILLING, ENCOUNTERS
 from wardstar.sources.readers import Source, open_source
-from wardstar.warehouse.options import BRIDGES_ONLY, ENCOUNTERS_ONLY
-from wardstar.warehouse.schema import FACT_ENCOUNTERS
-from wardstar.warehouse.star import open_mart, open_star
+from wardstar.warehouse.claims import claims_in_force
+from wardstar.warehouse.dimensions import with_label
+from wardstar.warehouse.options import BRIDGES_ONLY, ENCOUNTERS_ONLY, REVENUE_ONLY
+from wardstar.warehouse.schema import FACT_ENCOUNTERS, SPECIALTY
+from wardstar.warehouse.star import StarView, open_mart, open_star
 
 
 def reconcile_monthly_encounters(spark: SparkSession, source: Source, warehouse: Source | None = None) -> DataFrame:
@@ -59,12 +61,20 @@ def reconcile_monthly_revenue(spark: SparkSession, source: Source, warehouse: So
     """From revenue by claim month to revenue by encounter month, to the cent.
 
     On every row, the source amount less what the load drops, less what moves to other months, plus
-    what moves in from them, is the star amount.
+    what moves in from them, is the star amount. That amount is read from the fact's totals, so a row
+    that does not add up shows a warehouse out of step with its source. Given a warehouse, the claims
+    are those that it should hold: with the corrections applied to it, and up to its cutoff.
     """
-    tables, star = open_source(spark, source), open_star(spark, warehouse or source, ENCOUNTERS_ONLY)
+    tables, star = open_source(spark, source), open_star(spark, warehouse or source, REVENUE_ONLY)
+    claims = tables.read(BILLING) if isinstance(star, StarView) else claims_in_force(star, tables)
+    stored = (
+        with_label(star.read(FACT_ENCOUNTERS).where("claim_count > 0"), star, SPECIALTY)
+        .groupBy(month_from_key("encounter_date_key").alias("month_start"), "specialty_name")
+        .agg(total("total_allowed_amount").alias("stored"))
+    )
     loaded = star.read(FACT_ENCOUNTERS).select("encounter_id", month_from_key("encounter_date_key").alias("loaded_in"))
     flows = (
-        claims_by_specialty(tables.read(BILLING).join(loaded, "encounter_id", "left"), tables)
+        claims_by_specialty(claims.join(loaded, "encounter_id", "left"), tables)
         .groupBy("specialty_name", month_start("claim_date").alias("claimed_in"), "loaded_in")
         .agg(total("allowed_amount").alias("amount"))
     )
@@ -77,14 +87,13 @@ def reconcile_monthly_revenue(spark: SparkSession, source: Source, warehouse: So
         return total(F.when(condition, F.col("amount")))
 
     return (
-        flows.select("*", each_of(ends))
-        .where(outgoing | loads)
+        union_all([flows.select("*", each_of(ends)).where(outgoing | loads), stored])
         .groupBy("month_start", "specialty_name")
         .agg(
             amount_if(outgoing).alias("source_amount"),
             amount_if(outgoing & ~loads).alias("dropped_amount"),
             amount_if(outgoing & moves).alias("moved_out_amount"),
             amount_if(~outgoing & moves).alias("moved_in_amount"),
-            amount_if(~outgoing).alias("star_amount"),
+            total("stored").alias("star_amount"),
         )
     )

@@ -4,6 +4,7 @@ WITH loaded AS $loaded_encounters, refused AS (
     UNION ALL SELECT 'departments', 'department_name' FROM departments WHERE department_name IS NULL
     UNION ALL SELECT 'diagnosis_codes', 'icd10_code' FROM diagnosis_codes WHERE icd10_code IS NULL
     UNION ALL SELECT 'procedure_codes', 'cpt_code' FROM procedure_codes WHERE cpt_code IS NULL
+    UNION ALL SELECT 'billing', 'encounter' FROM billing ANTI JOIN loaded USING (encounter_id)
     UNION ALL
     SELECT 'encounter_diagnoses', if(patient_id IS NULL, 'encounter', if(icd10_code IS NULL, 'code', 'repeated_link'))
     FROM encounter_diagnoses ANTI JOIN $loaded_diagnoses USING (encounter_diagnosis_id)

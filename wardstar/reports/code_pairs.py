@@ -6,16 +6,19 @@ encounters behind them, which decides the ranking.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wardstar.operators.pairs import Pairs
+from wardstar.operators.pairs import Pairs, find_wide_groups
 from wardstar.reports.joins import links_with_code
 from wardstar.sources.readers import Source, open_source
 from wardstar.sources.table import Tables
+from wardstar.warehouse.bridges import wide_encounters
 from wardstar.warehouse.dimensions import with_label
 from wardstar.warehouse.options import BRIDGES_ONLY
 from wardstar.warehouse.schema import BRIDGES, DIM_SPECIALTY, FACT_ENCOUNTERS, SPECIALTY
-from wardstar.warehouse.star import open_mart
+from wardstar.warehouse.star import open_mart, rows_between
 
 CODES = ("icd10_code", "cpt_code")
 PAIR_TABLES = tuple(table for bridge in BRIDGES for table in (bridge.table, bridge.dimension.table))
@@ -26,10 +29,15 @@ def top_pairs_source(spark: SparkSession, source: Source, top: int = 20) -> Data
     return source_pairs(open_source(spark, source)).most_common(top).withColumnRenamed("groups", "encounter_count")
 
 
-def top_pairs_star(spark: SparkSession, source: Source, top: int = 20) -> DataFrame:
-    """The most common pairs of a diagnosis code and a procedure code, from the stored bridges."""
-    star = open_mart(spark, source, BRIDGES_ONLY, *PAIR_TABLES)
-    return star_pairs(star).most_common(top).withColumnRenamed("groups", "encounter_count")
+def top_pairs_star(
+    spark: SparkSession, source: Source, top: int = 20, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
+    """The most common pairs of a diagnosis code and a procedure code, from the stored bridges.
+
+    `first_day` and `last_day` restrict the report to the encounters of those days.
+    """
+    pairs = star_pairs(open_mart(spark, source, BRIDGES_ONLY, *PAIR_TABLES), None, first_day, last_day)
+    return pairs.most_common(top).withColumnRenamed("groups", "encounter_count")
 
 
 def top_pairs_by_specialty(spark: SparkSession, source: Source, top: int = 20) -> DataFrame:
@@ -42,16 +50,19 @@ def top_pairs_by_specialty(spark: SparkSession, source: Source, top: int = 20) -
 
 def source_pairs(source: Tables) -> Pairs:
     sides = (links_with_code(source, bridge).select("encounter_id", bridge.dimension.label) for bridge in BRIDGES)
-    return Pairs(*sides, "encounter_id", sized_by=[source.read(bridge.links) for bridge in BRIDGES])
+    wide = find_wide_groups([source.read(bridge.links) for bridge in BRIDGES], "encounter_id")
+    return Pairs(*sides, "encounter_id", wide_groups=wide)
 
 
-def star_pairs(star: Tables, details: DataFrame | None = None) -> Pairs:
+def star_pairs(
+    star: Tables, details: DataFrame | None = None, first_day: date | None = None, last_day: date | None = None
+) -> Pairs:
     """Both bridges hold the encounter's key, so the fact is needed only for `details` that split the counts."""
-    bridges = [star.read(bridge.table) for bridge in BRIDGES]
+    bridges = [rows_between(star, bridge.table, first_day, last_day) for bridge in BRIDGES]
     diagnoses, procedures = (
         with_label(links, star, bridge.dimension).select("encounter_key", bridge.dimension.label)
         for links, bridge in zip(bridges, BRIDGES)
     )
     if details is not None:
         procedures = procedures.join(details, "encounter_key")
-    return Pairs(diagnoses, procedures, "encounter_key", sized_by=bridges)
+    return Pairs(diagnoses, procedures, "encounter_key", wide_groups=wide_encounters(star))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardstar.functions.dates import month_start
 from wardstar.operators.relational import present
 from wardstar.sources.hospital import BILLING, BILLING_FEED, ENCOUNTERS, PROVIDERS, SPECIALTIES
 from wardstar.sources.table import Tables
@@ -23,6 +26,16 @@ def claims_by_specialty(claims: DataFrame, source: Tables) -> DataFrame:
     return with_specialty(claims.join(source.read(ENCOUNTERS), "encounter_id"), source)
 
 
+def sum_claims_by_month_and_specialty(claims: DataFrame, source: Tables, values: Mapping[str, Column]) -> DataFrame:
+    """The sum of each value by claim `month_start` and `specialty_name`.
+
+    Claims are summed per encounter and month before the join, so an encounter with very many is a few rows.
+    """
+    per_encounter = claims.groupBy("encounter_id", month_start("claim_date").alias("month_start"))
+    sums = claims_by_specialty(per_encounter.agg(*(F.sum(value).alias(name) for name, value in values.items())), source)
+    return sums.groupBy("month_start", "specialty_name").agg(*(F.sum(name).alias(name) for name in values))
+
+
 def corrected_claims(source: Tables) -> DataFrame:
     """Billing with its feed applied."""
     return current_claims(source.read(BILLING), source.read(BILLING_FEED))

@@ -7,6 +7,8 @@ serve several stays.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,8 +16,8 @@ from wardstar.functions.clinical import READMISSION_DAYS, age_group, age_years,
 from wardstar.functions.dates import day_from_key, days_between
 from wardstar.functions.numbers import percent
 from wardstar.operators.graph import follow_chains
-from wardstar.operators.relational import present
-from wardstar.operators.temporal import Timed, exists_within, next_event
+from wardstar.operators.relational import present, sort_summary
+from wardstar.operators.temporal import Timed, date_span, exists_within, next_event
 from wardstar.reports.joins import primary_diagnoses, with_specialty
 from wardstar.sources.files import materialize
 from wardstar.sources.hospital import ENCOUNTERS, PATIENTS
@@ -24,7 +26,7 @@ from wardstar.sources.table import Tables
 from wardstar.warehouse.dimensions import with_label
 from wardstar.warehouse.options import ENCOUNTERS_ONLY
 from wardstar.warehouse.schema import DIM_SPECIALTY, FACT_ENCOUNTERS, SPECIALTY, UNKNOWN_KEY
-from wardstar.warehouse.star import has_unknown_members, open_mart
+from wardstar.warehouse.star import has_unknown_members, open_mart, rows_between
 
 
 def discharges(stays: DataFrame) -> Timed:
@@ -41,16 +43,20 @@ def flag_stays(encounters: DataFrame, days: int = READMISSION_DAYS) -> DataFrame
     return exists_within(discharges(stays), starts(encounters), "patient_id", days, "readmitted")
 
 
-def flag_facts(star: Tables, days: int = READMISSION_DAYS) -> DataFrame:
+def flag_facts(
+    star: Tables, days: int = READMISSION_DAYS, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
     """The fact's discharged inpatient stays, with `readmitted` decided on calendar days.
 
     The fact keeps no time of day. A return later on the discharge day therefore does not count
     here, while one at any hour of the last day does. The Unknown patient is no one person.
     """
-    facts = star.read(FACT_ENCOUNTERS).withColumns(
-        {name: day_from_key(f"{name}_key") for name in ("encounter_date", "discharge_date")}
-    )
-    stays = facts.where(F.col("is_inpatient_flag") & present("discharge_date_key"))
+    dates = {name: day_from_key(f"{name}_key") for name in ("encounter_date", "discharge_date")}
+    facts = rows_between(star, FACT_ENCOUNTERS, first_day, last_day).withColumns(dates)
+    stays = facts.where("is_inpatient_flag AND discharge_date_key IS NOT NULL")
+    if (first_day or last_day) and (span := date_span(stays, "discharge_date").first()).last_day:
+        horizon = min(span.last_day, date.max - timedelta(days)) + timedelta(days)
+        facts = rows_between(star, FACT_ENCOUNTERS, span.first_day, horizon).withColumns(dates)
     returns = facts.where(F.col("patient_key") != UNKNOWN_KEY) if has_unknown_members(star) else facts
     return exists_within(discharges(stays), starts(returns), "patient_key", days, "readmitted")
 
@@ -61,10 +67,20 @@ def readmission_rate_source(spark: SparkSession, source: Source, days: int = REA
     return _worst_specialty_first(with_specialty(flag_stays(tables.read(ENCOUNTERS), days), tables))
 
 
-def readmission_rate_star(spark: SparkSession, source: Source, days: int = READMISSION_DAYS) -> DataFrame:
-    """The readmission rate by the specialty of the stay, from the stored fact's calendar days."""
+def readmission_rate_star(
+    spark: SparkSession,
+    source: Source,
+    days: int = READMISSION_DAYS,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
+    """The readmission rate by the specialty of the stay, from the stored fact's calendar days.
+
+    `first_day` and `last_day` restrict the report to the stays that began on those days. Their returns
+    count wherever they fall.
+    """
     star = open_mart(spark, source, ENCOUNTERS_ONLY, FACT_ENCOUNTERS, DIM_SPECIALTY)
-    return _worst_specialty_first(with_label(flag_facts(star, days), star, SPECIALTY))
+    return _worst_specialty_first(with_label(flag_facts(star, days, first_day, last_day), star, SPECIALTY))
 
 
 def readmission_rate_by_diagnosis(spark: SparkSession, source: Source, days: int = READMISSION_DAYS) -> DataFrame:
@@ -84,7 +100,7 @@ def _rates(stays: DataFrame, group: str) -> DataFrame:
 
 
 def _worst_specialty_first(stays: DataFrame) -> DataFrame:
-    return _rates(stays, "specialty_name").orderBy(F.desc("readmission_rate_pct"), F.desc("inpatient_discharges"))
+    return sort_summary(_rates(stays, "specialty_name"), F.desc("readmission_rate_pct"), F.desc("inpatient_discharges"))
 
 
 def readmission_observed_expected(spark: SparkSession, source: Source, days: int = READMISSION_DAYS) -> DataFrame:

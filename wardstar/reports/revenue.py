@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardstar.functions.dates import each_month, each_period, month_from_key, month_start
 from wardstar.functions.numbers import MONEY_TOTAL, div, percent, total
-from wardstar.operators.relational import join_null_safe, present
+from wardstar.operators.relational import join_null_safe, present, sort_summary
 from wardstar.operators.temporal import date_span, with_span
-from wardstar.reports.joins import claims_by_specialty, corrected_claims
+from wardstar.reports.joins import claims_by_specialty, corrected_claims, sum_claims_by_month_and_specialty
 from wardstar.sources.files import materialize
 from wardstar.sources.hospital import BILLING, ENCOUNTERS
 from wardstar.sources.readers import Source, open_source
@@ -17,27 +19,37 @@ from wardstar.warehouse import schema
 from wardstar.warehouse.claims import load_claim_fact
 from wardstar.warehouse.dimensions import with_label, with_natural_keys
 from wardstar.warehouse.load import stage_load
-from wardstar.warehouse.options import ENCOUNTERS_ONLY, REVENUE_ONLY, LoadOptions
-from wardstar.warehouse.star import StarView, links_to_join, open_mart, open_star
+from wardstar.warehouse.options import REVENUE_ONLY, LoadOptions
+from wardstar.warehouse.star import StarView, links_to_join, open_mart, open_star, rows_between
 
 
 def monthly_revenue_source(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue and claims by specialty and the month of the claim, from the normalized tables."""
     tables = open_source(spark, source)
-    return _highest_first_by_month(
-        claims_by_specialty(tables.read(BILLING), tables)
-        .groupBy(month_start("claim_date").alias("month_start"), "specialty_name")
-        .agg(F.sum("allowed_amount").alias("total_allowed_amount"), F.count("*").alias("total_claims"))
-    )
+    values = {"total_allowed_amount": F.col("allowed_amount"), "total_claims": F.lit(1)}
+    sums = sum_claims_by_month_and_specialty(tables.read(BILLING), tables, values)
+    revenue = F.col("total_allowed_amount").cast(MONEY_TOTAL)
+    return _highest_first_by_month(sums.withColumn("total_allowed_amount", revenue))
+
 
+def monthly_revenue_star(
+    spark: SparkSession, source: Source, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
+    """Revenue and claims by specialty and the month of the encounter, from the totals stored in the fact.
 
-def monthly_revenue_star(spark: SparkSession, source: Source) -> DataFrame:
-    """Revenue and claims by specialty and the month of the encounter, from the totals stored in the fact."""
+    `first_day` and `last_day` restrict the report to the encounters of those days.
+    """
     star = open_mart(spark, source, REVENUE_ONLY, schema.FACT_ENCOUNTERS, schema.DIM_SPECIALTY)
+    by_key = (
+        rows_between(star, schema.FACT_ENCOUNTERS, first_day, last_day)
+        .groupBy(month_from_key("encounter_date_key").alias("month_start"), "specialty_key")
+        .agg(F.sum("total_allowed_amount").alias("allowed"), F.sum("claim_count").alias("claims"))
+    )
     return _highest_first_by_month(
-        with_label(star.read(schema.FACT_ENCOUNTERS), star, schema.SPECIALTY)
-        .groupBy(month_from_key("encounter_date_key").alias("month_start"), "specialty_name")
-        .agg(total("total_allowed_amount").alias("total_allowed_amount"), F.sum("claim_count").alias("total_claims"))
+        with_label(by_key, star, schema.SPECIALTY)
+        .coalesce(1)
+        .groupBy("month_start", "specialty_name")
+        .agg(total("allowed").alias("total_allowed_amount"), F.sum("claims").alias("total_claims"))
     )
 
 
@@ -47,9 +59,9 @@ def monthly_revenue_by_claim_date(spark: SparkSession, source: Source) -> DataFr
     This gives the star schema the same months as the normalized report. If `source` is not a
     warehouse, the claim fact is loaded first.
     """
-    star = open_star(spark, source, ENCOUNTERS_ONLY)
+    star = open_star(spark, source, REVENUE_ONLY)
     if isinstance(star, StarView):
-        star = load_claim_fact(stage_load(spark, source, ENCOUNTERS_ONLY), star.source).publish()
+        star = load_claim_fact(stage_load(spark, source, REVENUE_ONLY), star.source).publish()
     claims = with_label(star.read(schema.FACT_CLAIMS), star, schema.SPECIALTY)
     return _highest_first_by_month(
         with_natural_keys(claims, star, schema.CLAIM_STATUS)
@@ -59,7 +71,7 @@ def monthly_revenue_by_claim_date(spark: SparkSession, source: Source) -> DataFr
 
 
 def _highest_first_by_month(revenue: DataFrame) -> DataFrame:
-    return revenue.orderBy(F.asc_nulls_last("month_start"), F.desc_nulls_first("total_allowed_amount"))
+    return sort_summary(revenue, F.asc_nulls_last("month_start"), F.desc_nulls_first("total_allowed_amount"))
 
 
 def revenue_calendar_rollup(spark: SparkSession, source: Source) -> DataFrame:

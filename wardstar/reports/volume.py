@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wardstar.functions.clinical import EMERGENCY
 from wardstar.functions.dates import day_from_key, iso_weekday, month_from_key, month_start, week_start
 from wardstar.functions.numbers import total
-from wardstar.operators.relational import join_totals, present
+from wardstar.operators.relational import join_totals, present, sort_summary
 from wardstar.reports.joins import with_specialty
 from wardstar.sources.hospital import ENCOUNTERS
 from wardstar.sources.readers import Source, open_source
@@ -21,7 +21,7 @@ from wardstar.warehouse.calendar import WEEKEND
 from wardstar.warehouse.dimensions import with_label, with_natural_keys
 from wardstar.warehouse.encounters import COUNTS, TOTALS
 from wardstar.warehouse.options import ALL_MEASURES, DEFAULT_LOAD_DATE, ENCOUNTERS_ONLY, REVENUE_ONLY
-from wardstar.warehouse.star import links_to_join, open_mart, open_star
+from wardstar.warehouse.star import links_to_join, open_mart, open_star, rows_between
 
 MONTHLY_GROUP = ("month_start", "specialty_name", "encounter_type")
 
@@ -32,30 +32,31 @@ def monthly_encounters_source(spark: SparkSession, source: Source) -> DataFrame:
     return _count_by_month(with_monthly_group(tables.read(ENCOUNTERS), tables), "patient_id")
 
 
-def monthly_encounters_star(spark: SparkSession, source: Source) -> DataFrame:
-    """Encounters and unique patients by month, specialty and type, from the stored fact."""
+def monthly_encounters_star(
+    spark: SparkSession, source: Source, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
+    """Encounters and unique patients by month, specialty and type, from the stored fact.
+
+    `first_day` and `last_day` restrict the report to the encounters of those days.
+    """
     needed = (schema.FACT_ENCOUNTERS, schema.DIM_SPECIALTY, schema.DIM_ENCOUNTER_TYPE)
-    counts = monthly_facts(open_mart(spark, source, ENCOUNTERS_ONLY, *needed))
-    year, month = (part("month_start").cast("smallint") for part in (F.year, F.month))
-    return counts.select(year.alias("year"), month.alias("month"), "*")
+    counts = monthly_facts(open_mart(spark, source, ENCOUNTERS_ONLY, *needed), first_day, last_day)
+    return counts.selectExpr("smallint(year(month_start)) AS year", "smallint(month(month_start)) AS month", "*")
 
 
 def with_monthly_group(encounters: DataFrame, source: Tables) -> DataFrame:
     return with_specialty(encounters, source).withColumn("month_start", month_start("encounter_date"))
 
 
-def monthly_facts(star: Tables) -> DataFrame:
-    facts = with_label(star.read(schema.FACT_ENCOUNTERS), star, schema.SPECIALTY)
+def monthly_facts(star: Tables, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
+    facts = with_label(rows_between(star, schema.FACT_ENCOUNTERS, first_day, last_day), star, schema.SPECIALTY)
     facts = with_natural_keys(facts, star, schema.ENCOUNTER_TYPE)
     return _count_by_month(facts.withColumn("month_start", month_from_key("encounter_date_key")), "patient_key")
 
 
 def _count_by_month(encounters: DataFrame, patient: str) -> DataFrame:
-    return (
-        encounters.groupBy(*MONTHLY_GROUP)
-        .agg(F.count("*").alias("total_encounters"), F.count_distinct(patient).alias("unique_patients"))
-        .orderBy(*map(F.asc_nulls_last, MONTHLY_GROUP))
-    )
+    counts = F.count("*").alias("total_encounters"), F.count_distinct(patient).alias("unique_patients")
+    return sort_summary(encounters.groupBy(*MONTHLY_GROUP).agg(*counts), *map(F.asc_nulls_last, MONTHLY_GROUP))
 
 
 def encounters_per_month(spark: SparkSession, source: Source, months: int = 12) -> DataFrame:

@@ -1,47 +1,137 @@
-"""Stored tables in a Spark catalog, for people and tools that speak SQL."""
+"""Stored tables in a Spark catalog, for people and tools that speak SQL.
+
+A catalog changes one entry at a time, yet readers must never see tables of two versions. Each state of a
+table therefore has an external table of its own, an *entry*, and readers use a view of the table's name.
+During a switch the view shows whichever of two entries the one-row view `current_version` names, so
+changing that single view moves all tables at once, and a failure at any step leaves one whole version.
+"""
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable
+import json
+from collections.abc import Iterable, Sequence
 from functools import partial
+from threading import Lock
+from typing import TYPE_CHECKING
+
+from pyspark.sql import SparkSession
 
 from wardstar.session import run_together
-from wardstar.sources.store import WRITE_ID, Snapshot
-from wardstar.sources.table import Table
+from wardstar.sources.table import WRITE_ID, Table
+
+if TYPE_CHECKING:
+    from wardstar.sources.store import Snapshot
+
+CURRENT_VERSION = "current_version"
+
+_LISTINGS = "_listings"
+_switching = Lock()
+
+
+def default_namespace(store: Snapshot) -> str:
+    return f"wardstar_{_digest(store.location)}"
+
+
+def keep_listed(store: Snapshot, tables: Iterable[Table], namespace: str) -> None:
+    """Have every version that the store publishes from now on shown in a namespace, with these tables."""
+    listing = {
+        "namespace": namespace,
+        "tables": {
+            table.name: {"layout": table.layout, "join_columns": [table.id, *(f.name for f in table.foreign_keys)]}
+            for table in tables
+        },
+    }
+    if listing != _listings(store).get(namespace):
+        store.root.create_text(f"{_LISTINGS}/{len(store.root.names(_LISTINGS)):06d}.json", json.dumps(listing))
 
 
 def register_tables(
     snapshot: Snapshot, tables: Iterable[Table], namespace: str | None = None, *, analyze: bool = True
 ) -> str:
-    """Point a namespace's commented tables at a published version, and refresh their statistics.
+    """Show a published version, and all later ones, as commented tables in a namespace. Safe to rerun.
 
-    The tables are external, so replacing an entry touches no data and a rerun is safe. A catalog
-    changes one table at a time: a reader that needs several from the same load while this runs
-    should open the store. Returns the namespace, whose default is derived from the location.
+    Returns the namespace, whose default is derived from the location.
     """
-    spark = snapshot.spark
-    namespace = namespace or f"wardstar_{hashlib.sha256(snapshot.location.encode()).hexdigest()[:12]}"
+    namespace = namespace or default_namespace(snapshot)
+    keep_listed(snapshot, tables, namespace)
+    refresh_namespaces(snapshot, analyze=analyze)
+    return namespace
+
+
+def refresh_namespaces(snapshot: Snapshot, *, analyze: bool) -> None:
+    """Switch the store's namespaces to this version.
+
+    Changed tables always get their new size. Only `analyze` scans the tables for row and column statistics.
+    """
+    for namespace, listing in _listings(snapshot).items():
+        statistics = {}
+        for name, listed in listing["tables"].items():
+            table = Table.from_layout(name, snapshot.layouts.get(name, listed["layout"]))
+            statistics[table] = listed["join_columns"] if analyze else []
+        with _switching:
+            _switch(snapshot, namespace, statistics)
+
+
+def _listings(store: Snapshot) -> dict[str, dict]:
+    names = [name for name in store.root.names(_LISTINGS) if name.endswith(".json")]
+    listings = (json.loads(store.root.read_text(f"{_LISTINGS}/{name}")) for name in names)
+    return {listing["namespace"]: listing for listing in listings}
+
+
+def _switch(snapshot: Snapshot, namespace: str, statistics: dict[Table, list[str]]) -> None:
+    spark, pointer = snapshot.spark, _name(namespace, CURRENT_VERSION)
     # Dropping a namespace deletes its folder, so it gets an empty one of its own.
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_name(namespace)} LOCATION {_text(snapshot.root.uri('_namespace'))}")
-    run_together(spark, [partial(_register, snapshot, table, namespace, analyze) for table in tables])
-    return namespace
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {pointer} AS {_pointing_at(0, [])}")
+    old = {entry.rpartition("__")[0]: entry for entry in spark.table(pointer).first().entries}
+    new = {table: _entry_name(snapshot, table) for table in statistics}
+    changed = [table for table in new if new[table] != old.get(table.name)]
+
+    def rows_of(table: Table, entry: str) -> str:
+        columns = [*table.columns, *([table.partitioning.column] if table.partitioning else [])]
+        is_current = f"array_contains((SELECT entries FROM {pointer}), {_text(entry)})"
+        return f"SELECT {', '.join(map(_name, columns))} FROM {_name(namespace, entry)} WHERE {is_current}"
+
+    def show(table: Table, *entries: str | None) -> None:
+        query = " UNION ALL ".join(rows_of(table, entry) for entry in entries if entry)
+        _set_view(spark, _name(namespace, table.name), query, table.comment)
+
+    run_together(spark, [partial(_add_entry, snapshot, t, _name(namespace, new[t]), statistics[t]) for t in new])
+    for table in changed:
+        show(table, old.get(table.name), new[table])
+    spark.sql(f"ALTER VIEW {pointer} AS {_pointing_at(snapshot.version, new.values())}")
+    for table in (table for table in changed if table.name in old):
+        show(table, new[table])
+        spark.sql(f"DROP TABLE {_name(namespace, old[table.name])}")
+
 
+def _entry_name(snapshot: Snapshot, table: Table) -> str:
+    return f"{table.name}__{_digest(json.dumps([snapshot.location, snapshot.folders.get(table.name), table.layout]))}"
 
-def _register(snapshot: Snapshot, table: Table, namespace: str, analyze: bool) -> None:
-    # Each write is a partition, so the entry shows the folders of this version and no others.
-    spark, name = snapshot.spark, _name(f"{namespace}.{table.name}")
+
+def _add_entry(snapshot: Snapshot, table: Table, entry: str, analyzed_columns: Sequence[str]) -> None:
+    """Create or complete an entry. Each write is a partition, so it shows this version's folders and no others."""
+    spark = snapshot.spark
     layout = [f"{WRITE_ID} string", *([f"{table.partitioning.column} int"] if table.partitioning else [])]
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(
-        f"CREATE TABLE {name} ({table.schema}) USING parquet PARTITIONED BY ({', '.join(layout)}) "
+        f"CREATE TABLE IF NOT EXISTS {entry} ({table.schema}) USING parquet PARTITIONED BY ({', '.join(layout)}) "
         f"LOCATION {_text(snapshot.root.uri(table.name))} COMMENT {_text(table.comment)}"
     )
-    if folders := snapshot.folders[table.name]:
-        spark.sql(f"ALTER TABLE {name} ADD {' '.join(map(_partition_clause, folders))}")
-    if analyze:
-        join_columns = dict.fromkeys([table.id, *(f.name for f in table.foreign_keys)])
-        spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR COLUMNS {', '.join(join_columns)}")
+    if folders := snapshot.folders.get(table.name):
+        spark.sql(f"ALTER TABLE {entry} ADD IF NOT EXISTS {' '.join(map(_partition_clause, folders))}")
+    depth = f"FOR COLUMNS {', '.join(dict.fromkeys(analyzed_columns))}" if analyzed_columns else "NOSCAN"
+    spark.sql(f"ANALYZE TABLE {entry} COMPUTE STATISTICS {depth}")
+
+
+def _set_view(spark: SparkSession, view: str, query: str, comment: str) -> None:
+    """Altering a view, unlike replacing it, leaves no moment without one."""
+    exists = spark.catalog.tableExists(view)
+    spark.sql(f"ALTER VIEW {view} AS {query}" if exists else f"CREATE VIEW {view} COMMENT {_text(comment)} AS {query}")
+
+
+def _pointing_at(version: int, entries: Iterable[str]) -> str:
+    return f"SELECT {version} AS version, CAST(array({', '.join(map(_text, entries))}) AS array<string>) AS entries"
 
 
 def _partition_clause(folder: str) -> str:
@@ -49,8 +139,12 @@ def _partition_clause(folder: str) -> str:
     return "PARTITION ({})".format(", ".join(f"{column} = {_text(value)}" for column, value in levels))
 
 
-def _name(dotted: str) -> str:
-    return ".".join("`{}`".format(part.replace("`", "``")) for part in dotted.split("."))
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:12]
+
+
+def _name(*dotted: str) -> str:
+    return ".".join("`{}`".format(part.replace("`", "``")) for name in dotted for part in name.split("."))
 
 
 def _text(value: str) -> str:

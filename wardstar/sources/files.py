@@ -7,11 +7,15 @@ import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
+# On a local disk a rename replaces its target, so the check for one and the rename must be one step.
+_renaming = Lock()
+
 
 class Folder:
     """A folder seen through Hadoop's file system API, with the session's settings and credentials."""
@@ -42,15 +46,21 @@ class Folder:
 
     def create_text(self, name: str, content: str) -> None:
         """Make a file appear complete or not at all. Raises `FileExistsError` if the name is taken."""
-        target = self._path_class(self.uri(name))
-        pending = self._path_class(f"{self.uri(name)}.{uuid.uuid4().hex}.pending")
-        stream = self._fs.create(pending, False)
+        pending = f"{name}.{uuid.uuid4().hex}.pending"
+        stream = self._fs.create(self._path_class(self.uri(pending)), False)
         try:
             stream.write(content.encode())
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(pending, target):
-            raise FileExistsError(self.uri(name))
+        self.rename(pending, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or subfolder another name. Raises `FileExistsError` if that name is taken."""
+        target = self._path_class(self.uri(new_name))
+        self._fs.mkdirs(target.getParent())
+        with _renaming:
+            if self._fs.exists(target) or not self._fs.rename(self._path_class(self.uri(name)), target):
+                raise FileExistsError(self.uri(new_name))
 
     def temporary_subfolder(self, label: str) -> str:
         """Make a new subfolder under a random name, removed with its `scratch_scope` or the application."""

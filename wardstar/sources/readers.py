@@ -42,7 +42,7 @@ class Export:
 
     def read(self, table: Table) -> DataFrame:
         path = f"{self.folder}/{table.name}.{self.format}"
-        return self.spark.read.load(path, self.format, table.schema, **FORMAT_OPTIONS[self.format])
+        return self.spark.read.load(path, self.format, table.schema, **self._options(table))
 
     def stream(self, table: Table) -> DataFrame:
         """The table's files as they arrive, at most `files_per_batch` in each micro-batch."""
@@ -51,8 +51,12 @@ class Export:
         # As a pattern, the path may name a single file as well as a folder, or one that is yet to come.
         path = f"{self.folder}/{{{table.name}.{self.format}}}"
         limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
-        options = {**FORMAT_OPTIONS[self.format], **limit}
-        return self.spark.readStream.load(path, self.format, table.schema, **options)
+        return self.spark.readStream.load(path, self.format, table.schema, **self._options(table), **limit)
+
+    def _options(self, table: Table) -> dict[str, str]:
+        """A table without text has no record that spans lines, so several tasks can share one of its files."""
+        has_text = any(field.type == "string" for field in table.fields)
+        return {name: value for name, value in FORMAT_OPTIONS[self.format].items() if has_text or name != "multiLine"}
 
 
 @dataclass(frozen=True)

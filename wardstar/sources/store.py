@@ -5,8 +5,8 @@
 
 Every write goes to a new folder, and nothing is overwritten or deleted. A version file lists the
 folders that make up each table, so publishing is the creation of one small file, and whatever a
-failed run left behind is never read. A store has one writer at a time: of two drafts of the same
-version, the second to publish fails.
+failed run left behind is never read. Of two drafts of the same version, the second to publish fails,
+and `publish_change` then makes its change again on top of the first.
 """
 
 from __future__ import annotations
@@ -15,21 +15,23 @@ import copy
 import json
 import uuid
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstar.sources.files import Folder, scratch_folder
-from wardstar.sources.table import Table
-
-WRITE_ID = "write_id"
+from wardstar.sources.catalog import refresh_namespaces
+from wardstar.sources.files import Folder, scratch_folder, scratch_scope
+from wardstar.sources.table import WRITE_ID, Table
 
 # A merge broadcasts the keys of at most this many changes.
 MAX_BROADCAST_KEYS = 1_000_000
 
+PUBLISH_ATTEMPTS = 10
+
 _VERSIONS = "_versions"
 _UNFINISHED = "_unfinished"
 
@@ -58,13 +60,14 @@ class Snapshot:
         return table.name in self.folders
 
     def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
-        """A table's rows, from the given partitions only if any are named."""
+        """A table's rows, from the given partitions only if it has any and any are named."""
         if not self.has(table):
             raise LookupError(f"{self.location} has no table {table.name} in version {self.version}")
+        everything = partitions is None or not self.layouts[table.name]["partitioning"]
         paths = [
             self.root.uri(table.name, folder)
             for folder in self.folders[table.name]
-            if partitions is None or _partition_of(folder) in partitions
+            if everything or _partition_of(folder) in partitions
         ]
         if not paths:
             return table.empty(self.spark)
@@ -129,14 +132,21 @@ class Draft(Snapshot):
         A change whose `delete_when` column is true removes its row instead. A change must not move a
         row to another partition, and `changes` is read several times.
         """
-        touched = dict(changes.groupBy(table.partitioning.value()).count().collect())
-        stored, keys = self.read(table, touched), changes.select(*table.key)
-        upserts = table.conform(changes.where(~F.col(delete_when)) if delete_when else changes)
+        upserts = changes.where(~F.col(delete_when)) if delete_when else changes
+        return self.replace_rows_of(table, changes, table.key, upserts)
+
+    def replace_rows_of(self, table: Table, owners: DataFrame, key: Sequence[str], rows: DataFrame) -> Draft:
+        """Put `rows` in the place of all rows whose `key` is among the `owners`, such as some encounters.
+
+        The owners must have the columns that the table is partitioned by. Only their partitions are rewritten.
+        """
+        touched = dict(owners.groupBy(table.partitioning.value()).count().collect())
+        stored, keys, rows = self.read(table, touched), owners.select(*key), table.conform(rows)
         if sum(touched.values()) <= MAX_BROADCAST_KEYS:
             # The rows that stay go straight from their old files to new ones, without a shuffle.
-            rows = stored.join(F.broadcast(keys), table.key, "left_anti").unionByName(_arranged(table, upserts))
+            rows = _arranged(table, rows).unionByName(stored.join(F.broadcast(keys), list(key), "left_anti"))
         else:
-            rows = _arranged(table, stored.join(keys, table.key, "left_anti").unionByName(upserts))
+            rows = _arranged(table, rows.unionByName(stored.join(keys, list(key), "left_anti")))
         return self._replace_partitions(table, touched, rows)
 
     def compact(self, table: Table) -> Draft:
@@ -153,10 +163,12 @@ class Draft(Snapshot):
         folder = _progress_folder(self.version, run_id)
         self._record(folder, _newest(self.root, folder)[0] + 1)
 
-    def publish(self) -> Snapshot:
-        """Show all changes to readers at once."""
+    def publish(self, *, analyze: bool = False) -> Snapshot:
+        """Show all changes to readers at once, and then to those of the store's catalog namespaces, if any."""
         self._record(_VERSIONS, self.version + 1)
-        return Snapshot(self.spark, self.root, self.version + 1, **self._content())
+        published = Snapshot(self.spark, self.root, self.version + 1, **self._content())
+        refresh_namespaces(published, analyze=analyze)
+        return published
 
     def _replace_partitions(self, table: Table, partitions: Collection[int], rows: DataFrame) -> Draft:
         kept = [folder for folder in self.folders[table.name] if _partition_of(folder) not in partitions]
@@ -188,6 +200,21 @@ def open_store(spark: SparkSession, location: str | None = None) -> Snapshot:
     return Snapshot(spark, root, version, **content)
 
 
+def publish_change(store: Snapshot, change: Callable[[Snapshot], Draft | None]) -> Snapshot:
+    """Publish the draft, if any, that `change` makes of the newest version. If another writer is first, try again."""
+
+    @scratch_scope()
+    def attempt() -> Snapshot:
+        current = open_store(store.spark, store.location)
+        draft = change(current)
+        return draft.publish() if draft else current
+
+    for _ in range(PUBLISH_ATTEMPTS - 1):
+        with suppress(FileExistsError):
+            return attempt()
+    return attempt()
+
+
 def partitions_of(table: Table, rows: DataFrame) -> set[int]:
     """The partitions of `table` that the rows fall in."""
     return {value for (value,) in rows.select(table.partitioning.value()).distinct().collect()}

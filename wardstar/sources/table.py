@@ -13,6 +13,9 @@ from typing import Any, Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Every write of a stored table goes to a folder named like a partition of this column.
+WRITE_ID = "write_id"
+
 
 @dataclass(frozen=True)
 class Field:

@@ -9,16 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from wardstar.plans.provider_changes import open_history
 from wardstar.session import run_together
 from wardstar.sources.hospital import BILLING_FEED, ENCOUNTERS, PROVIDER_CHANGES
-from wardstar.sources.readers import Export, Frames, open_export
-from wardstar.sources.store import Draft, open_store
+from wardstar.sources.readers import Export, open_export
+from wardstar.sources.store import Draft, Snapshot, open_store, publish_change
 from wardstar.streaming.sink import run_stream
 from wardstar.warehouse import schema
 from wardstar.warehouse.calendar import extend_calendar, table_spans
-from wardstar.warehouse.claims import REVENUE_MEASURES, apply_messages
+from wardstar.warehouse.claims import REVENUE_MEASURES, apply_messages, include_billing
 from wardstar.warehouse.dimensions import add_members, with_natural_keys
-from wardstar.warehouse.encounters import COUNTS, TOTALS, add_encounters, never_loaded, with_limited_totals
-from wardstar.warehouse.load import stage_load
-from wardstar.warehouse.options import ENCOUNTERS_ONLY, REVENUE_ONLY
+from wardstar.warehouse.encounters import COUNTS, TOTALS, months_of, with_limited_totals
+from wardstar.warehouse.load import add_arrivals, new_arrivals, stage_load
+from wardstar.warehouse.options import ENCOUNTERS_ONLY, REVENUE_ONLY, LoadOptions
 from wardstar.warehouse.providers import PROVIDER_HISTORY, extend_history
 
 FIXED_DIMENSIONS = (schema.PATIENT, schema.PROVIDER, schema.SPECIALTY, schema.DEPARTMENT)
@@ -29,23 +29,29 @@ def stream_fact_append(
 ) -> DataFrame:
     """Load encounters into the fact as they arrive, with default measures until their links and claims follow.
 
-    Patients, providers, specialties and departments are brought up to date when the job starts.
+    Patients, providers, specialties and departments are brought up to date when the job starts. Once a
+    warehouse holds links or claims, new encounters are loaded with those that the source has for them.
     """
-    export, start = open_export(spark, source), open_store(spark, warehouse).edit()
-    if not start.has(schema.FACT_ENCOUNTERS):
-        ENCOUNTERS_ONLY.record_in(start).create(schema.FACT_ENCOUNTERS)
-    run_together(spark, [partial(add_members, start, export, dimension) for dimension in FIXED_DIMENSIONS])
+    export = open_export(spark, source)
+
+    def prepare(current: Snapshot) -> Draft:
+        draft = current.edit()
+        if not draft.has(schema.FACT_ENCOUNTERS):
+            ENCOUNTERS_ONLY.record_in(draft).create(schema.FACT_ENCOUNTERS)
+        run_together(spark, [partial(add_members, draft, export, dimension) for dimension in FIXED_DIMENSIONS])
+        return draft
 
     def append(draft: Draft, encounters: DataFrame) -> None:
-        arrived = Frames(spark, {ENCOUNTERS.name: encounters})
+        arrivals = new_arrivals(draft, export, encounters, months_of(encounters))
         steps = [
-            partial(add_members, draft, arrived, schema.ENCOUNTER_TYPE),
-            partial(extend_calendar, draft, table_spans(arrived, [ENCOUNTERS])),
+            partial(add_members, draft, arrivals, schema.ENCOUNTER_TYPE),
+            partial(extend_calendar, draft, table_spans(arrivals, LoadOptions.of(draft).activity_tables)),
         ]
         run_together(spark, steps)
-        add_encounters(draft, Frames(spark, {ENCOUNTERS.name: never_loaded(encounters, draft)}), with_children=False)
+        add_arrivals(draft, arrivals)
 
-    star = run_stream(export.stream(ENCOUNTERS), start.publish(), "encounters", append, every)
+    start = publish_change(open_store(spark, warehouse), prepare)
+    star = run_stream(export.stream(ENCOUNTERS), start, "encounters", append, every)
     facts = with_natural_keys(star.read(schema.FACT_ENCOUNTERS), star, *FIXED_DIMENSIONS)
     return with_limited_totals(facts).select(
         "encounter_key",
@@ -62,14 +68,21 @@ def stream_fact_append(
 def stream_late_billing_upsert(
     spark: SparkSession, source: str | Export, warehouse: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep the fact's revenue current from the claim feed, loading the fact from billing first if there is none."""
-    export, start = open_export(spark, source), open_store(spark, warehouse)
-    if not start.has(schema.FACT_ENCOUNTERS):
-        start = stage_load(spark, export, REVENUE_ONLY, start.location).publish()
+    """Keep the fact's revenue current from the claim feed.
+
+    If there is no fact, it is loaded first. If it was loaded without billing, it first gets its totals.
+    """
+    export = open_export(spark, source)
+
+    def prepare(current: Snapshot) -> Draft:
+        if current.has(schema.FACT_ENCOUNTERS):
+            return include_billing(current.edit(), export)
+        return stage_load(spark, export, REVENUE_ONLY, current.location)
 
     def upsert(draft: Draft, messages: DataFrame) -> None:
         apply_messages(draft, export, messages)
 
+    start = publish_change(open_store(spark, warehouse), prepare)
     star = run_stream(export.stream(BILLING_FEED), start, "late-billing", upsert, every)
     return with_limited_totals(star.read(schema.FACT_ENCOUNTERS)).select("encounter_id", *REVENUE_MEASURES)
 

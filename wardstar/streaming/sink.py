@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from wardstar.session import using_settings
-from wardstar.sources.files import scratch_scope
-from wardstar.sources.store import Draft, Snapshot, open_store
+from wardstar.sources.store import Draft, Snapshot, open_store, publish_change
 from wardstar.sources.table import Table
 
 # State that never expires grows with the data, so it lives on disk, behind a cache of a fixed size.
@@ -26,7 +26,7 @@ STATE_ON_DISK = {
 
 def with_tables(store: Snapshot, *tables: Table) -> Snapshot:
     """The store, after publishing as empty any of the tables that it lacks."""
-    return store if all(map(store.has, tables)) else store.edit().create(*tables).publish()
+    return publish_change(store, lambda now: None if all(map(now.has, tables)) else now.edit().create(*tables))
 
 
 def run_stream(
@@ -36,21 +36,24 @@ def run_stream(
 
     The batch's number is published with its effects. If the job stops before Spark has recorded the
     batch, Spark delivers it again and it is recognized. The store also names the checkpoint, so after
-    a full reload, which forgets every batch, the stream starts over as well.
+    a full reload, which forgets every batch, the stream starts over as well. Streams may share a store:
+    a batch that another writer overtakes is applied again to the version which that writer published.
     """
     position = f"stream.{name}"
     start = store.properties.get(position, {"checkpoint": f"{name}-v{store.version}", "last_batch": -1})
 
-    def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        draft = open_store(store.spark, store.location).edit()
-        if batch_id <= draft.properties.get(position, start)["last_batch"]:
+    def stage(batch: DataFrame, batch_id: int, current: Snapshot) -> Draft | None:
+        if batch_id <= current.properties.get(position, start)["last_batch"]:
             # Running the batch is what commits the state of any aggregate in the stream.
             batch.write.format("noop").mode("append").save()
-            return
-        with scratch_scope():
-            apply(draft, batch)
+            return None
+        draft = current.edit()
+        apply(draft, batch)
         draft.properties[position] = {**start, "last_batch": batch_id}
-        draft.publish()
+        return draft
+
+    def publish_batch(batch: DataFrame, batch_id: int) -> None:
+        publish_change(store, partial(stage, batch, batch_id))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(publish_batch).outputMode("update").trigger(**trigger)

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from wardstar.functions.dates import date_key, midnight
 from wardstar.functions.rows import first_match
+from wardstar.operators.pairs import MAX_WIDE_GROUPS, find_wide_groups
 from wardstar.operators.relational import join_null_safe, present, union_all
 from wardstar.session import run_together
 from wardstar.sources.files import materialize
 from wardstar.sources.hospital import ENCOUNTERS
-from wardstar.sources.store import Draft
+from wardstar.sources.store import Draft, Snapshot
 from wardstar.sources.table import Tables
 from wardstar.warehouse.dimensions import key_map
 from wardstar.warehouse.options import LoadOptions
@@ -33,8 +34,9 @@ def first_links(links: DataFrame, bridge: Bridge, star: Tables) -> DataFrame:
 
 
 def resolve_links(links: DataFrame, bridge: Bridge, star: Tables, facts: DataFrame) -> DataFrame:
-    """The first links with their encounter's key, which is null if the encounter is not among the `facts`."""
-    return first_links(links, bridge, star).join(facts.select("encounter_id", "encounter_key"), "encounter_id", "left")
+    """The first links with their encounter's keys, which are null if the encounter is not among the `facts`."""
+    keys = facts.select("encounter_id", "encounter_key", "encounter_date_key")
+    return first_links(links, bridge, star).join(keys, "encounter_id", "left")
 
 
 def link_loads(bridge: Bridge) -> Column:
@@ -52,19 +54,33 @@ def refused_links(links: DataFrame, resolved: DataFrame, bridge: Bridge) -> Data
     return refused.withColumn("reason", first_match(missing, "repeated_link"))
 
 
-def add_links(draft: Draft, source: Tables, bridge: Bridge, facts: DataFrame) -> None:
-    """Append to a bridge the source's links to these fact rows, and quarantine the rest.
+def add_links(draft: Draft, source: Tables, bridge: Bridge, facts: DataFrame) -> DataFrame:
+    """Append to a bridge the source's links to these fact rows, and quarantine the rest. Returns the former.
 
-    Links of encounters beyond the cutoff are neither: they wait for their encounter's increment.
+    Links of unloaded encounters beyond the cutoff are neither: they wait for their encounter's increment.
     """
     links = source.read(bridge.links)
     resolved = resolve_links(links, bridge, draft, facts)
     if cutoff := LoadOptions.of(draft).cutoff:
         later = source.read(ENCOUNTERS).where(F.col("encounter_date") >= midnight(cutoff))
-        resolved = resolved.join(later, "encounter_id", "left_anti")
+        waiting = F.expr("encounter_id = later_id AND encounter_key IS NULL")
+        resolved = resolved.join(later.selectExpr("encounter_id AS later_id"), waiting, "left_anti")
     resolved = materialize(resolved, "resolved-links")
+    loaded = resolved.where(link_loads(bridge))
     writes = [
-        lambda: draft.append(bridge.table, resolved.where(link_loads(bridge))),
+        lambda: draft.append(bridge.table, loaded),
         lambda: draft.append(bridge.links.quarantine, refused_links(links, resolved, bridge)),
     ]
     run_together(draft.spark, writes)
+    return loaded
+
+
+def wide_encounters(star: Tables) -> list[int] | None:
+    """The keys of the encounters with very many links, if the loads have noted them."""
+    return star.properties.get("wide_encounters") if isinstance(star, Snapshot) else None
+
+
+def note_wide_encounters(draft: Draft, new_links: list[DataFrame]) -> None:
+    """Spare every later pair report the search for them. The list only chooses between exact ways to count."""
+    found = dict.fromkeys([*(wide_encounters(draft) or []), *find_wide_groups(new_links, "encounter_key")])
+    draft.properties["wide_encounters"] = list(found)[:MAX_WIDE_GROUPS]

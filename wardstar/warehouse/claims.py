@@ -2,23 +2,33 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.functions.dates import date_key, day_literal
-from wardstar.operators.relational import latest_per_key, matching, not_matching, present, union_all
+from wardstar.functions.dates import date_key, day_literal, midnight
+from wardstar.operators.relational import (
+    latest_per_key,
+    matching,
+    not_matching,
+    present,
+    summarize,
+    union_all,
+    within_span,
+)
 from wardstar.operators.temporal import date_span
 from wardstar.session import run_together
 from wardstar.sources.files import materialize
-from wardstar.sources.hospital import BILLING, BILLING_FEED
+from wardstar.sources.hospital import BILLING, BILLING_FEED, ENCOUNTERS
 from wardstar.sources.readers import Frames
 from wardstar.sources.store import Draft, Snapshot
 from wardstar.sources.table import Table, Tables
 from wardstar.warehouse.calendar import extend_calendar
 from wardstar.warehouse.dimensions import add_members, key_map
-from wardstar.warehouse.encounters import COUNTS, TOTALS, not_in_fact, restate_measures, roll_up
+from wardstar.warehouse.encounters import COUNTS, TOTALS, facts_of, restate_measures, roll_up
 from wardstar.warehouse.options import LoadOptions
 from wardstar.warehouse.schema import CLAIM_STATUS, FACT_CLAIMS, FACT_ENCOUNTERS
 
@@ -52,14 +62,15 @@ def claims_before(claims: DataFrame, cutoff: date | None) -> DataFrame:
 def claims_in_force(warehouse: Snapshot, source: Tables, encounters: DataFrame | None = None) -> DataFrame:
     """The claims that the warehouse's totals stand for: billing with its corrections, up to its cutoff.
 
-    Given `encounters`, only theirs. Billing is then narrowed first, so for a few encounters it is
-    scanned but not shuffled.
+    Given written `encounters`, only theirs. Billing is then narrowed first, so for a few encounters
+    it is not shuffled, and is read only in their range of ids.
     """
 
     def narrowed(rows: DataFrame) -> DataFrame:
-        return rows if encounters is None else rows.join(encounters, "encounter_id", "left_semi")
+        return rows if encounters is None else matching(rows, encounters, "encounter_id")
 
-    claims = narrowed(source.read(BILLING))
+    billing = source.read(BILLING)
+    claims = billing if encounters is None else narrowed(within_span(billing, encounters, "encounter_id"))
     if warehouse.has(CLAIM_CORRECTIONS):
         corrections = warehouse.read(CLAIM_CORRECTIONS)
         if encounters is not None:
@@ -74,15 +85,64 @@ def claim_versions(warehouse: Snapshot, source: Tables) -> DataFrame:
     return union_all([source.read(BILLING), *corrections])
 
 
-def refresh_totals(draft: Draft, source: Tables, touched: DataFrame) -> DataFrame:
-    """Recompute the revenue of the fact rows whose `encounter_id` is in `touched`. Returns those that changed."""
-    ids = materialize(touched.select("encounter_id").distinct(), "touched-encounters")
-    facts = draft.read(FACT_ENCOUNTERS).join(ids, "encounter_id", "left_semi")
-    return restate_measures(draft, facts, [roll_up(claims_in_force(draft, source, ids), BILLING)])
+def quarantine_claims(draft: Draft, source: Tables, claims: DataFrame, facts: DataFrame, due: date | None) -> None:
+    """Set aside the claims whose encounter is not among the `facts`, so that no revenue goes unrecorded.
+
+    Claims of encounters dated from `due` on are left to the increment that loads those.
+    """
+    refused = not_matching(claims, facts, "encounter_id")
+    if due:
+        later = source.read(ENCOUNTERS).where(F.col("encounter_date") >= midnight(due))
+        refused = refused.join(later, "encounter_id", "left_anti")
+    draft.append(BILLING.quarantine, refused.withColumn("reason", F.lit("encounter")))
+
+
+def quarantined(warehouse: Snapshot, table: Table) -> DataFrame:
+    """A source table's refused rows. A claim that the feed has corrected since is counted or held instead."""
+    rows = warehouse.read(table.quarantine)
+    if table is BILLING and warehouse.has(CLAIM_CORRECTIONS):
+        return not_matching(rows, warehouse.read(CLAIM_CORRECTIONS), "billing_id")
+    return rows
+
+
+def add_claims(draft: Draft, source: Tables, facts: DataFrame) -> None:
+    """Account for the source's claims, which are already in the totals of these new fact rows or belong to none."""
+    options = LoadOptions.of(draft)
+    if BILLING not in options.measures:
+        return
+    claims = claims_before(source.read(BILLING), options.cutoff)
+    quarantine_claims(draft, source, claims, facts, options.cutoff)
+    if draft.has(HELD_CLAIMS):
+        draft.replace(HELD_CLAIMS, not_matching(draft.read(HELD_CLAIMS), facts, "encounter_id"))
+    if draft.has(FACT_CLAIMS):
+        draft.append(FACT_CLAIMS, _claim_facts(draft, claims, facts))
+
+
+def include_billing(draft: Draft, source: Tables) -> Draft:
+    """Give a fact that was loaded without billing its revenue totals, and keep them from now on."""
+    options = LoadOptions.of(draft)
+    if BILLING not in options.measures:
+        replace(options, measures=(*options.measures, BILLING)).record_in(draft)
+        claims, facts = claims_in_force(draft, source), draft.read(FACT_ENCOUNTERS)
+        restate_measures(draft, facts, [roll_up(claims, BILLING)])
+        quarantine_claims(draft, source, claims, facts, options.cutoff)
+    return draft
+
+
+def refresh_claims(draft: Draft, source: Tables, facts: DataFrame) -> DataFrame:
+    """Recompute the revenue of written fact rows, and their rows in the claim fact. Returns those that changed."""
+    claims = materialize(claims_in_force(draft, source, facts), "claims")
 
+    def refresh_claim_fact() -> None:
+        if draft.has(FACT_CLAIMS):
+            draft.replace_rows_of(FACT_CLAIMS, facts, ["encounter_key"], _claim_facts(draft, claims, facts))
 
-def claim_revisions(draft: Draft, source: Tables, messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """What the messages change: each claim's new version, and the version it replaces if there was one.
+    steps = [partial(restate_measures, draft, facts, [roll_up(claims, BILLING)]), refresh_claim_fact]
+    return run_together(draft.spark, steps)[0]
+
+
+def claim_revisions(draft: Draft, messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What the messages change: each claim's new version, and the corrections of it that were applied before.
 
     A message that repeats an applied one, or is older than it, changes nothing.
     """
@@ -90,8 +150,7 @@ def claim_revisions(draft: Draft, source: Tables, messages: DataFrame) -> tuple[
     contenders = union_all([messages, applied.withColumn("applied", F.lit(True))])
     winners = latest_per_key(contenders, ["billing_id"], [*MESSAGE_ORDER, "applied"])
     new = materialize(winners.where(~present("applied")).drop("applied"), "claim-versions")
-    billed, corrected = (rows.join(new, "billing_id", "left_semi") for rows in (source.read(BILLING), applied))
-    return new, current_claims(billed, corrected)
+    return new, applied.join(new, "billing_id", "left_semi")
 
 
 def apply_messages(draft: Draft, source: Tables, messages: DataFrame) -> None:
@@ -100,38 +159,52 @@ def apply_messages(draft: Draft, source: Tables, messages: DataFrame) -> None:
     A correction touches the encounter that the claim leaves as well as the one it joins. A claim
     whose encounter is not in the fact is held, and counts as soon as that encounter is there.
     """
-    new, replaced = claim_revisions(draft, source, messages)
-    pending = draft.create(HELD_CLAIMS).read(HELD_CLAIMS).join(new, "billing_id", "left_anti").unionByName(new)
+    include_billing(draft, source)
+    new, earlier = claim_revisions(draft, messages)
+    named = materialize(new.unionByName(earlier).select("billing_id", "encounter_id"), "named-claims")
+    billed = _billing_around(source.read(BILLING), named)
+    facts = materialize(facts_of(draft, union_all([named, billed])), "touched-facts")
+
+    still_held = draft.create(HELD_CLAIMS).read(HELD_CLAIMS).join(new, "billing_id", "left_anti")
     draft.append(CLAIM_CORRECTIONS, new)
     steps = [
-        lambda: refresh_totals(draft, source, union_all([pending, replaced])),
-        lambda: hold_unmatched(draft, pending),
+        partial(refresh_claims, draft, Frames(draft.spark, {BILLING.name: billed}), facts),
+        partial(draft.replace, HELD_CLAIMS, still_held.unionByName(not_matching(new, facts, "encounter_id"))),
     ]
     run_together(draft.spark, steps)
 
 
-def hold_unmatched(draft: Draft, messages: DataFrame) -> None:
-    """Make the held claims those of the messages whose encounter is not in the fact."""
-    draft.replace(HELD_CLAIMS, not_in_fact(messages, draft))
-
+def load_claim_fact(draft: Draft, source: Tables) -> Draft:
+    """Build the claim-grain fact from the claims in force. Every later change to the warehouse maintains it."""
+    include_billing(draft, source)
+    return draft.replace(FACT_CLAIMS, _claim_facts(draft, claims_in_force(draft, source), draft.read(FACT_ENCOUNTERS)))
 
-def release_held_claims(draft: Draft) -> None:
-    """Stop holding the claims whose encounter has just been loaded, since its totals include them."""
-    if draft.has(HELD_CLAIMS):
-        hold_unmatched(draft, draft.read(HELD_CLAIMS))
 
+def _billing_around(billing: DataFrame, named: DataFrame) -> DataFrame:
+    """The billing rows of the named claims, and all rows of the encounters that they name or were billed to.
 
-def load_claim_fact(draft: Draft, source: Tables) -> Draft:
-    """Rebuild the claim-grain fact from the claims in force, with its status dimension and calendar days."""
-    claims = claims_in_force(draft, source)
+    That takes one lookup, and a second only if a claim has moved away from an encounter that nothing names.
+    """
+    rows = within_span(billing, named, *named.columns)
+    for key in named.columns:
+        rows = rows.join(summarize(named, [key], F.count("*").alias(f"by_{key}")), key, "left")
+    rows = materialize(rows.where(present("by_billing_id") | present("by_encounter_id")), "billed-claims")
+    moved = rows.where(present("encounter_id") & ~present("by_encounter_id"))
+    if moved.isEmpty():
+        return rows
+    left_behind = matching(within_span(billing, moved, "encounter_id"), moved, "encounter_id")
+    return union_all([rows.where(present("by_encounter_id")), left_behind])
+
+
+def _claim_facts(draft: Draft, claims: DataFrame, facts: DataFrame) -> DataFrame:
+    """The claim fact's rows for these encounters, after adding any new status or day to its dimension."""
     steps = [
-        lambda: add_members(draft, Frames(draft.spark, {BILLING.name: claims}), CLAIM_STATUS),
-        lambda: extend_calendar(draft, [date_span(claims, "claim_date")]),
+        partial(add_members, draft, Frames(draft.spark, {BILLING.name: claims}), CLAIM_STATUS),
+        partial(extend_calendar, draft, [date_span(claims, "claim_date")]),
     ]
     run_together(draft.spark, steps)
-    facts = (
-        claims.join(draft.read(FACT_ENCOUNTERS), "encounter_id")
+    return (
+        claims.join(facts, "encounter_id")
         .join(key_map(draft, CLAIM_STATUS), "claim_status", "left")
         .withColumn("claim_date_key", date_key("claim_date"))
     )
-    return draft.replace(FACT_CLAIMS, facts)

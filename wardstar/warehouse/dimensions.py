@@ -12,6 +12,7 @@ from wardstar.functions.clinical import age_group, age_years
 from wardstar.functions.dates import day_literal
 from wardstar.operators.ordered import number_rows
 from wardstar.operators.relational import present
+from wardstar.sources.files import materialize
 from wardstar.sources.store import Draft, Snapshot
 from wardstar.sources.table import Table, Tables
 from wardstar.warehouse.options import LoadOptions
@@ -63,6 +64,9 @@ def add_members(draft: Draft, source: Tables, dimension: Dimension) -> None:
     needs_unknown = options.keep_unknown and not draft.has(table)
     stored = draft.create(table).read(table)
     new = members(source, dimension, options.load_date).join(stored, dimension.natural_key, "left_anti")
+    if last_key(draft, table):
+        # Numbering reads its input several times, and only into an empty dimension is that input a plain scan.
+        new = materialize(new, "new-members")
     rows, count = with_new_keys(draft, table, new, [dimension.natural_key])
     if needs_unknown:
         rows = table.conform(rows).unionByName(unknown_member(draft.spark, table, dimension.label))

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from datetime import date
+from collections.abc import Collection, Iterable, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +12,13 @@ from wardstar.functions.clinical import is_inpatient, stay_days
 from wardstar.functions.dates import date_key
 from wardstar.functions.numbers import checked_money, total
 from wardstar.functions.rows import first_match
-from wardstar.operators.relational import any_of, join_totals, matching, not_matching, present
+from wardstar.operators.relational import any_of, join_totals, matching, not_matching, present, within_span
 from wardstar.session import run_together
 from wardstar.sources.files import materialize
 from wardstar.sources.hospital import BILLING, ENCOUNTER_DIAGNOSES, ENCOUNTER_PROCEDURES, ENCOUNTERS
-from wardstar.sources.store import Draft, Snapshot
+from wardstar.sources.store import Draft, Snapshot, partitions_of
 from wardstar.sources.table import Table, Tables
-from wardstar.warehouse.dimensions import key_map, with_new_keys
+from wardstar.warehouse.dimensions import key_map, last_key, with_new_keys
 from wardstar.warehouse.options import LoadOptions
 from wardstar.warehouse.schema import (
     DEPARTMENT,
@@ -43,6 +43,7 @@ REQUIREMENTS = {
 COUNTS = {ENCOUNTER_DIAGNOSES: "diagnosis_count", ENCOUNTER_PROCEDURES: "procedure_count", BILLING: "claim_count"}
 TOTALS = {"total_claim_amount": "claim_amount", "total_allowed_amount": "allowed_amount"}
 REQUIRED_KEYS = [field.name for field in FACT_ENCOUNTERS.foreign_keys if field.required]
+_RUNNING_TOTALS = {"fact_rows": "1", "total_claims": "claim_count", "total_allowed_amount": "total_allowed_amount"}
 
 UNRESOLVED_ENCOUNTERS = ENCOUNTERS.set_aside(
     "unresolved_encounters", "The source rows of encounters that were loaded with an Unknown key."
@@ -108,33 +109,46 @@ def with_limited_totals(facts: DataFrame) -> DataFrame:
     return facts.withColumns({name: checked_money(name) for name in TOTALS})
 
 
-def facts_between(warehouse: Snapshot, first_day: date, last_day: date) -> DataFrame:
-    """The fact rows of a range of encounter days, both included. Files of other months are not even listed."""
-    first, last = (int(day.strftime("%Y%m%d")) for day in (first_day, last_day))
-    months = range(first // 100, last // 100 + 1)
-    return warehouse.read(FACT_ENCOUNTERS, months).where(F.col("encounter_date_key").between(first, last))
+def facts_of(warehouse: Snapshot, rows: DataFrame, months: Collection[int] | None = None) -> DataFrame:
+    """The fact rows that written rows name by `encounter_id`. If those are few, the fact is not shuffled."""
+    return matching(within_span(warehouse.read(FACT_ENCOUNTERS, months), rows, "encounter_id"), rows, "encounter_id")
 
 
-def not_in_fact(rows: DataFrame, warehouse: Snapshot) -> DataFrame:
-    """The rows whose `encounter_id` the fact lacks. If they are few, the fact is scanned but not shuffled."""
-    return not_matching(rows, matching(warehouse.read(FACT_ENCOUNTERS), rows, "encounter_id"), "encounter_id")
+def months_of(encounters: DataFrame) -> set[int]:
+    """The fact's partitions that source encounters belong in."""
+    dated = encounters.withColumn("encounter_date_key", F.coalesce(date_key("encounter_date"), F.lit(UNKNOWN_KEY)))
+    return partitions_of(FACT_ENCOUNTERS, dated)
 
 
-def never_loaded(encounters: DataFrame, warehouse: Snapshot) -> DataFrame:
-    """The encounters that are neither in the fact nor were deleted from it."""
-    missing = not_in_fact(encounters, warehouse)
+def never_loaded(encounters: DataFrame, warehouse: Snapshot, months: Collection[int] | None) -> DataFrame:
+    """The encounters that are neither in these months of the fact nor were deleted from it."""
+    missing = not_matching(encounters, facts_of(warehouse, encounters, months), "encounter_id")
     if warehouse.has(DELETED_ENCOUNTERS):
         return missing.join(warehouse.read(DELETED_ENCOUNTERS), "encounter_id", "left_anti")
     return missing
 
 
-def add_encounters(draft: Draft, source: Tables, *, with_children: bool = True) -> int:
+def fact_totals(warehouse: Snapshot) -> dict[str, Decimal]:
+    """The whole fact's rows, claims and revenue, without reading it. Kept only in a warehouse with a cutoff."""
+    stored = warehouse.properties.get("fact_totals", {})
+    return {name: Decimal(stored.get(name, 0)) for name in _RUNNING_TOTALS}
+
+
+def adjust_fact_totals(draft: Draft, facts: DataFrame, sign: int) -> None:
+    """Account for rows that enter the fact (+1) or leave it (-1)."""
+    if LoadOptions.of(draft).cutoff:
+        change = facts.agg(*(total(F.expr(value)).alias(name) for name, value in _RUNNING_TOTALS.items())).first()
+        draft.properties["fact_totals"] = {name: str(n + sign * change[name]) for name, n in fact_totals(draft).items()}
+
+
+def add_encounters(draft: Draft, source: Tables) -> DataFrame:
     """Append the source's encounters to the fact and set aside those with missing keys.
 
-    The dimensions must be loaded, and the encounters must be new. Measures that are not rolled up
-    get their declared defaults. Returns the number of rows added.
+    The dimensions must be loaded, and the encounters must be new. Measures that the warehouse does not
+    roll up get their declared defaults. Returns the rows added.
     """
-    options = LoadOptions.of(draft)
+    options, earlier_key = LoadOptions.of(draft), last_key(draft, FACT_ENCOUNTERS)
+    earlier_folders = draft.create(FACT_ENCOUNTERS).partitions(FACT_ENCOUNTERS)
     keyed = materialize(look_up_keys(source.read(ENCOUNTERS), draft), "keyed-encounters")
     incomplete = keyed.where(~loads()).withColumn("reason", refusal_reason())
     if options.keep_unknown:
@@ -142,13 +156,16 @@ def add_encounters(draft: Draft, source: Tables, *, with_children: bool = True)
     else:
         accepted, set_aside = keyed.where(loads()), ENCOUNTERS.quarantine
 
-    def append_facts() -> int:
-        facts, count = with_new_keys(draft, FACT_ENCOUNTERS, accepted, ["encounter_id"])
-        facts = FACT_ENCOUNTERS.conform(with_measures(facts, source, options.measures if with_children else ()))
+    def append_facts() -> None:
+        facts, _ = with_new_keys(draft, FACT_ENCOUNTERS, accepted, ["encounter_id"])
+        facts = FACT_ENCOUNTERS.conform(with_measures(facts, source, options.measures))
         draft.append(FACT_ENCOUNTERS, with_limited_totals(facts) if options.limit_totals else facts)
-        return count
 
-    return run_together(draft.spark, [append_facts, lambda: draft.append(set_aside, incomplete)])[0]
+    run_together(draft.spark, [append_facts, lambda: draft.append(set_aside, incomplete)])
+    grown_months = draft.partitions(FACT_ENCOUNTERS) - earlier_folders
+    added = draft.read(FACT_ENCOUNTERS, grown_months).where(F.col("encounter_key") > earlier_key)
+    adjust_fact_totals(draft, added, +1)
+    return added
 
 
 def restate_measures(draft: Draft, facts: DataFrame, rollups: Sequence[DataFrame]) -> DataFrame:
@@ -164,6 +181,8 @@ def restate_measures(draft: Draft, facts: DataFrame, rollups: Sequence[DataFrame
     changed = facts.where(any_of(F.col(name) != F.col(f"before.{name}") for name in measures))
     if LoadOptions.of(draft).limit_totals:
         changed = with_limited_totals(changed)
-    changed = materialize(FACT_ENCOUNTERS.conform(changed), "restated-facts")
+    changed = materialize(changed, "restated-facts")
     draft.merge(FACT_ENCOUNTERS, changed)
+    adjust_fact_totals(draft, changed.withColumns({name: F.col("before")[name] for name in measures}), -1)
+    adjust_fact_totals(draft, changed, +1)
     return changed

@@ -5,7 +5,7 @@ Every stage adds to what a draft already holds, so a full load is an increment t
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,16 +13,16 @@ from pyspark.sql import functions as F
 
 from wardstar.functions.dates import midnight
 from wardstar.operators.constraints import broken_constraints
-from wardstar.operators.relational import present
+from wardstar.operators.relational import matching, not_matching, present, within_span
 from wardstar.session import run_together
 from wardstar.sources.files import materialize, scratch_scope
 from wardstar.sources.hospital import BILLING, ENCOUNTERS
 from wardstar.sources.readers import Frames, Source, open_source
 from wardstar.sources.store import Draft, Snapshot, open_store
 from wardstar.sources.table import Table, Tables
-from wardstar.warehouse.bridges import add_links
+from wardstar.warehouse.bridges import add_links, note_wide_encounters
 from wardstar.warehouse.calendar import extend_calendar, table_spans
-from wardstar.warehouse.claims import claims_before, claims_in_force
+from wardstar.warehouse.claims import add_claims, claims_before, claims_in_force
 from wardstar.warehouse.dimensions import add_members, quarantine_unlabelled
 from wardstar.warehouse.encounters import add_encounters, never_loaded
 from wardstar.warehouse.options import LoadOptions
@@ -52,14 +52,30 @@ def add_dimensions(draft: Draft, source: Tables, more_days: Iterable[DataFrame]
 
 
 def add_facts(draft: Draft, source: Tables) -> None:
-    add_encounters(draft, up_to_cutoff(source, LoadOptions.of(draft)))
+    add_claims(draft, source, add_encounters(draft, up_to_cutoff(source, LoadOptions.of(draft))))
 
 
-def add_bridges(draft: Draft, source: Tables, after_key: int = 0) -> None:
-    """Add the source's links to the fact rows with a key after `after_key`."""
-    facts = draft.read(FACT_ENCOUNTERS).where(F.col("encounter_key") > after_key)
-    bridges = LoadOptions.of(draft).bridges
-    run_together(draft.spark, [partial(add_links, draft, source, bridge, facts) for bridge in bridges])
+def add_bridges(draft: Draft, source: Tables, facts: DataFrame | None = None) -> None:
+    """Add the source's links to these fact rows, or to all."""
+    facts = draft.read(FACT_ENCOUNTERS) if facts is None else facts
+    steps = [partial(add_links, draft, source, bridge, facts) for bridge in LoadOptions.of(draft).bridges]
+    if steps:
+        note_wide_encounters(draft, run_together(draft.spark, steps))
+
+
+def add_arrivals(draft: Draft, arrivals: Tables) -> DataFrame:
+    """Load what `new_arrivals` found, in the place of any quarantined rows of it. Returns the fact rows added."""
+    encounters = arrivals.read(ENCOUNTERS)
+
+    def release(quarantine: Table) -> None:
+        if not matching(draft.read(quarantine), encounters, "encounter_id").isEmpty():
+            draft.replace(quarantine, not_matching(draft.read(quarantine), encounters, "encounter_id"))
+
+    quarantines = filter(draft.has, (table.quarantine for table in LoadOptions.of(draft).activity_tables))
+    run_together(draft.spark, [partial(release, table) for table in quarantines])
+    facts = add_encounters(draft, arrivals)
+    run_together(draft.spark, [partial(add, draft, arrivals, facts) for add in (add_bridges, add_claims)])
+    return facts
 
 
 STAGES = {"dimensions": add_dimensions, "fact": add_facts, "bridges": add_bridges}
@@ -76,16 +92,18 @@ def stage_load(
 ) -> Draft:
     """Write a new warehouse up to `last_stage`, with keys from 1, and leave it unpublished.
 
-    With a `run_id`, every finished stage is recorded, and a later call with the same id and the
-    same source picks up after it.
+    With a `run_id`, every finished stage is recorded, and a later call with the same id picks up after
+    it. If the source's rows have changed in between, that call starts over instead.
     """
-    draft = open_store(spark, warehouse).start_over(run_id)
-    finished = draft.properties.setdefault("finished_stages", [])
-    if finished and LoadOptions.of(draft) != options:
+    current, tables = open_store(spark, warehouse), open_source(spark, source)
+    draft = current.start_over(run_id)
+    if draft.properties and LoadOptions.of(draft) != options:
         raise ValueError(f"Run {run_id} was started with other options")
-    options.record_in(draft)
+    if run_id and draft.properties.get("source") != (fingerprint := _fingerprint(tables, options)):
+        draft = current.start_over()
+        draft.properties["source"] = fingerprint
+    finished = options.record_in(draft).properties.setdefault("finished_stages", [])
 
-    tables = open_source(spark, source)
     for name in list(STAGES)[len(finished) : list(STAGES).index(last_stage) + 1]:
         with scratch_scope():
             STAGES[name](draft, tables)
@@ -95,6 +113,17 @@ def stage_load(
     return draft
 
 
+def _fingerprint(source: Tables, options: LoadOptions) -> list[str]:
+    """A checksum of each table that a load reads, whatever its files or the order of its rows."""
+
+    def checksum(table: Table) -> str:
+        row_hash = F.xxhash64(*table.columns, *map(F.isnull, table.columns)).cast("decimal(20,0)")
+        return str(source.read(table).agg(F.sum(row_hash)).first()[0])
+
+    tables = dict.fromkeys([*(dimension.source for dimension in options.dimensions), *options.activity_tables])
+    return run_together(source.spark, [partial(checksum, table) for table in tables])
+
+
 def start_apart(spark: SparkSession, location: str | None) -> Draft:
     """An empty draft for tables that stand on their own, which must not take the place of a warehouse."""
     current = open_store(spark, location)
@@ -103,15 +132,15 @@ def start_apart(spark: SparkSession, location: str | None) -> Draft:
     return current.start_over()
 
 
-def validate(warehouse: Snapshot) -> None:
-    """Raise `LoadRefused` unless the stored tables meet their keys, required columns and references."""
+def validate(warehouse: Snapshot, *, check_lengths: bool = False) -> None:
+    """Raise `LoadRefused` if a stored table breaks a key, required column, reference or, if asked, length limit."""
     options = LoadOptions.of(warehouse)
 
     def broken(table: Table) -> list[tuple[str, int]]:
         rows = warehouse.read(table)
         if options.keep_unknown:
             rows = rows.where(~F.col(table.id).eqNullSafe(UNKNOWN_KEY))
-        counts = broken_constraints(rows, table, warehouse).collect()
+        counts = broken_constraints(rows, table, warehouse, lengths=check_lengths).collect()
         return [(f"{table.name}: {constraint}", count) for constraint, count in counts]
 
     found = run_together(warehouse.spark, [partial(broken, table) for table in reversed(options.star_tables)])
@@ -119,14 +148,18 @@ def validate(warehouse: Snapshot) -> None:
         raise LoadRefused(violations)
 
 
-def new_arrivals(draft: Draft, source: Tables, encounters: DataFrame) -> Tables:
-    """The source narrowed to those of the encounters that are new, and their child rows, in one scan per table."""
-    new = materialize(never_loaded(encounters, draft), "new-encounters")
+def new_arrivals(draft: Draft, source: Tables, encounters: DataFrame, months: Collection[int] | None = None) -> Tables:
+    """The source narrowed to those of the encounters that are new, and their child rows, in one lookup per table.
+
+    Given the encounters' `months`, no other part of the fact is searched for them.
+    """
+    new = materialize(never_loaded(encounters, draft, months), "new-encounters")
 
     def rows_of(child: Table) -> tuple[str, DataFrame]:
         if child is BILLING:
             return child.name, materialize(claims_in_force(draft, source, new), child.name)
-        return child.name, materialize(source.read(child).join(new, "encounter_id", "left_semi"), child.name)
+        rows = within_span(source.read(child), new, "encounter_id")
+        return child.name, materialize(rows.join(new, "encounter_id", "left_semi"), child.name)
 
     children = run_together(draft.spark, [partial(rows_of, child) for child in LoadOptions.of(draft).child_tables])
     return Frames(draft.spark, {ENCOUNTERS.name: new, **dict(children)}, fallback=source)

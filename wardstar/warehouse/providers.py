@@ -5,18 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.operators.relational import join_null_safe, latest_per_key, matching, not_matching, present, union_all
+from wardstar.operators.relational import join_null_safe, latest_per_key, matching, present, union_all
 from wardstar.operators.slowly_changing import build_versions, overwrite_members
 from wardstar.session import run_together
 from wardstar.sources.files import materialize
 from wardstar.sources.hospital import PROVIDER_CHANGES, PROVIDERS
-from wardstar.sources.store import Draft
-from wardstar.sources.table import Field, Table
+from wardstar.sources.store import Draft, partitions_of
+from wardstar.sources.table import Field, Partitioning, Table
 from wardstar.warehouse.dimensions import with_new_keys
 from wardstar.warehouse.schema import DIM_PROVIDER
 
 ATTRIBUTES = PROVIDERS.columns[1:]
 
+# Of two changes to one provider, the later by these columns wins.
+CHANGE_ORDER = ("changed_at", "change_id")
+
+BY_PROVIDER_BUCKET = Partitioning("provider_bucket", "pmod(xxhash64(provider_id), 16)")
+
 PROVIDER_HISTORY = Table(
     "dim_provider_history",
     "One row per version of a provider, valid over [valid_from, valid_to), where null means no end.",
@@ -29,6 +34,8 @@ PROVIDER_HISTORY = Table(
         Field("valid_to", "timestamp_ntz"),
         Field("is_current", "boolean", required=True, default="true"),
     ),
+    partitioning=BY_PROVIDER_BUCKET,
+    sorted_by=("provider_id", "version_no"),
 )
 
 PROVIDER_RECORDS = Table(
@@ -36,13 +43,19 @@ PROVIDER_RECORDS = Table(
     "The roster and the last change per provider and time, including those that opened no version.",
     PROVIDER_CHANGES.fields,
     key_width=0,
+    partitioning=BY_PROVIDER_BUCKET,
+)
+
+APPLIED_CHANGES = Table(
+    "applied_provider_changes", "The change that each overwritten provider's values are from.", PROVIDER_CHANGES.fields
 )
 
 
 def overwrite_providers(draft: Draft, changes: DataFrame) -> None:
-    """Type 1: each provider takes the values of their latest change. New providers get new keys."""
-    latest = latest_per_key(changes, ["provider_id"], ["changed_at", "change_id"]).select(*PROVIDERS.columns)
-    latest, stored = materialize(latest, "latest-providers"), draft.read(DIM_PROVIDER)
+    """Type 1: each provider takes the values of their latest change, whenever it came. New providers get new keys."""
+    known = draft.create(APPLIED_CHANGES).read(APPLIED_CHANGES).unionByName(changes)
+    draft.replace(APPLIED_CHANGES, latest_per_key(known, ["provider_id"], CHANGE_ORDER))
+    latest, stored = draft.read(APPLIED_CHANGES).select(*PROVIDERS.columns), draft.read(DIM_PROVIDER)
     hires, _ = with_new_keys(draft, DIM_PROVIDER, latest.join(stored, "provider_id", "left_anti"), ["provider_id"])
     draft.replace(DIM_PROVIDER, overwrite_members(stored, latest, "provider_id").unionByName(hires))
 
@@ -59,21 +72,22 @@ def extend_history(draft: Draft, changes: DataFrame) -> None:
 
     A backdated change can split a version, or give effect to a change that had none. The history of
     each provider concerned is therefore derived again from all their records. A version that starts
-    when a stored one did keeps that one's key.
+    when a stored one did keeps that one's key. Only those providers' buckets are read and rewritten.
     """
-    earlier = matching(draft.read(PROVIDER_RECORDS), changes, "provider_id")
+    buckets = partitions_of(PROVIDER_HISTORY, changes)
+    earlier = matching(draft.read(PROVIDER_RECORDS, buckets), changes, "provider_id")
     contenders = union_all([changes, earlier.withColumn("stored", F.lit(True))])
     records = latest_per_key(contenders, ["provider_id", "changed_at"], ["change_id", "stored"])
     records = materialize(records, "provider-records")
 
     def rewrite_history() -> None:
-        history, identity = draft.read(PROVIDER_HISTORY), ["provider_id", "valid_from"]
+        history, identity = draft.read(PROVIDER_HISTORY, buckets), ["provider_id", "valid_from"]
         versions = build_versions(records.withColumnRenamed("changed_at", "valid_from"), "provider_id", ATTRIBUTES)
         versions = join_null_safe(versions, history.select(*identity, "provider_key"), identity, "left")
         versions = materialize(versions, "provider-versions")
         opened, _ = with_new_keys(draft, PROVIDER_HISTORY, versions.where(~present("provider_key")), identity)
-        others = not_matching(history, records, "provider_id")
-        draft.replace(PROVIDER_HISTORY, union_all([others, versions.where(present("provider_key")), opened]))
+        keyed = union_all([versions.where(present("provider_key")), opened])
+        draft.replace_rows_of(PROVIDER_HISTORY, versions.where("is_current"), ["provider_id"], keyed)
 
     new_records = records.where(~present("stored"))
     run_together(draft.spark, [rewrite_history, lambda: draft.append(PROVIDER_RECORDS, new_records)])

@@ -13,6 +13,10 @@ UNKNOWN_KEY = -1
 # Wider than one claim's amount, so that a single absurd encounter need not stop a load.
 ENCOUNTER_TOTAL = "decimal(18,2)"
 
+# The fact and all tables that depend on it are stored by the month of the encounter, so that a change to
+# some encounters, or a report on some months, opens the same few folders of each.
+BY_ENCOUNTER_MONTH = Partitioning("encounter_month", "encounter_date_key div 100")
+
 
 def _keys(name: str) -> tuple[Field, Field]:
     """A surrogate key, and the source's id that it stands for."""
@@ -125,8 +129,8 @@ FACT_ENCOUNTERS = Table(
         Field("length_of_stay_days", "int"),
         Field("is_inpatient_flag", "boolean", required=True, default="false"),
     ),
-    partitioning=Partitioning("encounter_month", "encounter_date_key div 100"),
-    sorted_by=("encounter_date_key", "encounter_key"),
+    partitioning=BY_ENCOUNTER_MONTH,
+    sorted_by=("encounter_id",),
 )
 
 FACT_CLAIMS = Table(
@@ -142,22 +146,29 @@ FACT_CLAIMS = Table(
         Field("claim_amount", MONEY),
         Field("allowed_amount", MONEY),
     ),
-    partitioning=Partitioning("claim_month", "coalesce(claim_date_key div 100, 0)"),
+    partitioning=BY_ENCOUNTER_MONTH,
     sorted_by=("claim_date_key", "billing_id"),
 )
 
-BRIDGE_DIAGNOSES = Table(
+
+def _bridge(name: str, comment: str, code: Table, detail: Field) -> Table:
+    encounter_day = Field("encounter_date_key", "int", required=True)
+    fields = (foreign_key(FACT_ENCOUNTERS), foreign_key(code), detail, encounter_day)
+    return Table(name, comment, fields, key_width=2, partitioning=BY_ENCOUNTER_MONTH, sorted_by=("encounter_key",))
+
+
+BRIDGE_DIAGNOSES = _bridge(
     "bridge_encounter_diagnoses",
     "Each diagnosis of each loaded encounter, once.",
-    (foreign_key(FACT_ENCOUNTERS), foreign_key(DIM_DIAGNOSIS), Field("diagnosis_sequence", "int")),
-    key_width=2,
+    DIM_DIAGNOSIS,
+    Field("diagnosis_sequence", "int"),
 )
 
-BRIDGE_PROCEDURES = Table(
+BRIDGE_PROCEDURES = _bridge(
     "bridge_encounter_procedures",
     "Each procedure of each loaded encounter, once.",
-    (foreign_key(FACT_ENCOUNTERS), foreign_key(DIM_PROCEDURE), foreign_key(DIM_DATE, "procedure_date_key")),
-    key_width=2,
+    DIM_PROCEDURE,
+    foreign_key(DIM_DATE, "procedure_date_key"),
 )
 
 
@@ -207,6 +218,11 @@ class Bridge:
     links: Table
     dimension: Dimension
 
+    @property
+    def detail(self) -> str:
+        """What the bridge keeps of a link besides its keys."""
+        return self.table.columns[2]
+
 
 DIAGNOSES = Bridge(BRIDGE_DIAGNOSES, hospital.ENCOUNTER_DIAGNOSES, DIAGNOSIS)
 PROCEDURES = Bridge(BRIDGE_PROCEDURES, hospital.ENCOUNTER_PROCEDURES, PROCEDURE)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,9 +100,21 @@ def links_to_join(star: Tables, bridge: Bridge) -> DataFrame:
     not work out which those are twice.
     """
     if not isinstance(star, StarView):
-        return star.read(bridge.table)
+        return star.read(bridge.table).select(*bridge.table.key, bridge.detail)
     links = first_links(star.source.read(bridge.links), bridge, star).withColumnRenamed("encounter_id", "encounter_key")
-    return bridge.table.conform(links.where(link_loads(bridge)))
+    return links.where(link_loads(bridge)).select(*bridge.table.key, bridge.detail)
+
+
+def rows_between(star: Tables, table: Table, first_day: date | None, last_day: date | None) -> DataFrame:
+    """A fact's or bridge's rows for a range of encounter days. Both ends are included, and either may be open.
+
+    In a warehouse, the files of other months are not even listed.
+    """
+    if not first_day and not last_day:
+        return star.read(table)
+    first, last = (int(day.isoformat().replace("-", "")) for day in (first_day or date.min, last_day or date.max))
+    rows = star.read(table, range(first // 100, last // 100 + 1)) if isinstance(star, Snapshot) else star.read(table)
+    return rows.where(F.col("encounter_date_key").between(first, last))
 
 
 def has_unknown_members(star: Tables) -> bool:
