@@ -23,7 +23,8 @@ def spark(tmp_path_factory):
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        # No generated code runs long enough to repay the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -43,13 +44,20 @@ def strained(spark):
 
 
 @pytest.fixture(scope="session")
-def sample_export():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def samples():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def larger_export():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def sample_export(samples):
+    return str(samples / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def larger_export(samples):
+    return str(samples / "sf0.01")
 
 
 @pytest.fixture(scope="session")

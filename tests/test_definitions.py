@@ -1,6 +1,7 @@
-"""Every job that has a SQL definition returns exactly its rows, on realistic data and on hostile data."""
+"""Every job returns its promised columns, and the rows of its SQL definition on realistic and on hostile data."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -9,6 +10,7 @@ from wardstar.definitions import sql_definition
 from wardstar.jobs import JOBS
 
 DEFINED = [name for name, job in JOBS.items() if sql_definition(job)]
+COLUMNS = dict(line.split(": ") for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines())
 
 
 @pytest.fixture(scope="module")
@@ -22,11 +24,12 @@ def results(request, setups):
 
     def run(name, data):
         result = JOBS[name](*setups[data])
-        return result.columns, result.collect()
+        return dict(result.dtypes), result.collect()
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(6)
-    yield {(case["name"], case["data"]): pool.submit(run, case["name"], case["data"]) for case in selected}
+    cases = dict.fromkeys((case["name"], case.get("data", "sample")) for case in selected)
+    yield {case: pool.submit(run, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
@@ -35,5 +38,11 @@ def results(request, setups):
 def test_job_matches_its_definition(results, setups, name, data):
     expected_columns, expected_rows = run_sql(setups[data][1], sql_definition(JOBS[name]))
     columns, rows = results[name, data].result()
-    assert columns == expected_columns
+    assert list(columns) == expected_columns
     assert_same_rows(rows, expected_rows)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_job_returns_its_promised_column_types(results, name):
+    columns, _ = results[name, "sample"].result()
+    assert ", ".join(map(" ".join, columns.items())) == COLUMNS[name]

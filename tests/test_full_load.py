@@ -110,6 +110,14 @@ def test_a_huge_total_is_kept_exactly_unless_totals_are_limited(spark, tmp_path)
     assert open_store(spark, location).version == 0
 
 
+def test_the_claims_behind_a_huge_total_can_be_quarantined(spark, tmp_path):
+    options = LoadOptions(bridges=(), quarantine_overflow=True)
+    star = load.stage_load(spark, clinic_with(tmp_path, {hospital.BILLING: LARGEST_CLAIMS}), options)
+    assert (5, 0, 0) in rows_of(star.read(schema.FACT_ENCOUNTERS), "encounter_id", "claim_count", "total_claim_amount")
+    refused = rows_of(star.read(hospital.BILLING.quarantine), "billing_id", "reason")
+    assert refused == [(8, "total_overflow"), (9, "total_overflow")]
+
+
 def test_a_dimension_is_not_rekeyed_under_its_fact(spark, clinic_export, clinic_warehouse):
     with pytest.raises(ValueError, match="holds a warehouse"):
         dim_patient(spark, clinic_export, clinic_warehouse.location)

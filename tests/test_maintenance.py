@@ -10,6 +10,7 @@ from tests.support import assert_same_rows, copy_of, defined_rows, frame, rows_o
 from wardstar.plans import housekeeping, incremental, late_billing, provider_changes
 from wardstar.plans.backfill import backfill_children, backfill_encounters
 from wardstar.plans.full_load import load_warehouse
+from wardstar.plans.refresh import refresh_warehouse
 from wardstar.quality.audits import warehouse_row_counts
 from wardstar.quality.reconcile import reconcile_monthly_revenue
 from wardstar.reports.revenue import monthly_revenue_by_claim_date
@@ -17,8 +18,9 @@ from wardstar.sources import hospital
 from wardstar.sources.catalog import register_tables
 from wardstar.sources.store import Snapshot
 from wardstar.warehouse import claims, schema
-from wardstar.warehouse.claims import HELD_CLAIMS, REVENUE_MEASURES
+from wardstar.warehouse.claims import HELD_CLAIMS
 from wardstar.warehouse.dimensions import last_key
+from wardstar.warehouse.encounters import REVENUE_MEASURES
 from wardstar.warehouse.load import stage_load, validate
 from wardstar.warehouse.options import LoadOptions
 from wardstar.warehouse.providers import PROVIDER_HISTORY
@@ -290,10 +292,10 @@ def test_repair_fills_unknown_keys_once_and_leaves_known_ones(spark, export):
     assert rows_of(again.read(schema.DIM_PROVIDER)) == rows_of(repaired.read(schema.DIM_PROVIDER))
 
 
-def test_refreshing_age_groups_changes_no_other_column(spark, warehouse):
+def test_refreshing_ages_and_their_groups_changes_no_other_column(spark, warehouse):
     after = housekeeping.refresh_age_groups(spark, warehouse.location, date(2026, 3, 1))
     old, new = (rows_of(star.read(schema.DIM_PATIENT)) for star in (warehouse, after))
-    assert new == [(*old[0][:-1], "18-34"), *old[1:]]
+    assert new == [(*old[0][:-2], 18, "18-34"), *old[1:]]
 
 
 def test_deleting_encounters_takes_their_links_and_retires_their_keys(spark, warehouse):
@@ -313,3 +315,19 @@ def test_deleting_an_encounter_leaves_the_other_months_of_every_table_alone(spar
     for table in (FACT_ENCOUNTERS, schema.BRIDGE_DIAGNOSES, schema.BRIDGE_PROCEDURES):
         assert changed_partitions(before, after, table) == {"202402"}
     assert rows_of(after.read(schema.BRIDGE_DIAGNOSES, [202402]), "encounter_key") == [(6,)]
+
+
+def test_a_refresh_is_one_version_and_repeating_it_changes_no_row(spark, export, january):
+    changes = [(1, 2, "B", "New", "DO", 1, 1, "2024-02-01 00:00"), (2, 1, "A", "Later", "MD", 2, 1, "2024-04-01 00:00")]
+    write_export(export, {hospital.PROVIDER_CHANGES: changes, hospital.BILLING_FEED: [message(1, 50, 4, "33.00", 1)]})
+    first, again = (refresh_warehouse(spark, export, january.location, APRIL) for _ in range(2))
+    assert first.version == january.version + 1 and revenue(first) == {1: (2, 120), 3: (1, 0), 4: (1, 33)}
+    assert {(3, 2), (4, 1), (6, 1)} <= set(rows_of(first.read(FACT_ENCOUNTERS), "encounter_id", "specialty_key"))
+    assert all(rows_of(first.read(table)) == rows_of(again.read(table)) for table in first.tables.values())
+
+
+def test_after_reclaiming_storage_the_files_hold_just_the_published_rows(spark, export):
+    write_export(export, {hospital.BILLING_FEED: [message(1, 1, 1, "75.00", 1)]})
+    inventory = rows_of(housekeeping.warehouse_storage_reclaim(spark, export))
+    assert [row[1:4] for row in inventory] == [(4, 4, None), (3, 3, None), (8, 8, 115)]
+    assert all(freed > 0 for *_, freed in inventory)

@@ -6,7 +6,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from tests.support import frame, rows_of
+from tests.support import copy_of, frame, rows_of
 from wardstar.session import run_together
 from wardstar.sources import catalog, hospital
 from wardstar.sources.catalog import register_tables
@@ -75,6 +75,20 @@ def test_compaction_keeps_the_rows(spark, store):
     assert len(draft.folders["notes"]) == 1 and draft.partitions(VISITS) == {0: 1, 202401: 1, 202402: 1}
 
 
+def test_a_clean_up_spares_kept_versions_running_jobs_and_all_that_other_runs_wrote(spark, store, tmp_path):
+    merged = store.edit().merge(VISITS, frame(spark, VISITS.schema, [(5, JANUARY, "e")])).publish()
+    running = merged.edit().replace(NOTES, spark.range(7))
+    assert not +merged.remove_own_unused_folders(keep_versions=2) and store.read(VISITS).count() == 4
+
+    of_another_run = copy_of(merged, tmp_path / "copy")
+    assert not +of_another_run.remove_own_unused_folders(keep_versions=1) and len(of_another_run.unused_folders()) == 2
+
+    assert list(+merged.remove_own_unused_folders(keep_versions=1)) == ["visits"]
+    assert not +merged.remove_own_unused_folders(keep_versions=1)
+    assert spark.read.parquet(merged.root.uri("visits")).count() == merged.read(VISITS).count() == 5
+    assert running.publish().read(NOTES).count() == 7
+
+
 def test_the_catalog_shows_one_version_with_comments_and_statistics(spark, store):
     namespace = register_tables(store, [NOTES, VISITS])
     newer = store.edit().merge(VISITS, frame(spark, VISITS.schema, [(5, JANUARY, "e")])).publish()

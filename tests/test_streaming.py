@@ -17,6 +17,7 @@ from wardstar.streaming.sink import run_stream
 STREAMED_TABLES = {
     loads.stream_fact_append: [ENCOUNTERS],
     loads.stream_late_billing_upsert: [BILLING_FEED],
+    loads.stream_encounters_and_claims: [ENCOUNTERS, BILLING, BILLING_FEED],
     loads.stream_provider_history: [PROVIDER_CHANGES],
     claims.stream_claim_intake: [BILLING_FEED],
     claims.stream_unbilled_encounters: [ENCOUNTERS, BILLING],
@@ -61,6 +62,7 @@ def results(spark, tmp_path_factory):
     "job",
     [
         loads.stream_late_billing_upsert,
+        loads.stream_encounters_and_claims,
         loads.stream_provider_history,
         claims.stream_claim_intake,
         claims.stream_unbilled_encounters,

@@ -15,7 +15,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wardstar.jobs import JOBS
-from wardstar.plans import backfill, full_load, housekeeping, incremental, late_billing, provider_changes
+from wardstar.plans import backfill, full_load, housekeeping, incremental, late_billing, provider_changes, refresh
 from wardstar.session import build_session
 from wardstar.sources.catalog import register_tables
 from wardstar.sources.generate import write_encounter_tables, write_parent_tables
@@ -56,10 +56,13 @@ def load(
     return full_load.load_warehouse(spark, source, warehouse, options, run_id=run_id, namespace=namespace, **checks)
 
 
-def register(spark: SparkSession, warehouse: str, namespace: str) -> Snapshot:
-    """Have a catalog namespace follow the warehouse from its newest version on, and refresh its statistics."""
+def register(spark: SparkSession, warehouse: str, namespace: str, sizes_only: bool = False) -> Snapshot:
+    """Have a catalog namespace follow the warehouse from its newest version on, with fresh statistics.
+
+    With `sizes_only`, updates do not scan the tables that they change for row and column statistics.
+    """
     current = open_store(spark, warehouse)
-    register_tables(current, LoadOptions.of(current).star_tables, namespace)
+    register_tables(current, LoadOptions.of(current).star_tables, namespace, analyze=not sizes_only)
     return current
 
 
@@ -80,6 +83,7 @@ OPERATIONS = (
     generate,
     load,
     register,
+    refresh.refresh_warehouse,
     incremental.load_increment,
     incremental.load_days,
     backfill.backfill_encounters,

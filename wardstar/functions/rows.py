@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -18,6 +18,12 @@ def each_of(records: Iterable[Column]) -> Column:
     return F.inline(F.array(*records))
 
 
+def small_table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A few rows of figures that a job has gathered, as constants in the plan."""
+    records = (F.struct(*map(F.lit, row)).cast(f"struct<{schema}>") for row in rows)
+    return spark.range(1, numPartitions=1).select(each_of(records))
+
+
 def first_match(conditions: Mapping[str, Column], otherwise: str | None = None) -> Column:
     """The name of the first condition that holds."""
     return F.coalesce(*(F.when(met, name) for name, met in conditions.items()), F.lit(otherwise))

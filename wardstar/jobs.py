@@ -12,6 +12,7 @@ from wardstar.plans import (
     ingest,
     late_billing,
     provider_changes,
+    refresh,
     report_suite,
     table_loads,
 )
@@ -27,9 +28,11 @@ _JOBS = (
     backfill.late_children_backfill,
     full_load.warehouse_full_load,
     full_load.warehouse_strict_load,
+    full_load.warehouse_length_enforcement,
     full_load.warehouse_load_restart,
     housekeeping.age_group_refresh,
     housekeeping.encounter_cascade_delete,
+    housekeeping.warehouse_storage_reclaim,
     incremental.incremental_load,
     incremental.daily_loads_resume,
     ingest.source_tables_load,
@@ -38,6 +41,8 @@ _JOBS = (
     provider_changes.provider_scd_type1,
     provider_changes.provider_scd_type2,
     provider_changes.unknown_member_repair,
+    refresh.warehouse_production_refresh,
+    refresh.warehouse_sql_namespace,
     report_suite.report_suite_run,
     report_suite.report_timing_comparison,
     table_loads.date_bounds,
@@ -121,6 +126,7 @@ _JOBS = (
     encounters.stream_readmission_alerts,
     loads.stream_fact_append,
     loads.stream_late_billing_upsert,
+    loads.stream_encounters_and_claims,
     loads.stream_provider_history,
 )
 

@@ -63,6 +63,10 @@ def too_long(field: Field) -> Column:
     return F.length(field.name) > field.max_length
 
 
+def length_constraint(field: Field) -> str:
+    return f"{field.name} fits {field.max_length}"
+
+
 def overlong_texts(rows: DataFrame, table: Table) -> DataFrame:
     """Each `column_name` and `row_id` whose text is over its declared limit, with the `text_length`."""
     limited = [field for field in table.fields if field.max_length]
@@ -97,7 +101,7 @@ def broken_constraints(rows: DataFrame, table: Table, parents: Tables, *, length
         if field.unique:
             checks.append(named(surplus([field.name]), f"{field.name} is unique"))
         if lengths and field.max_length:
-            checks.append(named(rows.where(too_long(field)).selectExpr("1"), f"{field.name} fits {field.max_length}"))
+            checks.append(named(rows.where(too_long(field)).selectExpr("1"), length_constraint(field)))
         if field.parent:
             orphans = bitmaps.unknown_ids(rows, field.name, parents.read(field.parent), field.parent.id)
             checks.append(named(orphans, f"{field.name} is in {field.parent.name}"))

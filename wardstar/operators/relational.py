@@ -53,6 +53,11 @@ def within_span(rows: DataFrame, others: DataFrame, *ids: str) -> DataFrame:
     return rows.where(any_of(F.col(name).between(*span) for name, span in zip(ids, spans)))
 
 
+def look_up(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows whose id occurs in a batch, read only within the batch's span. The batch is evaluated twice."""
+    return matching(within_span(rows, batch, key), batch, key)
+
+
 def sort_summary(summary: DataFrame, *order: Column) -> DataFrame:
     """Sort an aggregate over a few labels, such as months and specialties, in the task that finishes it.
 

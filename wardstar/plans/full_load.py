@@ -8,22 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.functions.dates import month_from_key
-from wardstar.functions.numbers import exceeds_money, total
-from wardstar.functions.rows import each_of, record
-from wardstar.operators.constraints import repeated_values
-from wardstar.operators.relational import any_of, join_totals, present
+from wardstar.functions.numbers import total
+from wardstar.functions.rows import each_of, record, small_table
+from wardstar.operators.constraints import length_constraint, repeated_values
+from wardstar.operators.relational import join_totals, present
 from wardstar.quality.audits import row_counts
 from wardstar.session import run_together
 from wardstar.sources.catalog import default_namespace, keep_listed
-from wardstar.sources.hospital import BILLING, PATIENTS
-from wardstar.sources.readers import Source, open_source
+from wardstar.sources.files import materialize
+from wardstar.sources.hospital import BILLING, PATIENTS, PROVIDERS
+from wardstar.sources.readers import Frames, Source, open_source
 from wardstar.sources.store import Snapshot, open_store
 from wardstar.sources.table import Tables
 from wardstar.warehouse import schema
 from wardstar.warehouse.claims import load_claim_fact
-from wardstar.warehouse.encounters import TOTALS, roll_up
+from wardstar.warehouse.encounters import overflows, roll_up
 from wardstar.warehouse.load import LoadRefused, stage_load, validate
 from wardstar.warehouse.options import DEFAULT_LOAD_DATE, ENCOUNTERS_ONLY, EVERYTHING, LoadOptions
+from wardstar.warehouse.providers import current_providers
 from wardstar.warehouse.star import StarView
 
 
@@ -55,7 +57,7 @@ def load_warehouse(
         load_claim_fact(draft, open_source(spark, source))
     if namespace:
         keep_listed(draft, options.star_tables, namespace)
-    return draft.publish(analyze=True)
+    return draft.publish()
 
 
 def strict_rules(source: Tables) -> dict[str, DataFrame]:
@@ -74,7 +76,7 @@ def strict_rules(source: Tables) -> dict[str, DataFrame]:
             .join(source.read(bridge.dimension.source), code_id, "left_semi")
             .join(loading, "encounter_id", "left_semi")
         )
-    rules["total_overflow"] = roll_up(source.read(BILLING), BILLING).where(any_of(map(exceeds_money, TOTALS)))
+    rules["total_overflow"] = roll_up(source.read(BILLING), BILLING).where(overflows())
     return rules
 
 
@@ -98,7 +100,7 @@ def warehouse_full_load(
 
 def warehouse_strict_load(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
     """Publish a warehouse, attempt a strict reload over it, and report what blocked it and what readers see."""
-    location = stage_load(spark, source, EVERYTHING, warehouse).publish().location
+    location = stage_load(spark, source, LoadOptions(quarantine_overflow=True), warehouse).publish().location
     try:
         load_warehouse(spark, source, location, strict=True)
         violations = dict.fromkeys(strict_rules(open_source(spark, source)), 0)
@@ -111,6 +113,35 @@ def warehouse_strict_load(spark: SparkSession, source: Source, warehouse: str |
     return visible.select(each_of(rules), published, "visible_fact_rows")
 
 
+def warehouse_length_enforcement(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
+    """Attempt a length-checked load of the provider roster and then of the current providers, and report on both.
+
+    Each attempt has a row per text column that a dimension takes from the source, with its overlong values.
+    """
+    tables, location = open_source(spark, source), open_store(spark, warehouse).location
+    edited = Frames(spark, {PROVIDERS.name: materialize(current_providers(tables), "providers")}, fallback=tables)
+    limited = [
+        (dimension.table, field)
+        for dimension in EVERYTHING.dimensions
+        for field in dimension.table.fields
+        if field.max_length and field.name in (dimension.natural_key, *dimension.source.columns)
+    ]
+    report = []
+    for attempt, attempted in {"roster": tables, "current": edited}.items():
+        try:
+            load_warehouse(spark, attempted, location, check_lengths=True)
+            violations = {}
+        except LoadRefused as refusal:
+            violations = refusal.violations
+        visible = open_store(spark, location)
+        providers = visible.read(schema.DIM_PROVIDER).count() if visible.has(schema.DIM_PROVIDER) else 0
+        for table, field in limited:
+            overlong = violations.get(f"{table.name}: {length_constraint(field)}", 0)
+            report.append((attempt, table.name, field.name, overlong, not violations, providers))
+    names = "attempt string, table_name string, column_name string"
+    return small_table(spark, f"{names}, violations bigint, published boolean, visible_providers bigint", report)
+
+
 def warehouse_load_restart(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
     """Recovery drill: stop a load between the fact and the bridges, run it again, and total it by month."""
     stopped = stage_load(spark, source, EVERYTHING, warehouse, run_id="drill", last_stage="fact")

@@ -1,7 +1,8 @@
-"""Upkeep of a stored warehouse that needs no new source rows: ageing, deleting and compacting."""
+"""Upkeep of a stored warehouse that needs no new source rows: ageing, deleting, compacting and freeing space."""
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import replace
 from datetime import date
 from functools import partial
@@ -10,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.functions.clinical import age_group
+from wardstar.functions.numbers import total
 from wardstar.operators.relational import later_copies, union_all
+from wardstar.plans.late_billing import apply_billing_feed
 from wardstar.plans.table_loads import load_dimensions
 from wardstar.session import run_together
 from wardstar.sources.files import materialize
@@ -31,10 +34,11 @@ DEPENDENT_TABLES = (schema.BRIDGE_DIAGNOSES, schema.BRIDGE_PROCEDURES, schema.FA
 
 
 def refresh_age_groups(spark: SparkSession, warehouse: str, load_date: date) -> Snapshot:
-    """Publish the patient dimension with the age groups of a new date. All other columns stay as they are."""
+    """Publish the patient dimension with the ages and age groups of a new date. Other columns stay as they are."""
     draft = open_store(spark, warehouse).edit()
     replace(LoadOptions.of(draft), load_date=load_date).record_in(draft)
-    patients = draft.read(schema.DIM_PATIENT).withColumn("age_group", age_group(age_on(load_date)))
+    age = age_on(load_date)
+    patients = draft.read(schema.DIM_PATIENT).withColumns({"age": age, "age_group": age_group(age)})
     return draft.replace(schema.DIM_PATIENT, patients).publish()
 
 
@@ -54,7 +58,8 @@ def age_group_refresh(
     )
     changed = (F.col("age_group") != F.col("previous_age_group")).alias("changed")
     patients = after.read(schema.DIM_PATIENT).join(previous, "patient_id")
-    return patients.select("patient_id", "patient_key", "previous_key", "previous_age_group", "age_group", changed)
+    keys = ["patient_id", "patient_key", "previous_key"]
+    return patients.select(*keys, "previous_age_group", "age_group", changed, "age")
 
 
 def delete_encounters(spark: SparkSession, warehouse: str, encounters: DataFrame) -> Snapshot:
@@ -103,3 +108,32 @@ def compact(spark: SparkSession, location: str) -> Snapshot:
         raise LookupError(f"Nothing has been published at {location}")
     run_together(spark, [partial(draft.compact, table) for table in draft.tables.values()])
     return draft.publish()
+
+
+def reclaim_storage(spark: SparkSession, location: str, keep_versions: int = 1) -> Counter[str]:
+    """Remove the folders that this run wrote and that the newest versions no longer use. Returns bytes per table.
+
+    What earlier runs wrote is never removed: `Snapshot.unused_folders` lists it for the operator.
+    """
+    return open_store(spark, location).remove_own_unused_folders(keep_versions)
+
+
+def warehouse_storage_reclaim(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
+    """Load, reload and correct a warehouse, free what that replaced, and compare the files with what readers see."""
+    for _ in range(2):
+        warehouse = stage_load(spark, source, LoadOptions(limit_totals=True), warehouse).publish().location
+    current = apply_billing_feed(spark, source, warehouse)
+    freed = reclaim_storage(spark, warehouse)
+
+    def inventory(table: Table) -> DataFrame:
+        files = spark.read.schema(table.schema).parquet(current.root.uri(table.name), recursiveFileLookup=True)
+        revenue = total("total_allowed_amount") if table is schema.FACT_ENCOUNTERS else F.lit(None)
+        return files.agg(
+            F.lit(table.name).alias("table_name"),
+            F.lit(current.read(table).count()).cast("long").alias("published_rows"),
+            F.count("*").alias("stored_rows"),
+            revenue.alias("stored_allowed_amount"),
+            F.lit(freed[table.name]).cast("long").alias("freed_bytes"),
+        )
+
+    return union_all(map(inventory, (schema.FACT_ENCOUNTERS, schema.BRIDGE_DIAGNOSES, schema.BRIDGE_PROCEDURES)))

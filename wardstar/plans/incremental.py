@@ -19,8 +19,8 @@ from wardstar.sources.hospital import BILLING, ENCOUNTERS
 from wardstar.sources.readers import Source, open_source
 from wardstar.sources.store import Draft, Snapshot, open_store
 from wardstar.sources.table import Field, Table, Tables
-from wardstar.warehouse.claims import REVENUE_MEASURES, claim_versions, quarantine_claims, refresh_claims
-from wardstar.warehouse.encounters import fact_totals, facts_of, months_of, with_limited_totals
+from wardstar.warehouse.claims import quarantine_claims, refresh_claims
+from wardstar.warehouse.encounters import REVENUE_MEASURES, fact_totals, facts_of, months_of, with_limited_totals
 from wardstar.warehouse.load import add_arrivals, add_dimensions, new_arrivals, stage_load
 from wardstar.warehouse.options import REVENUE_ONLY, LoadOptions
 from wardstar.warehouse.schema import FACT_ENCOUNTERS
@@ -44,7 +44,7 @@ LOAD_LOG = Table(
 def load_increment(spark: SparkSession, source: Source, warehouse: str, start: date, end: date) -> Snapshot:
     """Publish the encounters and claims dated in [start, end). Days that are already loaded are left alone."""
     current = open_store(spark, warehouse)
-    cutoff = _cutoff_of(current)
+    cutoff = cutoff_of(current)
     if start > cutoff:
         raise ValueError(f"The warehouse ends before {cutoff}, so starting at {start} would leave a gap")
     return stage_increment(current, open_source(spark, source), end).publish() if end > cutoff else current
@@ -53,7 +53,7 @@ def load_increment(spark: SparkSession, source: Source, warehouse: str, start: d
 def load_days(spark: SparkSession, source: Source, warehouse: str, last_day: date) -> Snapshot:
     """Publish one increment per day, from wherever the warehouse stands up to and including `last_day`."""
     current, tables = open_store(spark, warehouse), open_source(spark, source)
-    while (day := _cutoff_of(current)) <= last_day:
+    while (day := cutoff_of(current)) <= last_day:
         current = stage_increment(current, tables, day + ONE_DAY).publish()
     return current
 
@@ -65,7 +65,7 @@ def stage_increment(current: Snapshot, source: Tables, end: date) -> Draft:
     Older encounters with a claim in the period get new totals and keep their keys. The period's own
     encounters then go through the stages of a full load, and get keys after all existing ones.
     """
-    start, options = _cutoff_of(current), replace(LoadOptions.of(current), cutoff=end)
+    start, options = cutoff_of(current), replace(LoadOptions.of(current), cutoff=end)
     draft = options.record_in(current.edit())
     updated = _add_period_claims(draft, source, start, end) if BILLING in options.measures else 0
 
@@ -85,13 +85,13 @@ def stage_increment(current: Snapshot, source: Tables, end: date) -> Draft:
 def _add_period_claims(draft: Draft, source: Tables, start: date, end: date) -> int:
     """Count or quarantine the period's claims on older encounters. Returns the number of fact rows changed."""
     in_period = (F.col("claim_date") >= day_literal(start)) & (F.col("claim_date") < day_literal(end))
-    claims = materialize(claim_versions(draft, source).where(in_period), "period-claims")
+    claims = materialize(source.read(BILLING).where(in_period), "period-claims")
     facts = materialize(facts_of(draft, claims), "touched-facts")
     quarantine_claims(draft, source, claims, facts, due=start)
     return refresh_claims(draft, source, facts).count()
 
 
-def _cutoff_of(warehouse: Snapshot) -> date:
+def cutoff_of(warehouse: Snapshot) -> date:
     cutoff = LoadOptions.of(warehouse).cutoff
     if cutoff is None:
         raise ValueError(f"The warehouse at {warehouse.location} was loaded without a cutoff to continue from")

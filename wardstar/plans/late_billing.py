@@ -17,13 +17,12 @@ from wardstar.sources.store import Snapshot, open_store
 from wardstar.sources.table import Field, Table, Tables
 from wardstar.warehouse.claims import (
     CLAIM_CORRECTIONS,
-    REVENUE_MEASURES,
     apply_messages,
     claim_revisions,
     current_claims,
     load_claim_fact,
 )
-from wardstar.warehouse.encounters import with_limited_totals
+from wardstar.warehouse.encounters import REVENUE_MEASURES, with_limited_totals
 from wardstar.warehouse.load import stage_load, start_apart
 from wardstar.warehouse.options import REVENUE_ONLY
 from wardstar.warehouse.schema import FACT_ENCOUNTERS

@@ -12,7 +12,7 @@ from wardstar.plans.table_loads import load_dimensions
 from wardstar.sources.files import materialize
 from wardstar.sources.hospital import PROVIDER_CHANGES, PROVIDERS
 from wardstar.sources.readers import Source, open_source
-from wardstar.sources.store import Snapshot, open_store, partitions_of
+from wardstar.sources.store import Draft, Snapshot, open_store, partitions_of
 from wardstar.warehouse.dimensions import with_natural_keys
 from wardstar.warehouse.encounters import UNRESOLVED_ENCOUNTERS, provider_keys
 from wardstar.warehouse.load import stage_load
@@ -36,7 +36,11 @@ def apply_provider_changes(spark: SparkSession, source: Source, warehouse: str)
     encounters stay with the specialty that they were loaded under.
     """
     draft = open_store(spark, warehouse).edit()
-    overwrite_providers(draft, open_source(spark, source).read(PROVIDER_CHANGES))
+    return stage_provider_changes(draft, open_source(spark, source).read(PROVIDER_CHANGES)).publish()
+
+
+def stage_provider_changes(draft: Draft, changes: DataFrame) -> Draft:
+    overwrite_providers(draft, changes)
     if draft.has(UNRESOLVED_ENCOUNTERS):
         repaired = materialize(_repaired_facts(draft), "repaired-facts")
         draft.merge(FACT_ENCOUNTERS, repaired)
@@ -44,7 +48,7 @@ def apply_provider_changes(spark: SparkSession, source: Source, warehouse: str)
             claims = draft.read(FACT_CLAIMS, partitions_of(FACT_CLAIMS, repaired)).drop(SPECIALTY.key)
             claims = claims.join(repaired.select("encounter_key", SPECIALTY.key), "encounter_key")
             draft.replace_rows_of(FACT_CLAIMS, repaired, ["encounter_key"], claims)
-    return draft.publish()
+    return draft
 
 
 def _repaired_facts(warehouse: Snapshot) -> DataFrame:

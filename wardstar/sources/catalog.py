@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 from collections.abc import Iterable, Sequence
 from functools import partial
 from threading import Lock
@@ -33,15 +34,18 @@ def default_namespace(store: Snapshot) -> str:
     return f"wardstar_{_digest(store.location)}"
 
 
-def keep_listed(store: Snapshot, tables: Iterable[Table], namespace: str) -> None:
-    """Have every version that the store publishes from now on shown in a namespace, with these tables."""
-    listing = {
-        "namespace": namespace,
-        "tables": {
-            table.name: {"layout": table.layout, "join_columns": [table.id, *(f.name for f in table.foreign_keys)]}
-            for table in tables
-        },
-    }
+def keep_listed(store: Snapshot, tables: Iterable[Table], namespace: str, *, analyze: bool = True) -> None:
+    """Have every version that the store publishes from now on shown in a namespace, with these tables.
+
+    With `analyze`, each version scans the tables that it changes for statistics of their rows, join columns
+    and amounts. Without, it records only their sizes, which suits frequent small updates.
+    """
+
+    def described(table: Table) -> dict:
+        columns = [f.name for f in table.fields if f.name == table.id or f.parent or f.type.startswith("decimal")]
+        return {"layout": table.layout, "analyzed_columns": columns if analyze else []}
+
+    listing = {"namespace": namespace, "tables": {table.name: described(table) for table in tables}}
     if listing != _listings(store).get(namespace):
         store.root.create_text(f"{_LISTINGS}/{len(store.root.names(_LISTINGS)):06d}.json", json.dumps(listing))
 
@@ -54,25 +58,36 @@ def register_tables(
     Returns the namespace, whose default is derived from the location.
     """
     namespace = namespace or default_namespace(snapshot)
-    keep_listed(snapshot, tables, namespace)
-    refresh_namespaces(snapshot, analyze=analyze)
+    keep_listed(snapshot, tables, namespace, analyze=analyze)
+    refresh_namespaces(snapshot)
     return namespace
 
 
-def refresh_namespaces(snapshot: Snapshot, *, analyze: bool) -> None:
-    """Switch the store's namespaces to this version.
-
-    Changed tables always get their new size. Only `analyze` scans the tables for row and column statistics.
-    """
+def refresh_namespaces(snapshot: Snapshot) -> None:
+    """Switch the store's namespaces to this version."""
     for namespace, listing in _listings(snapshot).items():
-        statistics = {}
-        for name, listed in listing["tables"].items():
-            table = Table.from_layout(name, snapshot.layouts.get(name, listed["layout"]))
-            statistics[table] = listed["join_columns"] if analyze else []
+        statistics = {
+            Table.from_layout(name, snapshot.layouts.get(name, listed["layout"])): listed["analyzed_columns"]
+            for name, listed in listing["tables"].items()
+        }
         with _switching:
             _switch(snapshot, namespace, statistics)
 
 
+def recorded_statistics(spark: SparkSession, namespace: str, table: Table, column: str) -> dict[str, str | None]:
+    """What the catalog knows of a listed table: its `rows`, and a column's `min`, `max`, `num_nulls` and so on."""
+    entry = _name(namespace, _current_entries(spark, namespace)[table.name])
+    size = spark.sql(f"DESCRIBE EXTENDED {entry}").where("col_name = 'Statistics'").first().data_type
+    of_column = spark.sql(f"DESCRIBE EXTENDED {entry} {_name(column)}").collect()
+    rows = re.search(r"(\d+) rows", size)
+    return {"rows": rows and rows[1], **{name: None if value == "NULL" else value for name, value in of_column}}
+
+
+def _current_entries(spark: SparkSession, namespace: str) -> dict[str, str]:
+    entries = spark.table(_name(namespace, CURRENT_VERSION)).first().entries
+    return {entry.rpartition("__")[0]: entry for entry in entries}
+
+
 def _listings(store: Snapshot) -> dict[str, dict]:
     names = [name for name in store.root.names(_LISTINGS) if name.endswith(".json")]
     listings = (json.loads(store.root.read_text(f"{_LISTINGS}/{name}")) for name in names)
@@ -84,8 +99,8 @@ def _switch(snapshot: Snapshot, namespace: str, statistics: dict[Table, list[str
     # Dropping a namespace deletes its folder, so it gets an empty one of its own.
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_name(namespace)} LOCATION {_text(snapshot.root.uri('_namespace'))}")
     spark.sql(f"CREATE VIEW IF NOT EXISTS {pointer} AS {_pointing_at(0, [])}")
-    old = {entry.rpartition("__")[0]: entry for entry in spark.table(pointer).first().entries}
-    new = {table: _entry_name(snapshot, table) for table in statistics}
+    old = _current_entries(spark, namespace)
+    new = {table: _entry_name(snapshot, table, columns) for table, columns in statistics.items()}
     changed = [table for table in new if new[table] != old.get(table.name)]
 
     def rows_of(table: Table, entry: str) -> str:
@@ -97,7 +112,7 @@ def _switch(snapshot: Snapshot, namespace: str, statistics: dict[Table, list[str
         query = " UNION ALL ".join(rows_of(table, entry) for entry in entries if entry)
         _set_view(spark, _name(namespace, table.name), query, table.comment)
 
-    run_together(spark, [partial(_add_entry, snapshot, t, _name(namespace, new[t]), statistics[t]) for t in new])
+    run_together(spark, [partial(_add_entry, snapshot, t, _name(namespace, new[t]), statistics[t]) for t in changed])
     for table in changed:
         show(table, old.get(table.name), new[table])
     spark.sql(f"ALTER VIEW {pointer} AS {_pointing_at(snapshot.version, new.values())}")
@@ -106,8 +121,9 @@ def _switch(snapshot: Snapshot, namespace: str, statistics: dict[Table, list[str
         spark.sql(f"DROP TABLE {_name(namespace, old[table.name])}")
 
 
-def _entry_name(snapshot: Snapshot, table: Table) -> str:
-    return f"{table.name}__{_digest(json.dumps([snapshot.location, snapshot.folders.get(table.name), table.layout]))}"
+def _entry_name(snapshot: Snapshot, table: Table, analyzed_columns: Sequence[str]) -> str:
+    state = [snapshot.location, snapshot.folders.get(table.name), table.layout, analyzed_columns]
+    return f"{table.name}__{_digest(json.dumps(state))}"
 
 
 def _add_entry(snapshot: Snapshot, table: Table, entry: str, analyzed_columns: Sequence[str]) -> None:

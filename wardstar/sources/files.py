@@ -16,6 +16,9 @@ _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 # On a local disk a rename replaces its target, so the check for one and the rename must be one step.
 _renaming = Lock()
 
+# The folders that `Folder.new_subfolder` has made in this process. No others can be removed.
+_made_here: set[str] = set()
+
 
 class Folder:
     """A folder seen through Hadoop's file system API, with the session's settings and credentials."""
@@ -62,6 +65,22 @@ class Folder:
             if self._fs.exists(target) or not self._fs.rename(self._path_class(self.uri(name)), target):
                 raise FileExistsError(self.uri(new_name))
 
+    def new_subfolder(self, parent: str, prefix: str) -> str:
+        """Make a folder under a random name, which `remove_own` may later remove. Returns the name."""
+        name = f"{prefix}{uuid.uuid4().hex[:12]}"
+        self._fs.mkdirs(self._path_class(self.uri(parent, name)))
+        _made_here.add(self.uri(parent, name))
+        return name
+
+    def remove_own(self, parent: str, name: str) -> int:
+        """Remove a folder, or a part of it, only if this process made it. Returns the bytes freed."""
+        if self.uri(parent, name.partition("/")[0]) not in _made_here:
+            return 0
+        path = self._path_class(self.uri(parent, name))
+        size = self._fs.getContentSummary(path).getLength()
+        self._fs.delete(path, True)
+        return size
+
     def temporary_subfolder(self, label: str) -> str:
         """Make a new subfolder under a random name, removed with its `scratch_scope` or the application."""
         uri = self.uri(f"wardstar-{label}-{uuid.uuid4().hex}")

@@ -3,7 +3,7 @@
     <location>/<table>/write_id=<id>/[<partition>=<value>/]part-*.parquet
     <location>/_versions/0000000007.json
 
-Every write goes to a new folder, and nothing is overwritten or deleted. A version file lists the
+Every write goes to a new folder, and nothing is overwritten. A version file lists the
 folders that make up each table, so publishing is the creation of one small file, and whatever a
 failed run left behind is never read. Of two drafts of the same version, the second to publish fails,
 and `publish_change` then makes its change again on top of the first.
@@ -13,9 +13,9 @@ from __future__ import annotations
 
 import copy
 import json
-import uuid
+import re
 from collections import Counter
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import suppress
 from dataclasses import dataclass, field
 from typing import Any
@@ -82,14 +82,18 @@ class Snapshot:
 
         Deleting them is left to the operator, who knows when no reader or writer needs them any more.
         """
-        unused = []
-        for table in (name for name in self.root.names("") if not name.startswith("_")):
-            in_use = set(self.folders.get(table, ()))
-            partly_in_use = {folder.partition("/")[0] for folder in in_use} - in_use
-            for write in (name for name in self.root.names(table) if name.startswith(f"{WRITE_ID}=")):
-                folders = self._partition_folders(table, write) if write in partly_in_use else [write]
-                unused += [self.root.uri(table, folder) for folder in folders if folder not in in_use]
-        return unused
+        return [self.root.uri(table, folder) for table, folder in self._unused(keep_versions=1)]
+
+    def remove_own_unused_folders(self, keep_versions: int) -> Counter[str]:
+        """Remove what this process wrote and the last versions do not use. Returns the bytes freed per table.
+
+        Folders written for a later version than this one belong to a job that may still publish them.
+        """
+        freed = Counter()
+        for table, folder in self._unused(keep_versions):
+            if int(re.match(rf"{WRITE_ID}=v(\d+)", folder)[1]) <= self.version:
+                freed[table] += self.root.remove_own(table, folder)
+        return freed
 
     def edit(self) -> Draft:
         """A draft that starts from this version's tables and properties."""
@@ -103,6 +107,16 @@ class Snapshot:
     def _content(self) -> dict[str, Any]:
         return copy.deepcopy({"folders": self.folders, "layouts": self.layouts, "properties": self.properties})
 
+    def _unused(self, keep_versions: int) -> Iterator[tuple[str, str]]:
+        earlier = range(max(self.version - keep_versions + 1, 1), self.version)
+        kept = [self.folders, *(_read_record(self.root, _VERSIONS, number)["folders"] for number in earlier)]
+        for table in (name for name in self.root.names("") if not name.startswith("_")):
+            in_use = {folder for folders in kept for folder in folders.get(table, ())}
+            partly_in_use = {folder.partition("/")[0] for folder in in_use} - in_use
+            for write in (name for name in self.root.names(table) if name.startswith(f"{WRITE_ID}=v")):
+                folders = self._partition_folders(table, write) if write in partly_in_use else [write]
+                yield from ((table, folder) for folder in folders if folder not in in_use)
+
     def _partition_folders(self, table: str, write: str) -> list[str]:
         return [f"{write}/{name}" for name in self.root.names(f"{table}/{write}") if "=" in name]
 
@@ -163,11 +177,11 @@ class Draft(Snapshot):
         folder = _progress_folder(self.version, run_id)
         self._record(folder, _newest(self.root, folder)[0] + 1)
 
-    def publish(self, *, analyze: bool = False) -> Snapshot:
+    def publish(self) -> Snapshot:
         """Show all changes to readers at once, and then to those of the store's catalog namespaces, if any."""
         self._record(_VERSIONS, self.version + 1)
         published = Snapshot(self.spark, self.root, self.version + 1, **self._content())
-        refresh_namespaces(published, analyze=analyze)
+        refresh_namespaces(published)
         return published
 
     def _replace_partitions(self, table: Table, partitions: Collection[int], rows: DataFrame) -> Draft:
@@ -182,14 +196,14 @@ class Draft(Snapshot):
         self.root.create_text(f"{folder}/{number:010d}.json", json.dumps(self._content(), indent=1))
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        folder = f"{WRITE_ID}=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+        folder = self.root.new_subfolder(table.name, f"{WRITE_ID}=v{self.version + 1}-")
         path = self.root.uri(table.name, folder)
         if not table.partitioning:
-            rows.write.parquet(path)
+            rows.write.parquet(path, mode="append")
             return [folder]
         column = table.partitioning.column
         rows = rows.select("*", table.partitioning.value())
-        rows.sortWithinPartitions(column, *table.sorted_by).write.partitionBy(column).parquet(path)
+        rows.sortWithinPartitions(column, *table.sorted_by).write.parquet(path, mode="append", partitionBy=column)
         return self._partition_folders(table.name, folder)
 
 
@@ -241,4 +255,9 @@ def _newest(root: Folder, folder: str) -> tuple[int, dict[str, Any]]:
     names = [name for name in root.names(folder) if name.endswith(".json")]
     if not names:
         return 0, {}
-    return int(names[-1].removesuffix(".json")), json.loads(root.read_text(f"{folder}/{names[-1]}"))
+    number = int(names[-1].removesuffix(".json"))
+    return number, _read_record(root, folder, number)
+
+
+def _read_record(root: Folder, folder: str, number: int) -> dict[str, Any]:
+    return json.loads(root.read_text(f"{folder}/{number:010d}.json"))

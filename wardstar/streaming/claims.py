@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardstar.functions.dates import day_of
 from wardstar.functions.rows import first_match
 from wardstar.operators.constraints import too_long
-from wardstar.operators.relational import matching, present, summarize, union_all, within_span
+from wardstar.operators.relational import look_up, matching, present, summarize, union_all
 from wardstar.session import run_together
 from wardstar.sources.files import materialize
 from wardstar.sources.hospital import BILLING, BILLING_FEED, ENCOUNTERS
@@ -61,7 +61,7 @@ def stream_claim_intake(
         months = partitions_of(ACCEPTED_MESSAGES, messages)
         # Both large tables are narrowed to the batch first, so that a small batch shuffles neither.
         seen = matching(union_all(draft.read(table, months) for table in outputs), messages, "message_id")
-        encounters = matching(within_span(export.read(ENCOUNTERS), messages, "encounter_id"), messages, "encounter_id")
+        encounters = look_up(export.read(ENCOUNTERS), messages, "encounter_id")
         known = summarize(encounters, ["encounter_id"], F.count("*").alias("known"))
         new = messages.distinct().join(seen, "message_id", "left_anti").join(known, "encounter_id", "left")
         screened = materialize(new.withColumn("outcome", first_match(outcomes, ACCEPTED)), "screened-messages")

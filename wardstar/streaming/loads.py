@@ -5,18 +5,23 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wardstar.functions.numbers import total
+from wardstar.operators.relational import present, union_all
 from wardstar.plans.provider_changes import open_history
 from wardstar.session import run_together
-from wardstar.sources.hospital import BILLING_FEED, ENCOUNTERS, PROVIDER_CHANGES
-from wardstar.sources.readers import Export, open_export
+from wardstar.sources.files import materialize
+from wardstar.sources.hospital import BILLING, BILLING_FEED, ENCOUNTERS, PROVIDER_CHANGES
+from wardstar.sources.readers import Export, Frames, open_export
 from wardstar.sources.store import Draft, Snapshot, open_store, publish_change
+from wardstar.sources.table import Tables
 from wardstar.streaming.sink import run_stream
 from wardstar.warehouse import schema
 from wardstar.warehouse.calendar import extend_calendar, table_spans
-from wardstar.warehouse.claims import REVENUE_MEASURES, apply_messages, include_billing
+from wardstar.warehouse.claims import HELD_CLAIMS, apply_messages, include_billing
 from wardstar.warehouse.dimensions import add_members, with_natural_keys
-from wardstar.warehouse.encounters import COUNTS, TOTALS, months_of, with_limited_totals
+from wardstar.warehouse.encounters import COUNTS, REVENUE_MEASURES, TOTALS, months_of, with_limited_totals
 from wardstar.warehouse.load import add_arrivals, new_arrivals, stage_load
 from wardstar.warehouse.options import ENCOUNTERS_ONLY, REVENUE_ONLY, LoadOptions
 from wardstar.warehouse.providers import PROVIDER_HISTORY, extend_history
@@ -33,25 +38,8 @@ def stream_fact_append(
     warehouse holds links or claims, new encounters are loaded with those that the source has for them.
     """
     export = open_export(spark, source)
-
-    def prepare(current: Snapshot) -> Draft:
-        draft = current.edit()
-        if not draft.has(schema.FACT_ENCOUNTERS):
-            ENCOUNTERS_ONLY.record_in(draft).create(schema.FACT_ENCOUNTERS)
-        run_together(spark, [partial(add_members, draft, export, dimension) for dimension in FIXED_DIMENSIONS])
-        return draft
-
-    def append(draft: Draft, encounters: DataFrame) -> None:
-        arrivals = new_arrivals(draft, export, encounters, months_of(encounters))
-        steps = [
-            partial(add_members, draft, arrivals, schema.ENCOUNTER_TYPE),
-            partial(extend_calendar, draft, table_spans(arrivals, LoadOptions.of(draft).activity_tables)),
-        ]
-        run_together(spark, steps)
-        add_arrivals(draft, arrivals)
-
-    start = publish_change(open_store(spark, warehouse), prepare)
-    star = run_stream(export.stream(ENCOUNTERS), start, "encounters", append, every)
+    start = publish_change(open_store(spark, warehouse), partial(_ready_for_encounters, export, ENCOUNTERS_ONLY))
+    star = run_stream(export.stream(ENCOUNTERS), start, "encounters", partial(_append_encounters, export), every)
     facts = with_natural_keys(star.read(schema.FACT_ENCOUNTERS), star, *FIXED_DIMENSIONS)
     return with_limited_totals(facts).select(
         "encounter_key",
@@ -87,6 +75,34 @@ def stream_late_billing_upsert(
     return with_limited_totals(star.read(schema.FACT_ENCOUNTERS)).select("encounter_id", *REVENUE_MEASURES)
 
 
+def stream_encounters_and_claims(
+    spark: SparkSession, source: str | Export, warehouse: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Keep one fact current from encounters, claims and corrections that arrive independently of each other.
+
+    The three streams share their micro-batches, so none overtakes another. A billing row is the oldest
+    version of its claim. Returns the revenue of each encounter, as in the fact or as held for it.
+    """
+    export, streamed = open_export(spark, source), (ENCOUNTERS, BILLING, BILLING_FEED)
+    # Claims come from the stream alone, so there is no billing table to look them up in.
+    fixed = Frames(spark, {BILLING.name: BILLING.empty(spark)}, fallback=export)
+
+    def apply(draft: Draft, batch: DataFrame) -> None:
+        batch = materialize(batch, "arrivals")
+        encounters, *claims = (batch.where(present(table.name)).select(f"{table.name}.*") for table in streamed)
+        _append_encounters(fixed, draft, encounters)
+        apply_messages(draft, fixed, union_all(claims))
+
+    stream = union_all(export.stream(table).select(F.struct("*").alias(table.name)) for table in streamed)
+    start = publish_change(open_store(spark, warehouse), partial(_ready_for_encounters, fixed, REVENUE_ONLY))
+    star = run_stream(stream, start, "encounters-and-claims", apply, every)
+
+    counted = with_limited_totals(star.read(schema.FACT_ENCOUNTERS)).withColumn("in_fact", F.lit(True))
+    as_totals = {"in_fact": F.lit(False), "claim_count": F.lit(1), **{name: F.col(of) for name, of in TOTALS.items()}}
+    revenue = union_all([counted, star.read(HELD_CLAIMS).withColumns(as_totals)]).groupBy("encounter_id", "in_fact")
+    return revenue.agg(F.sum("claim_count").alias("claim_count"), *(total(name).alias(name) for name in TOTALS))
+
+
 def stream_provider_history(
     spark: SparkSession, source: str | Export, warehouse: str | None = None, every: str | None = None
 ) -> DataFrame:
@@ -95,3 +111,22 @@ def stream_provider_history(
     start = open_history(spark, export, warehouse)
     star = run_stream(export.stream(PROVIDER_CHANGES), start, "provider-history", extend_history, every)
     return star.read(PROVIDER_HISTORY).drop("provider_key")
+
+
+def _ready_for_encounters(source: Tables, options: LoadOptions, current: Snapshot) -> Draft:
+    """Bring the fixed dimensions up to date, and start an empty fact under these options if there is none."""
+    draft = current.edit()
+    if not draft.has(schema.FACT_ENCOUNTERS):
+        options.record_in(draft).create(schema.FACT_ENCOUNTERS, HELD_CLAIMS)
+    run_together(draft.spark, [partial(add_members, draft, source, dimension) for dimension in FIXED_DIMENSIONS])
+    return draft
+
+
+def _append_encounters(source: Tables, draft: Draft, encounters: DataFrame) -> None:
+    arrivals = new_arrivals(draft, source, encounters, months_of(encounters))
+    steps = [
+        partial(add_members, draft, arrivals, schema.ENCOUNTER_TYPE),
+        partial(extend_calendar, draft, table_spans(arrivals, LoadOptions.of(draft).activity_tables)),
+    ]
+    run_together(draft.spark, steps)
+    add_arrivals(draft, arrivals)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wardstar.functions.dates import date_key, day_literal, midnight
 from wardstar.operators.relational import (
     latest_per_key,
+    look_up,
     matching,
     not_matching,
     present,
@@ -28,12 +29,10 @@ from wardstar.sources.store import Draft, Snapshot
 from wardstar.sources.table import Table, Tables
 from wardstar.warehouse.calendar import extend_calendar
 from wardstar.warehouse.dimensions import add_members, key_map
-from wardstar.warehouse.encounters import COUNTS, TOTALS, facts_of, restate_measures, roll_up
+from wardstar.warehouse.encounters import facts_of, restate_measures, roll_up
 from wardstar.warehouse.options import LoadOptions
 from wardstar.warehouse.schema import CLAIM_STATUS, FACT_CLAIMS, FACT_ENCOUNTERS
 
-REVENUE_MEASURES = (COUNTS[BILLING], *TOTALS)
-
 # Of two messages about one claim, the later by these columns wins.
 MESSAGE_ORDER = ("posted_at", "message_id")
 
@@ -60,29 +59,23 @@ def claims_before(claims: DataFrame, cutoff: date | None) -> DataFrame:
 
 
 def claims_in_force(warehouse: Snapshot, source: Tables, encounters: DataFrame | None = None) -> DataFrame:
-    """The claims that the warehouse's totals stand for: billing with its corrections, up to its cutoff.
+    """The claims that the warehouse's totals stand for: billing up to its cutoff, and all applied corrections.
 
     Given written `encounters`, only theirs. Billing is then narrowed first, so for a few encounters
     it is not shuffled, and is read only in their range of ids.
     """
 
     def narrowed(rows: DataFrame) -> DataFrame:
-        return rows if encounters is None else matching(rows, encounters, "encounter_id")
-
-    billing = source.read(BILLING)
-    claims = billing if encounters is None else narrowed(within_span(billing, encounters, "encounter_id"))
-    if warehouse.has(CLAIM_CORRECTIONS):
-        corrections = warehouse.read(CLAIM_CORRECTIONS)
-        if encounters is not None:
-            corrections = matching(corrections, union_all([claims, narrowed(corrections)]), "billing_id")
-        claims = not_matching(claims, corrections, "billing_id").unionByName(narrowed(newest_versions(corrections)))
-    return claims_before(claims, LoadOptions.of(warehouse).cutoff)
+        return rows if encounters is None else look_up(rows, encounters, "encounter_id")
 
-
-def claim_versions(warehouse: Snapshot, source: Tables) -> DataFrame:
-    """Every version of every claim, current or not."""
-    corrections = [warehouse.read(CLAIM_CORRECTIONS)] if warehouse.has(CLAIM_CORRECTIONS) else []
-    return union_all([source.read(BILLING), *corrections])
+    claims = narrowed(claims_before(source.read(BILLING), LoadOptions.of(warehouse).cutoff))
+    if not warehouse.has(CLAIM_CORRECTIONS):
+        return claims
+    corrections = warehouse.read(CLAIM_CORRECTIONS)
+    if encounters is None:
+        return current_claims(claims, corrections)
+    corrections = matching(corrections, union_all([claims, narrowed(corrections)]), "billing_id")
+    return matching(current_claims(claims, corrections), encounters, "encounter_id")
 
 
 def quarantine_claims(draft: Draft, source: Tables, claims: DataFrame, facts: DataFrame, due: date | None) -> None:
@@ -106,16 +99,19 @@ def quarantined(warehouse: Snapshot, table: Table) -> DataFrame:
 
 
 def add_claims(draft: Draft, source: Tables, facts: DataFrame) -> None:
-    """Account for the source's claims, which are already in the totals of these new fact rows or belong to none."""
+    """Account for the source's claims, which were rolled up into these new fact rows or belong to none."""
     options = LoadOptions.of(draft)
     if BILLING not in options.measures:
         return
-    claims = claims_before(source.read(BILLING), options.cutoff)
+    claims = source.read(BILLING)
     quarantine_claims(draft, source, claims, facts, options.cutoff)
+    if options.quarantine_overflow:
+        left_out = matching(claims, facts.where("claim_count = 0"), "encounter_id")
+        draft.append(BILLING.quarantine, left_out.withColumn("reason", F.lit("total_overflow")))
     if draft.has(HELD_CLAIMS):
         draft.replace(HELD_CLAIMS, not_matching(draft.read(HELD_CLAIMS), facts, "encounter_id"))
     if draft.has(FACT_CLAIMS):
-        draft.append(FACT_CLAIMS, _claim_facts(draft, claims, facts))
+        draft.append(FACT_CLAIMS, _claim_facts(draft, claims, facts.where("claim_count > 0")))
 
 
 def include_billing(draft: Draft, source: Tables) -> Draft:
@@ -146,7 +142,7 @@ def claim_revisions(draft: Draft, messages: DataFrame) -> tuple[DataFrame, DataF
 
     A message that repeats an applied one, or is older than it, changes nothing.
     """
-    applied = matching(draft.create(CLAIM_CORRECTIONS).read(CLAIM_CORRECTIONS), messages, "billing_id")
+    applied = look_up(draft.create(CLAIM_CORRECTIONS).read(CLAIM_CORRECTIONS), messages, "billing_id")
     contenders = union_all([messages, applied.withColumn("applied", F.lit(True))])
     winners = latest_per_key(contenders, ["billing_id"], [*MESSAGE_ORDER, "applied"])
     new = materialize(winners.where(~present("applied")).drop("applied"), "claim-versions")
@@ -176,8 +172,8 @@ def apply_messages(draft: Draft, source: Tables, messages: DataFrame) -> None:
 
 def load_claim_fact(draft: Draft, source: Tables) -> Draft:
     """Build the claim-grain fact from the claims in force. Every later change to the warehouse maintains it."""
-    include_billing(draft, source)
-    return draft.replace(FACT_CLAIMS, _claim_facts(draft, claims_in_force(draft, source), draft.read(FACT_ENCOUNTERS)))
+    billed = include_billing(draft, source).read(FACT_ENCOUNTERS).where("claim_count > 0")
+    return draft.replace(FACT_CLAIMS, _claim_facts(draft, claims_in_force(draft, source), billed))
 
 
 def _billing_around(billing: DataFrame, named: DataFrame) -> DataFrame:
@@ -192,7 +188,7 @@ def _billing_around(billing: DataFrame, named: DataFrame) -> DataFrame:
     moved = rows.where(present("encounter_id") & ~present("by_encounter_id"))
     if moved.isEmpty():
         return rows
-    left_behind = matching(within_span(billing, moved, "encounter_id"), moved, "encounter_id")
+    left_behind = look_up(billing, moved, "encounter_id")
     return union_all([rows.where(present("by_encounter_id")), left_behind])
 
 

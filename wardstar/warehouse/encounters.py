@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from wardstar.functions.clinical import is_inpatient, stay_days
 from wardstar.functions.dates import date_key
-from wardstar.functions.numbers import checked_money, total
+from wardstar.functions.numbers import checked_money, exceeds_money, total
 from wardstar.functions.rows import first_match
-from wardstar.operators.relational import any_of, join_totals, matching, not_matching, present, within_span
+from wardstar.operators.relational import any_of, join_totals, look_up, not_matching, present
 from wardstar.session import run_together
 from wardstar.sources.files import materialize
 from wardstar.sources.hospital import BILLING, ENCOUNTER_DIAGNOSES, ENCOUNTER_PROCEDURES, ENCOUNTERS
@@ -42,6 +42,7 @@ REQUIREMENTS = {
 
 COUNTS = {ENCOUNTER_DIAGNOSES: "diagnosis_count", ENCOUNTER_PROCEDURES: "procedure_count", BILLING: "claim_count"}
 TOTALS = {"total_claim_amount": "claim_amount", "total_allowed_amount": "allowed_amount"}
+REVENUE_MEASURES = (COUNTS[BILLING], *TOTALS)
 REQUIRED_KEYS = [field.name for field in FACT_ENCOUNTERS.foreign_keys if field.required]
 _RUNNING_TOTALS = {"fact_rows": "1", "total_claims": "claim_count", "total_allowed_amount": "total_allowed_amount"}
 
@@ -104,6 +105,11 @@ def with_measures(encounters: DataFrame, source: Tables, children: Iterable[Tabl
     return encounters
 
 
+def overflows() -> Column:
+    """Whether one of an encounter's totals is larger than a single claim's amount may be."""
+    return any_of(map(exceeds_money, TOTALS))
+
+
 def with_limited_totals(facts: DataFrame) -> DataFrame:
     """Narrow the totals to the type of one claim's amount, failing the job if one does not fit."""
     return facts.withColumns({name: checked_money(name) for name in TOTALS})
@@ -111,7 +117,7 @@ def with_limited_totals(facts: DataFrame) -> DataFrame:
 
 def facts_of(warehouse: Snapshot, rows: DataFrame, months: Collection[int] | None = None) -> DataFrame:
     """The fact rows that written rows name by `encounter_id`. If those are few, the fact is not shuffled."""
-    return matching(within_span(warehouse.read(FACT_ENCOUNTERS, months), rows, "encounter_id"), rows, "encounter_id")
+    return look_up(warehouse.read(FACT_ENCOUNTERS, months), rows, "encounter_id")
 
 
 def months_of(encounters: DataFrame) -> set[int]:
@@ -159,6 +165,8 @@ def add_encounters(draft: Draft, source: Tables) -> DataFrame:
     def append_facts() -> None:
         facts, _ = with_new_keys(draft, FACT_ENCOUNTERS, accepted, ["encounter_id"])
         facts = FACT_ENCOUNTERS.conform(with_measures(facts, source, options.measures))
+        if options.quarantine_overflow:
+            facts = facts.withColumns({m: F.when(overflows(), 0).otherwise(F.col(m)) for m in REVENUE_MEASURES})
         draft.append(FACT_ENCOUNTERS, with_limited_totals(facts) if options.limit_totals else facts)
 
     run_together(draft.spark, [append_facts, lambda: draft.append(set_aside, incomplete)])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wardstar.functions.dates import midnight
 from wardstar.operators.constraints import broken_constraints
-from wardstar.operators.relational import matching, not_matching, present, within_span
+from wardstar.operators.relational import look_up, matching, not_matching, present
 from wardstar.session import run_together
 from wardstar.sources.files import materialize, scratch_scope
 from wardstar.sources.hospital import BILLING, ENCOUNTERS
@@ -52,7 +52,10 @@ def add_dimensions(draft: Draft, source: Tables, more_days: Iterable[DataFrame]
 
 
 def add_facts(draft: Draft, source: Tables) -> None:
-    add_claims(draft, source, add_encounters(draft, up_to_cutoff(source, LoadOptions.of(draft))))
+    due = up_to_cutoff(source, LoadOptions.of(draft))
+    facts = add_encounters(draft, due)
+    # Only all encounters can tell a claim that has none from one whose encounter is yet to come.
+    add_claims(draft, Frames(draft.spark, {ENCOUNTERS.name: source.read(ENCOUNTERS)}, fallback=due), facts)
 
 
 def add_bridges(draft: Draft, source: Tables, facts: DataFrame | None = None) -> None:
@@ -158,8 +161,7 @@ def new_arrivals(draft: Draft, source: Tables, encounters: DataFrame, months: Co
     def rows_of(child: Table) -> tuple[str, DataFrame]:
         if child is BILLING:
             return child.name, materialize(claims_in_force(draft, source, new), child.name)
-        rows = within_span(source.read(child), new, "encounter_id")
-        return child.name, materialize(rows.join(new, "encounter_id", "left_semi"), child.name)
+        return child.name, materialize(look_up(source.read(child), new, "encounter_id"), child.name)
 
     children = run_together(draft.spark, [partial(rows_of, child) for child in LoadOptions.of(draft).child_tables])
     return Frames(draft.spark, {ENCOUNTERS.name: new, **dict(children)}, fallback=source)

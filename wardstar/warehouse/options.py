@@ -29,9 +29,10 @@ class LoadOptions:
     load_date: the day on which ages are taken.
     measures: the child tables rolled up into the fact. The measures of the others stay 0.
     bridges: the bridges to fill, each with its code dimension.
-    cutoff: encounters and claims dated on or after this day are left to later increments.
+    cutoff: encounters and billing rows dated on or after this day are left to later increments.
     keep_unknown: point missing keys at an Unknown member instead of refusing the encounter.
     limit_totals: fail if an encounter's total is larger than a single claim's amount may be.
+    quarantine_overflow: load a new encounter with such a total without its claims, and quarantine those.
     """
 
     load_date: date = DEFAULT_LOAD_DATE
@@ -40,6 +41,7 @@ class LoadOptions:
     cutoff: date | None = None
     keep_unknown: bool = False
     limit_totals: bool = False
+    quarantine_overflow: bool = False
 
     @property
     def dimensions(self) -> list[Dimension]:
@@ -68,6 +70,7 @@ class LoadOptions:
             "cutoff": self.cutoff and self.cutoff.isoformat(),
             "keep_unknown": self.keep_unknown,
             "limit_totals": self.limit_totals,
+            "quarantine_overflow": self.quarantine_overflow,
         }
         return draft
 
@@ -85,6 +88,7 @@ class LoadOptions:
             cutoff=stored["cutoff"] and date.fromisoformat(stored["cutoff"]),
             keep_unknown=stored["keep_unknown"],
             limit_totals=stored["limit_totals"],
+            quarantine_overflow=stored["quarantine_overflow"],
         )
 
 

@@ -11,7 +11,7 @@ from wardstar.session import run_together
 from wardstar.sources.files import materialize
 from wardstar.sources.hospital import PROVIDER_CHANGES, PROVIDERS
 from wardstar.sources.store import Draft, partitions_of
-from wardstar.sources.table import Field, Partitioning, Table
+from wardstar.sources.table import Field, Partitioning, Table, Tables
 from wardstar.warehouse.dimensions import with_new_keys
 from wardstar.warehouse.schema import DIM_PROVIDER
 
@@ -51,6 +51,12 @@ APPLIED_CHANGES = Table(
 )
 
 
+def current_providers(source: Tables) -> DataFrame:
+    """Every provider once, as their latest change has them, or else as the roster does."""
+    records = union_all([source.read(PROVIDERS), source.read(PROVIDER_CHANGES)])
+    return latest_per_key(records, ["provider_id"], CHANGE_ORDER).select(*PROVIDERS.columns)
+
+
 def overwrite_providers(draft: Draft, changes: DataFrame) -> None:
     """Type 1: each provider takes the values of their latest change, whenever it came. New providers get new keys."""
     known = draft.create(APPLIED_CHANGES).read(APPLIED_CHANGES).unionByName(changes)

@@ -42,7 +42,7 @@ DIM_DATE = Table(
 
 DIM_PATIENT = Table(
     "dim_patient",
-    "One row per patient registration, with the age at loading and the current age group.",
+    "One row per patient registration, with the age and age group on the load date.",
     (
         *_keys("patient"),
         text("mrn", 20),
