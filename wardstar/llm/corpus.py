@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardstar.llm.frames import use_small_batches
 from wardstar.sources.readers import Source, open_source
 from wardstar.sources.table import Field, Table
 
@@ -24,6 +25,8 @@ BENCHMARK = _table(
 
 
 def read(spark: SparkSession, corpus: Source, table: Table) -> DataFrame:
+    """A table of the corpus. This also prepares the session for long texts."""
+    use_small_batches(spark)
     return open_source(spark, corpus).read(table)
 
 

@@ -1,4 +1,4 @@
-"""Ways to bring a bounded part of a large table to the driver or to every executor."""
+"""Ways to collect or broadcast a bounded part of a large table."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.functions.numbers import uniform
@@ -15,11 +15,21 @@ from wardstar.llm.words import text_sha256
 from wardstar.sources.files import materialize
 
 MAX_BROADCAST_BYTES = 1 << 25
+ARROW_BATCH_BYTES = 1 << 21
 
 _ROW_OVERHEAD_BYTES = 48
 _STRIP = 1024
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python in small batches, unless it has chosen a size itself.
+
+    Spark's default suits short rows. With documents, its buffers take hundreds of megabytes outside the heap.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(setting, spark.conf.get(setting, None) or ARROW_BATCH_BYTES)
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Measure written, narrow rows, and broadcast them in joins only if they are small. Otherwise they shuffle."""
     (size,) = rows.agg(F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES))).first()
@@ -63,8 +73,8 @@ def sum_over_rows(
 ) -> np.ndarray:
     """An array of a fixed shape to which `add(total, batch)` has added every batch of rows.
 
-    Each task fills one array. The arrays are cut into strips and summed across the cluster, so the
-    driver receives a single array, however many tasks there are.
+    Each task fills one array. The arrays are cut into strips and summed across the cluster, so a
+    single array is collected, however many tasks there are.
     """
 
     def as_batch(strips: dict[int, np.ndarray]) -> pa.RecordBatch:
