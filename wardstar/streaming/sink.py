@@ -57,7 +57,9 @@ def run_stream(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(publish_batch).outputMode("update").trigger(**trigger)
-    with using_settings(stream.sparkSession, STATE_ON_DISK):
+    # A run that only catches up would otherwise leave its state open on the executors after it ends.
+    closing = {"spark.sql.streaming.stateStore.unloadOnCommit": "false" if every else "true"}
+    with using_settings(stream.sparkSession, STATE_ON_DISK | closing):
         query = writer.start(checkpointLocation=store.root.uri("_checkpoints", start["checkpoint"]))
     try:
         query.awaitTermination()
