@@ -17,11 +17,14 @@ def deliver(folder, rows):
 
 def test_state_on_disk_carries_over_to_the_files_of_a_later_run(spark, tmp_path):
     folder, location = tmp_path / "with space", str(tmp_path / "state")
-    corpus = deliver(folder, [*enumerate(ODD_TEXTS, 500), (600, "Same"), (600, "Same"), (None, "Same"), (None, "alone")])
-    assert_same_rows(in_order(exact_duplicate_groups(spark, corpus, location)), defined_rows(exact_duplicate_groups, corpus))
 
-    deliver(folder, [*enumerate(ODD_TEXTS), (7, "same"), (8, "Same "), *((n, "one") for n in range(1000, 1400))])
-    assert_same_rows(in_order(exact_duplicate_groups(spark, corpus, location)), defined_rows(exact_duplicate_groups, corpus))
+    def deliver_and_compare(rows):
+        corpus = deliver(folder, rows)
+        groups = exact_duplicate_groups(spark, corpus, location)
+        assert_same_rows(in_order(groups), defined_rows(exact_duplicate_groups, corpus))
+
+    deliver_and_compare([*enumerate(ODD_TEXTS, 500), (600, "Same"), (600, "Same"), (None, "Same"), (None, "alone")])
+    deliver_and_compare([*enumerate(ODD_TEXTS), (7, "same"), (8, "Same "), *((n, "one") for n in range(1000, 1400))])
     assert set(in_order(open_store(spark, location).read(LEDGER).where("doc_id >= 1000"), "original_id")) == {(503,)}
     assert list(Path(location).glob("_checkpoints/*/state/0/0/*.changelog"))
 

@@ -50,9 +50,9 @@ def test_every_source_gives_its_exact_budget_whatever_the_partitioning(spark):
 
 def test_the_mix_repeats_documents_and_cuts_the_last_one_after_a_word(spark):
     long = ODD_TEXTS[-1]
-    docs = with_clashing_columns(documents(spark, [(1, "a  b\nc d", None, "small"), (2, long, None, "large"), (3, "e")]))
+    docs = documents(spark, [(1, "a  b\nc d", None, "small"), (2, long, None, "large"), (3, "e")])
     weights = frame(spark, "source string, weight bigint", [("small", 11), ("large", 29_995)])
-    mix = mixed_documents(allocate(docs, weights))
+    mix = mixed_documents(allocate(with_clashing_columns(docs), weights))
     assert rows_of(mix, "doc_id", "epoch", "n_words", "text") == [
         (1, 1, 4, "a  b\nc d"),
         (1, 2, 4, "a  b\nc d"),

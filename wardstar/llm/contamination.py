@@ -125,9 +125,9 @@ class BenchmarkIndex:
                 continue
             length, begins = len(self.items.words_of(item)), passages.start[ours] - self.items.start[theirs]
             slack = 2 * STRIDE + length // 2 + len(self.answers[item])
-            verdict = self.check(item, passages.words_of(text)[max(begins - slack, 0) : begins + length + slack])
-            if verdict and verdict[0] > best_overlap:
-                evidence = {"overlap": verdict[0], "answer_found": verdict[1], "cosine": round(cosine, 3)}
+            outcome = self.check(item, passages.words_of(text)[max(begins - slack, 0) : begins + length + slack])
+            if outcome and outcome[0] > best_overlap:
+                evidence = {"overlap": outcome[0], "answer_found": outcome[1], "cosine": round(cosine, 3)}
                 best[text, item] = {"item_id": self.item_ids[item], "word_offset": passages.start[ours], **evidence}
         return ((text, match) for (text, _), match in best.items())
 

@@ -94,7 +94,7 @@ def fit_quality_model(
     """Learn from the rows of (`doc_id`, `text`) that have a label in (`doc_id`, `quality`), 1 for good.
 
     At most `max_training_rows` of them are used, chosen by a hash of the id, and only their features
-    reach the driver. Each `metadata` expression is a category. Null labels are ignored and several
+    are collected. Each `metadata` expression is a category. Null labels are ignored and several
     labels of one id are averaged. Without any label, the model scores every text 0.5.
     """
 
