@@ -6,7 +6,8 @@ shortest posting lists, all but `min_collisions - 1` of them (Bayardo et al., "S
 Similarity Search", 2007). Most texts are alone in all of those lists and drop out there.
 
 The others are compared in tiles of bounded size, and a tile returns only the links that join two
-groups. Pairs never travel between tasks, and a group of near copies costs about as much as its size.
+groups. Pairs never travel between tasks, and texts that are already connected are not compared, so a large
+group of near copies costs about as much as its size.
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ from wardstar.operators.graph import connected_components
 from wardstar.operators.relational import later_copies, summarize
 from wardstar.sources.files import materialize
 
+# Posting lists of more texts than this are thinned by an exact bound before any two texts are compared.
+LONG_LIST = 64
+
 _SHINGLES_AT_ONCE = 512
 
 
@@ -95,8 +99,8 @@ def near_duplicate_groups(
     copies = broadcast_if_small(materialize(copies.select("node", "original_id"), "copies"))
 
     prefixes = materialize(_prefixes(with_words.join(copies, "node", "left_anti"), similarity), "prefixes")
-    members = _with_texts(prefixes, sketches, docs).withColumn("weight", F.col("n_shingles") + similarity.coordinates)
-    members = materialize(members, "candidates")
+    members = _thin_long_lists(materialize(_with_texts(prefixes, sketches, docs), "candidates"), similarity)
+    members = materialize(members.withColumn("weight", F.col("n_shingles") + similarity.coordinates), "members")
 
     # Texts that are likely to be linked meet first. That leaves few pairs for the exhaustive pass.
     nearby = _tiles_within_homes(members.withColumn("component", F.col("node")), block_shingles)
@@ -135,10 +139,7 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _prefixes(sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """The texts that can reach the match threshold: `node`, the shared lists of its `prefix`, and a `home`.
-
-    The home is the lowest node in those lists, so texts that are much alike tend to have the same one.
-    """
+    """The texts that can reach the match threshold: `node`, and the `lists` in its prefix that it shares."""
     postings = sketches.select("node", F.explode("signature").alias("list"))
     lists = summarize(postings, ["list"], F.count("*").alias("length"), F.min("node").alias("leader"))
     shortest_first = F.sort_array(F.collect_list(F.struct("length", "list", "leader")))
@@ -148,8 +149,7 @@ def _prefixes(sketches: DataFrame, similarity: Similarity) -> DataFrame:
         .groupBy("node")
         .agg(shortest_first.alias("lists"))
         .where(prefix_length > 0)
-        .withColumn("lists", F.slice("lists", 1, prefix_length))
-        .select("node", F.col("lists.list").alias("prefix"), F.array_min("lists.leader").alias("home"))
+        .select("node", F.slice("lists", 1, prefix_length).alias("lists"))
     )
 
 
@@ -163,6 +163,42 @@ def _with_texts(prefixes: DataFrame, sketches: DataFrame, docs: DataFrame) -> Da
     return prefixes.join(wanted, "node").join(texts, "text_sha256").drop("doc_id", "text_sha256")
 
 
+def _thin_long_lists(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Turn each text's `lists` into a `prefix` of those on which it may have a link, and a `home`.
+
+    Long lists come from templates and from variants of one text. A shingle that no other text on a long list
+    has cannot count towards a link there, and a text with too many such shingles need not be compared at all.
+    The home is the lowest node of the remaining lists, so texts that are much alike tend to share one.
+    """
+
+    @F.arrow_udf("array<bigint>")
+    def shingles(texts: pa.Array) -> pa.Array:
+        sets = [similarity.shingles(words).view(np.int64) for _, words in texts_with_words(texts)]
+        return list_array(sets, pa.int64())
+
+    own_shingles = (
+        candidates.where(F.array_max("lists.length") > LONG_LIST)
+        .select("node", F.explode(shingles("text")).alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("node").alias("node"), F.count("*").alias("texts"))
+        .where("texts = 1")
+        .groupBy("node")
+        .agg(F.count("*").alias("own"))
+    )
+    postings = candidates.select("node", "n_shingles", "lists").join(own_shingles, "node", "left")
+    postings = postings.select("node", "n_shingles", "own", F.inline("lists"))
+    smallest = summarize(postings, ["list"], F.min("n_shingles").alias("smallest"))
+    most_common = F.col("n_shingles") - F.zeroifnull("own")
+    least_union = F.col("n_shingles") + F.greatest(F.col("smallest") - most_common, F.lit(0))
+    prefixes = (
+        postings.join(smallest, "list")
+        .where((F.col("length") <= LONG_LIST) | (100 * most_common >= similarity.percent * least_union))
+        .groupBy("node")
+        .agg(F.collect_list("list").alias("prefix"), F.min("leader").alias("home"))
+    )
+    return candidates.drop("lists").join(prefixes, "node")
+
+
 def _merged(rows: DataFrame, roots: DataFrame) -> DataFrame:
     """Rename each row's `component` to the root that it was merged into, if any."""
     roots = broadcast_if_small(roots).withColumnRenamed("node", "component")
