@@ -17,8 +17,9 @@ from wardstar.warehouse.schema import DIAGNOSES, Bridge
 
 def with_specialty(rows: DataFrame, source: Tables) -> DataFrame:
     """Add the `specialty_name` behind each row's `provider_id`, dropping rows without a provider or specialty."""
-    providers = source.read(PROVIDERS).join(source.read(SPECIALTIES), "specialty_id")
-    return rows.join(providers.select("provider_id", "specialty_name"), "provider_id")
+    # Joined one after the other, both small tables can be made ready at the same time.
+    attributed = rows.join(source.read(PROVIDERS).selectExpr("provider_id", "specialty_id"), "provider_id")
+    return attributed.join(source.read(SPECIALTIES), "specialty_id").drop("specialty_id", "specialty_code")
 
 
 def claims_by_specialty(claims: DataFrame, source: Tables) -> DataFrame:

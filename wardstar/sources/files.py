@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
+# A longer answer from the JVM is sent in two packets, and the second waits some 40 ms for an acknowledgement.
+_BYTES_PER_CALL = 6000
+
 # On a local disk a rename replaces its target, so the check for one and the rename must be one step.
 _renaming = Lock()
 
@@ -43,7 +46,7 @@ class Folder:
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path_class(self.uri(name)))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return b"".join(iter(lambda: bytes(stream.readNBytes(_BYTES_PER_CALL)), b"")).decode()
         finally:
             stream.close()
 
