@@ -14,7 +14,9 @@ from importlib import resources
 
 def sql_definition(job: Callable) -> str | None:
     """The job's definition, or None if its result cannot be stated exactly."""
-    file = resources.files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+    if not (package := job.__module__.rpartition(".")[0]):
+        return None
+    file = resources.files(package) / "sql" / f"{job.__name__}.sql"
     return expand_rules(file.read_text()) if file.is_file() else None
 
 
