@@ -1,12 +1,13 @@
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.texts import ODD_TEXTS, documents, words_of
 from tests.support import in_order, rows_of
-from wardstar.llm.frames import sample_documents, sum_over_rows
-from wardstar.llm.words import SLICE_BYTES, slices, texts_with_words, word_count
+from wardstar.llm.frames import sample_documents, sum_over_rows, without_rows
+from wardstar.llm.words import SLICE_BYTES, slices, text_sha256, texts_with_words, word_count
 
 
 @settings(deadline=None)
@@ -43,3 +44,12 @@ def test_a_sample_stays_within_its_bound_when_ids_repeat(spark):
     assert sorted(everything) == [(1, "b"), (2, "d"), (3, "e")]
     many = spark.range(3000).selectExpr("id div 3 AS doc_id")
     assert sample_documents(many, many, 50, seed=0).count() in range(20, 51)
+
+
+@pytest.mark.parametrize("limit, broadcast", [(1000, True), (100, False)])
+def test_a_list_of_dropped_rows_is_broadcast_only_if_it_is_small(strained, monkeypatch, limit, broadcast):
+    monkeypatch.setattr("wardstar.llm.frames.MAX_BROADCAST_BYTES", limit)
+    docs = documents(strained, [(1, "a"), (1, "b"), (None, "b"), (None, None)])
+    kept = without_rows(docs, docs.where("text = 'b'").withColumn("text_sha256", text_sha256()))
+    assert rows_of(kept, "doc_id", "text") == [(1, "a"), (None, None)]
+    assert ("Broadcast" in kept._jdf.queryExecution().executedPlan().toString()) == broadcast
