@@ -3,7 +3,10 @@ import re
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from tests.llm.pages import STYLES, random_page
 from tests.llm.texts import prose, with_clashing_columns
 from tests.support import frame, in_order, rows_of
 from wardstar.llm.corpus import PAGES, read
@@ -37,6 +40,11 @@ LAYOUTS = {
     "divs as paragraphs": f"{MENU}<div>{HEADING}{BODY.replace('p>', 'div>')}</div><div><p>{NOTICE}</div>",
     "wrapped in a form": f"<form>{MENU}<div>{HEADING}{BODY}</div></form><form><label>{NOTICE}</label><input></form>",
     "interrupted": f'<article>{HEADING}<div class="ad">{NOTICE}</div>{BODY}{MENU}<p hidden>{ADVERT}</p></article>',
+    "lead and sections": f"{MENU}<main>{HEADING}{BODY.replace('Brief.', 'Brief.<section>')}</section></main>",
+    "comments by heading": f"<article>{HEADING}{BODY}<h2>Comments (2)</h2><p>{NOTICE}<h4>Someone</h4><p>{ADVERT}",
+    "labelled advert": f"<article>{HEADING}<div><small>Sponsored</small><p>{ADVERT}</div>{BODY}</article>",
+    "empty advert": f"<article>{HEADING}<div><div>Advertisement</div>{BODY}</div></article>",
+    "qualified names": f'{MENU}<div>{HEADING}<div class="text has-comments tag-social x7ad2">{BODY}</div></div>',
     "flat": f"{MENU}{HEADING}{BODY}{MENU}<div>Imprint</div>",
 }
 
@@ -47,6 +55,23 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert extract_main_text(f"<!DOCTYPE html><html>{head}<body>{LAYOUTS[layout]}</body></html>") == ARTICLE
 
 
+@pytest.mark.parametrize("style", STYLES)
+def test_nearly_all_random_layouts_give_exactly_their_article(style):
+    pages = [random_page(seed, style) for seed in range(200)]
+    assert sum(extract_main_text(page) == article for page, article in pages) >= 0.97 * len(pages)
+
+
+TAGS = "article body div form h1 h2 header li main p section table td".split()
+PIECES = [*(f"<{tag}>" for tag in TAGS), *(f"</{tag}>" for tag in TAGS), '<a href="/">', "</a>"]
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.sampled_from([*PIECES, *[" Comments ", " Sponsored ", " name ", f" {NOTICE} "] * 4]), max_size=40))
+def test_any_tag_soup_gives_some_of_its_words_in_order(pieces):
+    words = iter(" ".join(piece for piece in pieces if piece not in PIECES).split())
+    assert all(word in words for word in extract_main_text("".join(pieces)).split())
+
+
 @pytest.mark.parametrize(
     "page, text",
     [

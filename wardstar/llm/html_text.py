@@ -9,11 +9,11 @@ that holds most of it, so that an article keeps its short lines and a long notic
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
-from itertools import compress
+from itertools import compress, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -47,11 +47,25 @@ FURNITURE_NAMES = frozenset(
 )
 # A header is the site's, unless it is also named by one of these.
 ARTICLE_NAMES = frozenset("article content entry post section story".split())
+# A class that goes on from one of these words says what an element has or is about, not what it is.
+_QUALIFIER = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
+
+# What pages write above reader comments and above adverts.
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+ )?(?:reader |user )?(?:comments|replies|responses)\W*\d*\W*|(?:1|add a|leave a) (?:comment|reply)",
+    re.IGNORECASE,
+)
+_ADVERT_LABEL = re.compile(r"(?:advert|advertisement|sponsored|sponsored content):?", re.IGNORECASE)
+
+# A line of up to this many characters that ends no sentence is a label, such as a name and a date.
+LABEL_CHARACTERS = 60
 
 # As in browsers, elements that are nested deeper than this are laid flat. Their text is kept.
 MAX_DEPTH = 256
 
 _FEED_CHARACTERS = 1 << 16
+# Letters that follow a digit are part of a generated name, and spell a word only by chance.
+_NAMES = re.compile(r"(?<![A-Za-z0-9])[A-Za-z]+")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -86,6 +100,20 @@ class _Line:
     def mostly_links(self) -> bool:
         return 2 * self.prose < len(self.text)
 
+    @property
+    def is_heading(self) -> bool:
+        return self.block.tag in HEADINGS
+
+    @property
+    def is_label(self) -> bool:
+        return len(self.text) <= LABEL_CHARACTERS and self.text[-1] not in ".!?。"
+
+    @property
+    def is_running_text(self) -> bool:
+        """Whether the line is a paragraph, heading, list item or table cell that is not just a link."""
+        is_cell = self.block.tag == "td" and self.block.lines == 1
+        return (self.block.tag in TEXT_BLOCKS or is_cell) and not self.mostly_links
+
 
 class _LineParser(HTMLParser):
     """Turns parser events into lines. A line's `prose` is its number of characters outside links."""
@@ -167,6 +195,7 @@ def extract_main_text(html: str, sigma: float = 1.0) -> str:
     parser.end_line()
 
     readable = np.array([not _in_furniture(line, parser.open[0].prose) for line in parser.lines], bool)
+    readable[readable] = list(_outside_announced_parts(list(compress(parser.lines, readable))))
     ratios = np.array([line.prose / line.tags for line in parser.lines]) * readable
     if not ratios.any():
         return ""
@@ -194,7 +223,7 @@ def _new_element(tag: str, attributes: dict[str, str], parent: _Element) -> _Ele
     element = _Element(tag, parent, unread=parent.unread or tag in UNREAD, in_link=parent.in_link)
     if attributes:
         naming = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-        names = set(map(str.lower, _NAME_PARTS.findall(naming)))
+        names = set(map(str.lower, _NAME_PARTS.findall(" ".join(_NAMES.findall(_QUALIFIER.sub("", naming))))))
         element.css_class = attributes.get("class", "")
         if tag not in HEADINGS and tag not in ("body", "html", "main"):
             site_header = "header" in names and tag != "header" and not names & ARTICLE_NAMES
@@ -221,6 +250,28 @@ def _in_furniture(line: _Line, page_prose: int) -> bool:
     return False
 
 
+def _outside_announced_parts(lines: list[_Line]) -> Iterator[bool]:
+    """For each line, whether it is outside what the page's own words announce as comments or an advert.
+
+    Comments come after some text, and end with their container or at a heading that ranks as high as theirs.
+    An advert is its label, and the small box that the label opens.
+    """
+    announced, rank, after_text, opened = None, "", False, set()
+    for line in lines:
+        container = _container(line)
+        if announced and (announced not in line.block.lineage() or (line.is_heading and line.block.tag <= rank)):
+            announced = None
+        is_advert = line.is_label and bool(_ADVERT_LABEL.fullmatch(line.text))
+        if not announced and is_advert and container not in opened and container.lines <= 3:
+            announced, rank = container, "h1"
+        elif not announced and after_text and line.is_heading and line.is_label:
+            if _COMMENTS_HEADING.fullmatch(line.text):
+                announced, rank = next(e for e in container.lineage() if e.lines > 1), line.block.tag
+        opened.add(container)
+        after_text |= not (line.is_heading or line.is_label or line.mostly_links)
+        yield not (announced or is_advert)
+
+
 def _container(line: _Line) -> _Element:
     """The element in which the line is one paragraph among others."""
     is_paragraph = line.block.lines == 1 and line.block.tag in ("div", "td")
@@ -236,12 +287,19 @@ def _article(lines: list[_Line], is_content: list[bool]) -> list[_Line]:
     containers, content = [_container(line) for line in lines], Counter()
     for line, container in compress(zip(lines, containers), is_content):
         content[container] += line.prose
-    core = max(content, key=lambda e: content[e] * (4 if e.holds_title or _declared_article(e) else 1))
+    titled = {container for line, container in zip(lines, containers) if line.block.tag == "h1"}
+
+    def weight(element: _Element) -> int:
+        has_title = element in titled or (element.parent in titled and element.parent.tag != "body")
+        return content[element] * (4 if has_title else 1) * (4 if _declared_article(element) else 1)
+
+    core = max(content, key=weight)
     region = _declared_article(core) or core
 
     if region.tag == "article":
         # An article within an article is a reader's comment on it.
         inside = [i for i, line in enumerate(lines) if _declared_article(line.block) is region]
+        inside = inside[: _start_of_thread([lines[i] for i in inside], core)]
     elif region.tag in ("body", "html"):
         prose = [i for i, line in enumerate(lines) if containers[i] is core and not line.mostly_links]
         inside = _spanned([i for i in prose if is_content[i] or lines[i].block.tag in TEXT_BLOCKS])
@@ -249,35 +307,78 @@ def _article(lines: list[_Line], is_content: list[bool]) -> list[_Line]:
         parts = _parts_of_one_text(core, lines, containers, content)
         inside = _spanned([i for i, container in enumerate(containers) if container in parts])
         if not core.holds_title:
-            inside[:0] = [i for i in range(max(inside[0] - 3, 0), inside[0]) if lines[i].block.tag == "h1"][-1:]
+            inside[:0] = _title_and_lead(lines, containers, inside[0])
 
-    def belongs(line: _Line, container: _Element) -> bool:
+    def belongs(position: int) -> bool:
+        line, container = lines[position], containers[position]
         if line.mostly_links:
-            return line.block.tag in HEADINGS or (line.block.tag == "p" and container in content)
+            return line.is_heading or (line.block.tag == "p" and container in content)
+        if line.is_heading and position != inside[0] and container.lines > 2 and container.prose == line.prose:
+            # It heads nothing but links.
+            return False
         return region.tag == "article" or container in content or line.block.tag != "div"
 
-    return [lines[i] for i in inside if belongs(lines[i], containers[i])]
+    return [lines[i] for i in inside if belongs(i)]
 
 
 def _spanned(positions: list[int]) -> list[int]:
     return list(range(positions[0], positions[-1] + 1)) if positions else []
 
 
+def _is_signed(lines: list[_Line]) -> bool:
+    """Whether a container's lines open with a byline, as a reader's comment does and a section does not."""
+    first = lines[0]
+    return first.is_label and first.block.tag in ("div", "p") and not all(line.is_label for line in lines)
+
+
+def _start_of_thread(lines: list[_Line], core: _Element) -> int:
+    """Where the lines end, or where they turn into nothing but a series of signed comments."""
+    start, posts = len(lines), []
+    for container, run in groupby(reversed(lines), _container):
+        own = list(run)[::-1]
+        if container is core or len(own) < container.lines or not _is_signed(own):
+            break
+        start -= len(own)
+        posts.append(container)
+    return start if len(posts) > 1 else len(lines)
+
+
+def _title_and_lead(lines: list[_Line], containers: list[_Element], first: int) -> list[int]:
+    """The lines that open a text from outside the container in which it goes on at line `first`."""
+    around, start = set(containers[first].lineage()), first
+    while start and containers[start - 1] in around and lines[start - 1].is_running_text:
+        start -= 1
+        if lines[start].block.tag == "h1":
+            return list(range(start, first))
+    return [i for i in range(max(first - 3, 0), first) if lines[i].block.tag == "h1"][-1:]
+
+
 def _parts_of_one_text(
     core: _Element, lines: list[_Line], containers: list[_Element], content: Counter[_Element]
 ) -> set[_Element]:
-    """The core and the siblings that continue it.
+    """The core, the siblings that continue it, and their subsections.
 
     Siblings of its own kind always do. Others that are nothing but paragraphs do if they share the core's
     title, or if they hold more content than the core, which is then just one piece among them.
     """
-    siblings = {container for container in containers if container.parent is core.parent}
+    own_lines = defaultdict(list)
+    for line, container in zip(lines, containers):
+        own_lines[container].append(line)
+    plain = {e for e, own in own_lines.items() if all(line.is_running_text for line in own) and not _is_signed(own)}
+
+    siblings = {container for container in own_lines if container.parent is core.parent}
     has_kind = core.tag == "section" or core.css_class
     parts = {core} | {e for e in siblings if has_kind and (e.tag, e.css_class) == (core.tag, core.css_class)}
 
-    placed = list(zip(lines, containers))
-    mixed = {container for line, container in placed if line.mostly_links or line.block.tag not in TEXT_BLOCKS}
-    others = (siblings & content.keys()) - parts - mixed
-    shared_title = any(line.block.tag == "h1" and c is core.parent and c.tag != "body" for line, c in placed)
+    others = (siblings & plain & content.keys()) - parts
+    shared_title = core.parent.tag != "body" and any(line.block.tag == "h1" for line in own_lines[core.parent])
     scattered = not core.holds_title and sum(content[e] for e in others) > sum(content[e] for e in parts)
-    return parts | others if shared_title or scattered else parts
+    if shared_title or scattered:
+        parts |= others
+
+    def is_subsection(element: _Element) -> bool:
+        if element.tag == "section" or own_lines[element][0].block.tag in ("h2", "h3"):
+            return not parts.isdisjoint(element.lineage())
+        return element.parent in parts and element in content
+
+    return parts | {e for e in plain if len(own_lines[e]) > 1 and is_subsection(e)}
