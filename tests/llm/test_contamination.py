@@ -60,6 +60,23 @@ def test_a_loose_paraphrase_counts_only_with_its_answer(search):
     assert (items_found(search)[400], items_found(search)[401]) == ([50], [])
 
 
+def test_blocks_that_share_a_pass_give_the_same_matches_as_in_passes_of_their_own(spark, search):
+    docs = documents(spark, TEXTS.items())
+    shared, apart = benchmark_matches(docs, search[0]), benchmark_matches(docs, search[0], pass_bytes=1)
+    assert rows_of(shared) == rows_of(apart)
+    assert [len({file.rpartition("/")[0] for file in found.inputFiles()}) for found in (shared, apart)] == [1, 2]
+
+
+def test_an_excerpt_from_anywhere_in_a_very_long_item_is_found(spark):
+    words = prose(9000, 20_000).split()
+    excerpts = [" ".join(words[start:][:50]) for start in (0, 7, 4321, 10_000, 15_555, 19_950)]
+    leaks = [*(planted(excerpt, seed) for seed, excerpt in enumerate(excerpts)), edited(" ".join(words), 2000)]
+    docs = documents(spark, enumerate([*leaks, *(prose(seed, 300) for seed in range(60))]))
+    benchmark = frame(spark, BENCHMARK.schema, [(1, " ".join(words), None)])
+    found = benchmark_matches(docs, index_benchmark(docs, benchmark))
+    assert rows_of(found, "doc_id", "item_id") == [(doc_id, 1) for doc_id in range(len(leaks))]
+
+
 def test_recall_against_aligning_every_item_with_every_text(search):
     ids = [number for number in TEXTS if number < 300]
     ((_, passages),) = passages_of(pa.array([TEXTS[number] for number in ids]))

@@ -1,7 +1,7 @@
 """Finding benchmark items in documents, verbatim or reworded.
 
 Every passage of every document is compared with the benchmark's passages by cosine in a latent semantic
-space. Around each candidate, the document is then aligned with the whole item by their longest common
+space. Around each candidate, the document is then aligned with the item by their longest common
 subsequence of words, and searched for the item's answer. Words count by their inverse document frequency,
 so that a run of function words proves nothing.
 """
@@ -9,7 +9,7 @@ so that a run of function words proves nothing.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -56,11 +56,12 @@ class Search:
 
     An item matches if the common subsequence holds `min_overlap` of its weight, or `min_overlap_with_answer`
     and its answer is nearby. An item without an answer has its last `closing_words` words as one. Items of
-    fewer than `min_item_words` words occur by chance, and are not searched for.
+    fewer than `min_item_words` words occur by chance, and are not searched for. A long item is judged by the
+    `aligned_words` around each of its candidate passages, so an excerpt from anywhere in it matches too.
 
-    The benchmark is searched for in blocks of about `block_bytes` of text, one pass over the documents each,
-    which bounds what is broadcast. A block's space is fitted on its items and on at most
-    `max_fitted_documents` documents, over the items' terms and the corpus's `common_terms` commonest.
+    The benchmark is indexed in blocks of about `block_bytes` of text. A block's space is fitted on its items
+    and on at most `max_fitted_documents` documents, over the items' terms and the corpus's `common_terms`
+    commonest.
     """
 
     min_cosine: float = 0.45
@@ -68,6 +69,7 @@ class Search:
     min_overlap_with_answer: float = 0.4
     closing_words: int = 3
     min_item_words: int = 8
+    aligned_words: int = 6 * STRIDE
     rank: int = 192
     power_iterations: int = 1
     common_terms: int = 4096
@@ -88,6 +90,11 @@ class BenchmarkIndex:
     answers: list[np.ndarray]
     directions: np.ndarray
 
+    @property
+    def nbytes(self) -> int:
+        arrays = (self.space.column, self.space.vectors, self.items.words, self.items.steps, self.directions)
+        return sum(array.nbytes for array in arrays)
+
     def candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
         """(passage, item passage, cosine) of the close pairs that also share enough of their terms."""
         at_once = max(_COSINES_AT_ONCE // len(self.directions), 1)
@@ -106,9 +113,9 @@ class BenchmarkIndex:
             enough = (weights * present).sum(axis=1) >= 0.75 * self.search.min_overlap_with_answer * weights.sum(axis=1)
             yield from zip(start + ours[enough], theirs[enough], cosines.ravel()[close[enough]].tolist())
 
-    def check(self, item: int, words: np.ndarray) -> tuple[float, bool] | None:
-        """If the words hold the item: the share of its weight that they hold in order, and whether its answer too."""
-        item_words = self.items.words_of(item)
+    def check(self, item: int, words: np.ndarray, part: slice = slice(None)) -> tuple[float, bool] | None:
+        """If the words hold that part of the item: the share of its weight in order, and whether the answer too."""
+        item_words = self.items.words_of(item)[part]
         weights = self.idf[terms_of(item_words)].astype(float)
         overlap = round(common_subsequence_weight(item_words, weights, words) / weights.sum(), 6)
         answer_found = self.answers[item].tobytes() in words.tobytes()
@@ -123,20 +130,21 @@ class BenchmarkIndex:
             best_overlap = best[text, item]["overlap"] if (text, item) in best else 0
             if best_overlap == 1:
                 continue
-            length, begins = len(self.items.words_of(item)), passages.start[ours] - self.items.start[theirs]
+            part = self._aligned_part(theirs)
+            length, begins = part.stop - part.start, passages.start[ours] - self.items.start[theirs] + part.start
             slack = 2 * STRIDE + length // 2 + len(self.answers[item])
-            outcome = self.check(item, passages.words_of(text)[max(begins - slack, 0) : begins + length + slack])
+            outcome = self.check(item, passages.words_of(text)[max(begins - slack, 0) : begins + length + slack], part)
             if outcome and outcome[0] > best_overlap:
                 evidence = {"overlap": outcome[0], "answer_found": outcome[1], "cosine": round(cosine, 3)}
                 best[text, item] = {"item_id": self.item_ids[item], "word_offset": passages.start[ours], **evidence}
         return ((text, match) for (text, _), match in best.items())
 
-    def search_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for before, passages in passages_of(batch["text"]):
-                rows = batch.select(["doc_id", "text_sha256"]).slice(before)
-                found = [rows.slice(text, 1).to_pylist()[0] | match for text, match in self.matches(passages)]
-                yield pa.RecordBatch.from_pylist(found, MATCHES)
+    def _aligned_part(self, passage: int) -> slice:
+        """The words of an item that have one of its passages as nearly in their middle as the item's ends allow."""
+        words = len(self.items.words_of(self.items.text[passage]))
+        length = min(words, self.search.aligned_words)
+        first = min(max(self.items.start[passage] + STRIDE - length // 2, 0), words - length)
+        return slice(first, first + length)
 
 
 def index_benchmark(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> Iterator[BenchmarkIndex]:
@@ -157,15 +165,16 @@ def index_benchmark(docs: DataFrame, benchmark: DataFrame, search: Search = Sear
     return filter(None, (_index_block(table, sample, idf, search) for table in tables))
 
 
-def benchmark_matches(docs: DataFrame, indexes: Iterable[BenchmarkIndex]) -> DataFrame:
+def benchmark_matches(docs: DataFrame, indexes: Iterable[BenchmarkIndex], pass_bytes: int = 1 << 26) -> DataFrame:
     """One row for each row of (`doc_id`, `text`) and item that its whole text holds. A null text holds none.
 
     A match names its row by `doc_id` and `text_sha256`, so ids may be null or repeat. It has the `item_id`,
     the `overlap`, `answer_found`, and the `cosine` and `word_offset` of the passage that led to it.
+
+    One pass over the documents serves as many indexes as fit in `pass_bytes`, which bounds what is broadcast.
     """
     rows = docs.select(F.col("doc_id").cast("long"), text_sha256().alias("text_sha256"), "text")
-    schema = from_arrow_schema(MATCHES)
-    found = [materialize(rows.mapInArrow(index.search_batches, schema), "matches") for index in indexes]
+    found = [materialize(_search(rows, together), "matches") for together in _passes(indexes, pass_bytes)]
     return union_all(found) if found else docs.sparkSession.createDataFrame(MATCHES.empty_table())
 
 
@@ -183,6 +192,29 @@ def common_subsequence_weight(words: np.ndarray, weights: np.ndarray, others: np
     return best[-1]
 
 
+def _passes(indexes: Iterable[BenchmarkIndex], pass_bytes: int) -> Iterator[list[BenchmarkIndex]]:
+    together = []
+    for index in indexes:
+        if together and sum(other.nbytes for other in together) + index.nbytes > pass_bytes:
+            yield together
+            together = []
+        together.append(index)
+    if together:
+        yield together
+
+
+def _search(rows: DataFrame, indexes: Sequence[BenchmarkIndex]) -> DataFrame:
+    def search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for before, passages in passages_of(batch["text"]):
+                names = batch.select(["doc_id", "text_sha256"]).slice(before)
+                matches = (match for index in indexes for match in index.matches(passages))
+                found = [names.slice(text, 1).to_pylist()[0] | match for text, match in matches]
+                yield pa.RecordBatch.from_pylist(found, MATCHES)
+
+    return rows.mapInArrow(search_batches, from_arrow_schema(MATCHES))
+
+
 def _passages(texts: pa.ChunkedArray) -> Passages:
     return Passages.of([text for part in slices(pc.utf8_lower(texts)) for text in part])
 
