@@ -1,7 +1,8 @@
 """Preparing text for training language models: extraction, filtering, deduplication, scoring and mixing.
 
 Each operator takes DataFrames and reads only the columns that its docstring names, so other columns
-may have any name. `jobs` applies the operators to the tables of a corpus folder.
+may have any name. An empty table gives an empty result, and a text with bytes that are not UTF-8 is
+processed like any other. `jobs` applies the operators to the tables of a corpus folder.
 """
 
 import sys

@@ -30,7 +30,7 @@ from wardstar.llm.latent_index import (
     passages_of,
     terms_of,
 )
-from wardstar.llm.words import slices, text_sha256
+from wardstar.llm.words import decodable, slices, text_sha256
 from wardstar.operators.relational import union_all
 from wardstar.sources.files import materialize
 
@@ -152,13 +152,14 @@ def index_benchmark(docs: DataFrame, benchmark: DataFrame, search: Search = Sear
 
     Term weights are counted over all documents. Repeated items count once, and null texts not at all.
     """
-    answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
-    items = benchmark.select(F.col("item_id").cast("long"), "text", answer.cast("string").alias("answer")).distinct()
+    text = decodable().alias("text")
+    answer = decodable(F.col("answer").cast("string")) if "answer" in benchmark.columns else F.lit("")
+    items = benchmark.select(F.col("item_id").cast("long"), text, answer.alias("answer")).distinct()
     (size,) = items.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()
     blocks = math.ceil(size / search.block_bytes)
 
+    docs = docs.select("doc_id", text)
     idf = inverse_document_frequencies(docs)
-    docs = docs.select("doc_id", "text")
     sample = sample_documents(docs, docs.select("doc_id"), search.max_fitted_documents, search.seed)
     sample = materialize(sample.select("text").coalesce(math.ceil(search.max_fitted_documents / 256)), "fitted")
     tables = (items.where(F.pmod(F.xxhash64("text"), blocks) == block).toArrow() for block in range(blocks))
@@ -173,7 +174,7 @@ def benchmark_matches(docs: DataFrame, indexes: Iterable[BenchmarkIndex], pass_b
 
     One pass over the documents serves as many indexes as fit in `pass_bytes`, which bounds what is broadcast.
     """
-    rows = docs.select(F.col("doc_id").cast("long"), text_sha256().alias("text_sha256"), "text")
+    rows = docs.select(F.col("doc_id").cast("long"), text_sha256().alias("text_sha256"), decodable().alias("text"))
     found = [materialize(_search(rows, together), "matches") for together in _passes(indexes, pass_bytes)]
     return union_all(found) if found else docs.sparkSession.createDataFrame(MATCHES.empty_table())
 

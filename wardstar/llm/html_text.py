@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wardstar.llm.words import decodable
+
 # HTML elements by their role in a page.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 TEXT_BLOCKS = HEADINGS | frozenset(
@@ -176,15 +178,16 @@ class _LineParser(HTMLParser):
 def main_text(html: Column | str = "html", sigma: float = 1.0) -> Column:
     """A page's article as one line: its blocks in page order, with single spaces for all white space.
 
-    Null, empty and textless pages give the empty string. Broken markup is read as far as it goes.
+    Null, empty and textless pages give the empty string. Broken markup is read as far as it goes, and
+    bytes that are not UTF-8 as replacement characters. Of regions that tie, the first on the page wins.
     `sigma` is the width of the smoothing, in lines.
     """
 
     @F.arrow_udf("string")
     def extract(pages: pa.Array) -> pa.Array:
-        return pa.array([extract_main_text(page.as_py() or "", sigma) for page in pages], pa.string())
+        return pa.array([extract_main_text(page.as_py(), sigma) for page in pages], pa.string())
 
-    return extract(html)
+    return extract(decodable(html))
 
 
 def extract_main_text(html: str, sigma: float = 1.0) -> str:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.llm.frames import list_array, numpy_rows, sample_documents, sum_over_rows
+from wardstar.llm.words import decodable
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
@@ -70,7 +71,7 @@ def fit_language_model(
     `max_training_rows`, chosen by a hash of the id and shared evenly among the languages, of which a
     fifth are set aside for the temperature. More than `MAX_LANGUAGES` languages are refused.
     """
-    labelled = docs.select(F.col("doc_id").cast("long"), "text", "lang").where("lang IS NOT NULL")
+    labelled = docs.select(F.col("doc_id").cast("long"), decodable().alias("text"), "lang").where("lang IS NOT NULL")
     sizes = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages")
@@ -102,7 +103,7 @@ def identify_language(model: LanguageModel, text: Column | str = "text") -> Colu
         answer = pa.struct([("language", pa.string()), ("probability", pa.float64())])
         return pa.array([model.identify(text.as_py()) for text in texts], answer)
 
-    return identify(text)
+    return identify(decodable(text))
 
 
 def _has_letter(text: str | None) -> bool:
@@ -135,7 +136,7 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 def _inverse_document_frequencies(docs: DataFrame, documents: int) -> np.ndarray:
     def count(frequencies: np.ndarray, batch: pa.RecordBatch) -> None:
         for text in batch["text"]:
-            frequencies[_ngram_counts(text.as_py() or "")[0]] += 1
+            frequencies[_ngram_counts(text.as_py())[0]] += 1
 
     frequencies = sum_over_rows(docs.select("text"), (1 << BUCKET_BITS,), count)
     return (1 + np.log((1 + documents) / (1 + frequencies))).astype(np.float32)

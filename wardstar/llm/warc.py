@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wardstar.llm.words import text_or_empty
+from wardstar.llm.words import decodable, text_or_empty
 from wardstar.operators.relational import summarize
 from wardstar.sources.files import Folder, materialize
 
@@ -86,7 +86,7 @@ def page_chunks(
     A record's id is derived from its row, so rows that are equal in all three columns give equal records.
     """
     payload = text_or_empty("html").cast("binary").alias("payload")
-    url = F.coalesce("url", F.lit("about:blank")).alias("url")
+    url = decodable(F.coalesce("url", F.lit("about:blank"))).alias("url")
     rows = pages.select(F.col("page_id").cast("long"), url, payload).withColumn("sha256", F.sha2("payload", 256))
     rows = rows.withColumn("record_id", _record_id(F.to_json(F.struct("page_id", "url", "sha256"))))
 

@@ -25,6 +25,11 @@ def text_or_empty(text: Column | str = "text") -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def decodable(text: Column | str = "text") -> Column:
+    """A text that Python can decode: null is empty, and bytes that are not UTF-8 are replacement characters."""
+    return F.make_valid_utf8(text_or_empty(text))
+
+
 def text_sha256(text: Column | str = "text") -> Column:
     """The lower-case hexadecimal SHA-256 of a text in UTF-8, with null as empty."""
     return F.sha2(text_or_empty(text), 256)
