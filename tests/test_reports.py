@@ -127,17 +127,45 @@ def test_star_reports_with_date_bounds_open_only_those_months(spark, clinic_ware
     assert in_order(rates) == [("Cardiology", 1, 1, 100)]
 
 
-def test_an_encounter_with_a_third_of_the_claims_reaches_the_join_as_a_few_rows(strained, clinic_export, monkeypatch):
+@pytest.fixture
+def skewed_claims(strained, clinic_export):
+    """The clinic with 30,000 claims, of which a third are for its first encounter."""
     encounter, day = "if(id % 3 = 0, 1, id + 100) AS encounter_id", "date'2024-01-31' + int(id % 2) AS claim_date"
     claims = strained.range(30_000).selectExpr("id AS billing_id", encounter, day, "1.5 AS allowed_amount")
+    return Frames(strained, {BILLING.name: claims}, fallback=Export(strained, clinic_export))
+
+
+def test_an_encounter_with_a_third_of_the_claims_reaches_the_join_as_a_few_rows(strained, skewed_claims, monkeypatch):
     join = Mock(wraps=joins.claims_by_specialty)
     monkeypatch.setattr(joins, "claims_by_specialty", join)
-    source = Frames(strained, {BILLING.name: claims}, fallback=Export(strained, clinic_export))
     expected = [(month, "Cardiology", 7500, 5000) for month in (JANUARY, FEBRUARY)]
-    assert in_order(revenue.monthly_revenue_source(strained, source)) == expected
+    assert in_order(revenue.monthly_revenue_source(strained, skewed_claims)) == expected
     assert join.call_args.args[0].where("encounter_id = 1").count() == 2
 
 
+@pytest.mark.parametrize(
+    "report",
+    [
+        revenue.monthly_revenue_trend,
+        revenue.claim_status_summary,
+        revenue.claim_lag_triangle,
+        reconcile.reconcile_monthly_revenue,
+    ],
+)
+def test_the_other_claim_reports_also_sum_before_they_join(strained, skewed_claims, monkeypatch, report):
+    frame_class, joined = type(strained.range(0)), []
+    join = frame_class.join
+
+    def recording_join(left, right, on=None, how=None):
+        if on == "encounter_id":
+            joined.append(left)
+        return join(left, right, on, how)
+
+    monkeypatch.setattr(frame_class, "join", recording_join)
+    report(strained, skewed_claims)
+    assert 0 < max(rows.where("encounter_id = 1").count() for rows in joined) <= 5
+
+
 def test_timing_comparison(spark, clinic_export):
     timings = report_timing_comparison(spark, clinic_export).collect()
     assert [(row.source_rows, row.star_rows) for row in timings] == [(6, 5), (3, 3), (2, 2), (3, 4)]

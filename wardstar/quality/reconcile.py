@@ -13,7 +13,7 @@ from wardstar.functions.numbers import total
 from wardstar.functions.rows import each_of, record
 from wardstar.operators.relational import differences, union_all
 from wardstar.reports.code_pairs import CODES, PAIR_TABLES, source_pairs, star_pairs
-from wardstar.reports.joins import claims_by_specialty, with_specialty
+from wardstar.reports.joins import claims_by_specialty, sum_per_encounter, with_specialty
 from wardstar.reports.readmissions import flag_facts, flag_stays
 from wardstar.reports.volume import MONTHLY_GROUP, monthly_encounters_source, monthly_facts
 from wardstar.sources.hospital import BILLING, ENCOUNTERS
@@ -73,10 +73,11 @@ def reconcile_monthly_revenue(spark: SparkSession, source: Source, warehouse: So
         .agg(total("total_allowed_amount").alias("stored"))
     )
     loaded = star.read(FACT_ENCOUNTERS).select("encounter_id", month_from_key("encounter_date_key").alias("loaded_in"))
+    sums = sum_per_encounter(claims, month_start("claim_date").alias("claimed_in"), {"amount": F.col("allowed_amount")})
     flows = (
-        claims_by_specialty(claims.join(loaded, "encounter_id", "left"), tables)
-        .groupBy("specialty_name", month_start("claim_date").alias("claimed_in"), "loaded_in")
-        .agg(total("allowed_amount").alias("amount"))
+        claims_by_specialty(sums.join(loaded, "encounter_id", "left"), tables)
+        .groupBy("specialty_name", "claimed_in", "loaded_in")
+        .agg(total("amount").alias("amount"))
     )
     claimed_in, loaded_in = F.col("claimed_in"), F.col("loaded_in")
     ends = [record(month_start=claimed_in, outgoing=True), record(month_start=loaded_in, outgoing=False)]

@@ -27,13 +27,18 @@ def claims_by_specialty(claims: DataFrame, source: Tables) -> DataFrame:
     return with_specialty(claims.join(source.read(ENCOUNTERS), "encounter_id"), source)
 
 
-def sum_claims_by_month_and_specialty(claims: DataFrame, source: Tables, values: Mapping[str, Column]) -> DataFrame:
-    """The sum of each value by claim `month_start` and `specialty_name`.
+def sum_per_encounter(claims: DataFrame, label: Column | str, values: Mapping[str, Column]) -> DataFrame:
+    """The sum of each value by `encounter_id` and one label, such as the claim's month or status.
 
-    Claims are summed per encounter and month before the join, so an encounter with very many is a few rows.
+    Ahead of a join to the encounters, this turns an encounter with very many claims into a few rows.
     """
-    per_encounter = claims.groupBy("encounter_id", month_start("claim_date").alias("month_start"))
-    sums = claims_by_specialty(per_encounter.agg(*(F.sum(value).alias(name) for name, value in values.items())), source)
+    return claims.groupBy("encounter_id", label).agg(*(F.sum(value).alias(name) for name, value in values.items()))
+
+
+def sum_claims_by_month_and_specialty(claims: DataFrame, source: Tables, values: Mapping[str, Column]) -> DataFrame:
+    """The sum of each value by claim `month_start` and `specialty_name`."""
+    month = month_start("claim_date").alias("month_start")
+    sums = claims_by_specialty(sum_per_encounter(claims, month, values), source)
     return sums.groupBy("month_start", "specialty_name").agg(*(F.sum(name).alias(name) for name in values))
 
 

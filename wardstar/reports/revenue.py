@@ -11,7 +11,12 @@ from wardstar.functions.dates import each_month, each_period, month_from_key, mo
 from wardstar.functions.numbers import MONEY_TOTAL, div, percent, total
 from wardstar.operators.relational import join_null_safe, present, sort_summary
 from wardstar.operators.temporal import date_span, with_span
-from wardstar.reports.joins import claims_by_specialty, corrected_claims, sum_claims_by_month_and_specialty
+from wardstar.reports.joins import (
+    claims_by_specialty,
+    corrected_claims,
+    sum_claims_by_month_and_specialty,
+    sum_per_encounter,
+)
 from wardstar.sources.files import materialize
 from wardstar.sources.hospital import BILLING, ENCOUNTERS
 from wardstar.sources.readers import Source, open_source
@@ -104,9 +109,9 @@ def revenue_calendar_rollup(spark: SparkSession, source: Source) -> DataFrame:
 def monthly_revenue_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Each specialty's revenue in every claim month, against the month and the year before and the year so far."""
     tables, keys = open_source(spark, source), ["specialty_name", "month_start"]
-    claims = claims_by_specialty(tables.read(BILLING).where(present("claim_date")), tables)
-    billed = claims.withColumn("month_start", month_start("claim_date")).groupBy(*keys)
-    billed = materialize(billed.agg(total("allowed_amount").alias("allowed_amount")), "monthly-revenue")
+    claims, amount = tables.read(BILLING).where(present("claim_date")), F.col("allowed_amount")
+    billed = sum_claims_by_month_and_specialty(claims, tables, {"allowed_amount": amount})
+    billed = materialize(billed.withColumn("allowed_amount", amount.cast(MONEY_TOTAL)), "monthly-revenue")
 
     specialties = with_span(billed.select("specialty_name").distinct(), date_span(billed, "month_start"))
     months = specialties.select("specialty_name", each_month("first_day", "last_day").alias("month_start"))
@@ -114,7 +119,7 @@ def monthly_revenue_trend(spark: SparkSession, source: Source) -> DataFrame:
 
     history = Window.partitionBy("specialty_name").orderBy("month_start")
     this_year = Window.partitionBy("specialty_name", F.year("month_start")).orderBy("month_start")
-    amount, previous = F.col("allowed_amount"), F.lag("allowed_amount", 1).over(history)
+    previous = F.lag(amount, 1).over(history)
     return filled.select(
         *keys,
         amount,
@@ -128,13 +133,14 @@ def monthly_revenue_trend(spark: SparkSession, source: Source) -> DataFrame:
 def claim_status_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Each specialty's current claims by status: how many, for how much, and what share of its claims."""
     tables = open_source(spark, source)
+    values = {"claims": F.lit(1), "charged": F.col("claim_amount"), "allowed": F.col("allowed_amount")}
     statuses = (
-        claims_by_specialty(corrected_claims(tables), tables)
+        claims_by_specialty(sum_per_encounter(corrected_claims(tables), "claim_status", values), tables)
         .groupBy("specialty_name", "claim_status")
         .agg(
-            F.count("*").alias("claim_count"),
-            total("claim_amount").alias("total_claim_amount"),
-            total("allowed_amount").alias("total_allowed_amount"),
+            F.sum("claims").alias("claim_count"),
+            total("charged").alias("total_claim_amount"),
+            total("allowed").alias("total_allowed_amount"),
         )
     )
     all_claims = F.sum("claim_count").over(Window.partitionBy("specialty_name"))
@@ -145,13 +151,14 @@ def claim_lag_triangle(spark: SparkSession, source: Source) -> DataFrame:
     """How each encounter month's revenue builds up as current claims are dated in the months after it."""
     tables = open_source(spark, source)
     encounter_month = month_start("encounter_date")
-    lag = F.months_between(month_start("claim_date"), encounter_month).cast("int")
+    lag = F.months_between("claim_month", encounter_month).cast("int")
+    values = {"claims": F.lit(1), "allowed": F.col("allowed_amount")}
     cells = (
-        corrected_claims(tables)
+        sum_per_encounter(corrected_claims(tables), month_start("claim_date").alias("claim_month"), values)
         .join(tables.read(ENCOUNTERS), "encounter_id")
-        .where(present("claim_date", "encounter_date"))
+        .where(present("claim_month", "encounter_date"))
         .groupBy(encounter_month.alias("encounter_month"), lag.alias("lag_months"))
-        .agg(F.count("*").alias("claim_count"), total("allowed_amount").alias("allowed_amount"))
+        .agg(F.sum("claims").alias("claim_count"), total("allowed").alias("allowed_amount"))
     )
     month = Window.partitionBy("encounter_month")
     so_far = F.sum("allowed_amount").over(month.orderBy("lag_months"))
