@@ -37,6 +37,8 @@ def strained(spark):
     session = spark.newSession()
     session.conf.set(ROWS_PER_SLICE_SETTING, "20")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "0")
     session.conf.set("spark.sql.session.timeZone", "America/New_York")
     session.conf.set("spark.sql.ansi.enabled", "false")
     return session

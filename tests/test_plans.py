@@ -73,6 +73,7 @@ def test_spark_can_split_a_hot_key_when_a_summary_is_joined_back(spark, plan_of,
     session = spark.newSession()
     for name, value in {
         "autoBroadcastJoinThreshold": "-1",
+        "adaptive.autoBroadcastJoinThreshold": "-1",
         "shuffle.partitions": "32",
         "adaptive.forceOptimizeSkewedJoin": "false",
         "adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",

@@ -22,6 +22,11 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting a hot join key is worth an extra shuffle further down.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Once a side has been shuffled and measured, hashing its partitions beats sorting or broadcasting them.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "1m",
+    # Every aggregate, sort and hash table starts by clearing a page. A task may still take 8,192 of them.
+    "spark.buffer.pageSize": "2m",
     # No job adds code to its session. Without a class loader per session, and with room for all of a
     # load's plans, generated code is compiled once instead of in every stage.
     "spark.sql.artifact.isolation.enabled": "false",
