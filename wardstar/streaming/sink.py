@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wardstar.session import using_settings
 from wardstar.sources.store import Draft, Snapshot, open_store, publish_change
@@ -53,7 +55,8 @@ def run_stream(
         return draft
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        publish_change(store, partial(stage, batch, batch_id))
+        with _in_session(stream.sparkSession, batch) as rows:
+            publish_change(store, partial(stage, rows, batch_id))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(publish_batch).outputMode("update").trigger(**trigger)
@@ -66,3 +69,17 @@ def run_stream(
     finally:
         query.stop()
     return open_store(store.spark, store.location)
+
+
+@contextmanager
+def _in_session(spark: SparkSession, batch: DataFrame) -> Iterator[DataFrame]:
+    """A micro-batch as a frame of the caller's session.
+
+    A stateful stream delivers it in a session without adaptive execution, where no skewed join would be split.
+    """
+    view = f"batch_{uuid.uuid4().hex}"
+    batch.createGlobalTempView(view)
+    try:
+        yield spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
