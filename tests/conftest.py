@@ -8,6 +8,7 @@ import pytest
 from tests import hospitals
 from tests.support import write_export
 from wardstar.operators.ordered import ROWS_PER_SLICE_SETTING
+from wardstar.operators.skew import HOT_KEY_ROWS_SETTING
 from wardstar.plans.full_load import load_warehouse
 from wardstar.session import build_session
 
@@ -36,6 +37,7 @@ def strained(spark):
     """A session in which small inputs take the paths meant for large ones, under unfriendly settings."""
     session = spark.newSession()
     session.conf.set(ROWS_PER_SLICE_SETTING, "20")
+    session.conf.set(HOT_KEY_ROWS_SETTING, "20")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "0")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from wardstar.functions.dates import day_of, each_day, each_period, month_start
 from wardstar.functions.numbers import MONEY
 from wardstar.operators.relational import present
+from wardstar.operators.skew import join_salted
 from wardstar.operators.temporal import date_span, with_span
-from wardstar.reports.joins import claims_by_specialty, with_specialty
+from wardstar.reports.joins import with_specialty
 from wardstar.sources.hospital import BILLING, ENCOUNTERS
 from wardstar.sources.readers import Source, open_source
 from wardstar.sources.store import Snapshot, open_store
@@ -95,8 +96,9 @@ def approx_claim_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_source(spark, source)
     # Whole cents pass through the sketch's doubles unharmed, so every estimate is an amount that occurs.
     cents = (F.col("claim_amount") * 100).cast("long")
+    claims = tables.read(BILLING).where(present("claim_amount"))
     groups = (
-        claims_by_specialty(tables.read(BILLING).where(present("claim_amount")), tables)
+        with_specialty(join_salted(claims, tables.read(ENCOUNTERS), "encounter_id", "billing_id"), tables)
         .groupBy("specialty_name", "encounter_type")
         .agg(
             F.count("*").alias("claim_count"),

@@ -18,6 +18,7 @@ from wardstar.functions.numbers import div
 from wardstar.functions.rows import first_match
 from wardstar.models.training import MAX_ITERATIONS, Examples, Fit, predict_probability, predict_typical
 from wardstar.operators.relational import present
+from wardstar.operators.skew import join_salted
 from wardstar.operators.temporal import count_events
 from wardstar.reports.joins import primary_diagnoses
 from wardstar.reports.readmissions import discharges, flag_stays, starts
@@ -114,8 +115,7 @@ def claim_denial_model(
     outcomes = (F.when(F.col("claim_status") == status, denied) for status, denied in DENIED_BY_STATUS.items())
     split = {"other": ~present("denied", "claim_date"), "train": _before("claim_date", split_day)}
     claims = (
-        tables.read(BILLING)
-        .join(tables.read(ENCOUNTERS), "encounter_id", "left")
+        join_salted(tables.read(BILLING), tables.read(ENCOUNTERS), "encounter_id", "billing_id", "left")
         .join(tables.read(PROVIDERS).select("provider_id", "specialty_id"), "provider_id", "left")
         .withColumn("denied", F.coalesce(*outcomes))
         .withColumn("data_split", first_match(split, "test"))

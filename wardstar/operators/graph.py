@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wardstar.operators.relational import summarize, union_all
+from wardstar.operators.skew import join_salted
 from wardstar.sources.files import materialize
 
 
@@ -37,7 +38,7 @@ def _lowest_neighbour(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of every link on to that node's own lowest neighbour."""
     onward = _lowest_neighbour(links).withColumnRenamed("node", "root")
-    return links.join(onward, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+    return join_salted(links, onward, "root", "node", "left").select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:

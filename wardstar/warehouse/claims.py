@@ -20,6 +20,7 @@ from wardstar.operators.relational import (
     union_all,
     within_span,
 )
+from wardstar.operators.skew import join_salted
 from wardstar.operators.temporal import date_span
 from wardstar.session import run_together
 from wardstar.sources.files import materialize
@@ -200,7 +201,7 @@ def _claim_facts(draft: Draft, claims: DataFrame, facts: DataFrame) -> DataFrame
     ]
     run_together(draft.spark, steps)
     return (
-        claims.join(facts, "encounter_id")
+        join_salted(claims, facts, "encounter_id", "billing_id")
         .join(key_map(draft, CLAIM_STATUS), "claim_status", "left")
         .withColumn("claim_date_key", date_key("claim_date"))
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Sequence
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from wardstar.functions.dates import date_key
 from wardstar.functions.numbers import checked_money, exceeds_money, total
 from wardstar.functions.rows import first_match
 from wardstar.operators.relational import any_of, join_totals, look_up, not_matching, present
+from wardstar.operators.skew import HotKeys
 from wardstar.session import run_together
 from wardstar.sources.files import materialize
 from wardstar.sources.hospital import BILLING, ENCOUNTER_DIAGNOSES, ENCOUNTER_PROCEDURES, ENCOUNTERS
@@ -70,11 +72,14 @@ def provider_keys(star: Tables) -> DataFrame:
     return providers.select("provider_id", "provider_key", "specialty_key")
 
 
-def look_up_keys(encounters: DataFrame, star: Tables) -> DataFrame:
+def look_up_keys(encounters: DataFrame, star: Tables, salted: bool = False) -> DataFrame:
     """Add to every encounter its dimension keys, null where there is no member, and its own measures.
 
     The specialty is the provider's, while the department is where the encounter took place. Date
     keys are computed, so the calendar need not be joined once per role.
+
+    Shared records, such as the unidentified patient and the duty account, have a large part of all
+    encounters. If `salted`, they are searched for first, and their encounters are spread over all tasks.
     """
     own = {
         "encounter_date_key": date_key("encounter_date"),
@@ -82,10 +87,13 @@ def look_up_keys(encounters: DataFrame, star: Tables) -> DataFrame:
         "length_of_stay_days": stay_days(),
         "is_inpatient_flag": F.coalesce(is_inpatient(), F.lit(False)),
     }
+    people = {"patient_id": key_map(star, PATIENT), "provider_id": provider_keys(star)}
+    searches = [partial(HotKeys.of, encounters, key) for key in people]
+    shared = run_together(encounters.sparkSession, searches) if salted else [HotKeys(key, ()) for key in people]
+    for hot in shared:
+        encounters = hot.join(encounters, people[hot.key], "encounter_id", "left")
     return (
-        encounters.join(key_map(star, PATIENT), "patient_id", "left")
-        .join(provider_keys(star), "provider_id", "left")
-        .join(key_map(star, DEPARTMENT), "department_id", "left")
+        encounters.join(key_map(star, DEPARTMENT), "department_id", "left")
         .join(key_map(star, ENCOUNTER_TYPE), "encounter_type", "left")
         .withColumns(own)
     )
@@ -155,7 +163,7 @@ def add_encounters(draft: Draft, source: Tables) -> DataFrame:
     """
     options, earlier_key = LoadOptions.of(draft), last_key(draft, FACT_ENCOUNTERS)
     earlier_folders = draft.create(FACT_ENCOUNTERS).partitions(FACT_ENCOUNTERS)
-    keyed = materialize(look_up_keys(source.read(ENCOUNTERS), draft), "keyed-encounters")
+    keyed = materialize(look_up_keys(source.read(ENCOUNTERS), draft, salted=True), "keyed-encounters")
     incomplete = keyed.where(~loads()).withColumn("reason", refusal_reason())
     if options.keep_unknown:
         accepted, set_aside = keyed.fillna(UNKNOWN_KEY, REQUIRED_KEYS), UNRESOLVED_ENCOUNTERS
