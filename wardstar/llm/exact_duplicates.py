@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from wardstar.llm.frames import broadcast_if_small
 from wardstar.llm.words import text_or_empty, text_sha256
-from wardstar.operators.relational import summarize, union_all
+from wardstar.operators.relational import union_all
+from wardstar.operators.skew import join_salted, with_group_summary
 from wardstar.sources.files import materialize, scratch_folder
 from wardstar.sources.store import Draft, Snapshot, open_store
 from wardstar.sources.table import Field, Table
@@ -73,7 +74,8 @@ def record_documents(
     def enter(draft: Draft, batch: DataFrame) -> None:
         batch = materialize(batch, "arrivals")
         updated = batch.where("seen IS NOT NULL").select(*state.columns)
-        entries = materialize(batch.where("seen IS NULL").select(*arrivals.columns).join(updated, "digest"), "entries")
+        arrived = batch.where("seen IS NULL").select(*arrivals.columns)
+        entries = materialize(join_salted(arrived, updated, "digest", "locator"), "entries")
         differing = _differing_texts(entries.where("locator != original_locator"))
         draft.append(LEDGER, entries.join(differing, "locator", "left"))
 
@@ -89,7 +91,7 @@ def duplicate_groups(store: Snapshot) -> DataFrame:
     """
     entries = store.read(LEDGER).withColumn("content", F.struct("original_locator", "differing_text"))
     keeper = F.max(F.struct("doc_id", "locator")).alias("keeper")
-    return entries.join(summarize(entries, ["content"], keeper, F.count("*").alias("group_size")), "content").select(
+    return with_group_summary(entries, "content", "locator", keeper, F.count("*").alias("group_size")).select(
         "doc_id",
         F.col("keeper.doc_id").alias("keep_id"),
         "group_size",

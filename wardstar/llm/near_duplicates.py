@@ -7,7 +7,7 @@ Similarity Search", 2007). Most texts are alone in all of those lists and drop o
 
 The others are compared in tiles of bounded size, and a tile returns only the links that join two
 groups. Pairs never travel between tasks, and texts that are already connected are not compared, so a large
-group of near copies costs about as much as its size.
+group of near copies costs about as much as its size. Every join on a text, a list or a group is salted.
 """
 
 from __future__ import annotations
@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from wardstar.llm.frames import broadcast_if_small, list_array, without_rows
 from wardstar.llm.words import scramble, text_sha256, texts_with_words
 from wardstar.operators.graph import connected_components
-from wardstar.operators.relational import later_copies, summarize
+from wardstar.operators.relational import summarize
+from wardstar.operators.skew import HotKeys, join_salted, with_group_summary
 from wardstar.sources.files import materialize
 
 # Posting lists of more texts than this are thinned by an exact bound before any two texts are compared.
@@ -95,25 +96,26 @@ def near_duplicate_groups(
     """
     sketches = materialize(_sketches(docs, similarity), "signatures")
     with_words = sketches.where("n_shingles > 0")
-    copies = later_copies(with_words.select("node", "text_sha256"), ["text_sha256"], "node")
-    copies = broadcast_if_small(materialize(copies.select("node", "original_id"), "copies"))
+    copies = broadcast_if_small(materialize(_exact_copies(with_words), "copies"))
 
-    prefixes = materialize(_prefixes(with_words.join(copies, "node", "left_anti"), similarity), "prefixes")
-    members = _thin_long_lists(materialize(_with_texts(prefixes, sketches, docs), "candidates"), similarity)
+    postings = with_words.join(copies, "node", "left_anti").select("node", F.explode("signature").alias("list"))
+    hot_lists = HotKeys.of(postings, "list")
+    prefixes = materialize(_prefixes(postings, hot_lists, similarity), "prefixes")
+    members = _thin_long_lists(materialize(_with_texts(prefixes, sketches, docs), "candidates"), hot_lists, similarity)
     members = materialize(members.withColumn("weight", F.col("n_shingles") + similarity.coordinates), "members")
 
     # Texts that are likely to be linked meet first. That leaves few pairs for the exhaustive pass.
     nearby = _tiles_within_homes(members.withColumn("component", F.col("node")), block_shingles)
     first = connected_components(_links(nearby, similarity))
-    remaining = _tiles_across_blocks(members, first, block_shingles)
+    remaining = _tiles_across_blocks(members, first, hot_lists, block_shingles)
     second = connected_components(_links(remaining, similarity))
 
     rows = sketches.drop("signature").join(copies, "node", "left")
     rows = rows.withColumn("component", F.coalesce("original_id", "node"))
-    rows = _merged(_merged(rows, first), second)
-    smallest = summarize(rows, ["component"], F.min("doc_id").alias("component_id"))
+    rows = materialize(_merged(_merged(rows, first), second), "groups")
+    rows = with_group_summary(rows, "component", "node", F.min("doc_id").alias("component_id"))
     kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
-    return rows.join(smallest, "component").select("doc_id", "text_sha256", "n_shingles", "component_id", kept)
+    return rows.select("doc_id", "text_sha256", "n_shingles", "component_id", kept)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -138,14 +140,20 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return rows.select(F.monotonically_increasing_id().alias("node"), "doc_id", "text_sha256", "sketch.*")
 
 
-def _prefixes(sketches: DataFrame, similarity: Similarity) -> DataFrame:
+def _exact_copies(sketches: DataFrame) -> DataFrame:
+    """`node` and `original_id` of the rows that have the text of a lower node."""
+    texts = summarize(sketches, ["text_sha256"], F.min("node").alias("original_id"), F.count("*").alias("copies"))
+    repeated = join_salted(sketches, texts.where("copies > 1"), "text_sha256", "node")
+    return repeated.where("node != original_id").select("node", "original_id")
+
+
+def _prefixes(postings: DataFrame, hot_lists: HotKeys, similarity: Similarity) -> DataFrame:
     """The texts that can reach the match threshold: `node`, and the `lists` in its prefix that it shares."""
-    postings = sketches.select("node", F.explode("signature").alias("list"))
     lists = summarize(postings, ["list"], F.count("*").alias("length"), F.min("node").alias("leader"))
     shortest_first = F.sort_array(F.collect_list(F.struct("length", "list", "leader")))
     prefix_length = F.size("lists") - (similarity.min_collisions - 1)
     return (
-        postings.join(lists.where("length > 1"), "list")
+        hot_lists.join(postings, lists.where("length > 1"), "node")
         .groupBy("node")
         .agg(shortest_first.alias("lists"))
         .where(prefix_length > 0)
@@ -163,7 +171,7 @@ def _with_texts(prefixes: DataFrame, sketches: DataFrame, docs: DataFrame) -> Da
     return prefixes.join(wanted, "node").join(texts, "text_sha256").drop("doc_id", "text_sha256")
 
 
-def _thin_long_lists(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+def _thin_long_lists(candidates: DataFrame, hot_lists: HotKeys, similarity: Similarity) -> DataFrame:
     """Turn each text's `lists` into a `prefix` of those on which it may have a link, and a `home`.
 
     Long lists come from templates and from variants of one text. A shingle that no other text on a long list
@@ -191,7 +199,7 @@ def _thin_long_lists(candidates: DataFrame, similarity: Similarity) -> DataFrame
     most_common = F.col("n_shingles") - F.zeroifnull("own")
     least_union = F.col("n_shingles") + F.greatest(F.col("smallest") - most_common, F.lit(0))
     prefixes = (
-        postings.join(smallest, "list")
+        hot_lists.join(postings, smallest, "node")
         .where((F.col("length") <= LONG_LIST) | (100 * most_common >= similarity.percent * least_union))
         .groupBy("node")
         .agg(F.collect_list("list").alias("prefix"), F.min("leader").alias("home"))
@@ -201,12 +209,12 @@ def _thin_long_lists(candidates: DataFrame, similarity: Similarity) -> DataFrame
 
 def _merged(rows: DataFrame, roots: DataFrame) -> DataFrame:
     """Rename each row's `component` to the root that it was merged into, if any."""
-    roots = broadcast_if_small(roots).withColumnRenamed("node", "component")
-    return rows.join(roots, "component", "left").withColumn("component", F.coalesce("root", "component")).drop("root")
+    rows = join_salted(rows, roots.withColumnRenamed("node", "component"), "component", "node", "left")
+    return rows.withColumn("component", F.coalesce("root", "component")).drop("root")
 
 
 def _with_block_count(members: DataFrame, group: str, block_shingles: int) -> DataFrame:
-    return members.join(summarize(members, [group], F.ceil(F.sum("weight") / block_shingles).alias("blocks")), group)
+    return with_group_summary(members, group, "node", F.ceil(F.sum("weight") / block_shingles).alias("blocks"))
 
 
 def _block(group: str, cut: int) -> Column:
@@ -222,15 +230,16 @@ def _tiles_within_homes(members: DataFrame, block_shingles: int) -> DataFrame:
     return members.select(F.explode(tiles).alias("tile"), F.col("node").alias("side"), "component", "prefix", "text")
 
 
-def _tiles_across_blocks(members: DataFrame, roots: DataFrame, block_shingles: int) -> DataFrame:
+def _tiles_across_blocks(members: DataFrame, roots: DataFrame, hot_lists: HotKeys, block_shingles: int) -> DataFrame:
     """Tiles in which every two texts meet that share a prefix list and are not yet connected.
 
     Of two such texts, at least one is an outsider to the list's heaviest component. Outsiders visit
     every block on the list, and the other texts only the blocks with outsiders. A large component has
     blocks to itself, so it is never compared with itself again.
     """
-    placed = _merged(members.select("node", F.col("node").alias("component"), "home", "weight"), roots)
-    placed = placed.join(summarize(placed, ["component"], F.sum("weight").alias("total")), "component")
+    component = F.coalesce("root", "node").alias("component")
+    placed = members.join(roots, "node", "left").select("node", component, "home", "weight")
+    placed = with_group_summary(placed, "component", "node", F.sum("weight").alias("total"))
     group = F.when(2 * F.col("total") > block_shingles, -1 - F.col("component")).otherwise(F.col("home"))
     placed = _with_block_count(placed.withColumn("group", group), "group", block_shingles)
     placed = placed.select("node", "component", "total", _block("group", 0).alias("side"))
@@ -239,10 +248,11 @@ def _tiles_across_blocks(members: DataFrame, roots: DataFrame, block_shingles: i
     postings = members.select("node", "component", "total", "side", F.explode("prefix").alias("list"))
     heaviest = summarize(postings, ["list"], F.max(F.struct("total", "component")).alias("heaviest"))
     outsider = (F.col("component") != F.col("heaviest.component")).alias("outsider")
-    postings = materialize(postings.join(heaviest, "list").select("list", "node", "side", outsider), "postings")
+    postings = hot_lists.join(postings, heaviest, "node").select("list", "node", "side", outsider)
+    postings = materialize(postings, "postings")
 
     def visits(visitors: DataFrame, hosts: DataFrame) -> DataFrame:
-        return visitors.join(hosts.select("list", F.col("side").alias("host")).distinct(), "list")
+        return hot_lists.join(visitors, hosts.select("list", F.col("side").alias("host")).distinct(), "node")
 
     outsiders, insiders = postings.where("outsider"), postings.where("NOT outsider")
     tile = F.xxhash64(F.least("side", "host"), F.greatest("side", "host")).alias("tile")

@@ -29,6 +29,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from wardstar.llm.words import decodable, text_or_empty
 from wardstar.operators.relational import summarize
+from wardstar.operators.skew import join_salted, with_group_summary
 from wardstar.sources.files import Folder, materialize
 
 CHUNK_BYTES = 1 << 16
@@ -91,8 +92,8 @@ def page_chunks(
     rows = rows.withColumn("record_id", _record_id(F.to_json(F.struct("page_id", "url", "sha256"))))
 
     large = materialize(rows.where(F.length("payload") >= min_revisit_bytes).drop("url", "payload"), "payloads")
-    responses = summarize(large, ["sha256"], F.max(F.struct("page_id", "record_id")).alias("response"))
-    revisits = large.join(responses, "sha256").where("NOT page_id <=> response.page_id")
+    response = F.max(F.struct("page_id", "record_id")).alias("response")
+    revisits = with_group_summary(large, "sha256", "record_id", response).where("NOT page_id <=> response.page_id")
     revisits = materialize(revisits.selectExpr("record_id", "response.record_id AS refers_to").distinct(), "revisits")
 
     is_revisit = F.col("refers_to").isNotNull()
@@ -171,7 +172,7 @@ def list_pages(chunks: DataFrame) -> DataFrame:
     payload = F.struct("page_id", "running_bytes", "running_digest")
     responses = records.where("record_type = 'response'").withColumn("payload", payload)
     by_id = summarize(responses, ["record_id"], F.max("payload").alias("payload")).toDF("refers_to", "payload")
-    revisits = records.where("record_type = 'revisit'").join(by_id, "refers_to", "left")
+    revisits = join_salted(records.where("record_type = 'revisit'"), by_id, "refers_to", "record_id", "left")
     return responses.unionByName(revisits).select(
         "page_id",
         F.col("payload.running_bytes").alias("payload_bytes"),
