@@ -4,12 +4,13 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.texts import ODD_TEXTS, documents, with_clashing_columns, words_of
 from tests.support import assert_same_rows, in_order
 from wardstar.llm.corpus import DOCUMENTS, read
 from wardstar.llm.jobs import text_probabilities
-from wardstar.llm.suffix_tree import fit_suffix_tree, score_texts
+from wardstar.llm.suffix_tree import Growth, fit_suffix_tree, score_texts
 
 END = None
 PHRASES = ["red fox runs far", "old fox sleeps", "Red fox runs far", "old dog runs home", "and", "or", "so"]
@@ -72,7 +73,23 @@ def test_every_state_is_a_distribution_and_only_telling_contexts_are_retained(tr
     for context in [(END,), ("fox",), ("old", "fox"), ("and", "red", "fox"), ("so", "or")]:
         assert sum(plain.probability(context, token) for token in [*plain.tokens, "unknown"]) == pytest.approx(1)
     assert plain.probability(("old", "fox"), "sleeps") > 0.95 > 0.5 > plain.probability(("fox",), "sleeps")
-    assert 4 <= tree.levels[2].retained.sum() < len(tree.levels[2].retained) / 4
+    assert 4 <= tree.levels[2].retained.count() < tree.levels[1].sequences.count() / 4
+
+
+def test_a_phrase_seen_three_times_is_learned_among_millions_of_tokens(spark):
+    phrase = "amber heron wades"
+    text = F.when(F.col("id") < 3, phrase).otherwise("so " * 1000)
+    tree = fit_suffix_tree(spark.range(3200).select(text.alias("text")))
+    (row,) = score_texts(tree, documents(spark, [(1, phrase)])).collect()
+    assert tree.train_tokens > 3_000_000 and row.score - row.base_score > 15
+
+
+def test_scores_depend_neither_on_what_is_broadcast_nor_on_room_in_the_filters(spark, monkeypatch):
+    monkeypatch.setattr("wardstar.llm.suffix_tree._MAX_FILTER_CELLS", 1)
+    tree, plain = fit_suffix_tree(documents(spark, enumerate(TRAINING)), Growth(head_share=0.02)), PlainTree(TRAINING)
+    rows = list(enumerate([*TRAINING[::9], None, "old fox runs home unseen far"]))
+    scores = score_texts(tree, documents(spark, rows))
+    assert_same_rows(in_order(scores), [(n, *plain.root_figures(text), plain.score(text)) for n, text in rows])
 
 
 def test_without_training_rows_every_token_is_the_unknown_one(spark):

@@ -1,47 +1,55 @@
 """Scoring texts with a probabilistic suffix tree over words (Ron et al., "The Power of Amnesia", 1996).
 
 A text's tokens are its words, with A-Z lower-cased, and one end token, which is also the context of its
-first word. Tokens are held as 64-bit hashes. The root of the tree is the smoothed distribution of all
-training tokens. It is a table that grows with the corpus, and rare words are looked up in it by a join.
+first word. Tokens and their sequences are held as 64-bit hashes. The root of the tree is the smoothed
+distribution of all training tokens.
 
-The tree grows one level per pass over the training texts. A context is retained if what follows it
-diverges enough from what its longest retained suffix predicts. Only sequences that make up
-`min_probability` of all tokens are considered, so no level has more than 1 / `min_probability` of them
-and the levels can be sent to every task. A token is scored in the longest retained suffix of its history.
+The tree grows one level per pass over the training texts, and every level is a table that grows with the
+corpus. A context is retained if what follows it diverges enough from what its longest retained suffix
+predicts. A token is scored in the longest retained suffix of its history. Frequent sequences are sent to
+every task and scored in place, and all others are looked up by a join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.llm.words import hash_words, slices
+from wardstar.llm.words import hash_words, scramble, slices
+from wardstar.operators.relational import union_all
+from wardstar.operators.skew import join_salted
 from wardstar.sources.files import materialize
 
 END = 0
 
-# A task adds up the counts of about this many occurrences before it hands them to Spark.
+# A task adds up the counts of about this many hashes before it hands them to Spark.
 _COUNTED_AT_ONCE = 1 << 22
 
+_MAX_FILTER_CELLS = 1 << 21
+_FILTER_SHIFTS = (46, 52, 58)
+
 
 @dataclass(frozen=True)
 class Growth:
     """How the tree is grown and smoothed.
 
-    A context has at most `max_context` tokens. A sequence needs `min_count` occurrences and a share of
-    `min_probability`. A context is retained if its count times its Kullback-Leibler divergence exceeds
-    `divergence_penalty` * ln(training tokens) per successor, which at 0.5 is the Bayesian information
-    criterion. The root adds `pseudocount` to every token's count, with one more token for the unknown.
+    A context has at most `max_context` tokens, and a sequence needs `min_count` occurrences. A context is
+    retained if its count times its Kullback-Leibler divergence exceeds `divergence_penalty` * ln(training
+    tokens) per successor, which at 0.5 is the Bayesian information criterion. The root adds `pseudocount`
+    to every token's count, with one more token for the unknown.
+
+    Sequences that make up `head_share` of all tokens are sent to every task. That decides where a sequence
+    is looked up, never what it scores.
     """
 
     max_context: int = 3
-    min_probability: float = 1e-6
+    head_share: float = 1e-6
     min_count: int = 3
     divergence_penalty: float = 0.5
     pseudocount: float = 0.1
@@ -49,53 +57,76 @@ class Growth:
 
 @dataclass(frozen=True)
 class Level:
-    """The frequent sequences of one length.
+    """The listed `sequences` of one length, and the `retained` ones among their contexts.
 
-    On the first level a key is a token. On later ones it is `context * alphabet size + symbol`, where
-    the context is a position in the level before and the symbol a position in the first. `backoff` is, per
-    context, what is added to the shorter context's log10 probability of any successor that is not listed.
-    A context that is not retained lists its suffix's probabilities, and adds nothing.
+    A retained `context` has its `total` count and a `backoff`, which it adds to the shorter context's log10
+    probability of any successor. A sequence has its `key` and `count`, the `probability` of its last token,
+    and the `lift` that it adds beyond the backoff, which is null if its context is not retained.
     """
 
-    keys: pd.Index
-    log10_probability: np.ndarray
-    backoff: np.ndarray
-    retained: np.ndarray
+    sequences: DataFrame
+    retained: DataFrame | None
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """`vocabulary` has every training token as `key`, with its `count`."""
+    """`vocabulary` has every training token as `key`, with its `count`. From `head_count` a sequence is frequent."""
 
     vocabulary: DataFrame
     train_tokens: int
     pseudocount: float
     root_total: float
     levels: tuple[Level, ...]
+    head_count: float
+
+
+@dataclass(frozen=True)
+class _KeyFilter:
+    """A Bloom filter of bounded size. Its own keys always pass, and the fuller it is, the more others do."""
+
+    cells: np.ndarray
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> _KeyFilter:
+        cells = np.zeros(min(1 << (rows.count() // 4).bit_length(), _MAX_FILTER_CELLS), np.int64)
+        bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in _FILTER_SHIFTS))
+        filled = rows.groupBy(F.col("key").bitwiseAND(len(cells) - 1)).agg(F.bit_or(bits)).toArrow()
+        cells[filled[0].to_numpy()] = filled[1].to_numpy()
+        return cls(cells)
+
+    def passes(self, keys: np.ndarray) -> np.ndarray:
+        bits = np.bitwise_or.reduce([1 << ((keys >> shift) & 63) for shift in _FILTER_SHIFTS])
+        return (self.cells[keys & (len(self.cells) - 1)] & bits) == bits
+
+
+@dataclass(frozen=True)
+class _Head:
+    """The weights of the frequent sequences, and a filter of the `rare` ones that have weights."""
+
+    keys: pd.Index
+    over_unknown: np.ndarray
+    lift: np.ndarray
+    rare: _KeyFilter
 
 
 def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
     """Learn from every whole `text`, with null as empty. Without rows, every token is the unknown one."""
     texts = docs.select("text")
-    vocabulary = materialize(_count_keys(texts, lambda part: _tokens(part)[0]), "vocabulary")
+    vocabulary = materialize(_count(texts, ["key"], lambda part: _tokens(part)[:1]), "vocabulary")
     tokens, distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     root_total = tokens + growth.pseudocount * (distinct + 1)
 
-    def frequent(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        table = counts.where(F.col("count") >= max(growth.min_count, growth.min_probability * tokens)).toArrow()
-        return tuple(column.to_numpy() for column in table.sort_by("key").columns)
-
-    keys, counts = frequent(vocabulary)
-    root = np.log10((counts + growth.pseudocount) / root_total)
-    levels, alphabet, suffixes = [Level(pd.Index(keys), root, np.zeros(1), np.ones(1, bool))], len(keys), None
-    while len(keys) and len(levels) <= growth.max_context:
-        context_counts = counts
-        keys, counts = frequent(_count_keys(texts, _extensions(tuple(levels))))
-        contexts, symbols = np.divmod(keys, alphabet)
-        suffixes = symbols if suffixes is None else levels[-1].keys.get_indexer(suffixes[contexts] * alphabet + symbols)
-        inherited, penalty = 10 ** levels[-1].log10_probability[suffixes], growth.divergence_penalty * np.log(tokens)
-        levels.append(Level(pd.Index(keys), *_distributions(contexts, counts, context_counts, inherited, penalty)))
-    return SuffixTree(vocabulary, tokens, growth.pseudocount, root_total, tuple(levels))
+    levels = [Level(vocabulary.withColumn("probability", (F.col("count") + growth.pseudocount) / root_total), None)]
+    listed = F.col("count") >= growth.min_count
+    while len(levels) <= growth.max_context:
+        shorter = levels[-1].sequences.where(listed)
+        known = _KeyFilter.of(shorter)
+        if not known.cells.any():
+            break
+        counts = _count(texts, ["context", "suffix"], _extensions(known, len(levels))).where(listed)
+        levels.append(_next_level(counts, shorter, float(growth.divergence_penalty * np.log(tokens))))
+    head_count = max(growth.min_count, growth.head_share * tokens)
+    return SuffixTree(vocabulary, tokens, growth.pseudocount, root_total, tuple(levels), head_count)
 
 
 def score_texts(tree: SuffixTree, docs: DataFrame) -> DataFrame:
@@ -105,31 +136,41 @@ def score_texts(tree: SuffixTree, docs: DataFrame) -> DataFrame:
     alone. `n_known` counts the tokens seen in training. A null or empty text is just the end token. Every
     row is scored on its own, so ids may be null or repeat.
     """
-    levels = tree.levels
+    weights, lengths = materialize(_weights(tree), "weights"), len(tree.levels)
+    tail = weights.where(~F.col("frequent"))
+    frequent = weights.where("frequent").selectExpr("key", "double(over_unknown)", "double(lift)").fillna(0)
+    keys, *values = (column.to_numpy() for column in frequent.toArrow().columns)
+    head = _Head(pd.Index(keys), *values, _KeyFilter.of(tail))
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
             for part in slices(batch["text"]):
-                yield pa.record_batch({"doc_id": batch["doc_id"].slice(done, len(part)), **_score_part(levels, part)})
+                ids = batch["doc_id"].slice(done, len(part))
+                yield pa.record_batch({"doc_id": ids, **_score_part(head, lengths, part)})
                 done += len(part)
 
-    schema = "doc_id bigint, n_tokens bigint, frequent_score double, lift double, rare array<bigint>"
+    schema = "doc_id bigint, n_tokens bigint, known bigint, over_unknown double, lift double, rare array<bigint>"
     walked = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(walk, schema)
     walked = materialize(walked.withColumn("row", F.monotonically_increasing_id()), "walked")
 
-    # Frequent tokens were scored in place, so no key of this join is frequent in the training texts.
-    rare = walked.select("row", F.explode("rare").alias("key")).join(tree.vocabulary, "key")
-    over_unknown = F.sum(F.log10(1 + F.col("count") / tree.pseudocount).cast("decimal(18,12)"))
-    rare = rare.groupBy("row").agg(F.count("*").alias("known"), over_unknown.cast("double").alias("over_unknown"))
-    unknown = float(np.log10(tree.pseudocount / tree.root_total))
-    base_score = F.col("frequent_score") + F.col("n_rare") * unknown + F.zeroifnull("over_unknown")
-    return walked.withColumn("n_rare", F.size("rare")).drop("rare").join(rare, "row", "left").select(
+    # Frequent sequences were scored in place, so no key of this join is frequent in the training texts.
+    rare = walked.select("row", F.explode("rare").alias("key")).join(tail, "key").groupBy("row").agg(
+        F.count("over_unknown").alias("rare_known"),
+        F.sum("over_unknown").cast("double").alias("rare_over_unknown"),
+        F.sum("lift").cast("double").alias("rare_lift"),
+    )
+
+    def whole(name: str) -> Column:
+        return F.col(name) + F.zeroifnull(f"rare_{name}")
+
+    base_score = F.col("n_tokens") * float(np.log10(tree.pseudocount / tree.root_total)) + whole("over_unknown")
+    return walked.drop("rare").join(rare, "row", "left").select(
         "doc_id",
         "n_tokens",
-        (F.col("n_tokens") - F.col("n_rare") + F.zeroifnull("known")).alias("n_known"),
+        whole("known").alias("n_known"),
         base_score.alias("base_score"),
-        (base_score + F.col("lift")).alias("score"),
+        (base_score + whole("lift")).alias("score"),
     )
 
 
@@ -139,93 +180,151 @@ def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.view(np.int64), np.cumsum(counts), END), np.cumsum(counts + 1) - counts - 1
 
 
-def _count_keys(texts: DataFrame, keys_of: Callable[[list[bytes]], np.ndarray]) -> DataFrame:
-    """`key` and `count` over all texts."""
+def _key(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """The keys of sequences, from those of all their tokens but the last, and of all but the first."""
+    return scramble(scramble(~contexts.view(np.uint64)) + suffixes.view(np.uint64)).view(np.int64)
+
 
-    def tally(keys: list[np.ndarray]) -> list[pa.RecordBatch]:
-        table = pa.table(np.unique(np.concatenate(keys), return_counts=True), ["key", "count"])
-        return table.to_batches(1 << 16)
+def _contexts(keys: np.ndarray, present: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Given the sequence of a length that ends at each token: the one before it, and whether both are present."""
+    contexts, preceded = np.roll(keys, 1), np.roll(present, 1)
+    contexts[starts], preceded[starts] = END, length == 1
+    return contexts, present & preceded
+
+
+def _sequences(tokens: np.ndarray, starts: np.ndarray, lengths: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length in turn: the key of the sequence that ends at each token, and whether its text has one."""
+    keys, present = tokens, np.ones(len(tokens), bool)
+    yield keys, present
+    for length in range(1, lengths):
+        contexts, present = _contexts(keys, present, starts, length)
+        keys = _key(contexts, keys)
+        yield keys, present
+
+
+def _extensions(known: _KeyFilter, length: int) -> Callable[[list[bytes]], tuple[np.ndarray, ...]]:
+    """The occurrences that could belong to the next level: a sequence is listed only if its context and suffix are."""
+
+    def occurrences(texts: list[bytes]) -> tuple[np.ndarray, ...]:
+        tokens, starts = _tokens(texts)
+        *_, (suffixes, present) = _sequences(tokens, starts, length)
+        contexts, extending = _contexts(suffixes, present & known.passes(suffixes), starts, length)
+        return contexts[extending], suffixes[extending]
+
+    return occurrences
+
+
+def _count(
+    texts: DataFrame, names: list[str], occurrences: Callable[[list[bytes]], tuple[np.ndarray, ...]]
+) -> DataFrame:
+    """The distinct hashes or pairs of hashes in all texts, under `names`, with their `count`."""
+
+    def tally(pending: list[tuple[np.ndarray, ...]]) -> list[pa.RecordBatch]:
+        columns = [np.concatenate(parts) for parts in zip(*pending)]
+        keys = columns[0] if len(columns) == 1 else _key(*columns)
+        order = np.argsort(keys)
+        firsts = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+        distinct = [column[order[firsts]] for column in columns]
+        return pa.table([*distinct, np.diff(firsts, append=len(keys))], [*names, "count"]).to_batches(1 << 16)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = []
         for part in (part for batch in batches for part in slices(batch["text"])):
-            pending.append(keys_of(part))
-            if sum(map(len, pending)) >= _COUNTED_AT_ONCE:
+            pending.append(occurrences(part))
+            if sum(len(column) for columns in pending for column in columns) >= _COUNTED_AT_ONCE:
                 yield from tally(pending)
                 pending = []
         if pending:
             yield from tally(pending)
 
-    return texts.mapInArrow(count, "key bigint, count bigint").groupBy("key").agg(F.sum("count").alias("count"))
+    schema = ", ".join(f"{name} bigint" for name in [*names, "count"])
+    return texts.mapInArrow(count, schema).groupBy(*names).agg(F.sum("count").alias("count"))
 
 
-def _descend(levels: Sequence[Level], symbols: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """For each length of context in turn: every token's context, and the tokens and keys that extend one.
+def _next_level(counts: DataFrame, shorter: DataFrame, penalty: float) -> Level:
+    """The level of the sequences (`context`, `suffix`, `count`), whose two parts are keys in `shorter`."""
 
-    A context is a position in its level, or -1. A sequence can be frequent only if both its context and
-    its suffix are, so only such tokens have a key.
-    """
-    sequences, alphabet = symbols, levels[0].keys
-    for length in range(1, len(levels) + 1):
-        contexts = np.roll(sequences, 1)
-        contexts[starts] = alphabet.get_indexer([END])[0] if length == 1 else -1
-        extending = np.flatnonzero((contexts >= 0) & (sequences >= 0))
-        keys = contexts[extending] * len(alphabet) + symbols[extending]
-        sequences = np.full(len(symbols), -1)
-        if length < len(levels):
-            sequences[extending] = levels[length].keys.get_indexer(keys)
-        yield contexts, keys, sequences
-
-
-def _extensions(levels: Sequence[Level]) -> Callable[[list[bytes]], np.ndarray]:
-    """The keys of the occurrences that could belong to the next level."""
-
-    def keys_of(texts: list[bytes]) -> np.ndarray:
-        tokens, starts = _tokens(texts)
-        *_, (_, keys, _) = _descend(levels, levels[0].keys.get_indexer(tokens), starts)
-        return keys
-
-    return keys_of
+    def with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("key", pa.array(_key(batch["context"].to_numpy(), batch["suffix"].to_numpy())))
+
+    listed = materialize(counts.mapInArrow(with_keys, "context long, suffix long, count long, key long"), "counts")
+    suffixes = shorter.selectExpr("key AS suffix", "probability AS inherited")
+    listed = materialize(join_salted(listed, suffixes, "suffix", "key").drop("suffix"), "listed")
+    retained = materialize(_retained_contexts(listed, shorter, penalty), "retained")
+
+    smoothed = (F.col("count") + F.col("prior") * F.col("inherited")) / (F.col("total") + F.col("prior"))
+    sequences = join_salted(listed, retained, "context", "key", "left").select(
+        "key",
+        "count",
+        F.coalesce(smoothed, "inherited").alias("probability"),
+        (F.log10(smoothed / F.col("inherited")) - F.col("backoff")).alias("lift"),
+    )
+    return Level(materialize(sequences, "sequences"), retained)
 
 
-def _distributions(
-    contexts: np.ndarray, counts: np.ndarray, context_counts: np.ndarray, inherited: np.ndarray, penalty: float
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _retained_contexts(listed: DataFrame, shorter: DataFrame, penalty: float) -> DataFrame:
     """Test and smooth each context, given its listed successors' counts and their probabilities in its suffix.
 
     All other successors form one class, within which the suffix's proportions hold. Smoothing is
-    Witten-Bell's: the suffix's distribution weighs as much as the number of classes.
+    Witten-Bell's: the suffix's distribution weighs as much as the number of classes, the `prior`.
     """
 
-    def per_context(values: np.ndarray | None = None) -> np.ndarray:
-        return np.bincount(contexts, values, len(context_counts))
+    def sum_in_any_order(values: Column) -> Column:
+        return F.sum(values.cast("decimal(38,20)")).cast("double")
 
-    listed, other_counts = per_context(), context_counts - per_context(counts)
-    other_inherited = np.maximum(1 - per_context(inherited), 1e-12)
-    divergence = per_context(counts * np.log(counts / (context_counts[contexts] * inherited)))
-    divergence = divergence + other_counts * np.log(np.maximum(other_counts, 1) / (context_counts * other_inherited))
-    retained = (listed > 0) & (divergence > penalty * listed)
+    count, total, prior = F.col("count"), F.col("total"), F.col("successors") + 1
+    contexts = listed.groupBy("context").agg(
+        F.count("*").alias("successors"),
+        F.sum(count).alias("count"),
+        sum_in_any_order(F.col("inherited")).alias("inherited"),
+        sum_in_any_order(count * F.log(count / F.col("inherited"))).alias("log_ratio"),
+    )
+    other_count, other_inherited = total - count, F.greatest(1 - F.col("inherited"), F.lit(1e-12))
+    divergence = F.col("log_ratio") - count * F.log(total)
+    divergence += other_count * F.log(F.greatest(other_count, F.lit(1)) / (total * other_inherited))
+    backoff = F.log10((other_count / other_inherited + prior) / (total + prior))
+    return (
+        contexts.join(shorter.selectExpr("key AS context", "count AS total"), "context")
+        .where(divergence > penalty * F.col("successors"))
+        .select("context", "total", prior.alias("prior"), backoff.alias("backoff"))
+    )
 
-    prior = listed + 1
-    smoothed = (counts + prior[contexts] * inherited) / (context_counts + prior)[contexts]
-    backoff = (other_counts / other_inherited + prior) / (context_counts + prior)
-    return np.log10(np.where(retained[contexts], smoothed, inherited)), np.log10(backoff) * retained, retained
 
+def _weights(tree: SuffixTree) -> DataFrame:
+    """What each occurrence of a `key` adds to a text's score, and whether it is `frequent`.
 
-def _score_part(levels: Sequence[Level], texts: list[bytes]) -> dict[str, np.ndarray | pa.Array]:
-    """Per text: its frequent tokens' score at the root, what contexts add for all tokens, and the rare tokens."""
+    A token adds `over_unknown` at the root. A sequence's `lift` includes its backoff as the next token's
+    context. That also holds for the end token, which is once in each text a token and once a context.
+    Frequent sequences are kept even if they add nothing, so that none slips through a filter into the join.
+    """
+    frequent = F.col("count") >= tree.head_count
+    over_unknown = F.log10(1 + F.col("count") / tree.pseudocount).alias("over_unknown")
+    parts = [tree.vocabulary.select("key", "count", over_unknown, F.lit(None).cast("double").alias("lift"))]
+    for level in tree.levels[1:]:
+        sequences = level.sequences.where(frequent | F.isnotnull("lift"))
+        contexts = level.retained.selectExpr("context AS key", "total AS count", "backoff AS lift")
+        for rows in (sequences, contexts):
+            parts.append(rows.selectExpr("key", "count", "double(NULL) AS over_unknown", "lift"))
+    sums = (F.sum(name).cast("decimal(18,12)").alias(name) for name in ("over_unknown", "lift"))
+    return union_all(parts).groupBy("key").agg(F.bool_or(frequent).alias("frequent"), *sums)
+
+
+def _score_part(head: _Head, lengths: int, texts: list[bytes]) -> dict[str, np.ndarray | pa.Array]:
+    """Per text: how many of its tokens are frequent, what its frequent sequences add, and its rare sequences."""
     tokens, starts = _tokens(texts)
-    symbols = levels[0].keys.get_indexer(tokens)
-    is_rare, at_root = symbols < 0, np.zeros(len(tokens))
-    at_root[~is_rare] = levels[0].log10_probability[symbols[~is_rare]]
-    scores = at_root.copy()
-    for level, (contexts, _, sequences) in zip(levels[1:], _descend(levels, symbols, starts)):
-        scores[contexts >= 0] += level.backoff[contexts[contexts >= 0]]
-        scores[sequences >= 0] = level.log10_probability[sequences[sequences >= 0]]
-    rare_offsets = np.append(0, np.cumsum(np.add.reduceat(is_rare, starts, dtype=np.int64))).astype(np.int32)
+    keys, present = (np.column_stack(columns) for columns in zip(*_sequences(tokens, starts, lengths)))
+    places = head.keys.get_indexer(keys.ravel()).reshape(keys.shape)
+    is_frequent = present & (places >= 0)
+    is_rare = present & ~is_frequent & head.rare.passes(keys)
+    known, over_unknown, lift = is_frequent[:, 0], np.zeros(len(tokens)), np.zeros(keys.shape)
+    over_unknown[known] = head.over_unknown[places[known, 0]]
+    lift[is_frequent] = head.lift[places[is_frequent]]
+    rare_counts = np.add.reduceat(is_rare.ravel(), starts * lengths, dtype=np.int64)
     return {
         "n_tokens": np.diff(starts, append=len(tokens)),
-        "frequent_score": np.add.reduceat(at_root, starts),
-        "lift": np.add.reduceat(scores - at_root, starts),
-        "rare": pa.ListArray.from_arrays(rare_offsets, tokens[is_rare]),
+        "known": np.add.reduceat(known, starts, dtype=np.int64),
+        "over_unknown": np.add.reduceat(over_unknown, starts),
+        "lift": np.add.reduceat(lift.ravel(), starts * lengths),
+        "rare": pa.ListArray.from_arrays(np.append(0, np.cumsum(rare_counts)).astype(np.int32), keys[is_rare]),
     }
