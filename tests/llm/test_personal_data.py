@@ -59,6 +59,15 @@ def test_terms_that_give_an_entity_away_are_removed_or_generalised(spark):
     assert not re.search("Python|Arrow|Pandas", result._jdf.queryExecution().executedPlan().toString())
 
 
+def test_a_term_gives_an_entity_away_from_anywhere_in_the_document(spark):
+    filler = "asks about the order " * 10
+    texts = [f"Zorvath {filler}zorvath@example.org"] * 9 + [f"{filler}Zorvath zorvath@example.org"] + [filler] * 200
+    rows = in_order(sanitise(documents(spark, enumerate(texts))), "doc_id", "sanitised_text", "spans")
+    sanitised = {doc_id: (text, len(spans)) for doc_id, text, spans in rows}
+    assert sanitised[0] == (f"[REMOVED] {filler}[EMAIL]", 2)
+    assert sanitised[9] == (f"{filler}[REMOVED] [EMAIL]", 2) and sanitised[10] == (filler, 0)
+
+
 def test_odd_rows_and_the_reported_spans(spark):
     overlapping = "😀﻿ +1 192.168.10.1 and a@b.co﻿."
     hostile = "a" * 200_000 + " " + "1" * 200_000 + " x@y" + ".z" * 50_000 + " 1.1.1.1," * 5000

@@ -7,7 +7,7 @@ information as a share of the entity's information content:
 
     log(P(entity | term) / P(entity)) / -log P(entity)
 
-It is 0 for a term that says nothing about the entity, and nears 1 for one that only ever occurs beside it.
+It is 0 for a term that says nothing about the entity, and nears 1 for one that only ever occurs with it.
 """
 
 from __future__ import annotations
@@ -22,13 +22,13 @@ from pyspark.sql import functions as F
 from wardstar.functions.rows import record
 from wardstar.llm.words import text_or_empty
 from wardstar.operators.relational import summarize
+from wardstar.operators.skew import with_group_summary
 from wardstar.sources.files import materialize
 
 TERM_KIND = "term"
 
 _LETTER = r"\p{L}\p{M}"
 _TERM = f"[{_LETTER}]++"
-_WHOLE_TERM = f"(?<=[^{_LETTER}]){_TERM}(?=[^{_LETTER}])"
 _SPANS = "array<struct<kind:string,start:int,end:int,value:string,replacement:string>>"
 
 
@@ -36,7 +36,7 @@ _SPANS = "array<struct<kind:string,start:int,end:int,value:string,replacement:st
 class Disclosure:
     """Which terms give an entity away.
 
-    A term occurs with an entity if it stands within `context_characters` of it. Every term is also credited
+    A term occurs with an entity if a document holds both, however far apart. Every term is also credited
     with `unseen_documents` documents without the entity, so that one meeting is weaker evidence than several.
     From a disclosure of `generalise_from` the term is generalised to its initial, and from `remove_from` it
     is removed.
@@ -44,7 +44,6 @@ class Disclosure:
 
     generalise_from: float = 0.8
     remove_from: float = 0.95
-    context_characters: int = 100
     unseen_documents: float = 1.0
 
 
@@ -110,7 +109,7 @@ def entity_spans(text: Column) -> Column:
 def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
     """For each row of (`doc_id`, `text`): `doc_id`, its `spans` and the `sanitised_text`.
 
-    The spans are the entities, followed by every occurrence of a term that discloses one of the
+    The spans are the entities, followed by every occurrence outside them of a term that discloses one of the
     document's own entities. A document without an entity is left as it is, and null is the empty text.
     Rows are treated by their text alone, so ids may be null or repeat. Of spans that overlap, the one
     that starts first gives the replacement for all.
@@ -121,21 +120,14 @@ def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFram
     holders = found.where(F.size("spans") > 0).withColumn("row", F.monotonically_increasing_id())
     holders = materialize(holders, "entity-holders")
 
-    # A term can disclose only a few entities, so texts look up their terms and not their entities' terms.
-    risky = materialize(disclosing_terms(texts, holders, disclosure), "disclosing-terms")
-    per_term = (
-        holders.select("row", F.explode(_distinct_terms(F.col("text"), _TERM)).alias("term"))
-        .join(risky, "term")
-        .join(_held_entities(holders), ["row", "entity"], "left_semi")
-        .groupBy("row", "term")
-        .agg(F.max("disclosure").alias("most"))
-    )
+    per_term = disclosing_terms(texts, holders, disclosure)
     generalised = F.concat(F.upper(F.left("term", F.lit(1))), F.lit("."))
-    replacement = F.when(F.col("most") >= disclosure.remove_from, "[REMOVED]").otherwise(generalised)
+    replacement = F.when(F.col("disclosure") >= disclosure.remove_from, "[REMOVED]").otherwise(generalised)
     entries = F.collect_list(F.struct("term", replacement))
     replacements = per_term.groupBy("row").agg(F.map_from_entries(entries).alias("replacements"))
 
     terms = _spans(F.col("text"), _TERM, TERM_KIND, lambda value: F.try_element_at("replacements", F.lower(value)))
+    terms = F.filter(terms, lambda term: ~F.exists("spans", lambda entity: _covers(entity, term)))
     spans = F.when(F.isnull("replacements"), F.col("spans")).otherwise(F.concat("spans", terms))
     marked = holders.join(replacements, "row", "left").select("doc_id", "text", spans.alias("spans"))
     rewritten = marked.select("doc_id", "spans", replace_spans(F.col("text"), F.col("spans")).alias("sanitised_text"))
@@ -143,38 +135,34 @@ def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFram
 
 
 def disclosing_terms(texts: DataFrame, holders: DataFrame, disclosure: Disclosure) -> DataFrame:
-    """`entity`, `term` and `disclosure` where that reaches the threshold, from document counts over all `texts`.
+    """`row`, `term` and its greatest `disclosure` of one of the row's entities, where that reaches the threshold.
 
-    `holders` are the rows that have entities, with a unique `row` number, their `text` and the `spans`.
+    Documents are counted over all `texts`. `holders` are the rows that have entities, with a unique `row`
+    number, their `text` and the `spans`.
     """
-    reach = disclosure.context_characters
-
-    def neighbours(points: Column, span: Column) -> Column:
-        # A term that touches either end of a side may be cut off, so the text was padded with spaces.
-        before = _between(points, span["start"], span["start"] + reach + 1)
-        after = _between(points, span["end"] + reach + 1, span["end"] + 2 * reach + 2)
-        terms = F.concat(_distinct_terms(before, _WHOLE_TERM), _distinct_terms(after, _WHOLE_TERM))
-        return F.struct(_entity_id(span).alias("entity"), terms.alias("terms"))
-
-    padding = F.lit(" " * (reach + 1))
-    padded = _code_points(F.concat(padding, "text", padding))
-    mentions = _let(padded, lambda points: F.transform("spans", lambda span: neighbours(points, span)))
-    together = (
-        holders.select("row", F.inline(mentions))
-        .select("row", "entity", F.explode("terms").alias("term"))
-        .groupBy("entity", "term")
-        .agg(F.count_distinct("row").alias("together"))
-    )
-    terms = texts.select(F.explode(_distinct_terms(F.col("text"), _TERM)).alias("term"))
     information = F.log(texts.count() / F.col("with_entity"))
-    given_term = F.col("together") / (F.col("with_term") + disclosure.unseen_documents)
-    share = 1 + F.try_divide(F.log(given_term), information)
-    return (
-        together.join(summarize(_held_entities(holders), ["entity"], F.count("*").alias("with_entity")), "entity")
-        .join(summarize(terms, ["term"], F.count("*").alias("with_term")), "term")
-        .select("entity", "term", share.alias("disclosure"))
-        .where(F.col("disclosure") >= disclosure.generalise_from)
+
+    def share(together: Column) -> Column:
+        return 1 + F.try_divide(F.log(together / (F.col("with_term") + disclosure.unseen_documents)), information)
+
+    # Entities that occur in the same rows are disclosed alike, so a long list of addresses counts as one.
+    same_rows = F.bit_xor(F.xxhash64("row")).alias("rows")
+    held = materialize(_held_entities(holders), "held-entities")
+    held = with_group_summary(held, "entity", "row", F.count("*").alias("with_entity"), same_rows)
+    held = held.drop("entity").distinct()
+
+    # A pair meets at most as often as its rarer half occurs, which rules out most pairs before they are counted.
+    term = F.explode(_distinct_terms(F.col("text"))).alias("term")
+    meetings = (
+        holders.select("row", term)
+        .join(summarize(texts.select(term), ["term"], F.count("*").alias("with_term")), "term")
+        .join(held, "row")
+        .where(share(F.least("with_term", "with_entity")) >= disclosure.generalise_from)
     )
+    meetings = materialize(meetings, "meetings")
+    pairs = summarize(meetings, ["rows", "term", "with_entity", "with_term"], share(F.count("*")).alias("disclosure"))
+    risky = pairs.where(F.col("disclosure") >= disclosure.generalise_from).select("rows", "term", "disclosure")
+    return summarize(meetings.join(risky, ["rows", "term"]), ["row", "term"], F.max("disclosure").alias("disclosure"))
 
 
 def replace_spans(text: Column, spans: Column) -> Column:
@@ -218,6 +206,10 @@ def _no_spans() -> Column:
     return F.array().cast(_SPANS)
 
 
+def _covers(span: Column, other: Column) -> Column:
+    return (span["start"] <= other["start"]) & (other["end"] <= span["end"])
+
+
 def _entity_id(span: Column) -> Column:
     identities = (F.when(span["kind"] == kind, entity.identity(span["value"])) for kind, entity in ENTITIES.items())
     return F.concat(span["kind"], F.lit(":"), F.coalesce(*identities))
@@ -227,8 +219,8 @@ def _held_entities(holders: DataFrame) -> DataFrame:
     return holders.select("row", F.explode(F.array_distinct(F.transform("spans", _entity_id))).alias("entity"))
 
 
-def _distinct_terms(text: Column, pattern: str) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(pattern), 0))
+def _distinct_terms(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0))
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
