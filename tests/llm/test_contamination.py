@@ -60,6 +60,14 @@ def test_a_loose_paraphrase_counts_only_with_its_answer(search):
     assert (items_found(search)[400], items_found(search)[401]) == ([50], [])
 
 
+def test_a_long_verbatim_run_counts_whatever_share_of_its_item_it_is(spark, search):
+    words = ITEMS[29].split()
+    leaks = [planted(" ".join(words[start : start + 13]), start) for start in range(len(words) - 12)]
+    too_short = [planted(" ".join(words[:12]), 1), " ".join(words[:7]), " ".join(words[7:14])]
+    found = benchmark_matches(documents(spark, enumerate(leaks + too_short)), search[0])
+    assert rows_of(found, "doc_id", "item_id") == [(doc_id, 29) for doc_id in range(len(leaks))]
+
+
 def test_blocks_that_share_a_pass_give_the_same_matches_as_in_passes_of_their_own(spark, search):
     docs = documents(spark, TEXTS.items())
     shared, apart = benchmark_matches(docs, search[0]), benchmark_matches(docs, search[0], pass_bytes=1)

@@ -3,7 +3,8 @@
 Every passage of every document is compared with the benchmark's passages by cosine in a latent semantic
 space. Around each candidate, the document is then aligned with the item by their longest common
 subsequence of words, and searched for the item's answer. Words count by their inverse document frequency,
-so that a run of function words proves nothing.
+so that a few function words prove nothing. A long verbatim run is a match by itself, and is looked up at
+every word of a document, whatever the cosines.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from wardstar.llm.latent_index import (
     passages_of,
     terms_of,
 )
+from wardstar.llm.word_runs import WordRuns
 from wardstar.llm.words import decodable, slices, text_sha256
 from wardstar.operators.relational import union_all
 from wardstar.sources.files import materialize
@@ -58,6 +60,7 @@ class Search:
     and its answer is nearby. An item without an answer has its last `closing_words` words as one. Items of
     fewer than `min_item_words` words occur by chance, and are not searched for. A long item is judged by the
     `aligned_words` around each of its candidate passages, so an excerpt from anywhere in it matches too.
+    So do `run_words` consecutive words of an item, whatever share of it they are.
 
     The benchmark is indexed in blocks of about `block_bytes` of text. A block's space is fitted on its items
     and on at most `max_fitted_documents` documents, over the items' terms and the corpus's `common_terms`
@@ -70,6 +73,7 @@ class Search:
     closing_words: int = 3
     min_item_words: int = 8
     aligned_words: int = 6 * STRIDE
+    run_words: int = 13
     rank: int = 192
     power_iterations: int = 1
     common_terms: int = 4096
@@ -80,7 +84,7 @@ class Search:
 
 @dataclass(frozen=True)
 class BenchmarkIndex:
-    """One block of items, and their passages as unit vectors."""
+    """One block of items, their passages as unit vectors, and their runs of words."""
 
     search: Search
     idf: np.ndarray
@@ -89,11 +93,12 @@ class BenchmarkIndex:
     items: Passages
     answers: list[np.ndarray]
     directions: np.ndarray
+    runs: WordRuns
 
     @property
     def nbytes(self) -> int:
         arrays = (self.space.column, self.space.vectors, self.items.words, self.items.steps, self.directions)
-        return sum(array.nbytes for array in arrays)
+        return sum(array.nbytes for array in arrays) + self.runs.nbytes
 
     def candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
         """(passage, item passage, cosine) of the close pairs that also share enough of their terms."""
@@ -115,10 +120,7 @@ class BenchmarkIndex:
 
     def check(self, item: int, words: np.ndarray, part: slice = slice(None)) -> tuple[float, bool] | None:
         """If the words hold that part of the item: the share of its weight in order, and whether the answer too."""
-        item_words = self.items.words_of(item)[part]
-        weights = self.idf[terms_of(item_words)].astype(float)
-        overlap = round(common_subsequence_weight(item_words, weights, words) / weights.sum(), 6)
-        answer_found = self.answers[item].tobytes() in words.tobytes()
+        overlap, answer_found = self._evidence(item, words, part)
         needed = self.search.min_overlap_with_answer if answer_found else self.search.min_overlap
         return (overlap, answer_found) if overlap >= needed else None
 
@@ -130,15 +132,30 @@ class BenchmarkIndex:
             best_overlap = best[text, item]["overlap"] if (text, item) in best else 0
             if best_overlap == 1:
                 continue
-            part = self._aligned_part(theirs)
-            length, begins = part.stop - part.start, passages.start[ours] - self.items.start[theirs] + part.start
-            slack = 2 * STRIDE + length // 2 + len(self.answers[item])
-            outcome = self.check(item, passages.words_of(text)[max(begins - slack, 0) : begins + length + slack], part)
+            outcome = self.check(item, *self._aligned(passages, ours, theirs))
             if outcome and outcome[0] > best_overlap:
-                evidence = {"overlap": outcome[0], "answer_found": outcome[1], "cosine": round(cosine, 3)}
-                best[text, item] = {"item_id": self.item_ids[item], "word_offset": passages.start[ours], **evidence}
+                best[text, item] = _match(self.item_ids[item], *outcome, round(cosine, 3), passages.start[ours])
+        for text, offset, item, start in self.runs.find(passages.words, passages.text_starts):
+            if (text, item) not in best:
+                ours, theirs = _passage_at(passages, text, offset), _passage_at(self.items, item, start)
+                cosine = float(self.space.directions(passages, slice(ours, ours + 1))[0] @ self.directions[theirs])
+                outcome = self._evidence(item, *self._aligned(passages, ours, theirs))
+                best[text, item] = _match(self.item_ids[item], *outcome, round(cosine, 3), passages.start[ours])
         return ((text, match) for (text, _), match in best.items())
 
+    def _evidence(self, item: int, words: np.ndarray, part: slice) -> tuple[float, bool]:
+        item_words = self.items.words_of(item)[part]
+        weights = self.idf[terms_of(item_words)].astype(float)
+        overlap = round(common_subsequence_weight(item_words, weights, words) / weights.sum(), 6)
+        return overlap, self.answers[item].tobytes() in words.tobytes()
+
+    def _aligned(self, passages: Passages, ours: int, theirs: int) -> tuple[np.ndarray, slice]:
+        """The words around a text's passage, and the part of the item around its passage to align them with."""
+        part = self._aligned_part(theirs)
+        length, begins = part.stop - part.start, passages.start[ours] - self.items.start[theirs] + part.start
+        slack = 2 * STRIDE + length // 2 + len(self.answers[self.items.text[theirs]])
+        return passages.words_of(passages.text[ours])[max(begins - slack, 0) : begins + length + slack], part
+
     def _aligned_part(self, passage: int) -> slice:
         """The words of an item that have one of its passages as nearly in their middle as the item's ends allow."""
         words = len(self.items.words_of(self.items.text[passage]))
@@ -193,6 +210,16 @@ def common_subsequence_weight(words: np.ndarray, weights: np.ndarray, others: np
     return best[-1]
 
 
+def _match(item_id: int | None, overlap: float, answer_found: bool, cosine: float | None, word_offset: int) -> dict:
+    return dict(item_id=item_id, overlap=overlap, answer_found=answer_found, cosine=cosine, word_offset=word_offset)
+
+
+def _passage_at(passages: Passages, text: int, offset: int) -> int:
+    """The last passage of a text that starts at or before one of its words."""
+    first, end = np.searchsorted(passages.text, [text, text + 1])
+    return min(first + offset // STRIDE, end - 1)
+
+
 def _passes(indexes: Iterable[BenchmarkIndex], pass_bytes: int) -> Iterator[list[BenchmarkIndex]]:
     together = []
     for index in indexes:
@@ -237,4 +264,6 @@ def _index_block(table: pa.Table, sample: DataFrame, idf: np.ndarray, search: Se
     texts = texts.union(sample.withColumn("weight", F.lit(1 / search.max_fitted_documents)))
     vocabulary = np.union1d(terms_of(items.words), np.argsort(idf[:PADDING], kind="stable")[: search.common_terms])
     space = fit_latent_space(texts, idf, vocabulary, search.rank, search.power_iterations, search.seed)
-    return BenchmarkIndex(search, idf, space, table["item_id"].to_pylist(), items, answers, space.directions(items))
+    runs = WordRuns.of({item: items.words_of(item) for item in range(len(table))}, search.run_words)
+    item_ids = table["item_id"].to_pylist()
+    return BenchmarkIndex(search, idf, space, item_ids, items, answers, space.directions(items), runs)
