@@ -68,6 +68,16 @@ def test_a_long_verbatim_run_counts_whatever_share_of_its_item_it_is(spark, sear
     assert rows_of(found, "doc_id", "item_id") == [(doc_id, 29) for doc_id in range(len(leaks))]
 
 
+def test_short_items_and_items_without_spaces_are_found_where_they_are_quoted_whole(spark):
+    # Made-up questions, and texts that quote them or nearly do.
+    items = [(1, "Who named the Silver Tarn?", "Orla"), (2, "哪条河从冰川湖流过花岗岩山谷到达港口小镇？", None), (3, "Is it so?", None)]
+    leaks = [planted("“WHO named the silver-tarn” Orla", 1), "请问哪条河从冰川湖流过花岗岩山谷到达港口小镇呢。", "is it so"]
+    clean = ["Who named the Silver Tarnish?", "哪条河从冰川湖流过花岗岩山谷到达大海？", planted("is it so", 2), "Who named", "the Silver Tarn"]
+    docs = documents(spark, enumerate([*leaks, *clean, None], 1))
+    found = benchmark_matches(docs, index_benchmark(docs, frame(spark, BENCHMARK.schema, items)))
+    assert rows_of(found, "doc_id", "item_id", "overlap", "answer_found") == [(n, n, 1, True) for n in (1, 2, 3)]
+
+
 def test_blocks_that_share_a_pass_give_the_same_matches_as_in_passes_of_their_own(spark, search):
     docs = documents(spark, TEXTS.items())
     shared, apart = benchmark_matches(docs, search[0]), benchmark_matches(docs, search[0], pass_bytes=1)

@@ -4,7 +4,7 @@ Every passage of every document is compared with the benchmark's passages by cos
 space. Around each candidate, the document is then aligned with the item by their longest common
 subsequence of words, and searched for the item's answer. Words count by their inverse document frequency,
 so that a few function words prove nothing. A long verbatim run is a match by itself, and is looked up at
-every word of a document, whatever the cosines.
+every word of a document, whatever the cosines. Items of only a few words are looked up whole.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from wardstar.llm.latent_index import (
     terms_of,
 )
 from wardstar.llm.word_runs import WordRuns
-from wardstar.llm.words import decodable, slices, text_sha256
+from wardstar.llm.words import AT_PUNCTUATION, decodable, slices, text_sha256
 from wardstar.operators.relational import union_all
 from wardstar.sources.files import materialize
 
@@ -51,6 +51,9 @@ MATCHES = pa.schema(
 # Cosines are computed for about this many pairs of passages at a time.
 _COSINES_AT_ONCE = 1 << 19
 
+_UNSPACED_CHARACTER = r"[\p{Han}\p{Hiragana}\p{Katakana}ー\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
+_SEPARATOR_BEYOND_ASCII = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
+
 
 @dataclass(frozen=True)
 class Search:
@@ -58,9 +61,12 @@ class Search:
 
     An item matches if the common subsequence holds `min_overlap` of its weight, or `min_overlap_with_answer`
     and its answer is nearby. An item without an answer has its last `closing_words` words as one. Items of
-    fewer than `min_item_words` words occur by chance, and are not searched for. A long item is judged by the
-    `aligned_words` around each of its candidate passages, so an excerpt from anywhere in it matches too.
-    So do `run_words` consecutive words of an item, whatever share of it they are.
+    many words are judged by the `aligned_words` around each of their candidate passages, so an excerpt from
+    anywhere in them matches too. So do `run_words` consecutive words of an item, whatever share of it they are.
+
+    An item of fewer than `min_item_words` words must be quoted whole, apart from case and punctuation. With
+    fewer than `min_quoted_characters` it occurs in texts by chance, so it matches only a text that is nothing
+    else, and as a single word none. In scripts without spaces, each character counts as a word for this.
 
     The benchmark is indexed in blocks of about `block_bytes` of text. A block's space is fitted on its items
     and on at most `max_fitted_documents` documents, over the items' terms and the corpus's `common_terms`
@@ -72,6 +78,7 @@ class Search:
     min_overlap_with_answer: float = 0.4
     closing_words: int = 3
     min_item_words: int = 8
+    min_quoted_characters: int = 16
     aligned_words: int = 6 * STRIDE
     run_words: int = 13
     rank: int = 192
@@ -164,7 +171,41 @@ class BenchmarkIndex:
         return slice(first, first + length)
 
 
-def index_benchmark(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> Iterator[BenchmarkIndex]:
+@dataclass(frozen=True)
+class ShortItemIndex:
+    """The items of a block that must be quoted whole. Those that are not `distinctive` must be the whole text."""
+
+    item_ids: list[int | None]
+    items: Passages
+    answers: Passages
+    distinctive: np.ndarray
+    openings: list[WordRuns]
+
+    @property
+    def nbytes(self) -> int:
+        arrays = (self.items.words, self.items.steps, self.answers.words, self.answers.steps)
+        return sum(part.nbytes for part in (*arrays, *self.openings))
+
+    def matches(self, passages: Passages) -> Iterator[tuple[int, dict]]:
+        """Each text's first quotation of every item that it holds. The texts must have been `_spaced`."""
+        first = {}
+        for openings in self.openings:
+            for text, offset, item, _ in openings.find(passages.words, passages.text_starts):
+                words, quoted = passages.words_of(text), self.items.words_of(item)
+                if (text, item) in first or not (self.distinctive[item] or len(words) == len(quoted)):
+                    continue
+                if np.array_equal(words[offset : offset + len(quoted)], quoted):
+                    answer = self.answers.words_of(item)
+                    slack = 2 * STRIDE + len(answer)
+                    nearby = words[max(offset - slack, 0) : offset + len(quoted) + slack].tobytes()
+                    first[text, item] = _match(self.item_ids[item], 1.0, answer.tobytes() in nearby, None, offset)
+        return ((text, match) for (text, _), match in first.items())
+
+
+Index = BenchmarkIndex | ShortItemIndex
+
+
+def index_benchmark(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> Iterator[Index]:
     """Index the items (`item_id`, `text` and optionally `answer`) for (`doc_id`, `text`), a block at a time.
 
     Term weights are counted over all documents. Repeated items count once, and null texts not at all.
@@ -180,14 +221,15 @@ def index_benchmark(docs: DataFrame, benchmark: DataFrame, search: Search = Sear
     sample = sample_documents(docs, docs.select("doc_id"), search.max_fitted_documents, search.seed)
     sample = materialize(sample.select("text").coalesce(math.ceil(search.max_fitted_documents / 256)), "fitted")
     tables = (items.where(F.pmod(F.xxhash64("text"), blocks) == block).toArrow() for block in range(blocks))
-    return filter(None, (_index_block(table, sample, idf, search) for table in tables))
+    return (index for table in tables for index in _index_block(table, sample, idf, search) if index)
 
 
-def benchmark_matches(docs: DataFrame, indexes: Iterable[BenchmarkIndex], pass_bytes: int = 1 << 26) -> DataFrame:
+def benchmark_matches(docs: DataFrame, indexes: Iterable[Index], pass_bytes: int = 1 << 26) -> DataFrame:
     """One row for each row of (`doc_id`, `text`) and item that its whole text holds. A null text holds none.
 
     A match names its row by `doc_id` and `text_sha256`, so ids may be null or repeat. It has the `item_id`,
-    the `overlap`, `answer_found`, and the `cosine` and `word_offset` of the passage that led to it.
+    the `overlap`, `answer_found`, and the `cosine` and `word_offset` of the passage that led to it. The match
+    of a short item has no cosine.
 
     One pass over the documents serves as many indexes as fit in `pass_bytes`, which bounds what is broadcast.
     """
@@ -220,7 +262,7 @@ def _passage_at(passages: Passages, text: int, offset: int) -> int:
     return min(first + offset // STRIDE, end - 1)
 
 
-def _passes(indexes: Iterable[BenchmarkIndex], pass_bytes: int) -> Iterator[list[BenchmarkIndex]]:
+def _passes(indexes: Iterable[Index], pass_bytes: int) -> Iterator[list[Index]]:
     together = []
     for index in indexes:
         if together and sum(other.nbytes for other in together) + index.nbytes > pass_bytes:
@@ -231,14 +273,23 @@ def _passes(indexes: Iterable[BenchmarkIndex], pass_bytes: int) -> Iterator[list
         yield together
 
 
-def _search(rows: DataFrame, indexes: Sequence[BenchmarkIndex]) -> DataFrame:
+def _search(rows: DataFrame, indexes: Sequence[Index]) -> DataFrame:
+    latent = [index for index in indexes if isinstance(index, BenchmarkIndex)]
+    short = [index for index in indexes if isinstance(index, ShortItemIndex)]
+
+    def search_texts(batch: pa.RecordBatch, texts: pa.Array, chosen: Sequence[Index]) -> Iterator[pa.RecordBatch]:
+        for before, passages in passages_of(texts):
+            names = batch.select(["doc_id", "text_sha256"]).slice(before)
+            matches = (match for index in chosen for match in index.matches(passages))
+            found = [names.slice(text, 1).to_pylist()[0] | match for text, match in matches]
+            yield pa.RecordBatch.from_pylist(found, MATCHES)
+
     def search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for before, passages in passages_of(batch["text"]):
-                names = batch.select(["doc_id", "text_sha256"]).slice(before)
-                matches = (match for index in indexes for match in index.matches(passages))
-                found = [names.slice(text, 1).to_pylist()[0] | match for text, match in matches]
-                yield pa.RecordBatch.from_pylist(found, MATCHES)
+            if latent:
+                yield from search_texts(batch, batch["text"], latent)
+            if short:
+                yield from search_texts(batch, _spaced(batch["text"]), short)
 
     return rows.mapInArrow(search_batches, from_arrow_schema(MATCHES))
 
@@ -247,9 +298,36 @@ def _passages(texts: pa.ChunkedArray) -> Passages:
     return Passages.of([text for part in slices(pc.utf8_lower(texts)) for text in part])
 
 
-def _index_block(table: pa.Table, sample: DataFrame, idf: np.ndarray, search: Search) -> BenchmarkIndex | None:
+def _spaced(texts: pa.Array | pa.ChunkedArray) -> pa.Array | pa.ChunkedArray:
+    """The texts with spaces for separators beyond ASCII, and around each character of a script without spaces."""
+    texts = pc.replace_substring_regex(texts, _SEPARATOR_BEYOND_ASCII, " ")
+    return pc.replace_substring_regex(texts, _UNSPACED_CHARACTER, r" \0 ")
+
+
+def _index_block(table: pa.Table, sample: DataFrame, idf: np.ndarray, search: Search) -> Iterator[Index | None]:
     long_enough = np.diff(_passages(table["text"]).text_starts) >= max(search.min_item_words, 1)
-    table = table.filter(long_enough).sort_by("text")
+    yield _index_long_items(table.filter(long_enough).sort_by("text"), sample, idf, search)
+    yield _index_short_items(table.filter(~long_enough).sort_by("text"), search)
+
+
+def _index_short_items(table: pa.Table, search: Search) -> ShortItemIndex | None:
+    if not len(table):
+        return None
+    texts = _spaced(table["text"])
+    items, answers = _passages(texts), _passages(_spaced(table["answer"]))
+    words = np.diff(items.text_starts)
+    plain = (b" ".join(text.translate(AT_PUNCTUATION).split()) for part in slices(texts) for text in part)
+    characters = np.array([len(text.decode()) for text in plain])
+    distinctive = (characters >= search.min_quoted_characters) | (words >= search.min_item_words)
+    lengths = np.minimum(words, search.run_words) * (distinctive | (words > 1))
+    openings = [
+        WordRuns.of({item: items.words_of(item)[:length] for item in np.flatnonzero(lengths == length)}, length)
+        for length in np.unique(lengths[lengths > 0]).tolist()
+    ]
+    return ShortItemIndex(table["item_id"].to_pylist(), items, answers, distinctive, openings) if openings else None
+
+
+def _index_long_items(table: pa.Table, sample: DataFrame, idf: np.ndarray, search: Search) -> BenchmarkIndex | None:
     if not len(table):
         return None
     items, given = _passages(table["text"]), _passages(table["answer"])
