@@ -2,6 +2,7 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from tests.support import assert_same_rows, in_order
 from wardstar.llm.corpus import DOCUMENTS, read
 from wardstar.llm.jobs import text_probabilities
 from wardstar.llm.suffix_tree import Growth, fit_suffix_tree, score_texts
+from wardstar.sources.files import scratch_folder
 
 END = None
 PHRASES = ["red fox runs far", "old fox sleeps", "Red fox runs far", "old dog runs home", "and", "or", "so"]
@@ -92,6 +94,23 @@ def test_scores_depend_neither_on_what_is_broadcast_nor_on_room_in_the_filters(s
     assert_same_rows(in_order(scores), [(n, *plain.root_figures(text), plain.score(text)) for n, text in rows])
 
 
+def test_scores_depend_neither_on_waves_nor_on_buckets(spark, monkeypatch):
+    monkeypatch.setattr("wardstar.llm.suffix_tree._WAVE_BYTES", 600)
+    monkeypatch.setattr("wardstar.llm.packed.BUCKET_KEYS", 40)
+    tree, plain = fit_suffix_tree(documents(spark, enumerate(TRAINING)), Growth(head_share=0.02)), PlainTree(TRAINING)
+    rows = [*enumerate([*TRAINING[::8], None, "old fox runs home unseen far"]), *[(None, "and rare3 so")] * 2]
+    scores = score_texts(tree, documents(spark, rows))
+    assert_same_rows(in_order(scores), [(n, *plain.root_figures(text), plain.score(text)) for n, text in rows])
+
+
+def test_only_the_tree_and_the_scores_stay_on_disk(spark):
+    shared = Path(scratch_folder(spark, "probe").removeprefix("file:")).parent
+    before, docs = set(shared.iterdir()), documents(spark, enumerate(TRAINING))
+    scores = score_texts(fit_suffix_tree(docs, Growth(max_context=1, head_share=0.02)), docs)
+    kept = sorted(folder.name.split("-")[1] for folder in set(shared.iterdir()) - before)
+    assert kept == ["retained", "scores", "sequences", "vocabulary"] and scores.count() == len(TRAINING)
+
+
 def test_without_training_rows_every_token_is_the_unknown_one(spark):
     tree = fit_suffix_tree(documents(spark, []))
     assert in_order(score_texts(tree, documents(spark, [(1, "a b")]))) == [(1, 3, 0, 0, 0)]

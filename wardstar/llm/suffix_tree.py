@@ -8,32 +8,51 @@ The tree grows one level per pass over the training texts, and every level is a
 corpus. A context is retained if what follows it diverges enough from what its longest retained suffix
 predicts. A token is scored in the longest retained suffix of its history. Frequent sequences are sent to
 every task and scored in place, and all others are looked up by a join.
+
+A text's sequences take several times the room of the text. A large corpus is therefore counted and scored
+in waves, and the working data of each is freed before the next one starts.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardstar.llm.packed import buckets_for, by_bucket, pack, unpack
 from wardstar.llm.words import hash_words, scramble, slices
 from wardstar.operators.relational import union_all
 from wardstar.operators.skew import join_salted
-from wardstar.sources.files import materialize
+from wardstar.session import using_settings
+from wardstar.sources.files import append_to, materialize, scratch_folder, scratch_scope
 
 END = 0
 
+_Occurrences = Callable[[list[bytes]], tuple[np.ndarray, ...]]
+
 # A task adds up the counts of about this many hashes before it hands them to Spark.
 _COUNTED_AT_ONCE = 1 << 22
 
+# Every wave reads the texts, so there are only a few, and no more than one for this much text.
+_WAVE_BYTES = 1 << 29
+_COUNTING_WAVES = 2
+_SCORING_WAVES = 8
+
+# Multiples of this add up to the same double in any order, up to a sum of half a million.
+_SUM_UNIT = 2.0**-34
+
 _MAX_FILTER_CELLS = 1 << 21
 _FILTER_SHIFTS = (46, 52, 58)
 
+_WEIGHT_TYPES = {"key": np.int64, "over_unknown": np.float64, "lift": np.float64}
+
 
 @dataclass(frozen=True)
 class Growth:
@@ -94,25 +113,35 @@ class _KeyFilter:
         cells[filled[0].to_numpy()] = filled[1].to_numpy()
         return cls(cells)
 
+    @property
+    def false_share(self) -> float:
+        """About how many of all other keys pass."""
+        return (np.bitwise_count(self.cells.view(np.uint64)).mean() / 64) ** len(_FILTER_SHIFTS)
+
     def passes(self, keys: np.ndarray) -> np.ndarray:
-        bits = np.bitwise_or.reduce([1 << ((keys >> shift) & 63) for shift in _FILTER_SHIFTS])
+        bits = np.zeros_like(keys)
+        for shift in _FILTER_SHIFTS:
+            bits |= 1 << ((keys >> shift) & 63)
         return (self.cells[keys & (len(self.cells) - 1)] & bits) == bits
 
 
 @dataclass(frozen=True)
 class _Head:
-    """The weights of the frequent sequences, and a filter of the `rare` ones that have weights."""
+    """The weights of the frequent sequences, and a filter of the `rare` ones that have weights in `buckets`."""
 
     keys: pd.Index
     over_unknown: np.ndarray
     lift: np.ndarray
     rare: _KeyFilter
+    buckets: int
 
 
 def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
     """Learn from every whole `text`, with null as empty. Without rows, every token is the unknown one."""
-    texts = docs.select("text")
-    vocabulary = materialize(_count(texts, ["key"], lambda part: _tokens(part)[:1]), "vocabulary")
+    spark, texts = docs.sparkSession, docs.select("text")
+    size, folder = _text_bytes(texts), scratch_folder(spark, "vocabulary")
+    with _freeing_disk(spark):
+        vocabulary = append_to(folder, _count(texts, ["key"], lambda part: _tokens(part)[:1], buckets_for(size / 16)))
     tokens, distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     root_total = tokens + growth.pseudocount * (distinct + 1)
 
@@ -123,7 +152,13 @@ def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
         known = _KeyFilter.of(shorter)
         if not known.cells.any():
             break
-        counts = _count(texts, ["context", "suffix"], _extensions(known, len(levels))).where(listed)
+        (covered,) = shorter.agg(F.sum("count") / tokens).first()
+        passing = covered + (1 - covered) * known.false_share
+        # Pairs of words repeat so often that adding them up within each task saves as much as a second wave.
+        waves = _waves(size, math.ceil(_COUNTING_WAVES * passing**2)) if len(levels) > 1 else 1
+        shares = (_extensions(known, len(levels), wave, waves) for wave in range(waves))
+        buckets = buckets_for(tokens * passing / waves)
+        counts = [_count(texts, ["context", "suffix"], share, buckets, growth.min_count) for share in shares]
         levels.append(_next_level(counts, shorter, float(growth.divergence_penalty * np.log(tokens))))
     head_count = max(growth.min_count, growth.head_share * tokens)
     return SuffixTree(vocabulary, tokens, growth.pseudocount, root_total, tuple(levels), head_count)
@@ -136,44 +171,124 @@ def score_texts(tree: SuffixTree, docs: DataFrame) -> DataFrame:
     alone. `n_known` counts the tokens seen in training. A null or empty text is just the end token. Every
     row is scored on its own, so ids may be null or repeat.
     """
-    weights, lengths = materialize(_weights(tree), "weights"), len(tree.levels)
-    tail = weights.where(~F.col("frequent"))
-    frequent = weights.where("frequent").selectExpr("key", "double(over_unknown)", "double(lift)").fillna(0)
-    keys, *values = (column.to_numpy() for column in frequent.toArrow().columns)
-    head = _Head(pd.Index(keys), *values, _KeyFilter.of(tail))
+    spark, rows = docs.sparkSession, docs.select(F.col("doc_id").cast("long"), "text")
+    folder, waves = scratch_folder(spark, "scores"), _waves(_text_bytes(rows), _SCORING_WAVES)
+    with scratch_scope():
+        head, tail = _split_weights(tree)
+        for wave in range(waves):
+            with _freeing_disk(spark):
+                share = rows.where(F.pmod(F.xxhash64("doc_id", "text"), waves) == wave)
+                scores = append_to(folder, _score_wave(tree, head, tail, share))
+    return scores
+
+
+@contextmanager
+def _freeing_disk(spark: SparkSession) -> Iterator[None]:
+    """Free the block's scratch folders when it ends, and the shuffle files of each of its queries when that does."""
+    with using_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}), scratch_scope():
+        yield
+
+
+def _text_bytes(texts: DataFrame) -> int:
+    return texts.agg(F.zeroifnull(F.sum(F.octet_length("text"))) + F.count("*")).first()[0]
+
+
+def _waves(text_bytes: int, most: int) -> int:
+    return min(text_bytes // _WAVE_BYTES + 1, most)
+
+
+def _split_weights(tree: SuffixTree) -> tuple[_Head, DataFrame]:
+    """The head, and the weights of all other sequences packed as one row per `bucket`."""
+    spark = tree.vocabulary.sparkSession
+    folder = scratch_folder(spark, "tail")
+    with _freeing_disk(spark):
+        weights = materialize(_weights(tree).fillna(0), "weights")
+        frequent, rare = (weights.where(F.col("frequent") == wanted).drop("frequent") for wanted in (True, False))
+        keys, *values = (column.to_numpy() for column in frequent.toArrow().columns)
+        buckets = buckets_for(rare.count())
+
+        def packed(columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+            return pack(columns["key"], buckets, columns)
+
+        def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield packed({name: batch[name].to_numpy() for name in _WEIGHT_TYPES})
+
+        def merge(parts: pa.Table) -> pa.Table:
+            return pa.table(packed({name: unpack(parts[name], dtype) for name, dtype in _WEIGHT_TYPES.items()}))
+
+        schema = "bucket bigint, key binary, over_unknown binary, lift binary"
+        tail = by_bucket(rare.mapInArrow(pack_batches, schema), buckets).groupBy("bucket").applyInArrow(merge, schema)
+        return _Head(pd.Index(keys), *values, _KeyFilter.of(rare), buckets), append_to(folder, tail)
+
+
+def _score_wave(tree: SuffixTree, head: _Head, tail: DataFrame, docs: DataFrame) -> DataFrame:
+    """Walk the texts a `part` at a time, and add what the tail has for each `place` in a part."""
+    lengths = len(tree.levels)
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
             for part in slices(batch["text"]):
-                ids = batch["doc_id"].slice(done, len(part))
-                yield pa.record_batch({"doc_id": ids, **_score_part(head, lengths, part)})
+                sums, rare = _score_part(head, lengths, part)
+                lists = {"texts": sums.append_column("doc_id", batch["doc_id"].slice(done, len(part))), "rare": rare}
+                yield pa.record_batch({name: _as_one_list(rows) for name, rows in lists.items()})
                 done += len(part)
 
-    schema = "doc_id bigint, n_tokens bigint, known bigint, over_unknown double, lift double, rare array<bigint>"
-    walked = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(walk, schema)
-    walked = materialize(walked.withColumn("row", F.monotonically_increasing_id()), "walked")
+    schema = (
+        "texts array<struct<n_tokens bigint, known bigint, over_unknown double, lift double, doc_id bigint>>, "
+        "rare array<struct<bucket bigint, key binary, place binary>>"
+    )
+    walked = materialize(docs.mapInArrow(walk, schema).withColumn("part", F.monotonically_increasing_id()), "walked")
 
     # Frequent sequences were scored in place, so no key of this join is frequent in the training texts.
-    rare = walked.select("row", F.explode("rare").alias("key")).join(tail, "key").groupBy("row").agg(
-        F.count("over_unknown").alias("rare_known"),
-        F.sum("over_unknown").cast("double").alias("rare_over_unknown"),
-        F.sum("lift").cast("double").alias("rare_lift"),
+    together = by_bucket(union_all([tail, walked.select("part", F.inline("rare"))]), head.buckets)
+    found = together.sortWithinPartitions("bucket", F.asc_nulls_first("part")).mapInArrow(
+        _look_up, "part bigint, place int, known bigint, over_unknown double, lift double"
     )
+    rare = found.groupBy("part", "place").agg(*(F.sum(name).alias(f"rare_{name}") for name in found.columns[2:]))
 
     def whole(name: str) -> Column:
-        return F.col(name) + F.zeroifnull(f"rare_{name}")
+        return F.col(f"text.{name}") + F.zeroifnull(f"rare_{name}")
 
-    base_score = F.col("n_tokens") * float(np.log10(tree.pseudocount / tree.root_total)) + whole("over_unknown")
-    return walked.drop("rare").join(rare, "row", "left").select(
-        "doc_id",
-        "n_tokens",
+    base_score = F.col("text.n_tokens") * float(np.log10(tree.pseudocount / tree.root_total)) + whole("over_unknown")
+    texts = walked.select("part", F.posexplode("texts").alias("place", "text"))
+    return texts.join(rare, ["part", "place"], "left").select(
+        "text.doc_id",
+        "text.n_tokens",
         whole("known").alias("n_known"),
         base_score.alias("base_score"),
         (base_score + whole("lift")).alias("score"),
     )
 
 
+def _as_one_list(rows: pa.RecordBatch) -> pa.ListArray:
+    return pa.ListArray.from_arrays([0, len(rows)], rows.to_struct_array())
+
+
+def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What each bucket adds to each text. A bucket's row of weights comes first, and the parts stream past it."""
+    bucket = None
+    for batch in batches:
+        found = []
+        for row in batch.to_pylist():
+            if row["part"] is None:
+                bucket = row["bucket"]
+                keys, over_unknown, lift = (np.frombuffer(row[name], dtype) for name, dtype in _WEIGHT_TYPES.items())
+                index = pd.Index(keys)
+            elif row["bucket"] == bucket:
+                at = index.get_indexer(np.frombuffer(row["key"], np.int64))
+                places, at = np.frombuffer(row["place"], np.uint16)[at >= 0].astype(np.int32), at[at >= 0]
+                firsts = np.flatnonzero(np.diff(places, prepend=-1))
+                known = np.add.reduceat(over_unknown[at] > 0, firsts, dtype=np.int64)
+                sums = (np.add.reduceat(weights[at], firsts) for weights in (over_unknown, lift))
+                found.append((np.full(len(firsts), row["part"]), places[firsts], known, *sums))
+        if found:
+            parts, places, known, *sums = map(np.concatenate, zip(*found))
+            sums = [np.rint(values / _SUM_UNIT) * _SUM_UNIT for values in sums]
+            yield pa.record_batch([parts, places, known, *sums], ["part", "place", "known", "over_unknown", "lift"])
+
+
 def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of the texts, one text after the other, and where each text starts."""
     words, counts = hash_words(texts)
@@ -202,30 +317,37 @@ def _sequences(tokens: np.ndarray, starts: np.ndarray, lengths: int) -> Iterator
         yield keys, present
 
 
-def _extensions(known: _KeyFilter, length: int) -> Callable[[list[bytes]], tuple[np.ndarray, ...]]:
-    """The occurrences that could belong to the next level: a sequence is listed only if its context and suffix are."""
+def _extensions(known: _KeyFilter, length: int, wave: int, waves: int) -> _Occurrences:
+    """A wave's occurrences that could be on the next level: a sequence is listed only if its context and suffix are."""
 
     def occurrences(texts: list[bytes]) -> tuple[np.ndarray, ...]:
         tokens, starts = _tokens(texts)
         *_, (suffixes, present) = _sequences(tokens, starts, length)
         contexts, extending = _contexts(suffixes, present & known.passes(suffixes), starts, length)
-        return contexts[extending], suffixes[extending]
+        if waves > 1:
+            extending &= (contexts ^ suffixes).astype(np.uint8) % waves == wave
+        chosen = np.flatnonzero(extending)
+        return contexts[chosen], suffixes[chosen]
 
     return occurrences
 
 
-def _count(
-    texts: DataFrame, names: list[str], occurrences: Callable[[list[bytes]], tuple[np.ndarray, ...]]
-) -> DataFrame:
-    """The distinct hashes or pairs of hashes in all texts, under `names`, with their `count`."""
+def _count(texts: DataFrame, names: list[str], occurrences: _Occurrences, buckets: int, least: int = 1) -> DataFrame:
+    """The hashes or pairs of hashes that occur `least` times in all texts, under `names`, with `key` and `count`."""
 
-    def tally(pending: list[tuple[np.ndarray, ...]]) -> list[pa.RecordBatch]:
-        columns = [np.concatenate(parts) for parts in zip(*pending)]
+    def distinct(columns: list[np.ndarray], counts: np.ndarray | None = None) -> dict[str, np.ndarray]:
         keys = columns[0] if len(columns) == 1 else _key(*columns)
         order = np.argsort(keys)
-        firsts = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
-        distinct = [column[order[firsts]] for column in columns]
-        return pa.table([*distinct, np.diff(firsts, append=len(keys))], [*names, "count"]).to_batches(1 << 16)
+        keys = keys[order]
+        firsts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+        sums = np.diff(firsts, append=len(keys)) if counts is None else np.add.reduceat(counts[order], firsts)
+        chosen = order[firsts]
+        return {**{name: column[chosen] for name, column in zip(names, columns)}, "key": keys[firsts], "count": sums}
+
+    def tally(pending: list[tuple[np.ndarray, ...]]) -> list[pa.RecordBatch]:
+        found = distinct([np.concatenate(parts) for parts in zip(*pending)])
+        columns = {name: found[name] for name in names} | {"count": found["count"].astype(np.uint32)}
+        return pa.table(pack(found["key"], buckets, columns)).to_batches(math.ceil(buckets / 32))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = []
@@ -237,30 +359,38 @@ def _count(
         if pending:
             yield from tally(pending)
 
-    schema = ", ".join(f"{name} bigint" for name in [*names, "count"])
-    return texts.mapInArrow(count, schema).groupBy(*names).agg(F.sum("count").alias("count"))
+    def add_up(tallies: pa.Table) -> pa.Table:
+        counts = unpack(tallies["count"], np.uint32).astype(np.int64)
+        found = distinct([unpack(tallies[name], np.int64) for name in names], counts)
+        return pa.table(found).filter(found["count"] >= least)
 
+    tallies = texts.mapInArrow(count, ", ".join(["bucket bigint", *(f"{name} binary" for name in [*names, "count"])]))
+    schema = ", ".join(f"{name} bigint" for name in dict.fromkeys([*names, "key", "count"]))
+    return by_bucket(tallies, buckets).groupBy("bucket").applyInArrow(add_up, schema)
 
-def _next_level(counts: DataFrame, shorter: DataFrame, penalty: float) -> Level:
-    """The level of the sequences (`context`, `suffix`, `count`), whose two parts are keys in `shorter`."""
 
-    def with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("key", pa.array(_key(batch["context"].to_numpy(), batch["suffix"].to_numpy())))
+def _next_level(waves: list[DataFrame], shorter: DataFrame, penalty: float) -> Level:
+    """The level of the sequences (`context`, `suffix`, `key`, `count`), whose two parts are keys in `shorter`."""
+    spark = shorter.sparkSession
+    sequences_folder, retained_folder = (scratch_folder(spark, label) for label in ("sequences", "retained"))
+    with _freeing_disk(spark):
+        counts_folder = scratch_folder(spark, "counts")
+        for wave in waves:
+            counts = append_to(counts_folder, wave)
+        suffixes = shorter.selectExpr("key AS suffix", "probability AS inherited")
+        listed = materialize(join_salted(counts, suffixes, "suffix", "key").drop("suffix"), "listed")
+        retained = append_to(retained_folder, _retained_contexts(listed, shorter, penalty))
+        return Level(append_to(sequences_folder, _smoothed_sequences(listed, retained)), retained)
 
-    listed = materialize(counts.mapInArrow(with_keys, "context long, suffix long, count long, key long"), "counts")
-    suffixes = shorter.selectExpr("key AS suffix", "probability AS inherited")
-    listed = materialize(join_salted(listed, suffixes, "suffix", "key").drop("suffix"), "listed")
-    retained = materialize(_retained_contexts(listed, shorter, penalty), "retained")
 
+def _smoothed_sequences(listed: DataFrame, retained: DataFrame) -> DataFrame:
     smoothed = (F.col("count") + F.col("prior") * F.col("inherited")) / (F.col("total") + F.col("prior"))
-    sequences = join_salted(listed, retained, "context", "key", "left").select(
+    return join_salted(listed, retained, "context", "key", "left").select(
         "key",
         "count",
         F.coalesce(smoothed, "inherited").alias("probability"),
         (F.log10(smoothed / F.col("inherited")) - F.col("backoff")).alias("lift"),
     )
-    return Level(materialize(sequences, "sequences"), retained)
 
 
 def _retained_contexts(listed: DataFrame, shorter: DataFrame, penalty: float) -> DataFrame:
@@ -271,7 +401,9 @@ def _retained_contexts(listed: DataFrame, shorter: DataFrame, penalty: float) ->
     """
 
     def sum_in_any_order(values: Column) -> Column:
-        return F.sum(values.cast("decimal(38,20)")).cast("double")
+        """The high and the low bits are summed apart, which leaves a double room for every carry."""
+        high = F.rint(values * 2.0**12) / 2.0**12
+        return F.sum(high) + F.sum(F.rint((values - high) * 2.0**52)) / 2.0**52
 
     count, total, prior = F.col("count"), F.col("total"), F.col("successors") + 1
     contexts = listed.groupBy("context").agg(
@@ -306,12 +438,12 @@ def _weights(tree: SuffixTree) -> DataFrame:
         contexts = level.retained.selectExpr("context AS key", "total AS count", "backoff AS lift")
         for rows in (sequences, contexts):
             parts.append(rows.selectExpr("key", "count", "double(NULL) AS over_unknown", "lift"))
-    sums = (F.sum(name).cast("decimal(18,12)").alias(name) for name in ("over_unknown", "lift"))
+    sums = (F.sum(name).alias(name) for name in ("over_unknown", "lift"))
     return union_all(parts).groupBy("key").agg(F.bool_or(frequent).alias("frequent"), *sums)
 
 
-def _score_part(head: _Head, lengths: int, texts: list[bytes]) -> dict[str, np.ndarray | pa.Array]:
-    """Per text: how many of its tokens are frequent, what its frequent sequences add, and its rare sequences."""
+def _score_part(head: _Head, lengths: int, texts: list[bytes]) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """Per text, its frequent tokens and what its frequent sequences add. Then the rare sequences, packed."""
     tokens, starts = _tokens(texts)
     keys, present = (np.column_stack(columns) for columns in zip(*_sequences(tokens, starts, lengths)))
     places = head.keys.get_indexer(keys.ravel()).reshape(keys.shape)
@@ -321,10 +453,12 @@ def _score_part(head: _Head, lengths: int, texts: list[bytes]) -> dict[str, np.n
     over_unknown[known] = head.over_unknown[places[known, 0]]
     lift[is_frequent] = head.lift[places[is_frequent]]
     rare_counts = np.add.reduceat(is_rare.ravel(), starts * lengths, dtype=np.int64)
-    return {
+    sums = {
         "n_tokens": np.diff(starts, append=len(tokens)),
         "known": np.add.reduceat(known, starts, dtype=np.int64),
         "over_unknown": np.add.reduceat(over_unknown, starts),
         "lift": np.add.reduceat(lift.ravel(), starts * lengths),
-        "rare": pa.ListArray.from_arrays(np.append(0, np.cumsum(rare_counts)).astype(np.int32), keys[is_rare]),
     }
+    # Even empty texts count towards the size of a slice, so it has far fewer than 2^16.
+    rare = {"key": keys[is_rare], "place": np.repeat(np.arange(len(texts), dtype=np.uint16), rare_counts)}
+    return pa.record_batch(sums), pack(rare["key"], head.buckets, rare)

@@ -122,7 +122,10 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage in a way that survives the loss of any executor, and later passes read
     only the columns they need.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, label)
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return append_to(scratch_folder(rows.sparkSession, label), rows)
+
+
+def append_to(folder: str, rows: DataFrame) -> DataFrame:
+    """Add rows to a scratch folder, which may outlast the scope that they come from. Returns all that it holds."""
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
