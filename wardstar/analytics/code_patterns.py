@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from wardstar.operators.itemsets import frequent_itemsets
 from wardstar.operators.pairs import Pairs, common_items
 from wardstar.operators.relational import union_all
+from wardstar.operators.sizing import tasks_for
 from wardstar.reports.code_pairs import CODES
 from wardstar.reports.joins import encounter_codes
 from wardstar.session import run_together
@@ -31,9 +32,10 @@ HEADROOM = 2
 
 def diagnosis_pair_lift(spark: SparkSession, source: Source, min_encounters: int = 5) -> DataFrame:
     """Pairs of diagnoses that share encounters, and how many times more often than chance would have it."""
-    codes = encounter_codes(open_source(spark, source), DIAGNOSES)
+    tables = open_source(spark, source)
+    codes, tasks = encounter_codes(tables, DIAGNOSES), tasks_for(tables.read(DIAGNOSES.links), fan_out=2)
     encounters = codes.agg(F.count_distinct("encounter_id")).scalar()
-    support = codes.groupBy("icd10_code").agg(F.count_distinct("encounter_id").alias("support"))
+    support = codes.repartition(tasks, *codes.columns).distinct().groupBy("icd10_code").agg(F.expr("count(*) support"))
     # A pair is no more common than either of its codes, so rare codes need not be paired at all.
     common = materialize(support.where(F.col("support") >= min_encounters), "common-diagnoses")
     codes = codes.join(common, "icd10_code", "left_semi")
@@ -41,7 +43,7 @@ def diagnosis_pair_lift(spark: SparkSession, source: Source, min_encounters: int
     sides = [codes.withColumnRenamed("icd10_code", name) for name in ("code_a", "code_b")]
     chance = F.col("encounters_a").cast("double") * F.col("encounters_b") / encounters
     return (
-        Pairs(*sides, "encounter_id", keep=F.col("code_a") < F.col("code_b"))
+        Pairs(*sides, "encounter_id", keep=F.col("code_a") < F.col("code_b"), tasks=tasks)
         .frequent(min_encounters)
         .join(common.toDF("code_a", "encounters_a"), "code_a")
         .join(common.toDF("code_b", "encounters_b"), "code_b")

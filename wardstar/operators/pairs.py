@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstar.operators.relational import join_null_safe, present, union_all
+from wardstar.operators.sizing import tasks_for
 from wardstar.sources.files import materialize
 
 # A group is wide if its two sides together have more rows than this, as estimated from this share of them.
@@ -31,8 +32,9 @@ class Pairs:
 
     The group is an integer column, and a side's item is all its other columns. `keep` restricts the
     pairs. If the `wide_groups` are already known, or can be found on cheaper frames, the sides are not
-    searched for them. Counts have `pair_rows`, the number of rows that a plain join on the group
-    would give, and `groups`, the number of groups that hold both items.
+    searched for them, nor counted if the number of `tasks` for their rows is given. Counts have
+    `pair_rows`, the number of rows that a plain join on the group would give, and `groups`, the number
+    of groups that hold both items.
     """
 
     def __init__(
@@ -42,6 +44,7 @@ class Pairs:
         group: str,
         keep: Column | None = None,
         wide_groups: list[int] | None = None,
+        tasks: int | None = None,
     ):
         self._sides = [side.where(present(group)) for side in (left, right)]
         self._group = group
@@ -49,6 +52,7 @@ class Pairs:
         self._left_items, self._right_items = (side.drop(group).columns for side in (left, right))
         self._items = [*self._left_items, *self._right_items]
         self.wide_groups = find_wide_groups((left, right), group) if wide_groups is None else wide_groups
+        self._tasks = tasks or tasks_for(left, right)
 
     def each(self) -> DataFrame:
         """One row per group and pair of its distinct items."""
@@ -105,7 +109,7 @@ class Pairs:
         return self._count(union_all([narrow_counts, self._weigh(held)]))
 
     def _narrow_pairs(self) -> DataFrame:
-        sides = (side.where(~self._is_wide()).repartition(self._group) for side in self._sides)
+        sides = (side.where(~self._is_wide()).repartition(self._tasks, self._group) for side in self._sides)
         left, right = _distinct_items(*sides)
         return self._weigh(left.join(right, self._group))
 
