@@ -35,3 +35,7 @@ def most_tasks(spark, messy_export):
 
 def test_diagnoses_are_paired_in_tasks_of_bounded_size(most_tasks):
     assert most_tasks("diagnosis_pair_lift", ENCOUNTER_DIAGNOSES, 2 / TASKS) >= TASKS
+
+
+def test_the_rollup_allows_for_eight_copies_of_each_row(most_tasks):
+    assert most_tasks("revenue_calendar_rollup", share=8 / TASKS) >= TASKS

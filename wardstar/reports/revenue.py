@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wardstar.functions.dates import each_month, each_period, month_from_key, month_start
 from wardstar.functions.numbers import MONEY_TOTAL, div, percent, total
 from wardstar.operators.relational import join_null_safe, present, sort_summary
+from wardstar.operators.sizing import tasks_for
 from wardstar.operators.temporal import date_span, with_span
 from wardstar.reports.joins import (
     claims_by_specialty,
@@ -25,7 +26,7 @@ from wardstar.warehouse.claims import load_claim_fact
 from wardstar.warehouse.dimensions import with_label, with_natural_keys
 from wardstar.warehouse.load import stage_load
 from wardstar.warehouse.options import REVENUE_ONLY, LoadOptions
-from wardstar.warehouse.star import StarView, links_to_join, open_mart, open_star, rows_between
+from wardstar.warehouse.star import StarView, links_to_join, open_mart, open_star, rows_behind, rows_between
 
 
 def monthly_revenue_source(spark: SparkSession, source: Source) -> DataFrame:
@@ -91,7 +92,7 @@ def revenue_calendar_rollup(spark: SparkSession, source: Source) -> DataFrame:
             F.sum("total_allowed_amount").alias("allowed"),
         )
         # With each patient's few rows in one task, the eight copies below are reduced before any shuffle.
-        .repartition("patient_key")
+        .repartition(tasks_for(rows_behind(star, schema.FACT_ENCOUNTERS), fan_out=8), "patient_key")
     )
     return (
         per_patient.select("*", each_period("month_start", "month", "quarter", "year"))

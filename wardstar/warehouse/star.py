@@ -105,6 +105,14 @@ def links_to_join(star: Tables, bridge: Bridge) -> DataFrame:
     return links.where(link_loads(bridge)).select(*bridge.table.key, bridge.detail)
 
 
+def rows_behind(star: Tables, table: Table) -> DataFrame:
+    """At least as many rows as the fact or a bridge has, which can be counted without any join."""
+    if not isinstance(star, StarView):
+        return star.read(table)
+    origins = {FACT_ENCOUNTERS: ENCOUNTERS, **{bridge.table: bridge.links for bridge in star.options.bridges}}
+    return star.source.read(origins[table])
+
+
 def rows_between(star: Tables, table: Table, first_day: date | None, last_day: date | None) -> DataFrame:
     """A fact's or bridge's rows for a range of encounter days. Both ends are included, and either may be open.
 
