@@ -39,3 +39,7 @@ def test_diagnoses_are_paired_in_tasks_of_bounded_size(most_tasks):
 
 def test_the_rollup_allows_for_eight_copies_of_each_row(most_tasks):
     assert most_tasks("revenue_calendar_rollup", share=8 / TASKS) >= TASKS
+
+
+def test_pairs_per_specialty_are_made_in_tasks_of_bounded_size(most_tasks):
+    assert most_tasks("top_pairs_by_specialty") >= TASKS

@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wardstar.operators.pairs import Pairs, find_wide_groups
+from wardstar.operators.sizing import tasks_for
 from wardstar.reports.joins import links_with_code
 from wardstar.sources.readers import Source, open_source
 from wardstar.sources.table import Tables
@@ -65,4 +66,4 @@ def star_pairs(
     )
     if details is not None:
         procedures = procedures.join(details, "encounter_key")
-    return Pairs(diagnoses, procedures, "encounter_key", wide_groups=wide_encounters(star))
+    return Pairs(diagnoses, procedures, "encounter_key", wide_groups=wide_encounters(star), tasks=tasks_for(*bridges))
