@@ -43,3 +43,7 @@ def test_the_rollup_allows_for_eight_copies_of_each_row(most_tasks):
 
 def test_pairs_per_specialty_are_made_in_tasks_of_bounded_size(most_tasks):
     assert most_tasks("top_pairs_by_specialty") >= TASKS
+
+
+def test_keys_are_counted_in_tasks_of_bounded_size(most_tasks):
+    assert most_tasks("check_primary_keys", ENCOUNTER_DIAGNOSES) >= TASKS

@@ -10,15 +10,21 @@ from pyspark.sql import functions as F
 from wardstar.functions.rows import record
 from wardstar.operators import bitmaps
 from wardstar.operators.relational import any_of, present, union_all
+from wardstar.operators.sizing import tasks_for
+from wardstar.operators.skew import HotKeys
 from wardstar.sources.table import Field, Table, Tables
 
 
 def broken_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Key values that have a null part or repeat, with their `row_count` and the `problem`."""
-    has_null = ~present(*key)
+    """Key values that have a null part or repeat, with their `row_count` and the `problem`.
+
+    Nearly all keys are distinct, so only the hot ones are worth counting before the shuffle.
+    """
+    has_null, keys, tasks = ~present(*key), rows.select(*key, F.struct(*key).alias("_key")), tasks_for(rows)
+    hot = HotKeys.of(keys, "_key") if tasks > 1 else HotKeys("_key", ())
+    shares = keys.where(hot.is_hot()), keys.where(~hot.is_hot()).repartition(tasks, *key)
     return (
-        rows.groupBy(*key)
-        .agg(F.count("*").alias("row_count"))
+        union_all(share.groupBy(*key).agg(F.count("*").alias("row_count")) for share in shares)
         .where(has_null | (F.col("row_count") > 1))
         .withColumn("problem", F.when(has_null, "null_key").otherwise("repeated"))
     )

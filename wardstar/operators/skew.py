@@ -19,6 +19,8 @@ MAX_HOT_KEYS = 1000
 # The sample is large enough to hold about this many rows of a key that is just hot.
 _SAMPLED_ROWS = 50
 
+SALT = "_salt"
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -46,11 +48,21 @@ class HotKeys:
             raise ValueError(f"A {how} join would repeat the copied rows that find no partner")
         if not self.hashes:
             return rows.join(others, self.key, how)
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salts = F.when(_hashed(self.key).isin(*self.hashes), partitions).otherwise(1)
-        dealt = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
-        copied = others.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return dealt.join(copied, [self.key, "_salt"], how).drop("_salt")
+        return self.dealt(rows, row_id).join(self.copied(others), [self.key, SALT], how).drop(SALT)
+
+    def is_hot(self) -> Column:
+        return _hashed(self.key).isin(*self.hashes) if self.hashes else F.lit(False)
+
+    def dealt(self, rows: DataFrame, row_id: str) -> DataFrame:
+        """The rows with a `SALT` that splits each hot key by `row_id`."""
+        return rows.withColumn(SALT, F.pmod(F.hash(row_id), self._salts(rows)))
+
+    def copied(self, others: DataFrame) -> DataFrame:
+        """Each row once for every `SALT` that its key can be dealt."""
+        return others.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salts(others) - 1)))
+
+    def _salts(self, rows: DataFrame) -> Column:
+        return F.when(self.is_hot(), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))).otherwise(1)
 
 
 def join_salted(rows: DataFrame, others: DataFrame, key: str, row_id: str, how: str = "inner") -> DataFrame:
