@@ -47,3 +47,7 @@ def test_pairs_per_specialty_are_made_in_tasks_of_bounded_size(most_tasks):
 
 def test_keys_are_counted_in_tasks_of_bounded_size(most_tasks):
     assert most_tasks("check_primary_keys", ENCOUNTER_DIAGNOSES) >= TASKS
+
+
+def test_source_links_are_paired_in_tasks_of_bounded_size(most_tasks):
+    assert most_tasks("top_pairs_source", ENCOUNTER_DIAGNOSES) >= TASKS

@@ -51,8 +51,8 @@ def top_pairs_by_specialty(spark: SparkSession, source: Source, top: int = 20) -
 
 def source_pairs(source: Tables) -> Pairs:
     sides = (links_with_code(source, bridge).select("encounter_id", bridge.dimension.label) for bridge in BRIDGES)
-    wide = find_wide_groups([source.read(bridge.links) for bridge in BRIDGES], "encounter_id")
-    return Pairs(*sides, "encounter_id", wide_groups=wide)
+    links = [source.read(bridge.links) for bridge in BRIDGES]
+    return Pairs(*sides, "encounter_id", wide_groups=find_wide_groups(links, "encounter_id"), tasks=tasks_for(*links))
 
 
 def star_pairs(
