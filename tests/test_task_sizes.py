@@ -51,3 +51,7 @@ def test_keys_are_counted_in_tasks_of_bounded_size(most_tasks):
 
 def test_source_links_are_paired_in_tasks_of_bounded_size(most_tasks):
     assert most_tasks("top_pairs_source", ENCOUNTER_DIAGNOSES) >= TASKS
+
+
+def test_revenue_is_split_over_diagnoses_in_tasks_of_bounded_size(most_tasks):
+    assert most_tasks("revenue_by_diagnosis", ENCOUNTER_DIAGNOSES) >= TASKS

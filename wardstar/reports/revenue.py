@@ -177,18 +177,21 @@ def revenue_by_diagnosis(spark: SparkSession, source: Source) -> DataFrame:
     Leftover cents go to the primary diagnosis, and encounters without diagnoses to a null code.
     """
     star = open_star(spark, source, LoadOptions(measures=(BILLING,), bridges=(schema.DIAGNOSES,)))
+    tasks = tasks_for(*(rows_behind(star, table) for table in (schema.FACT_ENCOUNTERS, schema.BRIDGE_DIAGNOSES)))
     # The bridge has one row per encounter and diagnosis, so the code list bounds these windows.
     encounter = Window.partitionBy("encounter_key")
     by_sequence = encounter.orderBy(F.asc_nulls_last("diagnosis_sequence"), "diagnosis_id")
     links = (
         links_to_join(star, schema.DIAGNOSES)
         .join(star.read(schema.DIM_DIAGNOSIS), "diagnosis_key")
+        .repartition(tasks, "encounter_key")
         .withColumns({"links": F.count("*").over(encounter), "position": F.row_number().over(by_sequence)})
     )
     cents, parts = (F.col("total_allowed_amount") * 100).cast("long"), F.coalesce("links", F.lit(1))
     share = div(cents, parts) + F.when(F.col("position") == 1, cents % parts).otherwise(0)
     return (
         star.read(schema.FACT_ENCOUNTERS)
+        .repartition(tasks, "encounter_key")
         .join(links, "encounter_key", "left")
         .groupBy("icd10_code")
         .agg(
