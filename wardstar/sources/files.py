@@ -11,6 +11,9 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Parquet options for tables of ids, which Snappy leaves with most of their redundancy.
+COMPACT = {"compression": "zstd"}
+
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 # A longer answer from the JVM is sent in two packets, and the second waits some 40 ms for an acknowledgement.
@@ -116,16 +119,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return Folder(spark, shared).temporary_subfolder(label)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, **options: str) -> DataFrame:
     """Write rows to shared scratch space and read them back.
 
     This cuts the lineage in a way that survives the loss of any executor, and later passes read
     only the columns they need.
     """
-    return append_to(scratch_folder(rows.sparkSession, label), rows)
+    return append_to(scratch_folder(rows.sparkSession, label), rows, **options)
 
 
-def append_to(folder: str, rows: DataFrame) -> DataFrame:
+def append_to(folder: str, rows: DataFrame, **options: str) -> DataFrame:
     """Add rows to a scratch folder, which may outlast the scope that they come from. Returns all that it holds."""
-    rows.write.mode("append").parquet(folder)
+    rows.write.options(**options).mode("append").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

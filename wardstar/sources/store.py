@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.sources.catalog import refresh_namespaces
-from wardstar.sources.files import Folder, scratch_folder, scratch_scope
+from wardstar.sources.files import COMPACT, Folder, scratch_folder, scratch_scope
 from wardstar.sources.table import WRITE_ID, Table
 
 # A merge broadcasts the keys of at most this many changes.
@@ -199,11 +199,11 @@ class Draft(Snapshot):
         folder = self.root.new_subfolder(table.name, f"{WRITE_ID}=v{self.version + 1}-")
         path = self.root.uri(table.name, folder)
         if not table.partitioning:
-            rows.write.parquet(path, mode="append")
+            rows.write.parquet(path, mode="append", **COMPACT)
             return [folder]
         column = table.partitioning.column
-        rows = rows.select("*", table.partitioning.value())
-        rows.sortWithinPartitions(column, *table.sorted_by).write.parquet(path, mode="append", partitionBy=column)
+        rows = rows.select("*", table.partitioning.value()).sortWithinPartitions(column, *table.sorted_by)
+        rows.write.parquet(path, mode="append", partitionBy=column, **COMPACT)
         return self._partition_folders(table.name, folder)
 
 

@@ -16,7 +16,7 @@ from wardstar.functions.rows import first_match
 from wardstar.operators.relational import any_of, join_totals, look_up, not_matching, present
 from wardstar.operators.skew import HotKeys
 from wardstar.session import run_together
-from wardstar.sources.files import materialize
+from wardstar.sources.files import COMPACT, materialize
 from wardstar.sources.hospital import BILLING, ENCOUNTER_DIAGNOSES, ENCOUNTER_PROCEDURES, ENCOUNTERS
 from wardstar.sources.store import Draft, Snapshot, partitions_of
 from wardstar.sources.table import Table, Tables
@@ -163,7 +163,7 @@ def add_encounters(draft: Draft, source: Tables) -> DataFrame:
     """
     options, earlier_key = LoadOptions.of(draft), last_key(draft, FACT_ENCOUNTERS)
     earlier_folders = draft.create(FACT_ENCOUNTERS).partitions(FACT_ENCOUNTERS)
-    keyed = materialize(look_up_keys(source.read(ENCOUNTERS), draft, salted=True), "keyed-encounters")
+    keyed = materialize(look_up_keys(source.read(ENCOUNTERS), draft, salted=True), "keyed-encounters", **COMPACT)
     incomplete = keyed.where(~loads()).withColumn("reason", refusal_reason())
     if options.keep_unknown:
         accepted, set_aside = keyed.fillna(UNKNOWN_KEY, REQUIRED_KEYS), UNRESOLVED_ENCOUNTERS
