@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, in_order
 from wardstar.llm.corpus import DOCUMENTS, read
 from wardstar.llm.jobs import text_probabilities
 from wardstar.llm.suffix_tree import Growth, fit_suffix_tree, score_texts
-from wardstar.sources.files import scratch_folder
+from wardstar.sources.files import Folder
 
 END = None
 PHRASES = ["red fox runs far", "old fox sleeps", "Red fox runs far", "old dog runs home", "and", "or", "so"]
@@ -103,11 +103,11 @@ def test_scores_depend_neither_on_waves_nor_on_buckets(spark, monkeypatch):
     assert_same_rows(in_order(scores), [(n, *plain.root_figures(text), plain.score(text)) for n, text in rows])
 
 
-def test_only_the_tree_and_the_scores_stay_on_disk(spark):
-    shared = Path(scratch_folder(spark, "probe").removeprefix("file:")).parent
-    before, docs = set(shared.iterdir()), documents(spark, enumerate(TRAINING))
+def test_only_the_tree_and_the_scores_stay_on_disk(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("wardstar.sources.files.Folder", lambda session, _: Folder(session, tmp_path))
+    docs = documents(spark, enumerate(TRAINING))
     scores = score_texts(fit_suffix_tree(docs, Growth(max_context=1, head_share=0.02)), docs)
-    kept = sorted(folder.name.split("-")[1] for folder in set(shared.iterdir()) - before)
+    kept = sorted(folder.name.split("-")[1] for folder in tmp_path.iterdir())
     assert kept == ["retained", "scores", "sequences", "vocabulary"] and scores.count() == len(TRAINING)
 
 

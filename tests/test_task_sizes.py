@@ -55,3 +55,11 @@ def test_source_links_are_paired_in_tasks_of_bounded_size(most_tasks):
 
 def test_revenue_is_split_over_diagnoses_in_tasks_of_bounded_size(most_tasks):
     assert most_tasks("revenue_by_diagnosis", ENCOUNTER_DIAGNOSES) >= TASKS
+
+
+def test_both_forms_are_reconciled_in_tasks_of_bounded_size(most_tasks):
+    assert most_tasks("reconcile_code_pairs", ENCOUNTER_DIAGNOSES) >= TASKS
+
+
+def test_bridge_rows_are_paired_in_tasks_of_bounded_size(most_tasks):
+    assert most_tasks("top_pairs_star") >= TASKS
