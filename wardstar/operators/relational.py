@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A set of ids is broadcast if it has about this many blocks at most, which is 32 MB of bits.
+MAX_BROADCAST_BLOCKS = 500_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
@@ -53,9 +57,58 @@ def within_span(rows: DataFrame, others: DataFrame, *ids: str) -> DataFrame:
     return rows.where(any_of(F.col(name).between(*span) for name, span in zip(ids, spans)))
 
 
+@dataclass(frozen=True)
+class IdSet:
+    """The non-null values of an integer `key`, by which other rows are filtered where they lie.
+
+    As bitmaps of 512 consecutive ids each, even a large table's ids are often `compact` enough to send to
+    every task. If they are too many or too scattered for that, they are joined. Both ways are exact.
+    """
+
+    ids: DataFrame
+    key: str
+    span: tuple[int | None, int | None]
+    compact: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str) -> IdSet:
+        """Reads the key column right away and again for each use, so pass written rows."""
+        ids = rows.select(key).where(present(key))
+        lowest, highest, blocks = ids.agg(F.min(key), F.max(key), F.approx_count_distinct(_block(key), 0.1)).first()
+        return cls(ids, key, (lowest, highest), blocks <= MAX_BROADCAST_BLOCKS)
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The rows whose id is in the set, read only within its span."""
+        return self._join(rows.where(F.col(self.key).between(*self.span)), "left_semi")
+
+    def not_matching(self, rows: DataFrame) -> DataFrame:
+        """The rows whose id is null or not in the set."""
+        return self._join(rows, "left_anti")
+
+    def marked(self, rows: DataFrame, name: str) -> DataFrame:
+        """All rows, with a column that is true if their id is in the set, and null if not."""
+        return self._join(rows, "left").withColumnRenamed("_member", name)
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        member = F.lit(True).alias("_member")
+        if self.span[0] is None:
+            return rows.join(self.ids.select("*", member).limit(0), self.key, how)
+        if not self.compact:
+            return rows.join(summarize(self.ids, [self.key], member), self.key, how)
+        word, bit = f"int(shiftright(`{self.key}`, 6) & 7)", f"shiftleft(1L, int(`{self.key}` & 63))"
+        words = ", ".join(f"bit_or(if({word} = {number}, {bit}, 0L))" for number in range(8))
+        blocks = self.ids.groupBy(_block(self.key).alias("_block")).agg(F.expr(f"array({words}) AS _words"), member)
+        held = (_block(self.key) == F.col("_block")) & F.expr(f"(_words[{word}] & {bit}) != 0")
+        return rows.join(F.broadcast(blocks), held, how).drop("_block", "_words")
+
+
+def _block(key: str) -> Column:
+    return F.expr(f"shiftright(bigint(`{key}`), 9)")
+
+
 def look_up(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows whose id occurs in a batch, read only within the batch's span. The batch is evaluated twice."""
-    return matching(within_span(rows, batch, key), batch, key)
+    return IdSet.of(batch, key).matching(rows)
 
 
 def sort_summary(summary: DataFrame, *order: Column) -> DataFrame:

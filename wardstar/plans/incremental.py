@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wardstar.functions.dates import day_literal, midnight
 from wardstar.functions.numbers import MONEY_TOTAL
-from wardstar.sources.files import materialize, scratch_scope
+from wardstar.sources.files import COMPACT, materialize, scratch_scope
 from wardstar.sources.hospital import BILLING, ENCOUNTERS
 from wardstar.sources.readers import Source, open_source
 from wardstar.sources.store import Draft, Snapshot, open_store
@@ -71,7 +71,7 @@ def stage_increment(current: Snapshot, source: Tables, end: date) -> Draft:
 
     in_period = (F.col("encounter_date") >= midnight(start)) & (F.col("encounter_date") < midnight(end))
     # Once written, the period's size is known, so Spark can look it up in the fact without a shuffle.
-    encounters = materialize(source.read(ENCOUNTERS).where(in_period), "period")
+    encounters = materialize(source.read(ENCOUNTERS).where(in_period), "period", **COMPACT)
     arrivals = new_arrivals(draft, source, encounters, months_of(encounters))
     one_row = draft.spark.range(1, numPartitions=1)
     period = one_row.select(day_literal(start).alias("first_day"), day_literal(end - ONE_DAY).alias("last_day"))
@@ -85,8 +85,8 @@ def stage_increment(current: Snapshot, source: Tables, end: date) -> Draft:
 def _add_period_claims(draft: Draft, source: Tables, start: date, end: date) -> int:
     """Count or quarantine the period's claims on older encounters. Returns the number of fact rows changed."""
     in_period = (F.col("claim_date") >= day_literal(start)) & (F.col("claim_date") < day_literal(end))
-    claims = materialize(source.read(BILLING).where(in_period), "period-claims")
-    facts = materialize(facts_of(draft, claims), "touched-facts")
+    claims = materialize(source.read(BILLING).where(in_period), "period-claims", **COMPACT)
+    facts = materialize(facts_of(draft, claims), "touched-facts", **COMPACT)
     quarantine_claims(draft, source, claims, facts, due=start)
     return refresh_claims(draft, source, facts).count()
 

@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstar.operators.relational import any_of
+from wardstar.operators.relational import any_of, look_up
 from wardstar.plans.table_loads import load_dimensions
 from wardstar.sources.files import materialize
 from wardstar.sources.hospital import PROVIDER_CHANGES, PROVIDERS
@@ -59,7 +59,7 @@ def _repaired_facts(warehouse: Snapshot) -> DataFrame:
     )
     repairs = {key: F.when(F.col(key) == UNKNOWN_KEY, F.col("found")[key]) for key in REPAIRABLE_KEYS}
     return (
-        warehouse.read(FACT_ENCOUNTERS)
+        look_up(warehouse.read(FACT_ENCOUNTERS), warehouse.read(UNRESOLVED_ENCOUNTERS), "encounter_id")
         .join(found, "encounter_id")
         .where(any_of(repair.isNotNull() for repair in repairs.values()))
         .withColumns({key: F.coalesce(repair, key) for key, repair in repairs.items()})

@@ -11,19 +11,19 @@ from pyspark.sql import functions as F
 
 from wardstar.functions.dates import date_key, day_literal, midnight
 from wardstar.operators.relational import (
+    IdSet,
     latest_per_key,
     look_up,
     matching,
     not_matching,
     present,
-    summarize,
     union_all,
     within_span,
 )
 from wardstar.operators.skew import join_salted
 from wardstar.operators.temporal import date_span
 from wardstar.session import run_together
-from wardstar.sources.files import materialize
+from wardstar.sources.files import COMPACT, materialize
 from wardstar.sources.hospital import BILLING, BILLING_FEED, ENCOUNTERS
 from wardstar.sources.readers import Frames
 from wardstar.sources.store import Draft, Snapshot
@@ -65,18 +65,16 @@ def claims_in_force(warehouse: Snapshot, source: Tables, encounters: DataFrame |
     Given written `encounters`, only theirs. Billing is then narrowed first, so for a few encounters
     it is not shuffled, and is read only in their range of ids.
     """
-
-    def narrowed(rows: DataFrame) -> DataFrame:
-        return rows if encounters is None else look_up(rows, encounters, "encounter_id")
-
-    claims = narrowed(claims_before(source.read(BILLING), LoadOptions.of(warehouse).cutoff))
-    if not warehouse.has(CLAIM_CORRECTIONS):
-        return claims
-    corrections = warehouse.read(CLAIM_CORRECTIONS)
+    claims = claims_before(source.read(BILLING), LoadOptions.of(warehouse).cutoff)
+    corrections = warehouse.read(CLAIM_CORRECTIONS) if warehouse.has(CLAIM_CORRECTIONS) else None
     if encounters is None:
-        return current_claims(claims, corrections)
-    corrections = matching(corrections, union_all([claims, narrowed(corrections)]), "billing_id")
-    return matching(current_claims(claims, corrections), encounters, "encounter_id")
+        return claims if corrections is None else current_claims(claims, corrections)
+    wanted = IdSet.of(encounters, "encounter_id")
+    if corrections is None:
+        return wanted.matching(claims)
+    as_billed = IdSet.of(corrections, "billing_id").not_matching(wanted.matching(claims))
+    corrected = newest_versions(look_up(corrections, wanted.matching(corrections), "billing_id"))
+    return as_billed.unionByName(wanted.matching(corrected))
 
 
 def quarantine_claims(draft: Draft, source: Tables, claims: DataFrame, facts: DataFrame, due: date | None) -> None:
@@ -84,10 +82,10 @@ def quarantine_claims(draft: Draft, source: Tables, claims: DataFrame, facts: Da
 
     Claims of encounters dated from `due` on are left to the increment that loads those.
     """
-    refused = not_matching(claims, facts, "encounter_id")
+    refused = IdSet.of(facts, "encounter_id").not_matching(claims)
     if due:
         later = source.read(ENCOUNTERS).where(F.col("encounter_date") >= midnight(due))
-        refused = refused.join(later, "encounter_id", "left_anti")
+        refused = IdSet.of(later, "encounter_id").not_matching(refused)
     draft.append(BILLING.quarantine, refused.withColumn("reason", F.lit("encounter")))
 
 
@@ -128,7 +126,7 @@ def include_billing(draft: Draft, source: Tables) -> Draft:
 
 def refresh_claims(draft: Draft, source: Tables, facts: DataFrame) -> DataFrame:
     """Recompute the revenue of written fact rows, and their rows in the claim fact. Returns those that changed."""
-    claims = materialize(claims_in_force(draft, source, facts), "claims")
+    claims = materialize(claims_in_force(draft, source, facts), "claims", **COMPACT)
 
     def refresh_claim_fact() -> None:
         if draft.has(FACT_CLAIMS):
@@ -146,7 +144,7 @@ def claim_revisions(draft: Draft, messages: DataFrame) -> tuple[DataFrame, DataF
     applied = look_up(draft.create(CLAIM_CORRECTIONS).read(CLAIM_CORRECTIONS), messages, "billing_id")
     contenders = union_all([messages, applied.withColumn("applied", F.lit(True))])
     winners = latest_per_key(contenders, ["billing_id"], [*MESSAGE_ORDER, "applied"])
-    new = materialize(winners.where(~present("applied")).drop("applied"), "claim-versions")
+    new = materialize(winners.where(~present("applied")).drop("applied"), "claim-versions", **COMPACT)
     return new, applied.join(new, "billing_id", "left_semi")
 
 
@@ -160,7 +158,7 @@ def apply_messages(draft: Draft, source: Tables, messages: DataFrame) -> None:
     new, earlier = claim_revisions(draft, messages)
     named = materialize(new.unionByName(earlier).select("billing_id", "encounter_id"), "named-claims")
     billed = _billing_around(source.read(BILLING), named)
-    facts = materialize(facts_of(draft, union_all([named, billed])), "touched-facts")
+    facts = materialize(facts_of(draft, union_all([named, billed])), "touched-facts", **COMPACT)
 
     still_held = draft.create(HELD_CLAIMS).read(HELD_CLAIMS).join(new, "billing_id", "left_anti")
     draft.append(CLAIM_CORRECTIONS, new)
@@ -184,12 +182,12 @@ def _billing_around(billing: DataFrame, named: DataFrame) -> DataFrame:
     """
     rows = within_span(billing, named, *named.columns)
     for key in named.columns:
-        rows = rows.join(summarize(named, [key], F.count("*").alias(f"by_{key}")), key, "left")
-    rows = materialize(rows.where(present("by_billing_id") | present("by_encounter_id")), "billed-claims")
+        rows = IdSet.of(named, key).marked(rows, f"by_{key}")
+    rows = materialize(rows.where(present("by_billing_id") | present("by_encounter_id")), "billed-claims", **COMPACT)
     moved = rows.where(present("encounter_id") & ~present("by_encounter_id"))
     if moved.isEmpty():
         return rows
-    left_behind = look_up(billing, moved, "encounter_id")
+    left_behind = materialize(look_up(billing, moved, "encounter_id"), "left-claims", **COMPACT)
     return union_all([rows.where(present("by_encounter_id")), left_behind])
 
 

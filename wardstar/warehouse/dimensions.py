@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wardstar.functions.clinical import age_group, age_years
 from wardstar.functions.dates import day_literal
 from wardstar.operators.ordered import number_rows
-from wardstar.operators.relational import present
+from wardstar.operators.relational import IdSet, present
 from wardstar.sources.files import materialize
 from wardstar.sources.store import Draft, Snapshot
 from wardstar.sources.table import Table, Tables
@@ -63,7 +63,11 @@ def add_members(draft: Draft, source: Tables, dimension: Dimension) -> None:
     table, options = dimension.table, LoadOptions.of(draft)
     needs_unknown = options.keep_unknown and not draft.has(table)
     stored = draft.create(table).read(table)
-    new = members(source, dimension, options.load_date).join(stored, dimension.natural_key, "left_anti")
+    known = members(source, dimension, options.load_date)
+    if dimension is PATIENT and last_key(draft, table):
+        new = IdSet.of(stored, dimension.natural_key).not_matching(known)
+    else:
+        new = known.join(stored, dimension.natural_key, "left_anti")
     if last_key(draft, table):
         # Numbering reads its input several times, and only into an empty dimension is that input a plain scan.
         new = materialize(new, "new-members")

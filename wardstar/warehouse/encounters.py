@@ -18,7 +18,7 @@ from wardstar.operators.skew import HotKeys
 from wardstar.session import run_together
 from wardstar.sources.files import COMPACT, materialize
 from wardstar.sources.hospital import BILLING, ENCOUNTER_DIAGNOSES, ENCOUNTER_PROCEDURES, ENCOUNTERS
-from wardstar.sources.store import Draft, Snapshot, partitions_of
+from wardstar.sources.store import MAX_BROADCAST_KEYS, Draft, Snapshot, partitions_of
 from wardstar.sources.table import Table, Tables
 from wardstar.warehouse.dimensions import key_map, last_key, with_new_keys
 from wardstar.warehouse.options import LoadOptions
@@ -80,6 +80,7 @@ def look_up_keys(encounters: DataFrame, star: Tables, salted: bool = False) -> D
 
     Shared records, such as the unidentified patient and the duty account, have a large part of all
     encounters. If `salted`, they are searched for first, and their encounters are spread over all tasks.
+    A stored roster that is known to be small is broadcast instead.
     """
     own = {
         "encounter_date_key": date_key("encounter_date"),
@@ -88,10 +89,14 @@ def look_up_keys(encounters: DataFrame, star: Tables, salted: bool = False) -> D
         "is_inpatient_flag": F.coalesce(is_inpatient(), F.lit(False)),
     }
     people = {"patient_id": key_map(star, PATIENT), "provider_id": provider_keys(star)}
-    searches = [partial(HotKeys.of, encounters, key) for key in people]
-    shared = run_together(encounters.sparkSession, searches) if salted else [HotKeys(key, ()) for key in people]
+    few_providers = isinstance(star, Snapshot) and 0 < last_key(star, DIM_PROVIDER) <= MAX_BROADCAST_KEYS
+    joined = ["patient_id"] if few_providers else list(people)
+    searches = [partial(HotKeys.of, encounters, key) for key in joined]
+    shared = run_together(encounters.sparkSession, searches) if salted else [HotKeys(key, ()) for key in joined]
     for hot in shared:
         encounters = hot.join(encounters, people[hot.key], "encounter_id", "left")
+    if few_providers:
+        encounters = encounters.join(F.broadcast(people["provider_id"]), "provider_id", "left")
     return (
         encounters.join(key_map(star, DEPARTMENT), "department_id", "left")
         .join(key_map(star, ENCOUNTER_TYPE), "encounter_type", "left")

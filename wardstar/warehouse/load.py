@@ -15,12 +15,12 @@ from wardstar.functions.dates import midnight
 from wardstar.operators.constraints import broken_constraints
 from wardstar.operators.relational import look_up, matching, not_matching, present
 from wardstar.session import run_together
-from wardstar.sources.files import materialize, scratch_scope
+from wardstar.sources.files import COMPACT, materialize, scratch_scope
 from wardstar.sources.hospital import BILLING, ENCOUNTERS
 from wardstar.sources.readers import Frames, Source, open_source
 from wardstar.sources.store import Draft, Snapshot, open_store
 from wardstar.sources.table import Table, Tables
-from wardstar.warehouse.bridges import add_links, note_wide_encounters
+from wardstar.warehouse.bridges import add_links, note_wide_encounters, waiting_encounters
 from wardstar.warehouse.calendar import extend_calendar, table_spans
 from wardstar.warehouse.claims import add_claims, claims_before, claims_in_force
 from wardstar.warehouse.dimensions import add_members, quarantine_unlabelled
@@ -61,8 +61,9 @@ def add_facts(draft: Draft, source: Tables) -> None:
 def add_bridges(draft: Draft, source: Tables, facts: DataFrame | None = None) -> None:
     """Add the source's links to these fact rows, or to all."""
     facts = draft.read(FACT_ENCOUNTERS) if facts is None else facts
-    steps = [partial(add_links, draft, source, bridge, facts) for bridge in LoadOptions.of(draft).bridges]
-    if steps:
+    if bridges := LoadOptions.of(draft).bridges:
+        waiting = waiting_encounters(draft, source, facts)
+        steps = [partial(add_links, draft, source, bridge, facts, waiting) for bridge in bridges]
         note_wide_encounters(draft, run_together(draft.spark, steps))
 
 
@@ -156,12 +157,12 @@ def new_arrivals(draft: Draft, source: Tables, encounters: DataFrame, months: Co
 
     Given the encounters' `months`, no other part of the fact is searched for them.
     """
-    new = materialize(never_loaded(encounters, draft, months), "new-encounters")
+    new = materialize(never_loaded(encounters, draft, months), "new-encounters", **COMPACT)
 
     def rows_of(child: Table) -> tuple[str, DataFrame]:
         if child is BILLING:
-            return child.name, materialize(claims_in_force(draft, source, new), child.name)
-        return child.name, materialize(look_up(source.read(child), new, "encounter_id"), child.name)
+            return child.name, materialize(claims_in_force(draft, source, new), child.name, **COMPACT)
+        return child.name, materialize(look_up(source.read(child), new, "encounter_id"), child.name, **COMPACT)
 
     children = run_together(draft.spark, [partial(rows_of, child) for child in LoadOptions.of(draft).child_tables])
     return Frames(draft.spark, {ENCOUNTERS.name: new, **dict(children)}, fallback=source)
