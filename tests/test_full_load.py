@@ -67,6 +67,15 @@ def test_an_overlong_name_refuses_only_a_load_that_checks_lengths(spark, tmp_pat
     assert load_warehouse(spark, export, location, options, run_id="lengths").version == 1
 
 
+def test_an_overlong_text_refuses_the_load_before_the_fact_is_written(spark, tmp_path):
+    export = clinic_with(tmp_path / "export", {hospital.PROVIDERS: [(77, "x" * 101, None, "y" * 21, None, None)]})
+    with pytest.raises(LoadRefused) as refusal:
+        load_warehouse(spark, export, str(tmp_path / "warehouse"), check_lengths=True)
+    assert refusal.value.violations == {"dim_provider: first_name fits 100": 1, "dim_provider: credential fits 20": 1}
+    written = {folder.name for folder in (tmp_path / "warehouse").iterdir()}
+    assert schema.DIM_PROVIDER.name in written and schema.FACT_ENCOUNTERS.name not in written
+
+
 def test_a_stopped_run_starts_over_if_its_source_has_changed(spark, tmp_path):
     export = write_export(tmp_path, hospitals.clinic())
     stopped = load.stage_load(spark, export, REVENUE_ONLY, run_id="nightly", last_stage="fact")

@@ -51,7 +51,7 @@ def load_warehouse(
         violations = strict_violations(open_source(spark, source))
         if any(violations.values()):
             raise LoadRefused(violations)
-    draft = stage_load(spark, source, options, warehouse, run_id=run_id)
+    draft = stage_load(spark, source, options, warehouse, run_id=run_id, check_lengths=check_lengths)
     validate(draft, check_lengths=check_lengths)
     if BILLING in options.measures:
         load_claim_fact(draft, open_source(spark, source))

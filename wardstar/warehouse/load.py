@@ -5,15 +5,15 @@ Every stage adds to what a draft already holds, so a full load is an increment t
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.functions.dates import midnight
-from wardstar.operators.constraints import broken_constraints
-from wardstar.operators.relational import look_up, matching, not_matching, present
+from wardstar.operators.constraints import broken_constraints, overlong_texts
+from wardstar.operators.relational import look_up, matching, not_matching, present, union_all
 from wardstar.session import run_together
 from wardstar.sources.files import COMPACT, materialize, scratch_scope
 from wardstar.sources.hospital import BILLING, ENCOUNTERS
@@ -93,11 +93,13 @@ def stage_load(
     *,
     run_id: str | None = None,
     last_stage: str = "bridges",
+    check_lengths: bool = False,
 ) -> Draft:
     """Write a new warehouse up to `last_stage`, with keys from 1, and leave it unpublished.
 
     With a `run_id`, every finished stage is recorded, and a later call with the same id picks up after
-    it. If the source's rows have changed in between, that call starts over instead.
+    it. If the source's rows have changed in between, that call starts over instead. With `check_lengths`,
+    an overlong text raises `LoadRefused` as soon as the dimensions, which hold all texts, are written.
     """
     current, tables = open_store(spark, warehouse), open_source(spark, source)
     draft = current.start_over(run_id)
@@ -109,6 +111,8 @@ def stage_load(
     finished = options.record_in(draft).properties.setdefault("finished_stages", [])
 
     for name in list(STAGES)[len(finished) : list(STAGES).index(last_stage) + 1]:
+        if check_lengths and name == "fact":
+            _refuse_overlong_texts(draft)
         with scratch_scope():
             STAGES[name](draft, tables)
         finished.append(name)
@@ -117,6 +121,13 @@ def stage_load(
     return draft
 
 
+def _refuse_overlong_texts(draft: Draft) -> None:
+    """If a text is too long, raise `LoadRefused` with everything that the dimensions break."""
+    tables = [dimension.table for dimension in LoadOptions.of(draft).dimensions]
+    if union_all(overlong_texts(draft.read(table), table) for table in tables).count():
+        validate(draft, tables, check_lengths=True)
+
+
 def _fingerprint(source: Tables, options: LoadOptions) -> list[str]:
     """A checksum of each table that a load reads, whatever its files or the order of its rows."""
 
@@ -136,9 +147,10 @@ def start_apart(spark: SparkSession, location: str | None) -> Draft:
     return current.start_over()
 
 
-def validate(warehouse: Snapshot, *, check_lengths: bool = False) -> None:
+def validate(warehouse: Snapshot, tables: Sequence[Table] = (), *, check_lengths: bool = False) -> None:
     """Raise `LoadRefused` if a stored table breaks a key, required column, reference or, if asked, length limit."""
     options = LoadOptions.of(warehouse)
+    tables = tables or options.star_tables
 
     def broken(table: Table) -> list[tuple[str, int]]:
         rows = warehouse.read(table)
@@ -147,7 +159,7 @@ def validate(warehouse: Snapshot, *, check_lengths: bool = False) -> None:
         counts = broken_constraints(rows, table, warehouse, lengths=check_lengths).collect()
         return [(f"{table.name}: {constraint}", count) for constraint, count in counts]
 
-    found = run_together(warehouse.spark, [partial(broken, table) for table in reversed(options.star_tables)])
+    found = run_together(warehouse.spark, [partial(broken, table) for table in reversed(tables)])
     if violations := {name: count for per_table in found for name, count in per_table}:
         raise LoadRefused(violations)
 
