@@ -12,7 +12,7 @@ from wardstar.sources import catalog, hospital
 from wardstar.sources.catalog import register_tables
 from wardstar.sources.files import scratch_folder, scratch_scope
 from wardstar.sources.readers import FORMAT_OPTIONS, Export, Namespace, open_source
-from wardstar.sources.store import open_store
+from wardstar.sources.store import Draft, open_store
 from wardstar.sources.table import Field, Partitioning, Table
 
 NOTES = Table("notes", "It's a note.", (Field("id", "bigint"), Field("text", "string"), Field("n", "int", default="0")))
@@ -66,6 +66,20 @@ def test_merge_rewrites_only_the_partitions_it_touches(spark, store, monkeypatch
     assert [folder.rpartition("/")[2] for folder in merged.unused_folders()] == ["month=202402"]
 
 
+@pytest.mark.parametrize("blocks", [0, 100], ids=["scattered", "compact"])
+def test_a_large_merge_shuffles_the_rows_that_stay_only_if_its_keys_are_scattered(
+    strained, store, monkeypatch, capsys, blocks
+):
+    monkeypatch.setattr("wardstar.sources.store.MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr("wardstar.operators.relational.MAX_BROADCAST_BLOCKS", blocks, raising=False)
+    write = Draft._write
+    monkeypatch.setattr(Draft, "_write", lambda draft, table, rows: rows.explain() or write(draft, table, rows))
+    changes = frame(strained, VISITS.schema, [(2, FEBRUARY, "new"), (5, FEBRUARY, "e")])
+    merged = open_store(strained, store.location).edit().merge(VISITS, changes)
+    assert ("hashpartitioning(id" in capsys.readouterr().out) == (blocks == 0)
+    assert rows_of(merged.read(VISITS), "id", "text") == [(1, "a"), (2, "new"), (3, "c"), (4, "d"), (5, "e")]
+
+
 def test_compaction_keeps_the_rows(spark, store):
     visit = frame(spark, VISITS.schema, [(5, JANUARY, "e")])
     draft = store.edit().append(NOTES, spark.range(2, 4)).append(VISITS, visit)

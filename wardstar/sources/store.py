@@ -23,11 +23,13 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardstar.operators.bitmaps import INTEGER_TYPES
+from wardstar.operators.relational import IdSet
 from wardstar.sources.catalog import refresh_namespaces
 from wardstar.sources.files import COMPACT, Folder, scratch_folder, scratch_scope
 from wardstar.sources.table import WRITE_ID, Table
 
-# A merge broadcasts the keys of at most this many changes.
+# A merge broadcasts the keys of at most this many changes, unless they fit in bitmaps.
 MAX_BROADCAST_KEYS = 1_000_000
 
 PUBLISH_ATTEMPTS = 10
@@ -159,6 +161,8 @@ class Draft(Snapshot):
         if sum(touched.values()) <= MAX_BROADCAST_KEYS:
             # The rows that stay go straight from their old files to new ones, without a shuffle.
             rows = _arranged(table, rows).unionByName(stored.join(F.broadcast(keys), list(key), "left_anti"))
+        elif ids := _compact_ids(keys):
+            rows = _arranged(table, rows).unionByName(ids.not_matching(stored))
         else:
             rows = _arranged(table, rows.unionByName(stored.join(keys, list(key), "left_anti")))
         return self._replace_partitions(table, touched, rows)
@@ -234,6 +238,15 @@ def partitions_of(table: Table, rows: DataFrame) -> set[int]:
     return {value for (value,) in rows.select(table.partitioning.value()).distinct().collect()}
 
 
+def _compact_ids(keys: DataFrame) -> IdSet | None:
+    """The keys as a set that every task can hold, if they are one integer column and close enough together."""
+    (name, data_type), *more = keys.dtypes
+    if more or data_type not in INTEGER_TYPES:
+        return None
+    ids = IdSet.of(keys, name)
+    return ids if ids.compact else None
+
+
 def _arranged(table: Table, rows: DataFrame) -> DataFrame:
     """The rows under the table's schema, with small partitions merged and large ones split for even files."""
     rows = table.conform(rows)
