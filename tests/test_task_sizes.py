@@ -8,6 +8,9 @@ from wardstar.operators.sizing import ROWS_PER_TASK_SETTING
 from wardstar.operators.skew import HOT_KEY_ROWS_SETTING
 from wardstar.sources.hospital import ENCOUNTER_DIAGNOSES, ENCOUNTERS
 from wardstar.sources.readers import open_source
+from wardstar.warehouse.options import BRIDGES_ONLY
+from wardstar.warehouse.schema import BRIDGE_DIAGNOSES
+from wardstar.warehouse.star import open_star
 
 TASKS = 40
 
@@ -63,3 +66,9 @@ def test_both_forms_are_reconciled_in_tasks_of_bounded_size(most_tasks):
 
 def test_bridge_rows_are_paired_in_tasks_of_bounded_size(most_tasks):
     assert most_tasks("top_pairs_star") >= TASKS
+
+
+def test_a_bridge_is_derived_from_the_source_in_tasks_of_bounded_size(spark, messy_export):
+    session, links = spark.newSession(), open_source(spark, messy_export).read(ENCOUNTER_DIAGNOSES).count()
+    session.conf.set(ROWS_PER_TASK_SETTING, links // TASKS)
+    assert open_star(session, messy_export, BRIDGES_ONLY).read(BRIDGE_DIAGNOSES).rdd.getNumPartitions() >= TASKS

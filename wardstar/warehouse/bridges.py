@@ -39,24 +39,24 @@ def _with_code_keys(links: DataFrame, bridge: Bridge, star: Tables) -> DataFrame
     return keyed.withColumn("procedure_date_key", date_key(detail)) if bridge is PROCEDURES else keyed
 
 
-def resolve_links(links: DataFrame, bridge: Bridge, star: Tables, facts: DataFrame) -> DataFrame:
-    """The first links with their encounter's keys, which are null if the encounter is not among the `facts`."""
-    keys = facts.select("encounter_id", "encounter_key", "encounter_date_key")
-    return first_links(links, bridge, star).join(keys, "encounter_id", "left")
-
-
 def link_loads(bridge: Bridge) -> Column:
-    """Whether a row of `resolve_links` belongs in the bridge."""
+    """Whether a first link has both of the keys that it needs to be in the bridge."""
     return present(*bridge.table.key)
 
 
 def judge_links(
-    links: DataFrame, bridge: Bridge, star: Tables, facts: DataFrame, waiting: IdSet | None = None
+    links: DataFrame,
+    bridge: Bridge,
+    star: Tables,
+    facts: DataFrame,
+    waiting: IdSet | None = None,
+    fact_tasks: int | None = None,
 ) -> DataFrame:
     """The links with their keys, and the `reason` that keeps each out of the bridge, null if it loads.
 
     One shuffle serves to find repeats and to look up the encounter. A hot encounter is split by code.
     Rows that share the id of a first link are that link, and count once. Links of `waiting` encounters are left out.
+    The `facts` are counted, unless the number of `fact_tasks` that they need is given.
     """
     link_id, encounter_id, code_id, detail = bridge.links.columns
     tasks, place = tasks_for(links), [encounter_id, SALT]
@@ -65,7 +65,7 @@ def judge_links(
     so_far = copies.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = (
         hot.dealt(waiting.not_matching(links) if waiting else links, code_id)
-        .repartition(max(tasks, tasks_for(facts)), *place)
+        .repartition(max(tasks, fact_tasks or tasks_for(facts)), *place)
         .withColumns({"repeated": F.row_number().over(copies) > 1, "first_link": F.min(link_id).over(so_far)})
         .where(~F.col("repeated") | (F.col(link_id) != F.col("first_link")))
         .withColumn(detail, F.when(present(link_id), F.col(detail)))

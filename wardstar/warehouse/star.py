@@ -9,12 +9,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardstar.operators.relational import present
+from wardstar.operators.sizing import tasks_for
 from wardstar.session import run_together
 from wardstar.sources.hospital import ENCOUNTERS
 from wardstar.sources.readers import Source, open_source
 from wardstar.sources.store import Snapshot, open_store
 from wardstar.sources.table import Table, Tables
-from wardstar.warehouse.bridges import first_links, link_loads, resolve_links
+from wardstar.warehouse.bridges import first_links, judge_links, link_loads
 from wardstar.warehouse.calendar import calendar_over, table_spans
 from wardstar.warehouse.dimensions import LARGEST_KEY, members
 from wardstar.warehouse.encounters import loads, look_up_keys, with_measures
@@ -54,8 +56,8 @@ class StarView:
         return facts.withColumn("encounter_key", F.col("encounter_id"))
 
     def _links(self, bridge: Bridge) -> DataFrame:
-        links = self.source.read(bridge.links)
-        return resolve_links(links, bridge, self, self._facts()).where(link_loads(bridge))
+        links, fact_tasks = self.source.read(bridge.links), tasks_for(self.source.read(ENCOUNTERS))
+        return judge_links(links, bridge, self, self._facts(), fact_tasks=fact_tasks).where(~present("reason"))
 
 
 def _number_types(types: DataFrame) -> DataFrame:
