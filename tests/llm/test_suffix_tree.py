@@ -103,6 +103,28 @@ def test_scores_depend_neither_on_waves_nor_on_buckets(spark, monkeypatch):
     assert_same_rows(in_order(scores), [(n, *plain.root_figures(text), plain.score(text)) for n, text in rows])
 
 
+def test_a_tail_of_many_buckets_does_not_multiply_the_rows_of_each_text(spark, monkeypatch):
+    texts = [" ".join(f"w{n}" for n in random.Random(seed).sample(range(400), 40)) for seed in range(200)]
+    docs = documents(spark, enumerate(texts)).coalesce(1)
+    tree = fit_suffix_tree(docs, Growth(max_context=0, head_share=1))
+    made, map_in_arrow = spark.sparkContext.accumulator(0), type(docs).mapInArrow
+
+    def counting(rows, function, schema):
+        def counted(batches):
+            for batch in function(batches):
+                made.add(len(batch))
+                yield batch
+
+        return map_in_arrow(rows, counted, schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", counting)
+    monkeypatch.setattr("wardstar.llm.packed.BUCKET_KEYS", 40)
+    monkeypatch.setattr("wardstar.llm.suffix_tree._RETURNED_AT_ONCE", 100, raising=False)
+    scores, plain = score_texts(tree, docs).drop("score"), PlainTree(texts)
+    assert_same_rows(in_order(scores), [(n, *plain.root_figures(text)) for n, text in enumerate(texts)])
+    assert 0 < made.value <= len(texts)
+
+
 def test_only_the_tree_and_the_scores_stay_on_disk(spark, monkeypatch, tmp_path):
     monkeypatch.setattr("wardstar.sources.files.Folder", lambda session, _: Folder(session, tmp_path))
     docs = documents(spark, enumerate(TRAINING))

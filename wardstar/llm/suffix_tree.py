@@ -40,6 +40,9 @@ _Occurrences = Callable[[list[bytes]], tuple[np.ndarray, ...]]
 # A task adds up the counts of about this many hashes before it hands them to Spark.
 _COUNTED_AT_ONCE = 1 << 22
 
+# A task packs about this many of the sums that it has looked up at a time.
+_RETURNED_AT_ONCE = 1 << 18
+
 # Every wave reads the texts, so there are only a few, and no more than one for this much text.
 _WAVE_BYTES = 1 << 29
 _COUNTING_WAVES = 2
@@ -52,6 +55,7 @@ _MAX_FILTER_CELLS = 1 << 21
 _FILTER_SHIFTS = (46, 52, 58)
 
 _WEIGHT_TYPES = {"key": np.int64, "over_unknown": np.float64, "lift": np.float64}
+_FOUND_TYPES = {"part": np.int64, "place": np.uint16, "known": np.uint32, "over_unknown": float, "lift": float}
 
 
 @dataclass(frozen=True)
@@ -243,10 +247,12 @@ def _score_wave(tree: SuffixTree, head: _Head, tail: DataFrame, docs: DataFrame)
 
     # Frequent sequences were scored in place, so no key of this join is frequent in the training texts.
     together = by_bucket(union_all([tail, walked.select("part", F.inline("rare"))]), head.buckets)
+    buckets = buckets_for(_most_found(walked, lengths, head.buckets))
     found = together.sortWithinPartitions("bucket", F.asc_nulls_first("part")).mapInArrow(
-        _look_up, "part bigint, place int, known bigint, over_unknown double, lift double"
+        _looking_up(buckets), ", ".join(["bucket bigint", *(f"{name} binary" for name in _FOUND_TYPES)])
     )
-    rare = found.groupBy("part", "place").agg(*(F.sum(name).alias(f"rare_{name}") for name in found.columns[2:]))
+    sums = "part bigint, place int, rare_known bigint, rare_over_unknown double, rare_lift double"
+    rare = by_bucket(found, buckets).groupBy("bucket").applyInArrow(_sum_per_text, sums)
 
     def whole(name: str) -> Column:
         return F.col(f"text.{name}") + F.zeroifnull(f"rare_{name}")
@@ -266,27 +272,66 @@ def _as_one_list(rows: pa.RecordBatch) -> pa.ListArray:
     return pa.ListArray.from_arrays([0, len(rows)], rows.to_struct_array())
 
 
-def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _most_found(walked: DataFrame, lengths: int, buckets: int) -> int:
+    """A text gets no more sums from the tail than it has sequences, and at most one from each bucket."""
+    texts = walked.select(F.explode("texts.n_tokens").alias("n_tokens"))
+    return texts.agg(F.zeroifnull(F.sum(F.least(F.col("n_tokens") * lengths, F.lit(buckets))))).first()[0]
+
+
+def _tail_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
     """What each bucket adds to each text. A bucket's row of weights comes first, and the parts stream past it."""
     bucket = None
-    for batch in batches:
-        found = []
-        for row in batch.to_pylist():
-            if row["part"] is None:
-                bucket = row["bucket"]
-                keys, over_unknown, lift = (np.frombuffer(row[name], dtype) for name, dtype in _WEIGHT_TYPES.items())
-                index = pd.Index(keys)
-            elif row["bucket"] == bucket:
-                at = index.get_indexer(np.frombuffer(row["key"], np.int64))
-                places, at = np.frombuffer(row["place"], np.uint16)[at >= 0].astype(np.int32), at[at >= 0]
-                firsts = np.flatnonzero(np.diff(places, prepend=-1))
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        if row["part"] is None:
+            bucket = row["bucket"]
+            keys, over_unknown, lift = (np.frombuffer(row[name], dtype) for name, dtype in _WEIGHT_TYPES.items())
+            index = pd.Index(keys)
+        elif row["bucket"] == bucket:
+            at = index.get_indexer(np.frombuffer(row["key"], np.int64))
+            places, at = np.frombuffer(row["place"], np.uint16)[at >= 0].astype(np.int32), at[at >= 0]
+            if len(firsts := np.flatnonzero(np.diff(places, prepend=-1))):
                 known = np.add.reduceat(over_unknown[at] > 0, firsts, dtype=np.int64)
                 sums = (np.add.reduceat(weights[at], firsts) for weights in (over_unknown, lift))
-                found.append((np.full(len(firsts), row["part"]), places[firsts], known, *sums))
-        if found:
-            parts, places, known, *sums = map(np.concatenate, zip(*found))
-            sums = [np.rint(values / _SUM_UNIT) * _SUM_UNIT for values in sums]
-            yield pa.record_batch([parts, places, known, *sums], ["part", "place", "known", "over_unknown", "lift"])
+                yield np.full(len(firsts), row["part"]), places[firsts], known, *sums
+
+
+def _looking_up(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Send the tail's sums back packed, into `buckets` that each hold all the sums of some parts."""
+
+    def packed(pending: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        columns = map(np.concatenate, zip(*pending))
+        found = {name: values.astype(dtype) for (name, dtype), values in zip(_FOUND_TYPES.items(), columns)}
+        found |= {name: np.rint(found[name] / _SUM_UNIT) * _SUM_UNIT for name in ("over_unknown", "lift")}
+        return pack(scramble(found["part"].view(np.uint64)).view(np.int64), buckets, found)
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending, size = [], 0
+        for sums in _tail_sums(batches):
+            pending.append(sums)
+            size += len(sums[0])
+            if size >= _RETURNED_AT_ONCE:
+                yield packed(pending)
+                pending, size = [], 0
+        if pending:
+            yield packed(pending)
+
+    return look_up
+
+
+def _sum_per_text(found: pa.Table) -> pa.Table:
+    """One row per text of a bucket of packed sums."""
+    part, place, known, over_unknown, lift = (unpack(found[name], dtype) for name, dtype in _FOUND_TYPES.items())
+    numbers, parts = pd.factorize(part)
+    owners, texts = pd.factorize(numbers << 16 | place)
+    return pa.table(
+        {
+            "part": parts[texts >> 16],
+            "place": (texts & 0xFFFF).astype(np.int32),
+            "rare_known": np.bincount(owners, known).astype(np.int64),
+            "rare_over_unknown": np.bincount(owners, over_unknown),
+            "rare_lift": np.bincount(owners, lift),
+        }
+    )
 
 
 def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
