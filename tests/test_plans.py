@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardstar.jobs import JOBS
 from wardstar.operators.relational import later_copies, not_matching
 from wardstar.operators.temporal import Timed, exists_within
+from wardstar.plans.full_load import monthly_control_totals
 from wardstar.reports.readmissions import readmission_rate_source
 from wardstar.reports.stays import length_of_stay_summary
 
@@ -59,6 +60,10 @@ def test_nothing_is_broadcast_unless_spark_has_checked_its_size(strained, sample
         assert "Broadcast" not in plan_of(JOBS[name](strained, sample_export))
 
 
+def test_control_totals_shuffle_days_and_not_encounters(clinic_warehouse, plan_of):
+    assert "hashpartitioning(encounter_key" not in plan_of(monthly_control_totals(clinic_warehouse))
+
+
 def _flag_returns(rows):
     timed = Timed(rows.withColumn("time", F.lit("2024-01-01").cast("date")), "time", "id")
     return exists_within(timed, timed, "key", 30, "returned")

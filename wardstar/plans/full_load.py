@@ -11,7 +11,7 @@ from wardstar.functions.dates import month_from_key
 from wardstar.functions.numbers import total
 from wardstar.functions.rows import each_of, record, small_table
 from wardstar.operators.constraints import length_constraint, repeated_values
-from wardstar.operators.relational import join_totals, present
+from wardstar.operators.relational import IdSet, join_totals, present
 from wardstar.quality.audits import row_counts
 from wardstar.session import run_together
 from wardstar.sources.catalog import default_namespace, keep_listed
@@ -151,12 +151,11 @@ def warehouse_load_restart(spark: SparkSession, source: Source, warehouse: str |
 def monthly_control_totals(warehouse: Snapshot) -> DataFrame:
     """Per encounter month: the fact's rows, their rows in both bridges, and their revenue."""
     bridges = {"diagnosis_links": schema.BRIDGE_DIAGNOSES, "procedure_links": schema.BRIDGE_PROCEDURES}
-    facts = warehouse.read(schema.FACT_ENCOUNTERS)
+    facts, month = warehouse.read(schema.FACT_ENCOUNTERS), month_from_key("encounter_date_key").alias("month_start")
+    amount, loaded = total("total_allowed_amount").alias("total_allowed_amount"), IdSet.of(facts, "encounter_key")
+    days = facts.groupBy("encounter_date_key").agg(F.count("*").alias("fact_rows"), amount)
     for name, table in bridges.items():
-        links = warehouse.read(table).groupBy("encounter_key").agg(F.count("*").alias(name))
-        facts = join_totals(facts, links, ["encounter_key"])
-    return facts.groupBy(month_from_key("encounter_date_key").alias("month_start")).agg(
-        F.count("*").alias("fact_rows"),
-        *(F.sum(name).alias(name) for name in bridges),
-        total("total_allowed_amount").alias("total_allowed_amount"),
-    )
+        # A bridge row carries its encounter's day, so it needs the fact only to know that it has one.
+        links = loaded.matching(warehouse.read(table)).groupBy("encounter_date_key").agg(F.count("*").alias(name))
+        days = join_totals(days, links, ["encounter_date_key"])
+    return days.groupBy(month).agg(*(F.sum(name).alias(name) for name in ("fact_rows", *bridges)), amount)
