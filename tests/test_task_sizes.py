@@ -6,6 +6,7 @@ from tests.support import assert_same_rows, defined_rows, in_order
 from wardstar.jobs import JOBS
 from wardstar.operators.sizing import ROWS_PER_TASK_SETTING
 from wardstar.operators.skew import HOT_KEY_ROWS_SETTING
+from wardstar.plans.report_suite import REPORTS
 from wardstar.sources.hospital import ENCOUNTER_DIAGNOSES, ENCOUNTERS
 from wardstar.sources.readers import open_source
 from wardstar.warehouse.options import BRIDGES_ONLY
@@ -72,3 +73,8 @@ def test_a_bridge_is_derived_from_the_source_in_tasks_of_bounded_size(spark, mes
     session, links = spark.newSession(), open_source(spark, messy_export).read(ENCOUNTER_DIAGNOSES).count()
     session.conf.set(ROWS_PER_TASK_SETTING, links // TASKS)
     assert open_star(session, messy_export, BRIDGES_ONLY).read(BRIDGE_DIAGNOSES).rdd.getNumPartitions() >= TASKS
+
+
+def test_the_report_suite_pairs_links_in_tasks_of_bounded_size(most_tasks):
+    (pairs,) = (report for report in REPORTS if report.name == "top_pairs")
+    assert most_tasks(pairs.source_form.__name__, ENCOUNTER_DIAGNOSES) > TASKS
