@@ -109,13 +109,16 @@ def fit_quality_model(
     known = labels.groupBy("doc_id").agg(F.avg("quality").alias("label")).where("label IS NOT NULL")
     sample = sample_documents(inputs, materialize(matching(known, inputs, "doc_id"), "labels"), max_training_rows, seed)
     schema = "doc_id bigint, label double, statistics array<double>, buckets array<int>, values array<float>"
-    table = sample.mapInArrow(featurise, schema).toArrow().sort_by("doc_id")
-    examples = list(map(Features, *(numpy_rows(table[name]) for name in ("statistics", "buckets", "values"))))
+    table = sample.mapInArrow(featurise, schema).toArrow()
+    collected = list(map(Features, *(numpy_rows(table[name]) for name in ("statistics", "buckets", "values"))))
+    # The examples are views of the table. Sorting the table itself would copy all features twice.
+    by_id = np.argsort(table["doc_id"].to_numpy())
+    examples = [collected[row] for row in by_id]
 
     size = STATISTICS + WORD_BUCKETS + METADATA_BUCKETS
     model = QualityModel(np.zeros(STATISTICS), np.ones(STATISTICS), 0.0, np.zeros(size), np.zeros((size, rank)))
     if examples:
-        _train(model, examples, table["label"].to_numpy(), epochs, rate, penalty, np.random.default_rng(seed))
+        _train(model, examples, table["label"].to_numpy()[by_id], epochs, rate, penalty, np.random.default_rng(seed))
     return model
 
 
