@@ -7,6 +7,8 @@ much in a hash table, and more still when each fans out, so such steps name thei
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
@@ -18,6 +20,10 @@ DEFAULT_ROWS_PER_TASK = 400_000
 # To keep every core busy, a task may get this many times fewer rows.
 _SMALLEST_SHARE = 16
 
+# The compressed bytes of shuffled rows, and of files, that `sized_shuffles` lets Spark put together in one task.
+_MERGED_BYTES = 8 << 20
+_SCANNED_BYTES = 16 << 20
+
 
 def tasks_for(*tables: DataFrame, fan_out: int = 1) -> int:
     """The tasks for a step that makes `fan_out` rows of each of theirs. Counts the rows, so pass plain scans."""
@@ -25,3 +31,27 @@ def tasks_for(*tables: DataFrame, fan_out: int = 1) -> int:
     rows_per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
     needed = union_all(table.select() for table in tables).count() * fan_out / rows_per_task
     return math.ceil(max(needed, min(needed * _SMALLEST_SHARE, spark.sparkContext.defaultParallelism), 1))
+
+
+@contextmanager
+def sized_shuffles(*tables: DataFrame) -> Iterator[None]:
+    """Give every shuffle that runs within the block enough tasks for the rows of these plain scans.
+
+    Unlike a `repartition`, this lets aggregates reduce their rows before the shuffle, and lets Spark split
+    skewed joins. What the session or an enclosing block has set itself stays as it is.
+    """
+    conf, partitions = tables[0].sparkSession.conf, "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    wanted = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": _MERGED_BYTES,
+        "spark.sql.files.maxPartitionBytes": _SCANNED_BYTES,
+    }
+    missing = {name: value for name, value in wanted.items() if conf.get(name, None) is None}
+    if conf.get(partitions, None) is None:
+        missing[partitions] = max(tasks_for(*tables), int(conf.get("spark.sql.shuffle.partitions")))
+    try:
+        for name, value in missing.items():
+            conf.set(name, value)
+        yield
+    finally:
+        for name in missing:
+            conf.unset(name)

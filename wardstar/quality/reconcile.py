@@ -12,10 +12,12 @@ from wardstar.functions.dates import month_from_key, month_start
 from wardstar.functions.numbers import total
 from wardstar.functions.rows import each_of, record
 from wardstar.operators.relational import differences, union_all
+from wardstar.operators.sizing import sized_shuffles
 from wardstar.reports.code_pairs import CODES, PAIR_TABLES, source_pairs, star_pairs
 from wardstar.reports.joins import claims_by_specialty, sum_per_encounter, with_specialty
 from wardstar.reports.readmissions import flag_facts, flag_stays
 from wardstar.reports.volume import MONTHLY_GROUP, monthly_encounters_source, monthly_facts
+from wardstar.sources.files import materialize
 from wardstar.sources.hospital import BILLING, ENCOUNTERS
 from wardstar.sources.readers import Source, open_source
 from wardstar.warehouse.claims import claims_in_force
@@ -37,12 +39,15 @@ def reconcile_monthly_encounters(spark: SparkSession, source: Source, warehouse:
 
 def reconcile_code_pairs(spark: SparkSession, source: Source, warehouse: Source | None = None) -> DataFrame:
     """Every pair of codes, common or not, whose counts differ between the link tables and the bridges."""
-    star = open_mart(spark, warehouse or source, BRIDGES_ONLY, *PAIR_TABLES)
-    return differences(
-        source_pairs(open_source(spark, source)).counts().toDF(*CODES, "source_pair_rows", "source_encounters"),
-        star_pairs(star).counts().toDF(*CODES, "star_pair_rows", "star_encounters"),
-        CODES,
-    )
+    tables = open_source(spark, source)
+    with sized_shuffles(*map(tables.read, BRIDGES_ONLY.child_tables)):
+        star = open_mart(spark, warehouse or source, BRIDGES_ONLY, *PAIR_TABLES)
+        differing = differences(
+            source_pairs(tables).counts().toDF(*CODES, "source_pair_rows", "source_encounters"),
+            star_pairs(star).counts().toDF(*CODES, "star_pair_rows", "star_encounters"),
+            CODES,
+        )
+        return materialize(differing, "differing-pairs")
 
 
 def reconcile_readmissions(spark: SparkSession, source: Source, warehouse: Source | None = None) -> DataFrame:
