@@ -5,9 +5,13 @@ import pytest
 from tests.support import assert_same_rows, defined_rows, in_order
 from wardstar.operators.relational import differences
 from wardstar.operators.sizing import ROWS_PER_TASK_SETTING, sized_shuffles
+from wardstar.plans import report_suite
 from wardstar.quality import reconcile
 from wardstar.sources.hospital import ENCOUNTERS
 from wardstar.sources.readers import open_source
+from wardstar.warehouse import encounters
+from wardstar.warehouse.load import stage_load
+from wardstar.warehouse.options import REVENUE_ONLY
 
 
 @pytest.fixture
@@ -45,3 +49,28 @@ def test_pair_counts_are_summed_and_compared_in_several_tasks(outgrown, messy_ex
     job = reconcile.reconcile_code_pairs
     assert_same_rows(in_order(job(outgrown, messy_export)), defined_rows(job, messy_export))
     assert min(tasks) > 1
+
+
+def test_a_load_rolls_up_measures_in_several_tasks(outgrown, messy_export, monkeypatch):
+    tasks, roll_up = [], encounters.roll_up
+
+    def recording_roll_up(*arguments):
+        tasks.append(roll_up(*arguments).rdd.getNumPartitions())
+        return roll_up(*arguments)
+
+    monkeypatch.setattr(encounters, "roll_up", recording_roll_up)
+    stage_load(outgrown, messy_export, REVENUE_ONLY)
+    assert min(tasks) > 1
+
+
+def test_the_report_suite_aggregates_both_forms_in_several_tasks(outgrown, messy_export, monkeypatch):
+    def source_form(spark, source):
+        counts = open_source(spark, source).read(ENCOUNTERS).groupBy("encounter_id").count()
+        return counts.selectExpr("spark_partition_id() AS task").distinct()
+
+    def star_form(spark, source):
+        return source_form(spark, source)
+
+    monkeypatch.setattr(report_suite, "REPORTS", [report_suite.Report("tasks", source_form, star_form, "task")])
+    monkeypatch.setattr(report_suite, "load_warehouse", lambda spark, source, warehouse: source)
+    assert [row.row_count > 1 for row in report_suite.report_suite_run(outgrown, messy_export).collect()] == [True] * 2

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from wardstar.functions.numbers import total
 from wardstar.operators.relational import union_all
+from wardstar.operators.sizing import sized_shuffles
 from wardstar.plans.full_load import load_warehouse
 from wardstar.reports import code_pairs, readmissions, revenue, volume
 from wardstar.session import run_together
 from wardstar.sources.files import Folder, scratch_folder
-from wardstar.sources.readers import Source
+from wardstar.sources.readers import Source, open_source
 from wardstar.warehouse.load import stage_load
 from wardstar.warehouse.options import EVERYTHING
 
@@ -60,9 +61,10 @@ def report_suite_run(
         query(spark, tables).write.parquet(folder.uri(run, query.__name__))
         return query.__name__, control_column
 
-    saved = run_together(spark, [partial(save, r.source_form, source, r.control_column) for r in REPORTS])
-    star = load_warehouse(spark, source, warehouse)
-    saved += run_together(spark, [partial(save, r.star_form, star, r.control_column) for r in REPORTS])
+    with sized_shuffles(*_activity(spark, source)):
+        saved = run_together(spark, [partial(save, r.source_form, source, r.control_column) for r in REPORTS])
+        star = load_warehouse(spark, source, warehouse)
+        saved += run_together(spark, [partial(save, r.star_form, star, r.control_column) for r in REPORTS])
     for name, _ in saved:
         if name in folder.names(""):
             folder.rename(name, f"{run}/replaced/{name}")
@@ -100,6 +102,10 @@ def report_timing_comparison(
     )
 
 
+def _activity(spark: SparkSession, source: Source) -> list[DataFrame]:
+    return list(map(open_source(spark, source).read, EVERYTHING.activity_tables))
+
+
 def _seconds_to_run(query: Query, spark: SparkSession, tables: Source) -> float:
     """From building the query to its last row. The rows are computed in full and then discarded."""
     started = time.perf_counter()

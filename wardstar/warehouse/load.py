@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wardstar.functions.dates import midnight
 from wardstar.operators.constraints import broken_constraints, overlong_texts
 from wardstar.operators.relational import look_up, matching, not_matching, present, union_all
+from wardstar.operators.sizing import sized_shuffles
 from wardstar.session import run_together
 from wardstar.sources.files import COMPACT, materialize, scratch_scope
 from wardstar.sources.hospital import BILLING, ENCOUNTERS
@@ -110,14 +111,15 @@ def stage_load(
         draft.properties["source"] = fingerprint
     finished = options.record_in(draft).properties.setdefault("finished_stages", [])
 
-    for name in list(STAGES)[len(finished) : list(STAGES).index(last_stage) + 1]:
-        if check_lengths and name == "fact":
-            _refuse_overlong_texts(draft)
-        with scratch_scope():
-            STAGES[name](draft, tables)
-        finished.append(name)
-        if run_id:
-            draft.save_progress(run_id)
+    with sized_shuffles(*map(tables.read, options.activity_tables)):
+        for name in list(STAGES)[len(finished) : list(STAGES).index(last_stage) + 1]:
+            if check_lengths and name == "fact":
+                _refuse_overlong_texts(draft)
+            with scratch_scope():
+                STAGES[name](draft, tables)
+            finished.append(name)
+            if run_id:
+                draft.save_progress(run_id)
     return draft
 
 
