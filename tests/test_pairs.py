@@ -56,6 +56,30 @@ def test_most_common(sides, top):
     assert in_order(Pairs(*sides, "group").most_common(top)) == brute_force()[:top]
 
 
+@pytest.mark.parametrize("top", [1, 4, 8])
+def test_a_large_ranking_is_exact_even_if_too_few_items_were_tried_first(spark, sides, monkeypatch, top):
+    monkeypatch.setattr(pairs, "ITEMS_PER_PLACE", 1)
+    paired = Pairs(*sides, "group", tasks=spark.sparkContext.defaultParallelism + 1)
+    assert in_order(paired.most_common(top)) == brute_force()[:top]
+
+
+def test_items_that_only_repeat_within_a_group_do_not_hide_the_most_common_pair(spark):
+    rows = [(item, item) for item in range(7) for _ in range(10 + item)] + [(group, None) for group in range(20, 23)]
+    left, right = (frame(spark, f"group bigint, {side} int", rows) for side in ("left", "right"))
+    paired = Pairs(left, right, "group", wide_groups=[], tasks=spark.sparkContext.defaultParallelism + 1)
+    assert in_order(paired.most_common(1)) == [(None, None, 3, 3)]
+
+
+def test_a_large_ranking_does_not_pair_items_that_are_too_rare_for_it(spark, monkeypatch):
+    rows = [(group, item) for group in range(1, 31) for item in (0, group)]
+    left, right = (frame(spark, f"group bigint, {side} int", rows) for side in ("left", "right"))
+    made, count = [], Pairs._count
+    monkeypatch.setattr(Pairs, "_count", lambda self, found: made.append(found.count()) or count(self, found))
+    paired = Pairs(left, right, "group", wide_groups=[], tasks=spark.sparkContext.defaultParallelism + 1)
+    assert in_order(paired.most_common(1)) == [(0, 0, 30, 30)]
+    assert made == [30]
+
+
 def test_wide_groups_do_not_list_their_pairs_for_a_short_ranking(sides, monkeypatch):
     monkeypatch.setattr(Pairs, "_all_wide_pairs", lambda self: pytest.fail("listed all pairs of a wide group"))
     assert in_order(Pairs(*sides, "group").most_common(3)) == brute_force()[:3]

@@ -8,12 +8,15 @@ only common pairs are wanted, they are asked about those pairs instead of listin
 from __future__ import annotations
 
 from collections.abc import Sequence
+from copy import copy
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstar.operators.relational import join_null_safe, present, union_all
 from wardstar.operators.sizing import tasks_for
+from wardstar.session import run_together
 from wardstar.sources.files import materialize
 
 # A group is wide if its two sides together have more rows than this, as estimated from this share of them.
@@ -26,6 +29,12 @@ MAX_WIDE_GROUPS = 10_000
 # When a wide group must list all its pairs, this many tasks share the work.
 TILES = 32
 
+# A ranking is first tried among this many of each side's commonest items per place. The result does not depend on it.
+ITEMS_PER_PLACE = 6
+
+# A side with more common items than this is paired whole.
+MAX_BROADCAST_ITEMS = 100_000
+
 
 class Pairs:
     """The pairs of a left and a right item in each group.
@@ -75,6 +84,44 @@ class Pairs:
 
         With `per`, some columns of the right item, each of their values has its own list with a `rank`.
         """
+        # While all tasks run at once, another pass costs more time than smaller tasks save.
+        if per or self._tasks <= self._sides[0].sparkSession.sparkContext.defaultParallelism:
+            return self._rank(top, per)
+        return self._rank_common_items(top)
+
+    def _rank_common_items(self, top: int) -> DataFrame:
+        """The same ranking as that of all items, without pairing those that are too rare to enter it.
+
+        A pair is in no more groups than either of its items has rows. The last place among the commonest
+        items therefore proves that no other can enter, or else tells exactly which must be paired as well.
+        """
+
+        def count_items(side: DataFrame) -> tuple[DataFrame, int]:
+            sizes = side.groupBy(*side.drop(self._group).columns).agg(F.count("*").alias("_item_rows"))
+            sizes = materialize(sizes, "item-rows")
+            others = sizes.orderBy(F.desc("_item_rows")).offset(top * ITEMS_PER_PLACE).first()
+            return sizes, others["_item_rows"] + 1 if others else 0
+
+        counted = run_together(self._sides[0].sparkSession, [partial(count_items, side) for side in self._sides])
+        sizes, cuts = zip(*counted)
+        if not (min_rows := max(cuts)):
+            return self._rank(top)
+        ranking = materialize(self._without_rare_items(sizes, min_rows)._rank(top), "common-pairs")
+        places, last_place = ranking.agg(F.count("*"), F.zeroifnull(F.min("groups"))).first()
+        bar = last_place if places == top else 0
+        return self._first(ranking, top, ()) if bar >= min_rows else self._without_rare_items(sizes, bar)._rank(top)
+
+    def _without_rare_items(self, sizes: Sequence[DataFrame], min_rows: int) -> Pairs:
+        def thin(side: DataFrame, items: DataFrame) -> DataFrame:
+            common = items.where(F.col("_item_rows") >= min_rows).drop("_item_rows")
+            few = common.count() <= MAX_BROADCAST_ITEMS
+            return join_null_safe(side, F.broadcast(common), common.columns) if few else side
+
+        thinned = copy(self)
+        thinned._sides = list(map(thin, self._sides, sizes))
+        return thinned
+
+    def _rank(self, top: int, per: Sequence[str] = ()) -> DataFrame:
         counts = self._count(self._narrow_pairs())
         if self.wide_groups:
             counts = materialize(counts, "narrow-pairs")
@@ -111,7 +158,8 @@ class Pairs:
     def _narrow_pairs(self) -> DataFrame:
         sides = (side.where(~self._is_wide()).repartition(self._tasks, self._group) for side in self._sides)
         left, right = _distinct_items(*sides)
-        return self._weigh(left.join(right, self._group))
+        # A task's rows are bounded, so one side fits in a hash table and neither has to be sorted.
+        return self._weigh(left.join(right.hint("shuffle_hash"), self._group))
 
     def _all_wide_pairs(self) -> DataFrame:
         left, right = self._wide_sides()
